@@ -1,0 +1,84 @@
+"""Parquet tables that a job can update while it, or anyone else, is reading them.
+
+Data is always written to a new folder and becomes visible when a numbered commit record names it. A job that
+stops half-way therefore leaves the previous version in force. Nothing is ever deleted here:
+:meth:`VersionedTable.retired_folders` tells a retention policy what is no longer needed.
+"""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from fridaycast.sources.storage import Storage
+
+
+@dataclass(frozen=True)
+class Version:
+    """A commit record: the data folders that make up the table. Version 0 is the table not existing."""
+
+    number: int = 0
+    label: str = ""
+    folders: Sequence[str] = ()
+    schema: dict = field(default_factory=dict)
+
+
+class VersionedTable:
+    """The table stored under ``path``. Of two writers that overlap, the later commit fails."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._storage = Storage(spark)
+
+    def version(self) -> Version:
+        """The latest complete version."""
+        records = [name for name in self._storage.list_names(f"{self.path}/commits") if name.endswith(".json")]
+        if not records:
+            return Version()
+        return Version(**json.loads(self._storage.read_bytes(f"{self.path}/commits/{records[-1]}")))
+
+    def exists(self) -> bool:
+        return self.version().number > 0
+
+    def read(self) -> DataFrame:
+        """The rows of the latest version. Later commits do not affect the result."""
+        version = self.version()
+        if version.number == 0:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*self.locations(version))
+
+    def replace(self, rows: DataFrame, label: str = "rows") -> None:
+        """Commit a version that holds only ``rows``. Its folder is named after ``label``."""
+        self._write(rows, label, self.version(), keep=())
+
+    def append(self, rows: DataFrame, label: str = "rows") -> None:
+        """Commit a version with ``rows`` added, without rewriting the earlier ones."""
+        current = self.version()
+        if current.number:
+            rows = rows.to(StructType.fromJson(current.schema))
+        self._write(rows, label, current, keep=current.folders)
+
+    def locations(self, version: Version) -> list[str]:
+        """The full paths of a version's data folders."""
+        return [f"{self.path}/data/{folder}" for folder in version.folders]
+
+    def retired_folders(self) -> list[str]:
+        """Data folders that the latest version does not use: superseded ones and those of unfinished runs."""
+        in_use = self.version().folders
+        stored = self._storage.list_names(f"{self.path}/data")
+        return [f"{self.path}/data/{folder}" for folder in stored if folder not in in_use]
+
+    def commit(self, version: Version) -> None:
+        """Make ``version`` the latest. Its folders must be complete."""
+        record = json.dumps(asdict(version)).encode()
+        self._storage.write_bytes(f"{self.path}/commits/{version.number:010d}.json", record)
+
+    def _write(self, rows: DataFrame, label: str, current: Version, keep: Sequence[str]) -> None:
+        folders = [*keep, f"{label}-{uuid4().hex}"]
+        version = Version(current.number + 1, label, folders, rows.schema.toNullable().jsonValue())
+        rows.write.parquet(self.locations(version)[-1])
+        self.commit(version)

@@ -1,0 +1,50 @@
+"""Runs reference SQL in DuckDB and compares results as unordered rows."""
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fridaycast.sources.landed import SCHEMAS, landed_path
+
+
+def run_sql(sql: str, landing: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.execute("SET timezone = 'UTC'")
+        for name in SCHEMAS:
+            path = Path(landed_path(landing, name))
+            if path.exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_same_rows(found: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
+    assert found.column_names == expected.column_names
+    assert list(map(_plain, found.schema.types)) == list(map(_plain, expected.schema.types))
+    assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
+    found, expected = _in_order(found), _in_order(expected)
+    for name, ours, theirs in zip(found.column_names, found.columns, expected.columns):
+        assert ours.is_null().equals(theirs.is_null()), f"nulls differ in {name}"
+        if pa.types.is_list(ours.type):
+            assert pc.list_value_length(ours).equals(pc.list_value_length(theirs)), f"lengths differ in {name}"
+            ours, theirs = pc.list_flatten(ours), pc.list_flatten(theirs)
+        if pa.types.is_floating(ours.type):
+            ours, theirs = ours.drop_null().to_numpy(), theirs.drop_null().to_numpy()
+            np.testing.assert_allclose(ours, theirs, tolerance, tolerance, equal_nan=False, err_msg=name)
+        else:
+            assert ours.to_pylist() == theirs.to_pylist(), f"values differ in {name}"
+
+
+def _plain(kind: pa.DataType):
+    if pa.types.is_timestamp(kind):
+        return "wall time" if kind.tz is None else "instant"
+    return [kind.value_type] if pa.types.is_list(kind) else kind
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that rounding cannot change the order of rows with a key."""
+    scalars = [field for field in table.schema if not pa.types.is_list(field.type)]
+    scalars.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in scalars])
