@@ -8,7 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FRIDAY = 4
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
+
+# The zones of the large exchanges. Any other IANA zone works too, only more slowly.
+COMMON_ZONES = (
+    "America/New_York",
+    "America/Toronto",
+    "Asia/Hong_Kong",
+    "Asia/Kolkata",
+    "Asia/Shanghai",
+    "Asia/Tokyo",
+    "Australia/Sydney",
+    "Europe/Berlin",
+    "Europe/London",
+    "Europe/Paris",
+)
 
 ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -63,29 +77,31 @@ def parse_wall_time(text: Column) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     """The date of ``instant`` in UTC."""
-    micros = F.unix_micros(instant)
-    whole_days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY
-    return F.date_from_unix_date(whole_days.cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_midnight(day: Column) -> Column:
     """The instant at which ``day`` begins in UTC."""
-    return F.timestamp_micros(F.unix_date(day) * F.lit(MICROS_PER_DAY))
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
 def local_date(instant: str, zone: str) -> Column:
     """The date of column ``instant`` where column ``zone`` is; UTC unless that is an IANA name."""
-    return utc_date(F.from_utc_timestamp(instant, _zone_or_utc(zone)))
+    return utc_date(_shifted(instant, zone))
 
 
 def wall_time(instant: str, zone: str) -> Column:
     """What a clock in ``zone`` shows at ``instant``, as a timestamp without zone."""
-    micros = F.unix_micros(F.from_utc_timestamp(instant, _zone_or_utc(zone)))
+    micros = F.unix_micros(_shifted(instant, zone))
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
-def _zone_or_utc(zone: str) -> Column:
-    return F.expr(f"IF(`{zone}` IN {_iana_zones()}, `{zone}`, 'UTC')")
+def _shifted(instant: str, zone: str) -> Column:
+    """``instant`` moved by its zone's offset. Spark converts many times faster when the zone is a constant."""
+    common = " ".join(f"WHEN `{zone}` = '{name}' THEN from_utc_timestamp(`{instant}`, '{name}')" for name in COMMON_ZONES)
+    is_known = f"array_contains(split('{','.join(_iana_zones())}', ','), `{zone}`)"
+    rare = f"WHEN {is_known} THEN from_utc_timestamp(`{instant}`, `{zone}`)"
+    return F.expr(f"CASE {common} {rare} ELSE `{instant}` END")
 
 
 @cache

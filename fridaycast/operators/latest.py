@@ -5,20 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+AS_NUMBER = {"date": "unix_date", "timestamp": "unix_micros"}
+
+
+def sort_key(df: DataFrame, order: Sequence[str]) -> Column:
+    """One value that sorts like the ``order`` columns of ``df``, which must not be null.
+
+    A struct always does, but Spark has to sort all rows to aggregate one. A time and an id fit into one
+    decimal, which it can aggregate in a hash table.
+    """
+    if len(order) == 1:
+        return F.col(order[0])
+    time, *others = (dict(df.dtypes)[name] for name in order)
+    if time in AS_NUMBER and others == ["bigint"]:
+        return F.expr(f"{AS_NUMBER[time]}(`{order[0]}`) * {2**64}BD + `{order[1]}`")
+    return F.struct(*order)
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The whole row with the greatest ``order`` for each key, beside any aggregates given as ``totals``."""
-    rest = [name for name in df.columns if name not in keys]
-    winner = F.max_by(F.struct(*rest), F.struct(*order)).alias("_winner")
-    grouped = df.groupBy(*keys).agg(winner, *[total.alias(name) for name, total in totals.items()])
-    return grouped.select(*keys, "_winner.*", *totals)
+    winner = [F.expr(f"max_by(`{name}`, _order) AS `{name}`") for name in df.columns if name not in keys]
+    grouped = df.withColumn("_order", sort_key(df, order)).groupBy(*keys)
+    return grouped.agg(*winner, *[total.alias(name) for name, total in totals.items()])
 
 
-def last_known(value: str, order: Sequence[str]) -> Column:
+def last_known(value: str, order: str) -> Column:
     """Aggregate: the non-null ``value`` with the greatest ``order``."""
-    return F.max_by(value, F.when(F.isnotnull(value), F.struct(*order)))
+    return F.expr(f"max_by(`{value}`, `{order}`) FILTER (WHERE `{value}` IS NOT NULL)")
 
 
-def first_known(value: str, order: Sequence[str]) -> Column:
+def first_known(value: str, order: str) -> Column:
     """Aggregate: the non-null ``value`` with the least ``order``."""
-    return F.min_by(value, F.when(F.isnotnull(value), F.struct(*order)))
+    return F.expr(f"min_by(`{value}`, `{order}`) FILTER (WHERE `{value}` IS NOT NULL)")

@@ -2,28 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fridaycast.functions.numbers import sorted_median
 from fridaycast.operators.joins import lookup_join
 
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 100_000
 LARGE_GROUP = 100_000
 
 
-def clamp_around_median(
-    df: DataFrame, keys: Sequence[str], value: str, output: str, spread_by: str, large_group: int = LARGE_GROUP
-) -> DataFrame:
-    """Add ``output``, which has the same median as ``value`` in each group but few distinct values.
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, spread_by: str, large_group: int = LARGE_GROUP
+) -> tuple[DataFrame, Column]:
+    """``df`` with a helper column, and the aggregate that gives the median when it is grouped by ``keys``.
 
-    Spark's exact median keeps every distinct value of a group in memory. For a large group, a mergeable
-    sketch finds two values that are certain to enclose the middle ranks. Clamping the group between them
-    leaves the middle untouched and collapses all but about a thousandth of the values into the two bounds.
+    A group of up to ``large_group`` values is collected and sorted. A larger one never is: a mergeable sketch
+    finds two values that are certain to enclose its middle ranks. Clamping the group between them leaves the
+    middle untouched and few distinct values, and Spark's own median keeps only a count for each of those.
     """
+    keys, helper = list(keys), f"_median_{value}"
+    large = df.groupBy(keys).agg(F.count(value).alias("_size")).where(F.col("_size") > large_group).select(keys)
+
     margin = 2 / SKETCH_ACCURACY + 2 / large_group
     sketch = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
-    groups = df.groupBy(*keys).agg(F.count(value).alias("_size"), sketch.alias("_bounds"))
-    bounds = groups.where(F.col("_size") > large_group).drop("_size")
-    clamped = F.least(F.greatest(value, F.get("_bounds", 0)), F.get("_bounds", 1))
-    joined = lookup_join(df, bounds, keys, spread_by)
-    return joined.withColumn(output, F.when(F.isnotnull(value), clamped)).drop("_bounds")
+    bounds = lookup_join(df, large, keys, spread_by, "inner").groupBy(keys).agg(sketch.alias("_bounds"))
+
+    clamped = F.when(F.isnotnull(value), F.least(F.greatest(value, F.get("_bounds", 0)), F.get("_bounds", 1)))
+    medians = lookup_join(df, bounds, keys, spread_by, "inner").groupBy(keys).agg(F.median(clamped).alias(helper))
+
+    small_group = F.sort_array(F.collect_list(F.when(F.isnull(helper), F.col(value))))
+    return lookup_join(df, medians, keys, spread_by), F.coalesce(F.max(helper), sorted_median(small_group))

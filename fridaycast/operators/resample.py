@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fridaycast.functions.dates import week_ending
 from fridaycast.operators.fill import complete_weeks
-from fridaycast.operators.latest import first_known, last_known
-from fridaycast.operators.median import clamp_around_median
+from fridaycast.operators.latest import first_known, last_known, sort_key
+from fridaycast.operators.median import exact_median
 
 
 def _sample_deviation(value: str) -> Column:
@@ -21,7 +21,6 @@ PLAIN_REDUCERS = {
     "min": F.min,
     "max": F.max,
     "mean": F.avg,
-    "median": F.median,
     "std": _sample_deviation,
     "sum": F.sum,
     "count": F.count,
@@ -39,19 +38,19 @@ def reduce_to_weeks(
     ``reducers`` maps each output column to an input column and a method. Every method ignores nulls.
     ``order`` says which observation of a week is first and which is last.
     """
-    weeks = df.withColumn("week_end", week_ending(day, anchor))
+    weeks = df.withColumns({"week_end": week_ending(day, anchor), "_order": sort_key(df, order)})
     groups = [*keys, "week_end"]
     aggregates = []
     for output, (value, method) in reducers.items():
         if method == "median":
-            weeks = clamp_around_median(weeks, groups, value, f"_{output}", spread_by=order[-1])
-            value = f"_{output}"
-        if method in ORDERED_REDUCERS:
-            aggregates.append(ORDERED_REDUCERS[method](value, order).alias(output))
+            weeks, aggregate = exact_median(weeks, groups, value, spread_by=order[-1])
+        elif method in ORDERED_REDUCERS:
+            aggregate = ORDERED_REDUCERS[method](value, "_order")
         elif method in PLAIN_REDUCERS:
-            aggregates.append(PLAIN_REDUCERS[method](value).alias(output))
+            aggregate = PLAIN_REDUCERS[method](value)
         else:
-            raise ValueError(f"Unknown method {method!r}; use one of {[*ORDERED_REDUCERS, *PLAIN_REDUCERS]}")
+            raise ValueError(f"Unknown method {method!r}; use one of {[*ORDERED_REDUCERS, *PLAIN_REDUCERS, 'median']}")
+        aggregates.append(aggregate.alias(output))
     return weeks.groupBy(*groups).agg(*aggregates)
 
 

@@ -87,7 +87,7 @@ def weekly_aggregates(spark: SparkSession, landing: str) -> DataFrame:
     bars = apply_corrections(scan_bars(read_landed(spark, landing, "price_bars")), "close_price")
     methods = ("sum", "first", "min", "max", "mean", "median", "std")
     reducers = {"n_closes": ("close_price", "count")} | {f"{each}_close": ("close_price", each) for each in methods}
-    return resample_weekly(bars, ["ticker"], "bar_date", BAR_ORDER, reducers)
+    return resample_weekly(bars, ["ticker"], "bar_date", ["bar_ts"], reducers)
 
 
 def weekly_mean_sunday(spark: SparkSession, landing: str) -> DataFrame:
@@ -95,7 +95,7 @@ def weekly_mean_sunday(spark: SparkSession, landing: str) -> DataFrame:
     bars = apply_corrections(scan_bars(read_landed(spark, landing, "price_bars")), "close_price")
     kept = bars.where((F.col("bar_date") >= HISTORY_START) & (F.col("bar_date") < RUN_DATE))
     reducers = {"mean_close": ("close_price", "mean")}
-    return resample_weekly(kept, ["ticker"], "bar_date", BAR_ORDER, reducers, anchor="Sun", fill=False)
+    return resample_weekly(kept, ["ticker"], "bar_date", ["bar_ts"], reducers, anchor="Sun", fill=False)
 
 
 def weekly_last_wide(spark: SparkSession, landing: str) -> DataFrame:

@@ -135,7 +135,7 @@ def weekly_full_run(spark: SparkSession, landing: str) -> DataFrame:
     adopt_orders(workspace, read_landed(spark, landing, "order_cache"))
     run_week(workspace, landing, published, RUN_TIME)
 
-    last_close = last_known("weekly_close", ["week_end"]).alias("last_close")
+    last_close = last_known("weekly_close", "week_end").alias("last_close")
     return (
         read_document(spark, f"{published}/{DOCUMENT_NAME}")
         .join(workspace.forecasts.read().drop("prediction"), "ticker")

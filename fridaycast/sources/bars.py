@@ -14,6 +14,8 @@ from fridaycast.operators.latest import latest_per_key
 # Later bars come last, and a correction comes after the bar it corrects.
 BAR_ORDER = ("bar_ts", "bar_id")
 
+ONE_DAY = timedelta(days=1)
+
 Tickers = Sequence[str] | DataFrame
 
 
@@ -42,16 +44,17 @@ def scan_bars(
 ) -> DataFrame:
     """The localised bars of ``tickers`` whose day lies from ``start`` through ``through``.
 
-    Bars without ticker or time are dropped. A local day is within a day of the UTC one, so each bound is
-    also applied, a day wider, to the raw time, where the file scan can use it.
+    Bars without ticker or time are dropped. Local time is within a day of UTC, so the raw time, which the
+    file scan can filter on, decides for all bars but those within a day of a bound.
     """
     usable = localise_bars(bars).where("ticker IS NOT NULL AND bar_ts IS NOT NULL")
+    instant, day = F.col("bar_ts"), F.col("bar_date")
     if start:
-        earliest = datetime.combine(start - timedelta(days=1), time(), UTC)
-        usable = usable.where((F.col("bar_ts") >= earliest) & (F.col("bar_date") >= start))
+        opening = datetime.combine(start, time(), UTC)
+        usable = usable.where((instant >= opening - ONE_DAY) & ((instant >= opening + ONE_DAY) | (day >= start)))
     if through:
-        latest = datetime.combine(through + timedelta(days=2), time(), UTC)
-        usable = usable.where((F.col("bar_ts") < latest) & (F.col("bar_date") <= through))
+        closing = datetime.combine(through + ONE_DAY, time(), UTC)
+        usable = usable.where((instant < closing + ONE_DAY) & ((instant < closing - ONE_DAY) | (day <= through)))
     if tickers is not None:
         usable = lookup_join(usable, requested_tickers(bars.sparkSession, tickers), ["ticker"], "bar_id", "inner")
     return usable

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fridaycast.functions.dates import utc_midnight, week_ending
-from fridaycast.operators.latest import last_known
+from fridaycast.operators.latest import last_known, sort_key
 from fridaycast.sources.bars import BAR_ORDER, localise_bars
 
 # A week closes at midnight UTC this many days after its Friday, that is, when Monday begins.
@@ -32,12 +32,13 @@ def closed_weeks(bars: DataFrame, disorder: str = "0 seconds") -> DataFrame:
         week_end.alias("week_end"),
         closes_at.alias("closes_at", metadata=watched.schema["landed_at"].metadata),
         "close_price",
-        *BAR_ORDER,
+        sort_key(on_time, BAR_ORDER).alias("bar_order"),
+        "bar_id",
     )
     closes = (
         weeks.dropDuplicates(["bar_id", "closes_at"])
         .groupBy("ticker", "week_end", "closes_at")
-        .agg(last_known("close_price", BAR_ORDER).alias("weekly_close"), F.count("*").alias("n_bars"))
+        .agg(last_known("close_price", "bar_order").alias("weekly_close"), F.count("*").alias("n_bars"))
     )
     return closes.drop("closes_at")
 
