@@ -1,0 +1,91 @@
+"""Every query that SQL can state returns what its reference SQL returns."""
+
+import pytest
+
+from fridaycast.queries import (
+    archive,
+    archive_sql,
+    company,
+    company_sql,
+    forecasting,
+    forecasting_sql,
+    market,
+    market_sql,
+    prices,
+    prices_sql,
+    stacking,
+    stacking_sql,
+    streaming,
+    streaming_sql,
+)
+from tests.oracle import assert_same_rows, run_sql
+
+REFERENCE_SQL = {
+    prices.weekly_prices_load: prices_sql.WEEKLY_CLOSES,
+    prices.weekly_prices_refresh: prices_sql.REFRESHED_PRICES,
+    prices.price_save_modes: prices_sql.STORE_BY_SAVE_MODE,
+    prices.series_upsert: prices_sql.RESTATED_PRICES,
+    prices.scheduled_refresh_replay: prices_sql.WEEKS_GAINED_BY_SATURDAY_RUNS,
+    prices.price_history_scan: prices_sql.BARS_OF_STORED_TICKERS,
+    prices.daily_closes: prices_sql.LAST_BAR_PER_DAY,
+    prices.weekly_aggregates: prices_sql.WEEKLY_STATISTICS,
+    prices.weekly_mean_sunday: prices_sql.SUNDAY_MEANS,
+    prices.weekly_last_wide: prices_sql.LAST_VALUES_PER_WEEK,
+    prices.series_gap_fill: prices_sql.REPAIRED_SERIES,
+    prices.series_freshness: prices_sql.FRESHNESS,
+    prices.bars_after_mark: prices_sql.BARS_AFTER_MARK,
+    prices.run_calendar: prices_sql.RUN_CALENDAR,
+    market.market_table_load: market_sql.MARKET_TABLE,
+    market.market_table_refresh: market_sql.REFRESHED_MARKET_TABLE,
+    market.index_alignment: market_sql.ALIGNED_INDEXES,
+    market.index_quotes_flatten: market_sql.FLAT_INDEX_QUOTES,
+    market.panel_weekly_alignment: market_sql.ALIGNED_PANEL,
+    market.prices_with_market: market_sql.PRICES_WITH_MARKET,
+    market.custom_feed_refresh: market_sql.REFRESHED_FEED,
+    market.panel_series_profile: market_sql.SERIES_PROFILES,
+    company.dividends_table: company_sql.DIVIDENDS,
+    company.news_table: company_sql.NEWS_STORIES,
+    company.recommendations_table: company_sql.GRADE_CHANGES,
+    company.fundamentals_table: company_sql.NEWEST_FUNDAMENTALS,
+    archive.snapshot_catalog: archive_sql.SNAPSHOT_CATALOG,
+    archive.archive_ticker_discovery: archive_sql.ARCHIVED_TICKERS,
+    archive.archive_validation: archive_sql.FILE_CHECKS,
+    archive.price_snapshot_import: archive_sql.NEWEST_PRICE_SNAPSHOTS,
+    archive.market_snapshot_import: archive_sql.NEWEST_MARKET_SNAPSHOT,
+    archive.ledger_files_import: archive_sql.LEDGER_LINES,
+    archive.latest_features_import: archive_sql.NEWEST_FEATURE_FILE,
+    archive.feature_table_from_files: archive_sql.FEATURES_FROM_FILES,
+    archive.price_snapshot_export: archive_sql.EXPORTED_PRICE_LINES,
+    archive.ledger_export: archive_sql.EXPORTED_LEDGER_LINES,
+    archive.forecast_document: archive_sql.PUBLISHED_FORECASTS,
+    forecasting.ledger_backlog: forecasting_sql.LEDGER_BACKLOG,
+    forecasting.training_and_test_weeks: forecasting_sql.TRAINING_AND_TEST_WEEKS,
+    forecasting.context_windows: forecasting_sql.CONTEXT_WINDOWS,
+    forecasting.moving_average_backtest: forecasting_sql.MOVING_AVERAGE_BACKTEST,
+    forecasting.seasonal_difference_backtest: forecasting_sql.SEASONAL_DIFFERENCE_BACKTEST,
+    forecasting.sequence_model_backtest: forecasting_sql.SEQUENCE_MODEL_BACKTEST,
+    forecasting.auto_forecast_backtest: forecasting_sql.AUTO_SELECT_BACKTEST,
+    forecasting.custom_forecaster_backtest: forecasting_sql.MEAN_AND_TREND_BACKTEST,
+    forecasting.forecaster_failure_isolation: forecasting_sql.GEOMETRIC_MEAN_BACKTEST,
+    forecasting.next_week_forecast: forecasting_sql.NEXT_WEEK_BASELINES,
+    forecasting.forecast_with_track_record: forecasting_sql.TRACK_RECORDS,
+    forecasting.multi_horizon_ensemble: forecasting_sql.ENSEMBLE_FORECASTS,
+    forecasting.forecaster_scores: forecasting_sql.FORECASTER_SCORES,
+    forecasting.forecaster_stability: forecasting_sql.FORECASTER_STABILITY,
+    forecasting.best_forecaster_per_ticker: forecasting_sql.BEST_FORECASTERS,
+    stacking.feature_table_build: stacking_sql.FEATURE_TABLE,
+    stacking.labelled_split: stacking_sql.LABELLED_ROWS,
+    stacking.feature_scaling: stacking_sql.FEATURE_SCALING,
+    stacking.design_matrix: stacking_sql.DESIGN_ROWS,
+    streaming.stream_weekly_close: streaming_sql.CLOSED_WEEKS,
+    streaming.stream_ledger: streaming_sql.CONTINUED_LEDGER,
+    streaming.stream_panel_revisions: market_sql.CURRENT_OBSERVATIONS,
+    streaming.stream_feature_rows: streaming_sql.CURRENT_FEATURE_ROWS,
+}
+
+
+@pytest.mark.parametrize("tables", ["landing", "odd_landing"])
+@pytest.mark.parametrize("query", REFERENCE_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(spark, request, query, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(query(spark, folder).toArrow(), run_sql(REFERENCE_SQL[query], folder))
