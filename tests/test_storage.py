@@ -122,7 +122,7 @@ def test_a_ledger_export_replaces_only_its_own_tickers(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("predictions", [{}, {"A": 0.1 + 0.2, 'q"\\\n ': None, "é}": -1e300, "": 1.0}])
+@pytest.mark.parametrize("predictions", [{}, {"A": 0.1 + 0.2, 'q"\\\n\u2028': None, "é}": -1e300, "": 1.0}])
 def test_the_document_is_json_and_replaces_the_earlier_one(spark, tmp_path, predictions):
     def publish(values: dict) -> str:
         forecasts = spark.createDataFrame(list(values.items()), "ticker string, prediction double")
