@@ -69,7 +69,7 @@ class Refitted(SeriesForecaster):
                 model.fit(values[:length].copy())
                 forecasts[index] = model.predict()
             except Exception as error:
-                errors[index] = f"{type(error).__name__}: {error}"
+                errors[index] = _message(error)
         return forecasts, errors
 
 
@@ -149,7 +149,10 @@ def _fit_per_series(origins: DataFrame, forecasters: Mapping[str, SeriesForecast
         result = series.filter(series["wanted"])
         lengths = result["position"].to_numpy() - 1
         for name, forecaster in forecasters.items():
-            forecasts, errors = forecaster.forecast(values, lengths, row)
+            try:
+                forecasts, errors = forecaster.forecast(values, lengths, row)
+            except Exception as error:
+                forecasts, errors = np.full(len(lengths), np.nan), [_message(error)] * len(lengths)
             failed = ~np.isfinite(forecasts)
             messages = [(error or "No finite forecast") if bad else None for error, bad in zip(errors, failed)]
             result = result.append_column(f"{name}_pred", [pa.array(forecasts, pa.float64(), mask=failed)])
@@ -157,3 +160,7 @@ def _fit_per_series(origins: DataFrame, forecasters: Mapping[str, SeriesForecast
         return result
 
     return origins.groupBy("ticker").applyInArrow(run, schema)
+
+
+def _message(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"

@@ -63,13 +63,12 @@ def evolve_models(
         return f"transform(sequence(1, {population}), child -> transform({GENE_SIZES}, (choices, gene) -> {gene}))"
 
     founders = f"array_union(array({REPEAT_LAST_CLOSE}), {offspring(draw('choices', 0, 'gene'))})"
-    state = _select(series_as_arrays(series).selectExpr("*", f"{founders} AS genomes"), validations, survivors)
+    state = _select(series_as_arrays(series), founders, validations, survivors)
     for generation in range(1, generations + 1):
         # Each gene comes from a survivor drawn anew, except for one gene per child, which mutates.
         inherited = f"fittest[{draw('size(fittest)', generation, 'gene', 1)}].genome[gene]"
         gene = f"IF(gene = {draw('3', generation)}, {draw('choices', generation, 'gene', 2)}, {inherited})"
-        bred = state.selectExpr("*", f"array_union(fittest.genome, {offspring(gene)}) AS genomes")
-        state = _select(bred, validations, survivors)
+        state = _select(state, f"array_union(fittest.genome, {offspring(gene)})", validations, survivors)
 
     winners = state.selectExpr("ticker", "last_week", "closes", "IF(fittest[0].unfit, NULL, fittest[0]) AS winner")
     fallback = array_mean(F.slice(F.reverse("closes"), 1, AVERAGE_WEEKS))
@@ -84,11 +83,11 @@ def evolve_models(
     )
 
 
-def _select(series: DataFrame, validations: int, survivors: int) -> DataFrame:
+def _select(series: DataFrame, genomes: str, validations: int, survivors: int) -> DataFrame:
     """Score each series' ``genomes`` and keep the best as ``fittest``. Trial 0 forecasts the pending week."""
     forward, back = (_case("genome[0]", options) for options in zip(*TRANSFORMS.values()))
     trials = (
-        series.selectExpr("ticker", "last_week", "closes", "explode(genomes) AS genome")
+        series.selectExpr("ticker", "last_week", "closes", f"explode({genomes}) AS genome")
         .selectExpr("*", f"explode(sequence(0, {validations + 1})) AS trial")
         .selectExpr("*", "size(closes) - trial AS t", f"array{SPANS}[genome[2]] AS span")
         .selectExpr("*", f"array_compact(transform(sequence(t - span, t - 1), i -> {forward})) AS seen")

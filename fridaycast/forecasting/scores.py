@@ -1,6 +1,6 @@
 """How well the ledger's forecasters have done. Each week counts once, as the latest run recorded it."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from fridaycast.forecasting.baselines import LastValue
 from fridaycast.operators.metrics import error_measures, fold_summary
 from fridaycast.sources.stored import current_entries
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
 
 
@@ -29,12 +30,22 @@ def track_record(series: DataFrame, forecaster: Forecaster) -> DataFrame:
 
 def overall_scores(ledger: DataFrame) -> DataFrame:
     """Error measures of each forecaster and of repeating the previous actual, on the weeks that all cover."""
-    previous = F.lag("actual").over(Window.partitionBy("ticker").orderBy("week_end"))
-    entries = current_entries(ledger).withColumn("last_value_pred", previous)
-    scored = entries.dropna(subset=[*FORECAST_COLUMNS, "last_value_pred", "actual"])
-    return scored.select(_per_forecaster(lambda name: error_measures(f"{name}_pred"), "last_value")).select(
-        F.inline("forecasters")
-    )
+    measures = {name: error_measures(f"{name}_pred") for name in (*FORECASTERS, "last_value")}
+    return _row_per_forecaster(_scored_with_previous(ledger), measures)
+
+
+def direction_scores(ledger: DataFrame) -> DataFrame:
+    """How often each forecaster called the direction of a week that moved, beside the share that rose."""
+    moved = _scored_with_previous(ledger).where("actual != last_value_pred")
+    measures = {
+        name: [
+            F.count("*").alias("n_moves"),
+            F.expr(f"avg(int(sign({name}_pred - last_value_pred) = sign(actual - last_value_pred))) AS hit_rate"),
+            F.expr("avg(int(actual > last_value_pred)) AS up_rate"),
+        ]
+        for name in FORECASTERS
+    }
+    return _row_per_forecaster(moved, measures)
 
 
 def yearly_stability(ledger: DataFrame) -> DataFrame:
@@ -43,8 +54,9 @@ def yearly_stability(ledger: DataFrame) -> DataFrame:
     years = scored.groupBy(F.year("week_end")).agg(
         *[F.struct(*error_measures(f"{name}_pred")).alias(name) for name in FORECASTERS]
     )
-    summary = _per_forecaster(lambda name: [F.count("*").alias("n_folds"), *fold_summary(f"{name}.mae", f"{name}.r2")])
-    return years.select(summary).select(F.inline("forecasters"))
+    n_folds = F.count("*").alias("n_folds")
+    measures = {name: [n_folds, *fold_summary(f"{name}.mae", f"{name}.r2")] for name in FORECASTERS}
+    return _row_per_forecaster(years, measures)
 
 
 def best_per_ticker(ledger: DataFrame) -> DataFrame:
@@ -75,20 +87,55 @@ def best_per_ticker(ledger: DataFrame) -> DataFrame:
 
 def error_quantiles(ledger: DataFrame) -> DataFrame:
     """Approximate median and tail percentage errors by forecaster and year, from mergeable sketches."""
-    entries = current_entries(ledger).withColumnsRenamed(dict(zip(FORECAST_COLUMNS, FORECASTERS)))
-    errors = entries.unpivot(["week_end", "actual"], list(FORECASTERS), "forecaster", "forecast").selectExpr(
+    errors = _row_per_forecast(current_entries(ledger)).selectExpr(
         "forecaster",
         "year(week_end) AS ledger_year",
         "try_divide(100 * abs(forecast - actual), abs(actual)) AS error",
     )
-    sketched = errors.dropna().groupBy("forecaster", "ledger_year").agg(
-        F.count("*").alias("n_rows"),
-        F.percentile_approx("error", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("found"),
+    quantiles = F.percentile_approx("error", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    named = [quantiles[index].alias(name) for index, name in enumerate(QUANTILES)]
+    return errors.dropna().groupBy("forecaster", "ledger_year").agg(F.count("*").alias("n_rows"), *named)
+
+
+def pending_intervals(ledger: DataFrame, percent: int = 80) -> DataFrame:
+    """An interval around each pending forecast, from that ticker's and forecaster's past relative errors.
+
+    Its half-width is the error at the conformal rank, so it covers the close ``percent`` of the time if next
+    week's error is like the earlier ones. The bounds are null if there are too few errors for that rank.
+    """
+    error = F.expr("try_divide(abs(actual - forecast), abs(forecast))")
+    records = (
+        _row_per_forecast(current_entries(ledger).repartition("ticker"))
+        .groupBy("ticker", "forecaster")
+        .agg(
+            F.max(F.struct("week_end", "forecast", "actual")).alias("latest"),
+            F.sort_array(F.collect_list(error)).alias("errors"),
+        )
     )
-    return sketched.selectExpr("forecaster", "ledger_year", "n_rows", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+    margin = f"abs(latest.forecast) * get(errors, int(ceil((size(errors) + 1) * {percent} / 100)) - 1)"
+    return records.where("latest.actual IS NULL AND latest.forecast IS NOT NULL").selectExpr(
+        "ticker",
+        "forecaster",
+        "latest.week_end",
+        "latest.forecast",
+        "bigint(size(errors)) AS n_errors",
+        f"latest.forecast - {margin} AS lower_bound",
+        f"latest.forecast + {margin} AS upper_bound",
+    )
+
+
+def _scored_with_previous(ledger: DataFrame) -> DataFrame:
+    previous = F.lag("actual").over(Window.partitionBy("ticker").orderBy("week_end"))
+    entries = current_entries(ledger).withColumn("last_value_pred", previous)
+    return entries.dropna(subset=[*FORECAST_COLUMNS, "last_value_pred", "actual"])
+
+
+def _row_per_forecast(entries: DataFrame) -> DataFrame:
+    named = entries.withColumnsRenamed(dict(zip(FORECAST_COLUMNS, FORECASTERS)))
+    return named.unpivot(["ticker", "week_end", "actual"], list(FORECASTERS), "forecaster", "forecast")
 
 
-def _per_forecaster(aggregates: Callable[[str], list[Column]], *more: str) -> Column:
-    """An array with a struct of ``aggregates`` for each forecaster, so that each gets a row even without data."""
-    rows = [F.struct(F.lit(name).alias("forecaster"), *aggregates(name)) for name in (*FORECASTERS, *more)]
-    return F.array(*rows).alias("forecasters")
+def _row_per_forecaster(rows: DataFrame, measures: Mapping[str, list[Column]]) -> DataFrame:
+    """Each forecaster's aggregates, taken in one pass. Unlike a grouping, it gives rows even without data."""
+    structs = [F.struct(F.lit(name).alias("forecaster"), *columns) for name, columns in measures.items()]
+    return rows.select(F.array(*structs).alias("forecasters")).select(F.inline("forecasters"))

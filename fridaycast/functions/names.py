@@ -44,6 +44,12 @@ def ledger_file_ticker(file_name: Column | str) -> Column:
     return captured(file_name, LEDGER_FILE)
 
 
+def ledger_file_time(path: Column | str) -> Column:
+    """The run stamp in the name of a ledger file, taken as UTC, or null if there is none."""
+    stamp = captured(path, rf"{LEDGER_PREFIX}_(\d{{8}}_\d{{6}})")
+    return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
+
+
 def ranged_label(*parts: Column, start: Column, end: Column) -> Column:
     """``parts`` and a date range joined by underscores. The range is left out unless it has both ends."""
     return F.concat_ws("_", *parts, F.concat(compact_date(start), F.lit("_"), compact_date(end)))

@@ -1,9 +1,10 @@
-"""Reference SQL for :mod:`fridaycast.queries.archive`."""
+"""Plain SQL for :mod:`fridaycast.queries.archive`."""
 
 from collections.abc import Mapping
 
 from fridaycast.defaults import MARKET_COLUMNS
 from fridaycast.queries.common_sql import LEDGER, STORE, decimal_number, second_latest_week
+from fridaycast.queries.forecasting_sql import LEDGER_BACKLOG
 from fridaycast.sources.archive import FEATURE_FIELDS, LEDGER_FIELDS, MARKET_FIELDS, PRICE_FIELDS
 
 _TICKER = "[A-Z0-9.-]+"
@@ -111,14 +112,25 @@ SELECT {_WEEK_END} AS week_end, {_numbers(MARKET_FIELDS)}
 FROM repaired WHERE week_end IS NOT NULL QUALIFY line_no = max(line_no) OVER (PARTITION BY week_end)
 """
 
-LEDGER_LINES = rf"""
+_NUMBERED_LEDGER_LINES = rf"""
 WITH {_FILES}
-SELECT file_path,
+SELECT file_path, line_no,
     coalesce(nullif({_field("ticker")}, ''), nullif(regexp_extract(file_path, '{_LEDGER_PATH}', 1), '')) AS ticker,
     {_WEEK_END} AS week_end, {_numbers(LEDGER_FIELDS)}
 FROM lines WHERE regexp_full_match(file_path, 'predictions/[^/]*\.csv') AND week_end IS NOT NULL
 """
 
+LEDGER_LINES = f"SELECT * EXCLUDE (line_no) FROM ({_NUMBERED_LEDGER_LINES})"
+
+BACKLOG_OF_ARCHIVE = f"""
+WITH weekly_store AS ({NEWEST_PRICE_SNAPSHOTS}),
+forecast_ledger AS (
+    SELECT *, row_number() OVER (ORDER BY file_path, line_no) AS entry_id
+    FROM ({_NUMBERED_LEDGER_LINES}) WHERE ticker IS NOT NULL
+)
+SELECT * FROM ({LEDGER_BACKLOG})
+"""
+
 NEWEST_FEATURE_FILE = rf"""
 WITH {_FILES},
 newest AS (

@@ -1,4 +1,4 @@
-"""Common table expressions that the reference SQL shares."""
+"""Common table expressions that the plain SQL shares."""
 
 from fridaycast.defaults import FORECAST_COLUMNS, MARKET_COLUMNS
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fridaycast.plans.company import weekly_signals
 from fridaycast.sources.company import dividends, fundamentals, news, recommendations
 from fridaycast.sources.landed import read_landed
 
@@ -24,3 +25,9 @@ def recommendations_table(spark: SparkSession, landing: str) -> DataFrame:
 def fundamentals_table(spark: SparkSession, landing: str) -> DataFrame:
     """Each ticker's newest fundamental figures."""
     return fundamentals(read_landed(spark, landing, "company_fetches"))
+
+
+def weekly_company_signals(spark: SparkSession, landing: str) -> DataFrame:
+    """Each stored week beside that week's dividends, stories and grade changes."""
+    feeds = (table(spark, landing) for table in (dividends_table, news_table, recommendations_table))
+    return weekly_signals(read_landed(spark, landing, "weekly_store"), *feeds)

@@ -1,6 +1,6 @@
-"""Reference SQL for :mod:`fridaycast.queries.company`."""
+"""Plain SQL for :mod:`fridaycast.queries.company`."""
 
-from fridaycast.queries.common_sql import decimal_number, finite, zoned
+from fridaycast.queries.common_sql import STORE, decimal_number, finite, friday, zoned
 from fridaycast.sources.company import FUNDAMENTALS
 
 DIVIDENDS = f"""
@@ -45,3 +45,23 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY upper(ticker) ORDER BY fetched_at DESC, fetch_id DESC) = 1
 )
 """
+
+WEEKLY_SIGNALS = f"""
+WITH {STORE},
+paid AS (SELECT ticker, {friday("ex_date")} AS week_end, sum(dividend) AS amount FROM ({DIVIDENDS}) GROUP BY ALL),
+reported AS (
+    SELECT ticker, {friday("CAST(timezone('UTC', published_at) AS DATE)")} AS week_end, count(*) AS stories
+    FROM (SELECT DISTINCT * EXCLUDE (fetch_id, story_no) FROM ({NEWS_STORIES})) GROUP BY ALL
+),
+graded AS (
+    SELECT ticker, {friday("CAST(graded_at AS DATE)")} AS week_end,
+        count(*) FILTER (grade_action = 'up') AS ups, count(*) FILTER (grade_action = 'down') AS downs
+    FROM ({GRADE_CHANGES}) GROUP BY ALL
+)
+SELECT stored.*, coalesce(amount, 0) AS dividend, coalesce(stories, 0) AS n_stories,
+    coalesce(ups, 0) AS n_upgrades, coalesce(downs, 0) AS n_downgrades
+FROM stored
+LEFT JOIN paid USING (ticker, week_end)
+LEFT JOIN reported USING (ticker, week_end)
+LEFT JOIN graded USING (ticker, week_end)
+"""

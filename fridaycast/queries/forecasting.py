@@ -15,6 +15,7 @@ from fridaycast.forecasting.sarima import Sarima, forecast_ahead, usable_orders
 from fridaycast.forecasting.sequence import SequenceModel, with_context
 from fridaycast.operators.columns import drop_error_columns
 from fridaycast.operators.splits import ratio_split
+from fridaycast.plans.audit import ledger_mismatches
 from fridaycast.plans.ledger import adopt_ledger, backlog, build_ledger, refresh_ledger
 from fridaycast.plans.orders import adopt_orders, refresh_orders, search_and_cache
 from fridaycast.plans.prices import weekly_closes
@@ -159,6 +160,22 @@ def forecast_error_quantiles(spark: SparkSession, landing: str) -> DataFrame:
     return scores.error_quantiles(read_landed(spark, landing, "forecast_ledger"))
 
 
+def forecast_direction_scores(spark: SparkSession, landing: str) -> DataFrame:
+    """How often each forecaster got the direction right."""
+    return scores.direction_scores(read_landed(spark, landing, "forecast_ledger"))
+
+
+def forecast_intervals(spark: SparkSession, landing: str) -> DataFrame:
+    """An 80% interval around each pending forecast."""
+    return scores.pending_intervals(read_landed(spark, landing, "forecast_ledger"))
+
+
+def ledger_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
+    """The ledger rows whose actual disagrees with the stored close."""
+    ledger, store = (read_landed(spark, landing, name) for name in ("forecast_ledger", "weekly_store"))
+    return ledger_mismatches(ledger, store)
+
+
 def _series(spark: SparkSession, landing: str) -> DataFrame:
     return price_series(read_landed(spark, landing, "weekly_store"))
 

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`fridaycast.queries.forecasting`. A series is a list ``y``, indexed from 1."""
+"""Plain SQL for :mod:`fridaycast.queries.forecasting`. A series is a list ``y``, indexed from 1."""
 
 from fridaycast.queries.common_sql import BARS, LEDGER, STORE, every_week
 
@@ -212,3 +212,33 @@ WITH {_FORECASTS}
 SELECT forecaster, year(week_end) AS ledger_year, list_sort(list(100 * abs(forecast - actual) / abs(actual))) AS errors
 FROM forecasts WHERE forecaster != 'last_value' AND forecast IS NOT NULL AND actual != 0 GROUP BY ALL
 """
+
+DIRECTION_SCORES = f"""
+WITH {_FORECASTS}
+SELECT forecaster, count(actual) AS n_moves,
+    count(*) FILTER ((forecast - previous) * (actual - previous) > 0) / nullif(n_moves, 0) AS hit_rate,
+    count(*) FILTER (actual > previous) / nullif(n_moves, 0) AS up_rate
+FROM (SELECT unnest(['sarima', 'auto', 'sequence']) AS forecaster)
+LEFT JOIN (SELECT * FROM forecasts WHERE scored AND actual != previous) USING (forecaster)
+GROUP BY forecaster
+"""
+
+PENDING_INTERVALS = f"""
+WITH {_FORECASTS},
+errors AS (
+    SELECT ticker, forecaster, list_sort(list(abs(actual - forecast) / abs(forecast))) AS sorted, count(*) AS n
+    FROM forecasts WHERE actual IS NOT NULL AND forecast != 0 GROUP BY ALL
+),
+pending AS (SELECT * FROM forecasts QUALIFY week_end = max(week_end) OVER (PARTITION BY ticker) AND actual IS NULL)
+SELECT ticker, forecaster, week_end, forecast, coalesce(n, 0) AS n_errors,
+    forecast - abs(forecast) * sorted[(4 * n + 8) // 5] AS lower_bound, 2 * forecast - lower_bound AS upper_bound
+FROM pending LEFT JOIN errors USING (ticker, forecaster) WHERE forecaster != 'last_value' AND forecast IS NOT NULL
+"""
+
+LEDGER_MISMATCHES = f"""
+WITH {STORE}, {LEDGER}
+SELECT ticker, week_end, actual, weekly_close,
+    CASE WHEN actual IS NULL THEN 'unsettled' WHEN weekly_close IS NULL THEN 'no_close' ELSE 'differs' END AS issue
+FROM counted LEFT JOIN series USING (ticker, week_end)
+WHERE (actual IS NULL) != (weekly_close IS NULL) OR abs(actual - weekly_close) > 0.001 * abs(weekly_close)
+"""

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`fridaycast.queries.market`."""
+"""Plain SQL for :mod:`fridaycast.queries.market`."""
 
 from fridaycast.defaults import INDEX_SOURCES, MACRO_SOURCES, MARKET_COLUMNS
 from fridaycast.queries.common_sql import MARKET, STORE, every_week, finite, friday

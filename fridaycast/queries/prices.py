@@ -19,6 +19,7 @@ from fridaycast.functions.dates import (
 from fridaycast.operators.fill import repair_series
 from fridaycast.operators.incremental import SAVE_MODES, freshness, high_water_marks, rows_after_mark
 from fridaycast.operators.resample import resample_weekly
+from fridaycast.plans.audit import adjustment_drift
 from fridaycast.plans.prices import adopt_prices, load_prices, refresh_prices, restate_prices
 from fridaycast.plans.workspace import Workspace
 from fridaycast.queries.common import LAST_FRIDAY, RUN_DATE, scratch_workspace
@@ -123,6 +124,12 @@ def bars_after_mark(spark: SparkSession, landing: str) -> DataFrame:
     return newer.select("bar_id", "ticker", "bar_date", "close_price", "mark").distinct()
 
 
+def price_adjustment_drift(spark: SparkSession, landing: str) -> DataFrame:
+    """The stored series whose adjustment basis no longer matches the feed's."""
+    store, bars = (read_landed(spark, landing, name) for name in ("weekly_store", "price_bars"))
+    return adjustment_drift(store, bars, RUN_DATE)
+
+
 def run_calendar(spark: SparkSession, landing: str) -> DataFrame:
     """For each day on which bars landed, the dates that a run on that day would load through and forecast."""
     days = read_landed(spark, landing, "price_bars").groupBy(utc_date("landed_at").alias("run_date"))

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`fridaycast.queries.prices`."""
+"""Plain SQL for :mod:`fridaycast.queries.prices`."""
 
 from fridaycast.queries.common_sql import BARS, STORE, every_week, friday
 
@@ -150,6 +150,17 @@ FROM bars LEFT JOIN (SELECT ticker, max(week_end) AS mark FROM weekly_store GROU
 WHERE mark IS NULL OR bar_date > mark
 """
 
+ADJUSTMENT_DRIFT = f"""
+WITH {BARS}, {STORE},
+fed AS (
+    SELECT ticker, week_end, last(close_price ORDER BY bar_ts, bar_id) AS fed_close
+    FROM bars WHERE close_price IS NOT NULL AND bar_date <= DATE '2025-09-12' GROUP BY ALL
+)
+SELECT ticker, count(*) AS n_weeks, median(fed_close / weekly_close) AS median_ratio,
+    abs(median_ratio - 1) > 0.001 AS needs_reload
+FROM series JOIN fed USING (ticker, week_end) WHERE weekly_close > 0 AND fed_close > 0 GROUP BY ticker
+"""
+
 RUN_CALENDAR = f"""
 SELECT *, {friday("run_date")} AS week_end, week_end - 7 AS last_trading_friday, week_end - 6 AS resume_from,
     strftime({friday("(run_date + 1)")}, '%Y%m%d') AS prediction_date

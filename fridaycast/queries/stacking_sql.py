@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`fridaycast.queries.stacking`."""
+"""Plain SQL for :mod:`fridaycast.queries.stacking`."""
 
 from fridaycast.defaults import FORECAST_COLUMNS, MACRO_COLUMNS, MARKET_COLUMNS
 from fridaycast.queries.common_sql import LEDGER, MARKET, second_latest_week

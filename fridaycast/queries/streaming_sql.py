@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`fridaycast.queries.streaming`: what each stream amounts to as a batch."""
+"""Plain SQL for :mod:`fridaycast.queries.streaming`: what each stream amounts to as a batch."""
 
 from fridaycast.queries.common_sql import BARS, LEDGER
 from fridaycast.queries.forecasting_sql import SERIES_ORIGINS

@@ -9,6 +9,8 @@ Functions that take ``files`` work on a table of ``file_path`` (see :mod:`friday
 that take ``root`` read the folder itself. Names decide what is newest; modification times never do.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,15 +143,15 @@ def read_market_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(typed_rows(lines, MARKET_COLUMNS), ["week_end"], [LINE_ORDER]).drop(LINE_ORDER)
 
 
-def read_ledger_files(spark: SparkSession, root: str) -> DataFrame:
+def read_ledger_files(spark: SparkSession, root: str, fields: Mapping[str, str] = LEDGER_FIELDS) -> DataFrame:
     """The dated lines of all ledger files, matched by column name. A missing ticker comes from the file name."""
     paths = checkpoint(list_files(spark, root, "predictions").where(F.col("file_path").rlike(LEDGER_PATH)))
     if paths.isEmpty():
         raise FileNotFoundError(f"There is no ledger file under {root}/predictions")
     named = paths.withColumn("named_ticker", ledger_file_ticker(captured("file_path", LEDGER_PATH)))
-    lines = typed_rows(named_fields(with_header(read_files(named, root)), LEDGER_FIELDS), LEDGER_NUMBERS)
+    lines = typed_rows(named_fields(with_header(read_files(named, root)), fields), LEDGER_NUMBERS)
     ticker = F.coalesce(F.nullif("ticker", F.lit("")), "named_ticker")
-    return lines.select("file_path", ticker.alias("ticker"), "week_end", *LEDGER_NUMBERS)
+    return lines.select("file_path", "line_no", ticker.alias("ticker"), "week_end", *LEDGER_NUMBERS)
 
 
 def read_latest_features(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Folders of many small text files, listed, read and written by the executors.
 
-Spark's file sources list everything on the driver, skip empty files and choose the names they write. An
+Spark's file sources hold the whole listing on one machine, skip empty files and choose the names they write. An
 archive with a file per ticker needs the opposite on each count. Here it is a table of ``file_path``,
 relative to a root folder, and ``body``, so that a job can choose by name which files to open at all.
 """

@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB and compares results as unordered rows."""
+"""Runs plain SQL in DuckDB and compares results as unordered rows."""
 
 from pathlib import Path
 
@@ -34,7 +34,7 @@ def assert_same_rows(found: pa.Table, expected: pa.Table, tolerance: float = 1e-
             ours, theirs = ours.drop_null().to_numpy(), theirs.drop_null().to_numpy()
             np.testing.assert_allclose(ours, theirs, tolerance, tolerance, equal_nan=False, err_msg=name)
         else:
-            assert ours.to_pylist() == theirs.to_pylist(), f"values differ in {name}"
+            assert ours.equals(theirs.cast(ours.type)), f"values differ in {name}"
 
 
 def _plain(kind: pa.DataType):

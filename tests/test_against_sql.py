@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what its reference SQL returns."""
+"""Every query that SQL can state returns what its plain SQL returns."""
 
 import pytest
 
@@ -18,9 +18,9 @@ from fridaycast.queries import (
     streaming,
     streaming_sql,
 )
-from tests.oracle import assert_same_rows, run_sql
+from tests.plain_sql import assert_same_rows, run_sql
 
-REFERENCE_SQL = {
+PLAIN_SQL = {
     prices.weekly_prices_load: prices_sql.WEEKLY_CLOSES,
     prices.weekly_prices_refresh: prices_sql.REFRESHED_PRICES,
     prices.price_save_modes: prices_sql.STORE_BY_SAVE_MODE,
@@ -34,6 +34,7 @@ REFERENCE_SQL = {
     prices.series_gap_fill: prices_sql.REPAIRED_SERIES,
     prices.series_freshness: prices_sql.FRESHNESS,
     prices.bars_after_mark: prices_sql.BARS_AFTER_MARK,
+    prices.price_adjustment_drift: prices_sql.ADJUSTMENT_DRIFT,
     prices.run_calendar: prices_sql.RUN_CALENDAR,
     market.market_table_load: market_sql.MARKET_TABLE,
     market.market_table_refresh: market_sql.REFRESHED_MARKET_TABLE,
@@ -47,6 +48,7 @@ REFERENCE_SQL = {
     company.news_table: company_sql.NEWS_STORIES,
     company.recommendations_table: company_sql.GRADE_CHANGES,
     company.fundamentals_table: company_sql.NEWEST_FUNDAMENTALS,
+    company.weekly_company_signals: company_sql.WEEKLY_SIGNALS,
     archive.snapshot_catalog: archive_sql.SNAPSHOT_CATALOG,
     archive.archive_ticker_discovery: archive_sql.ARCHIVED_TICKERS,
     archive.archive_validation: archive_sql.FILE_CHECKS,
@@ -55,6 +57,7 @@ REFERENCE_SQL = {
     archive.ledger_files_import: archive_sql.LEDGER_LINES,
     archive.latest_features_import: archive_sql.NEWEST_FEATURE_FILE,
     archive.feature_table_from_files: archive_sql.FEATURES_FROM_FILES,
+    archive.archive_migration: archive_sql.BACKLOG_OF_ARCHIVE,
     archive.price_snapshot_export: archive_sql.EXPORTED_PRICE_LINES,
     archive.ledger_export: archive_sql.EXPORTED_LEDGER_LINES,
     archive.forecast_document: archive_sql.PUBLISHED_FORECASTS,
@@ -73,6 +76,9 @@ REFERENCE_SQL = {
     forecasting.forecaster_scores: forecasting_sql.FORECASTER_SCORES,
     forecasting.forecaster_stability: forecasting_sql.FORECASTER_STABILITY,
     forecasting.best_forecaster_per_ticker: forecasting_sql.BEST_FORECASTERS,
+    forecasting.forecast_direction_scores: forecasting_sql.DIRECTION_SCORES,
+    forecasting.forecast_intervals: forecasting_sql.PENDING_INTERVALS,
+    forecasting.ledger_reconciliation: forecasting_sql.LEDGER_MISMATCHES,
     stacking.feature_table_build: stacking_sql.FEATURE_TABLE,
     stacking.labelled_split: stacking_sql.LABELLED_ROWS,
     stacking.feature_scaling: stacking_sql.FEATURE_SCALING,
@@ -85,7 +91,7 @@ REFERENCE_SQL = {
 
 
 @pytest.mark.parametrize("tables", ["landing", "odd_landing"])
-@pytest.mark.parametrize("query", REFERENCE_SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", PLAIN_SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(REFERENCE_SQL[query], folder))
+    assert_same_rows(query(spark, folder).toArrow(), run_sql(PLAIN_SQL[query], folder))

@@ -19,7 +19,7 @@ from fridaycast.queries.forecasting_sql import SORTED_PERCENTAGE_ERRORS
 from fridaycast.sources.landed import read_landed
 from fridaycast.sources.stored import price_series
 from tests.helpers import random_walk, rows_of, store_of
-from tests.oracle import run_sql
+from tests.plain_sql import run_sql
 from tests.test_arma import simulate, undo_seasonal_difference
 
 

@@ -13,7 +13,7 @@ from fridaycast.queries.streaming_sql import CONTINUED_LEDGER
 from fridaycast.sources.landed import read_landed
 from fridaycast.sources.stored import current_entries
 from tests.helpers import friday, random_walk, rows_of, store_of
-from tests.oracle import assert_same_rows, run_sql
+from tests.plain_sql import assert_same_rows, run_sql
 
 FIRST_RUN, SECOND_RUN = datetime(2024, 1, 6, 9, tzinfo=UTC), datetime(2024, 2, 3, 9, tzinfo=UTC)
 
