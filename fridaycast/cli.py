@@ -28,7 +28,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder for the forecast document"},
     "--start": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first day to load"},
     "--tickers": {"nargs": "+", "help": "default: all"},
-    "--mode": {"choices": SAVE_MODES, "default": "overwrite", "help": "what to do with a ticker that is stored"},
+    "--mode": {"choices": SAVE_MODES, "default": "overwrite", "help": "what to do with what is already stored"},
     "--trial": {"action": "store_true", "help": "backtest only three weeks of each series"},
     "--force": {"action": "store_true", "help": "search even where an order is cached"},
     "--sequence-model": {"help": "an .onnx or .json model file; default: the bundled stand-in"},
@@ -42,7 +42,7 @@ JOBS = {
     "load-prices": ("Store bars as weekly closes", "--landing", "--start", "--tickers", "--mode"),
     "refresh-prices": ("Extend the stale price series", "--landing"),
     "restate-prices": ("Bring corrections into stored weeks", "--landing", "--start"),
-    "load-market": ("Store the market table", "--landing", "--start"),
+    "load-market": ("Store the market table", "--landing", "--start", "--mode"),
     "refresh-market": ("Extend the market table", "--landing"),
     "refresh-orders": ("Search the missing seasonal ARIMA orders", "--force"),
     "build-ledger": ("Run the first backtest", "--tickers", "--trial", "--sequence-model"),
@@ -68,7 +68,7 @@ def _parser() -> ArgumentParser:
     for name, (description, *options) in JOBS.items():
         command = commands.add_parser(name, help=description, description=description)
         command.add_argument("--workspace", required=True, help="folder of the stored tables")
-        command.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="a date or time; default: now")
+        command.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="default: now")
         command.add_argument("--log-level", choices=["INFO", "WARNING", "ERROR"], default="INFO")
         for option in options:
             command.add_argument(option, **OPTIONS[option])
@@ -89,7 +89,8 @@ def _run(workspace: Workspace, options: Namespace) -> None:
         case "restate-prices":
             prices.restate_prices(workspace, feed("price_bars"), run_date, options.start)
         case "load-market":
-            market.load_market(workspace, feed("index_bars"), feed("macro_observations"), run_date, options.start)
+            feeds = feed("index_bars"), feed("macro_observations")
+            market.load_market(workspace, *feeds, run_date, options.start, options.mode)
         case "refresh-market":
             market.refresh_market(workspace, feed("index_bars"), feed("macro_observations"), run_date)
         case "refresh-orders":

@@ -92,12 +92,13 @@ def _select(series: DataFrame, genomes: str, validations: int, survivors: int) -
         .selectExpr("*", "size(closes) - trial AS t", f"array{SPANS}[genome[2]] AS span")
         .selectExpr("*", f"array_compact(transform(sequence(t - span, t - 1), i -> {forward})) AS seen")
         .selectExpr("*", f"IF(size(seen) = span, {_case('genome[1]', MODELS.values())}, NULL) AS guess")
-        .selectExpr("*", f"{back} AS forecast")
+        .selectExpr("*", f"{back} AS forecast", "get(closes, t) AS actual")
+        .withColumn("closes", F.expr("IF(trial = 0, closes, NULL)"))
     )
     scored = trials.groupBy("ticker", "last_week", "genome").agg(
-        F.first("closes").alias("closes"),
+        F.first("closes", ignorenulls=True).alias("closes"),
         F.expr("count_if(abs(forecast) < double('inf')) < count(*) AS unfit"),
-        F.expr(f"round(avg(abs(forecast - get(closes, t))), {SCORE_DECIMALS}) AS mae"),
+        F.expr(f"round(avg(abs(forecast - actual)), {SCORE_DECIMALS}) AS mae"),
         F.expr("min_by(forecast, trial) AS forecast"),
     )
     ranked = F.sort_array(F.collect_list(F.struct("unfit", "mae", "genome", "forecast")))

@@ -98,9 +98,9 @@ def wall_time(instant: str, zone: str) -> Column:
 
 def _shifted(instant: str, zone: str) -> Column:
     """``instant`` moved by its zone's offset. Spark converts many times faster when the zone is a constant."""
-    common = " ".join(f"WHEN `{zone}` = '{name}' THEN from_utc_timestamp(`{instant}`, '{name}')" for name in COMMON_ZONES)
+    common = [f"WHEN `{zone}` = '{name}' THEN from_utc_timestamp(`{instant}`, '{name}')" for name in COMMON_ZONES]
     rare = f"WHEN `{zone}` IN {_iana_zones()} THEN from_utc_timestamp(`{instant}`, `{zone}`)"
-    return F.expr(f"CASE {common} {rare} ELSE `{instant}` END")
+    return F.expr(f"CASE {' '.join(common)} {rare} ELSE `{instant}` END")
 
 
 @cache

@@ -39,6 +39,11 @@ def snapshot_fields(folder: Column | str) -> Column:
     return F.when(start.isNotNull() & end.isNotNull(), fields)
 
 
+def snapshot_ticker(folder: Column | str) -> Column:
+    """The ticker in the name of a snapshot folder, whether or not its dates are real."""
+    return captured(folder, rf"^({TICKER})_\d{{8}}_\d{{8}}\z")
+
+
 def ledger_file_ticker(file_name: Column | str) -> Column:
     """The ticker in the name of a ledger file, or null if the name has another form."""
     return captured(file_name, LEDGER_FILE)

@@ -15,7 +15,13 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that ``text`` spells, else null. A plain cast would accept ``1d`` or hex."""
-    return finite(F.regexp_extract(text, DECIMAL_NUMBER, 0).try_cast("double"))
+    number = F.regexp_extract(text, DECIMAL_NUMBER, 0).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+
+
+def sql_double(value: float) -> str:
+    """``value`` as an exact SQL literal."""
+    return f"double('{float(value)!r}')"
 
 
 def sorted_median(values: Column) -> Column:

@@ -4,7 +4,6 @@ import re
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fridaycast.defaults import INDEX_SOURCES

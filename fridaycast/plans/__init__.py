@@ -1 +1 @@
-"""The batch jobs. Each reads feeds or stored tables and commits a new version of a table."""
+"""The batch jobs that keep a workspace's tables, the weekly run that chains them, and reports on them."""

@@ -32,7 +32,9 @@ LABELLED_ROWS = f"""
 WITH {_LABELLED} SELECT entry_id, ticker, week_end, {", ".join(MACRO_COLUMNS)}, n_missing, split_name FROM labelled
 """
 
-COMPLETE_FEATURE_ROWS = f"WITH {_LABELLED} SELECT entry_id, ticker, week_end, x, actual FROM labelled WHERE n_missing = 0"
+COMPLETE_FEATURE_ROWS = f"""
+WITH {_LABELLED} SELECT entry_id, ticker, week_end, x, actual FROM labelled WHERE n_missing = 0
+"""
 
 FEATURE_SCALING = f"""
 WITH {_LABELLED}
@@ -44,7 +46,9 @@ UNION ALL SELECT 'actual', 'target', n_train, NULL, NULL, NULL FROM scaling
 
 DESIGN_ROWS = f"""
 WITH {_LABELLED},
-slots AS (SELECT ticker, CAST(rank() OVER (ORDER BY ticker) - 1 AS INTEGER) AS ticker_slot FROM training GROUP BY ticker)
+slots AS (
+    SELECT ticker, CAST(rank() OVER (ORDER BY ticker) - 1 AS INTEGER) AS ticker_slot FROM training GROUP BY ticker
+)
 SELECT entry_id, ticker, actual IS NOT NULL AS is_train,
     [(x[i] - centres[i]) / spreads[i] FOR i IN generate_series(1, len(x))] AS scaled,
     ticker_slot, CAST(len(x) + n_tickers AS INTEGER) AS n_inputs

@@ -19,11 +19,11 @@ from fridaycast.functions.dates import parse_leading_date
 from fridaycast.functions.names import (
     FEATURE_PREFIX,
     MARKET_DATASET,
-    TICKER,
     captured,
     is_ticker,
     ledger_file_ticker,
     snapshot_fields,
+    snapshot_ticker,
 )
 from fridaycast.operators.columns import repair_legacy_names, select_leftmost
 from fridaycast.operators.joins import lookup_join
@@ -74,11 +74,9 @@ def catalog_snapshots(files: DataFrame) -> DataFrame:
 
 def discover_tickers(files: DataFrame) -> DataFrame:
     """The tickers that have snapshots or ledgers, by names alone. Ledgers that name none are reported."""
-    named = files.select(
-        "file_path",
-        captured("file_path", SNAPSHOT_PATH).alias("folder"),
-        captured("file_path", LEDGER_PATH).alias("ledger"),
-    ).withColumn("ticker", F.coalesce(captured("folder", rf"^({TICKER})_\d{{8}}_\d{{8}}\z"), ledger_file_ticker("ledger")))
+    names = {"folder": captured("file_path", SNAPSHOT_PATH), "ledger": captured("file_path", LEDGER_PATH)}
+    ticker = F.coalesce(snapshot_ticker("folder"), ledger_file_ticker("ledger"))
+    named = files.withColumns(names).withColumn("ticker", ticker)
     report(named.where("ledger IS NOT NULL AND ticker IS NULL").select("ledger"), "Ledger names without a ticker")
 
     items = named.where("ticker IS NOT NULL").select("ticker", "folder", "ledger").distinct()

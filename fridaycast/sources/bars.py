@@ -16,14 +16,15 @@ BAR_ORDER = ("bar_ts", "bar_id")
 
 ONE_DAY = timedelta(days=1)
 
-Tickers = Sequence[str] | DataFrame
+Tickers = str | Sequence[str] | DataFrame
 
 
 def ticker_table(spark: SparkSession, tickers: Tickers) -> DataFrame:
-    """A list of tickers, or a table with a ``ticker`` column, as a table with only that column."""
+    """One ticker, a list of them or a table with a ``ticker`` column, as a table with only that column."""
     if isinstance(tickers, DataFrame):
         return tickers.select("ticker")
-    return spark.createDataFrame([(ticker,) for ticker in tickers], "ticker string")
+    listed = [tickers] if isinstance(tickers, str) else tickers
+    return spark.createDataFrame([(ticker,) for ticker in listed], "ticker string")
 
 
 def requested_tickers(spark: SparkSession, tickers: Tickers) -> DataFrame:

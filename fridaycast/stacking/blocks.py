@@ -4,11 +4,11 @@ The rows are packed once into blocks of NumPy arrays, one block per partition. A
 to the blocks and adds up what each of them reports, so the model stays small and the rows stay put.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -28,12 +28,11 @@ MIN_BLOCK_ROWS = 4_000
 # A ticker with more rows than this is spread over several blocks.
 SHARD_ROWS = 10_000
 
-# A task is worth starting for about this many rows times the work done on each.
-TASK_WORK = 100_000
-
 # At most this many partial results are merged in one place.
 FAN_IN = 32
 
+UPDATES_PER_CHECKPOINT = 10
+
 
 class Block(NamedTuple):
     """Training rows. ``scattered`` marks tickers with rows in other blocks; ``state`` is the regressor's."""
@@ -58,14 +57,12 @@ def as_matrix(inputs: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
 
 
 class Blocks:
-    """A packed training set; use it in a ``with`` statement. ``work`` is a pass's relative cost per row."""
+    """A packed training set; use it in a ``with`` statement."""
 
-    def __init__(self, training: TrainingSet, work: int, updates_per_checkpoint: int = 10):
+    def __init__(self, training: TrainingSet):
         rows, n_rows = training.rows, training.scaling.n_rows
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, n_rows * work / TASK_WORK, n_rows / MIN_BLOCK_ROWS)
-        self._count = math.ceil(max(worthwhile, n_rows / MAX_BLOCK_ROWS))
-        self._updates_per_checkpoint = updates_per_checkpoint
+        self._count = math.ceil(max(min(cores, n_rows / MIN_BLOCK_ROWS), n_rows / MAX_BLOCK_ROWS))
         self._updates = ()
 
         large = rows.groupBy("ticker").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards")).where("shards > 1")
@@ -84,7 +81,7 @@ class Blocks:
     def update(self, new_state: Callable[[Block], Any]) -> None:
         """Change each block's ``state``. Updates are replayed in each pass until a checkpoint absorbs them."""
         self._updates += (new_state,)
-        if len(self._updates) == self._updates_per_checkpoint:
+        if len(self._updates) == UPDATES_PER_CHECKPOINT:
             updates, previous = self._updates, self._frame
             updated = previous.mapInArrow(lambda batches: map(_as_row, _unpack(batches, updates)), "block binary")
             self._frame, self._updates = checkpoint(updated).persist(), ()
@@ -93,7 +90,7 @@ class Blocks:
     def aggregate(
         self,
         summarise: Callable[[Block], Iterable],
-        merge: Callable[[Any, Any], Any] = np.add,
+        merge: Callable[[list], Any] = sum,
         finish: Callable[[int, Any], Any] = lambda key, total: total,
         large: bool = False,
     ) -> list:
@@ -112,7 +109,7 @@ class Blocks:
         def merged(partials: DataFrame, last: bool) -> DataFrame:
             def run(keys: tuple, group: pa.Table) -> pa.Table:
                 key, part = (each.as_py() for each in keys)
-                total = reduce(merge, (pickle.loads(partial.as_buffer()) for partial in group["result"]))
+                total = merge([pickle.loads(partial.as_buffer()) for partial in group["result"]])
                 return pa.table(_result(key, part, finish(key, total) if last else total))
 
             regrouped = partials.withColumn("part", F.expr(f"int(part DIV {FAN_IN})"))
@@ -124,7 +121,7 @@ class Blocks:
         results = {}
         for key, _, result in (merged(partials, last=True) if large else partials).collect():
             results.setdefault(key, []).append(pickle.loads(result))
-        return [found[0] if large else finish(key, reduce(merge, found)) for key, found in sorted(results.items())]
+        return [found[0] if large else finish(key, merge(found)) for key, found in sorted(results.items())]
 
 
 @dataclass(frozen=True)
@@ -151,6 +148,8 @@ class CompactModel:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Python workers collect garbage after every task. Exempting their imports takes a quarter off a short pass.
+    gc.freeze()
     if batches := list(batches):
         *scalars, inputs = pa.Table.from_batches(batches).sort_by("entry_id").columns
         yield _as_row(Block(*(column.to_numpy() for column in scalars), as_matrix(inputs).astype(np.float32)))

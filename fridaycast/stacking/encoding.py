@@ -10,59 +10,71 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fridaycast.functions.numbers import sql_double
 from fridaycast.operators.joins import lookup_join
 from fridaycast.operators.ranking import with_position
 from fridaycast.stacking.features import TARGET, feature_roles, numeric_features, training_rows
 
 
+@dataclass(frozen=True)
+class ColumnSummary:
+    """A column over the training rows. ``spread`` is its population deviation, or 1 if it is constant."""
+
+    name: str
+    centre: float
+    spread: float
+    low: float
+    high: float
+
+    def scaled(self, value: float) -> float:
+        return (value - self.centre) / self.spread
+
+
 @dataclass(frozen=True)
 class Scaling:
-    """Statistics of the training rows. Each list has one entry per feature, then one for the target."""
+    """What is learnt about the training rows before any model is fitted, and reused in scoring."""
 
-    features: Sequence[str]
     n_rows: int
-    centres: Sequence[float]
-    spreads: Sequence[float]
-    lows: Sequence[float]
-    highs: Sequence[float]
+    features: Sequence[ColumnSummary]
+    target: ColumnSummary
 
     @classmethod
     def fit(cls, training: DataFrame) -> "Scaling":
-        features = numeric_features(training)
-        statistics = (_centre, _spread, "min(`{}`)".format, "max(`{}`)".format)
-        lists = [f"array({', '.join(map(statistic, [*features, TARGET]))})" for statistic in statistics]
-        return cls(features, *training.selectExpr("count(*)", *lists).first())
+        summaries = [_summary(name) for name in (*numeric_features(training), TARGET)]
+        n_rows, *features, target = training.selectExpr("count(*)", *summaries).first()
+        return cls(n_rows, [ColumnSummary(*row) for row in features], ColumnSummary(*target))
+
+    @classmethod
+    def from_dict(cls, fields: dict) -> "Scaling":
+        features = [ColumnSummary(**column) for column in fields["features"]]
+        return cls(fields["n_rows"], features, ColumnSummary(**fields["target"]))
 
     def inputs(self) -> Column:
         """A row's standardised features as an array; null if any is missing or nothing trained."""
         if not self.n_rows:
             return F.lit(None).cast("array<double>")
-        complete = " AND ".join(f"`{name}` IS NOT NULL" for name in self.features)
-        scaled = ", ".join(
-            f"(`{name}` - {centre!r}D) / {spread!r}D"
-            for name, centre, spread in zip(self.features, self.centres, self.spreads)
-        )
-        return F.expr(f"IF({complete}, array({scaled}), NULL)")
+        complete = " AND ".join(f"`{each.name}` IS NOT NULL" for each in self.features)
+        scaled = (f"(`{each.name}` - {sql_double(each.centre)}) / {sql_double(each.spread)}" for each in self.features)
+        return F.expr(f"IF({complete}, array({', '.join(scaled)}), NULL)")
 
 
 def describe_features(training: DataFrame) -> DataFrame:
     """One row per column, with its role and the state that is fitted to it."""
-
-    def described(name: str, role: str) -> str:
-        centre, spread = (_centre(name), _spread(name)) if role == "numeric" else ("double(NULL)",) * 2
-        return (
-            f"struct('{name}' AS column_name, '{role}' AS feature_role, count(*) AS n_train, "
-            f"{centre} AS centre, {spread} AS spread)"
+    described = []
+    for name, role in feature_roles(training).items():
+        summary = F.expr(_summary(name) if role == "numeric" else "CAST(NULL AS struct<centre double, spread double>)")
+        levels = training.select(F.count_distinct(name)).scalar() if role == "categorical" else F.lit(None)
+        described.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(role).alias("feature_role"),
+                F.count("*").alias("n_train"),
+                summary["centre"].alias("centre"),
+                summary["spread"].alias("spread"),
+                levels.cast("long").alias("n_levels"),
+            )
         )
-
-    roles = feature_roles(training)
-    columns = training.selectExpr(f"inline(array({', '.join(described(*each) for each in roles.items())}))")
-    levels = [
-        F.when(F.col("column_name") == name, training.select(F.count_distinct(name)).scalar())
-        for name, role in roles.items()
-        if role == "categorical"
-    ]
-    return columns.withColumn("n_levels", F.coalesce(*levels, F.lit(None).cast("long")))
+    return training.select(F.array(*described).alias("columns")).select(F.inline_outer("columns"))
 
 
 def design_rows(labelled: DataFrame) -> DataFrame:
@@ -85,9 +97,13 @@ def design_rows(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _centre(name: str) -> str:
-    return f"IF(min(`{name}`) = max(`{name}`), min(`{name}`), avg(`{name}`))"
-
-
-def _spread(name: str) -> str:
-    return f"IF(min(`{name}`) = max(`{name}`), 1, stddev_pop(`{name}`))"
+def _summary(name: str) -> str:
+    """SQL for the aggregate that gives a :class:`ColumnSummary`. A constant is told by its range, not by sums."""
+    low, high = f"min(`{name}`)", f"max(`{name}`)"
+    return f"""struct(
+        '{name}' AS name,
+        IF({low} = {high}, {low}, avg(`{name}`)) AS centre,
+        IF({low} = {high}, 1, stddev_pop(`{name}`)) AS spread,
+        double({low}) AS low,
+        double({high}) AS high
+    )"""

@@ -55,10 +55,9 @@ def fill_macro(features: DataFrame) -> DataFrame:
         return features
     weeks = features.groupBy("ticker", "week_end").agg(*[F.max(name).alias(name) for name in macro])
     flagged = weeks.withColumn("had_gap", F.expr(" OR ".join(f"{name} IS NULL" for name in macro)))
-    patches = forward_fill(flagged, ["ticker"], macro).where("had_gap")
-    patched = lookup_join(
-        features, patches.select("ticker", "week_end", F.struct(*macro).alias("patch")), ["ticker", "week_end"], "entry_id"
-    )
+    filled = forward_fill(flagged, ["ticker"], macro).where("had_gap")
+    patches = filled.select("ticker", "week_end", F.struct(*macro).alias("patch"))
+    patched = lookup_join(features, patches, ["ticker", "week_end"], spread_by="entry_id")
     return patched.withColumns({name: F.coalesce(name, f"patch.{name}") for name in macro}).drop("patch")
 
 

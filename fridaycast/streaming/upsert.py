@@ -16,7 +16,9 @@ class UpsertTable:
     replayed after a failure can change the result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], max_batches: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], max_batches: int = 16
+    ):
         self._table = VersionedTable(spark, path)
         self._keys = keys
         self._order = order

@@ -134,11 +134,11 @@ def test_evolution_forecasts_every_awkward_series(spark, odd_landing):
 
 
 def test_error_quantiles_are_within_their_rank_tolerance(spark, larger_landing):
-    exact = {(row["forecaster"], row["ledger_year"]): row for row in run_sql(SORTED_PERCENTAGE_ERRORS, larger_landing).to_pylist()}
+    exact = run_sql(SORTED_PERCENTAGE_ERRORS, larger_landing).to_pandas().set_index(["forecaster", "ledger_year"])
     found = forecasting.forecast_error_quantiles(spark, larger_landing).collect()
     assert len(found) == len(exact)
     for row in found:
-        errors = exact[row.forecaster, row.ledger_year]["errors"]
+        errors = exact.errors[row.forecaster, row.ledger_year]
         assert row.n_rows == len(errors)
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             lowest, highest = max(floor((share - 0.002) * len(errors)), 1), ceil((share + 0.002) * len(errors))

@@ -59,7 +59,11 @@ def test_the_median_of_large_groups_is_exact(spark):
 
 
 def test_the_latest_row_wins_whole_even_with_extreme_ids(spark):
-    rows = [("a", friday(0), 2**63 - 1, 1.0, "x"), ("a", friday(1), -(2**63), None, "y"), ("b", friday(0), 1, 2.0, None)]
+    rows = [
+        ("a", friday(0), 2**63 - 1, 1.0, "x"),
+        ("a", friday(1), -(2**63), None, "y"),
+        ("b", friday(0), 1, 2.0, None),
+    ]
     frame = spark.createDataFrame(rows * 2, "key string, day date, id long, number double, text string")
     assert rows_of(latest_per_key(frame, ["key"], ["day", "id"])) == rows[1:]
 

@@ -76,10 +76,10 @@ def test_a_csv_read_in_several_splits_keeps_its_line_order(spark, tmp_path):
     assert [int(line.n) for line in lines] == list(range(5_000))
 
 
-@pytest.mark.parametrize("read", [archive.read_market_snapshot, archive.read_ledger_files, archive.read_latest_features])
-def test_an_empty_archive_is_an_error(spark, tmp_path, read):
-    with pytest.raises(FileNotFoundError):
-        read(spark, str(tmp_path))
+def test_an_empty_archive_is_an_error(spark, tmp_path):
+    for read in (archive.read_market_snapshot, archive.read_ledger_files, archive.read_latest_features):
+        with pytest.raises(FileNotFoundError):
+            read(spark, str(tmp_path))
 
 
 def test_an_older_market_snapshot_does_not_stand_in(spark, tmp_path):
@@ -113,7 +113,8 @@ def test_exported_prices_import_again_and_a_rerun_adds_no_file(spark, tmp_path,
 
 def test_a_ledger_export_replaces_only_its_own_tickers(spark, tmp_path):
     first, second = datetime(2024, 1, 6, tzinfo=UTC), datetime(2024, 1, 13, tzinfo=UTC)
-    ledger = table(spark, "forecast_ledger", [(n, t, friday(0), 1.0, 2.0, 3.0, None, first) for n, t in enumerate("AB")])
+    pending = [(entry_id, ticker, friday(0), 1.0, 2.0, 3.0, None, first) for entry_id, ticker in enumerate("AB")]
+    ledger = table(spark, "forecast_ledger", pending)
     export_ledger(ledger, str(tmp_path), first)
     export = export_ledger(ledger.where("ticker = 'A'"), str(tmp_path), second)
     assert rows_of(export.read().select("file_path")) == [
