@@ -87,7 +87,9 @@ def knn_stack(spark: SparkSession, landing: str) -> DataFrame:
 def knn_stack_approximate(spark: SparkSession, landing: str) -> DataFrame:
     """This year's rows predicted from earlier neighbours that are at most 2% farther than the nearest."""
     predicted = _predict_this_year(spark, landing, NearestNeighbours(slack=0.02))
-    return predicted.select(*ROW, "neighbour_ids", "prediction")
+    trained = "neighbour_ids" in predicted.columns
+    neighbours = F.col("neighbour_ids") if trained else F.array().cast("array<long>")
+    return predicted.select(*ROW, neighbours.alias("neighbour_ids"), "prediction")
 
 
 def decision_tree_stack(spark: SparkSession, landing: str) -> DataFrame:

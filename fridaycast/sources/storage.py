@@ -34,11 +34,9 @@ class Storage:
         return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
     def read_bytes(self, path: str) -> bytes:
-        file_system, location = self._locate(path)
-        if not file_system.exists(location):
-            raise FileNotFoundError(path)
-        if file_system.getFileStatus(location).getLen() > MAX_READ_BYTES:
+        if self.size(path) > MAX_READ_BYTES:
             raise ValueError(f"{path} is larger than {MAX_READ_BYTES} bytes")
+        file_system, location = self._locate(path)
         with closing(file_system.open(location)) as stream:
             return bytes(stream.readAllBytes())
 
@@ -55,6 +53,8 @@ class Storage:
 
     def size(self, path: str) -> int:
         file_system, location = self._locate(path)
+        if not file_system.exists(location):
+            raise FileNotFoundError(path)
         return file_system.getFileStatus(location).getLen()
 
     @contextmanager

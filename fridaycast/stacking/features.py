@@ -48,17 +48,19 @@ def fill_macro(features: DataFrame) -> DataFrame:
     """Carry the macro columns, which are published seldom, forward over each ticker's weeks.
 
     Rows that repeat a ticker and week share their market values. The fill therefore runs over distinct
-    weeks, which the calendar bounds, and only the weeks that had a gap are joined back.
+    weeks, which the calendar bounds, and only the rows that have a gap are joined to the result.
     """
     macro = [name for name in MACRO_COLUMNS if name in features.columns]
     if not macro:
         return features
     weeks = features.groupBy("ticker", "week_end").agg(*[F.max(name).alias(name) for name in macro])
-    flagged = weeks.withColumn("had_gap", F.expr(" OR ".join(f"{name} IS NULL" for name in macro)))
-    filled = forward_fill(flagged, ["ticker"], macro).where("had_gap")
+    has_gap = F.expr(" OR ".join(f"{name} IS NULL" for name in macro))
+    filled = forward_fill(weeks.withColumn("had_gap", has_gap), ["ticker"], macro).where("had_gap")
     patches = filled.select("ticker", "week_end", F.struct(*macro).alias("patch"))
-    patched = lookup_join(features, patches, ["ticker", "week_end"], spread_by="entry_id")
-    return patched.withColumns({name: F.coalesce(name, f"patch.{name}") for name in macro}).drop("patch")
+
+    gaps = lookup_join(features.where(has_gap), patches, ["ticker", "week_end"], spread_by="entry_id")
+    patched = gaps.withColumns({name: F.coalesce(name, f"patch.{name}") for name in macro}).drop("patch")
+    return features.where(~has_gap).unionByName(patched)
 
 
 def labelled_rows(features: DataFrame) -> DataFrame:
