@@ -74,6 +74,13 @@ def test_refreshing_the_market_in_steps_equals_one_load(spark, landing, workspac
     assert rows_of(refreshed.drop("run_date")) == rows_of(load_market(workspace, *feeds, RUN_DATE).drop("run_date"))
 
 
+def test_market_save_modes(spark, landing, workspace):
+    feeds = read_landed(spark, landing, "index_bars"), read_landed(spark, landing, "macro_observations")
+    load_market(workspace, *feeds, saturday(3), start=friday(2), mode="skip")
+    sizes = [load_market(workspace, *feeds, saturday(9), mode=mode).count() for mode in ("skip", "update", "overwrite")]
+    assert sizes == [2, 8, 10]
+
+
 def test_absent_market_sources_are_reported_unless_all_are_absent(spark, landing, workspace, caplog):
     index_bars, no_macro = read_landed(spark, landing, "index_bars"), table(spark, "macro_observations", [])
     with pytest.raises(ValueError, match="No index or macro source"):

@@ -112,6 +112,18 @@ def test_forests_do_not_depend_on_how_the_rows_are_spread(spark, monkeypatch):
     np.testing.assert_array_equal(fitted(spark, forest, training, training), in_one_block)
 
 
+def test_boosting_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
+    training, regressor = examples(200, seed=0), GradientBoosting(stages=12, depth=2)
+    undisturbed, aggregate = fitted(spark, regressor, training, training), blocks.Blocks.aggregate
+
+    def after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return aggregate(*arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "aggregate", after_a_loss)
+    np.testing.assert_array_equal(fitted(spark, regressor, training, training), undisturbed)
+
+
 @pytest.mark.parametrize("forest", [RandomForest(trees=30), ExtraTrees(trees=30)], ids=name_of)
 def test_a_forest_beats_one_of_its_trees_on_new_rows(spark, forest):
     training, rows = examples(500, seed=0), examples(500, seed=1)
