@@ -20,10 +20,17 @@ from fridaycast.operators.fill import repair_series
 from fridaycast.operators.incremental import SAVE_MODES, freshness, high_water_marks, rows_after_mark
 from fridaycast.operators.resample import resample_weekly
 from fridaycast.plans.audit import adjustment_drift
-from fridaycast.plans.prices import adopt_prices, load_prices, refresh_prices, restate_prices
+from fridaycast.plans.prices import (
+    adopt_prices,
+    load_prices,
+    refresh_prices,
+    restate_prices,
+    save_prices,
+    weekly_closes,
+)
 from fridaycast.plans.workspace import Workspace
 from fridaycast.queries.common import LAST_FRIDAY, RUN_DATE, scratch_workspace
-from fridaycast.session import concurrently
+from fridaycast.session import checkpoint, concurrently
 from fridaycast.sources.bars import BAR_ORDER, apply_corrections, last_bar_per_day, scan_bars
 from fridaycast.sources.landed import read_landed
 from fridaycast.sources.stored import PRICE_COLUMNS, stored_weeks
@@ -45,10 +52,10 @@ def weekly_prices_refresh(spark: SparkSession, landing: str) -> DataFrame:
 
 def price_save_modes(spark: SparkSession, landing: str) -> DataFrame:
     """What a full load over the existing store leaves behind in each ``save_mode``."""
-    bars = read_landed(spark, landing, "price_bars")
+    closes = checkpoint(weekly_closes(scan_bars(read_landed(spark, landing, "price_bars"), HISTORY_START, LAST_FRIDAY)))
 
     def saved(mode: str) -> DataFrame:
-        stored = load_prices(_stored(spark, landing), bars, RUN_DATE, mode=mode)
+        stored = save_prices(_stored(spark, landing), closes, RUN_DATE, mode)
         return stored.select(F.lit(mode).alias("save_mode"), *PRICE_COLUMNS)
 
     return reduce(DataFrame.union, concurrently(spark, saved, SAVE_MODES))

@@ -41,7 +41,7 @@ def list_files(spark: SparkSession, root: str, folder: str, prefix: str = "") ->
             for chunk in batched(entries, NAMES_PER_BATCH):
                 yield pa.record_batch([[e.path for e in chunk], [not e.is_file for e in chunk]], batch.schema)
 
-    top = spark.sql("SELECT :folder AS file_path, true AS is_folder", args={"folder": folder})
+    top = spark.createDataFrame([(folder, True)], "file_path string, is_folder boolean")
     children = top.mapInArrow(lambda batches: expand(batches, False), top.schema)
     wanted = children.where(F.col("file_path").startswith(f"{folder}/{prefix}")).repartition(task_count(spark))
     below = wanted.mapInArrow(lambda batches: expand(batches, True), top.schema)

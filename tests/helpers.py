@@ -22,6 +22,19 @@ def random_walk(weeks: int, seed: int, start: float = 50.0) -> list[float]:
     return (start * np.exp(np.random.default_rng(seed).normal(0, 0.03, weeks).cumsum())).round(4).tolist()
 
 
+def simulate(n: int, ar=0.0, ma=0.0, seasonal_ar=0.0, seasonal_ma=0.0, mean=0.0, seed=0) -> np.ndarray:
+    """A seasonal ARMA series with one coefficient of each kind."""
+    shocks, w = np.random.default_rng(seed).normal(size=n + 53), np.zeros(n + 53)
+    for t in range(53, n + 53):
+        w[t] = ar * w[t - 1] + seasonal_ar * (w[t - 52] - ar * w[t - 53])
+        w[t] += shocks[t] + ma * shocks[t - 1] + seasonal_ma * (shocks[t - 52] + ma * shocks[t - 53])
+    return w[53:] + mean
+
+
+def undo_seasonal_difference(w: np.ndarray) -> np.ndarray:
+    return w[: len(w) // 52 * 52].reshape(-1, 52).cumsum(axis=0).ravel()
+
+
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

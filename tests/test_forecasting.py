@@ -18,9 +18,8 @@ from fridaycast.queries import forecasting
 from fridaycast.queries.forecasting_sql import SORTED_PERCENTAGE_ERRORS
 from fridaycast.sources.landed import read_landed
 from fridaycast.sources.stored import price_series
-from tests.helpers import random_walk, rows_of, store_of
+from tests.helpers import random_walk, rows_of, simulate, store_of, undo_seasonal_difference
 from tests.plain_sql import run_sql
-from tests.test_arma import simulate, undo_seasonal_difference
 
 
 def test_no_forecaster_looks_ahead(spark):
