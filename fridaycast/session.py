@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fridaycast.sources.storage import Storage
 
 CONCURRENT_CALLS = 10
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def get_session(app_name: str = "fridaycast", settings: dict[str, str] | None = None) -> SparkSession:
@@ -19,6 +20,7 @@ def get_session(app_name: str = "fridaycast", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.streaming.stateStore.providerClass": ON_DISK_STATE,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=tuning | (settings or {})).getOrCreate()

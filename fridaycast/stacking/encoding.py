@@ -40,6 +40,8 @@ class Scaling:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "Scaling":
+        if others := [name for name, role in feature_roles(training.drop("ticker")).items() if role == "categorical"]:
+            raise ValueError(f"Only the ticker can be a categorical feature; encode or drop {', '.join(others)}")
         summaries = [_summary(name) for name in (*numeric_features(training), TARGET)]
         n_rows, *features, target = training.selectExpr("count(*)", *summaries).first()
         return cls(n_rows, [ColumnSummary(*row) for row in features], ColumnSummary(*target))

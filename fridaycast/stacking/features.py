@@ -12,7 +12,7 @@ from fridaycast.sources.stored import dated_entries, market_weeks
 TARGET = "actual"
 
 # Columns that identify or describe a row and are never model inputs.
-BOOKKEEPING = ("entry_id", "week_end", "until_label", "n_missing", "split_name")
+BOOKKEEPING = ("entry_id", "week_end", "until_label", "n_missing", "split_name", "fold")
 
 
 def feature_rows(ledger: DataFrame, market: DataFrame) -> DataFrame:

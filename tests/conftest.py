@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -45,3 +46,30 @@ def odd_landing(spark, tmp_path_factory):
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture
+def folder(request, tables):
+    """The landing folder whose fixture the test's parameter ``tables`` names."""
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """The queries of a module's selected tests, run side by side because each leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    cases = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
+    folders = {tables: request.getfixturevalue(tables) for _, tables in cases}
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query, tables):
+    """What the test's parameter ``query`` returns on its ``tables``, as an Arrow table."""
+    return running_queries[query, tables].result()

@@ -92,6 +92,5 @@ PLAIN_SQL = {
 
 @pytest.mark.parametrize("tables", ["landing", "odd_landing"])
 @pytest.mark.parametrize("query", PLAIN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(PLAIN_SQL[query], folder))
+def test_query_matches_its_sql(query, result, folder):
+    assert_same_rows(result, run_sql(PLAIN_SQL[query], folder))

@@ -150,7 +150,7 @@ def test_support_vector_regression_matches_the_dual_solution(spark):
 @pytest.mark.parametrize("regressor", QUICK_REGRESSORS, ids=name_of)
 def test_a_member_learns_from_other_folds_but_never_from_its_own(spark, regressor):
     dealt = assign_folds(as_frame(spark, examples(300, seed=0)), folds=3)
-    scaling = Scaling.fit(dealt.drop("fold"))
+    scaling = Scaling.fit(dealt)
 
     def held_out(rows) -> pd.DataFrame:
         training = TrainingSet.of(rows, scaling, members=3)
@@ -172,3 +172,8 @@ def test_one_training_row_is_enough_and_incomplete_rows_get_null(spark, regresso
 def test_without_training_rows_every_prediction_is_null(spark):
     rows = as_frame(spark, examples(3, seed=0))
     assert {row.prediction for row in Stack.fit(Ridge(), rows.limit(0)).predict(rows).collect()} == {None}
+
+
+def test_a_second_text_feature_is_not_silently_ignored(spark):
+    with pytest.raises(ValueError, match="sector"):
+        Stack.fit(Ridge(), as_frame(spark, examples(3, seed=0)).withColumn("sector", F.lit("energy")))
