@@ -67,7 +67,7 @@ def ensemble_forecast(panel: DataFrame, periods: int = 3, validations: int = 3,
 
 
 def _series_with_spacing(panel: DataFrame) -> DataFrame:
-    """One row per series: its values ``y``, one per date, and its ``calendar``."""
+    """One row per series: its ``calendar`` and its values ``y``, of which there is at most one per date."""
     valued = usable_observations(panel).where("obs_value IS NOT NULL")
     dated = latest_per_key(valued, ["series_id", "obs_date"], ["obs_id"])
     spaced = dated.withColumn("gap", days_since_previous("series_id", "obs_date"))

@@ -55,7 +55,7 @@ def panel_weekly_alignment(spark: SparkSession, landing: str) -> DataFrame:
 def prices_with_market(spark: SparkSession, landing: str) -> DataFrame:
     """Each ticker's closes merged with the market table and filled forward."""
     prices = stored_weeks(read_landed(spark, landing, "weekly_store"))
-    return merge_and_fill(prices, market_weeks(read_landed(spark, landing, "market_store")), "ticker")
+    return merge_and_fill([prices, market_weeks(read_landed(spark, landing, "market_store"))], "ticker")
 
 
 def custom_feed_refresh(spark: SparkSession, landing: str) -> DataFrame:

@@ -12,7 +12,8 @@ PRICE_COLUMNS = ("ticker", "week_end", "weekly_close")
 
 def dated_prices(store: DataFrame) -> DataFrame:
     """The stored weekly prices that have a date, repeats included."""
-    prices = require_columns(store, PRICE_COLUMNS, "weekly prices").select(*PRICE_COLUMNS)
+    require_columns(store, PRICE_COLUMNS, "weekly prices")
+    prices = store.selectExpr("ticker", "date(week_end) AS week_end", "double(weekly_close) AS weekly_close")
     return null_non_finite(prices.where("week_end IS NOT NULL"))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fridaycast.operators import columns
+from fridaycast.operators.align import merge_and_fill
 from fridaycast.operators.fill import repair_series
 from fridaycast.operators.incremental import freshness
 from fridaycast.operators.joins import lagged_join
@@ -87,6 +88,21 @@ def test_the_lagged_join_matches_exactly_and_renames_clashes(spark):
     assert rows_of(joined) == [(friday(1), "a", "m", 100), (friday(3), "a", None, None)]
 
 
+def test_several_tables_merge_with_suffixes_for_clashes(spark):
+    first, second = store_of(spark, A=[1.0], B=[2.0]), store_of(spark, A=[None, 3.0])
+    rates = spark.createDataFrame([(friday(1), 0.5)], "week_end date, rate double")
+    merged = merge_and_fill([first, rates, second], "ticker")
+    assert merged.columns == ["ticker", "week_end", "weekly_close_x", "weekly_close_y", "rate"]
+    assert rows_of(merged.where("rate = 0.5")) == [("A", friday(1), 1, 3, 0.5), ("B", friday(1), 2, None, 0.5)]
+    assert (merged.count(), merge_and_fill([first, second], "ticker").count()) == (4, 3)
+
+
+def test_a_series_may_come_with_text_dates_and_whole_numbers(spark):
+    loose = spark.createDataFrame([("A", "2020-01-03", 7)], ["ticker", "week_end", "weekly_close"])
+    assert stored_weeks(loose).dtypes == store_of(spark).dtypes
+    assert rows_of(stored_weeks(loose)) == [("A", friday(0), 7.0)]
+
+
 def test_repairing_twice_changes_no_close(spark):
     store = stored_weeks(store_of(spark, A=[nan, 1.0, None, 3.0, 0.0, 5.0])).where(F.col("week_end") != friday(3))
     once = repair_series(store, ["ticker"], "weekly_close").drop("is_filled")
