@@ -91,15 +91,14 @@ def earlier(weeks: int) -> Column:
 def series_as_arrays(series: DataFrame) -> DataFrame:
     """One row per ticker, with its ``closes`` in time order and its ``last_week``."""
     closes = F.sort_array(F.collect_list(F.struct("week_end", "weekly_close")))["weekly_close"]
-    spread = series.repartition(task_count(series.sparkSession), "ticker")
-    return spread.groupBy("ticker").agg(closes.alias("closes"), F.max("week_end").alias("last_week"))
+    return _by_ticker(series).groupBy("ticker").agg(closes.alias("closes"), F.max("week_end").alias("last_week"))
 
 
 def forecast_origins(series: DataFrame) -> DataFrame:
     """The origins of ``series``, which has one row per ticker and week with a close. Other columns stay."""
     require_columns(series, PRICE_COLUMNS, "price series")
     in_time = Window.partitionBy("ticker").orderBy("week_end")
-    numbered = series.repartition(task_count(series.sparkSession), "ticker").withColumns(
+    numbered = _by_ticker(series).withColumns(
         {"position": F.row_number().over(in_time), "is_last": F.isnull(F.lead("week_end").over(in_time))}
     )
     return numbered.selectExpr("*", "explode(sequence(0, int(is_last))) AS ahead").selectExpr(
@@ -159,7 +158,12 @@ def _fit_per_series(origins: DataFrame, forecasters: Mapping[str, SeriesForecast
             result = result.append_column(f"{name}_error", [pa.array(messages, pa.string())])
         return result
 
-    return origins.groupBy("ticker").applyInArrow(run, schema)
+    return _by_ticker(origins).groupBy("ticker").applyInArrow(run, schema)
+
+
+def _by_ticker(rows: DataFrame) -> DataFrame:
+    """Spread the series over all cores. Spark skips the shuffle if they already are."""
+    return rows.repartition(task_count(rows.sparkSession), "ticker")
 
 
 def _message(error: Exception) -> str:

@@ -41,7 +41,7 @@ def labelled_split(spark: SparkSession, landing: str) -> DataFrame:
 
 def feature_scaling(spark: SparkSession, landing: str) -> DataFrame:
     """The role and the fitted state of each feature column."""
-    return describe_features(training_rows(_labelled(spark, landing)))
+    return describe_features(_training(spark, landing))
 
 
 def design_matrix(spark: SparkSession, landing: str) -> DataFrame:
@@ -56,12 +56,12 @@ def fold_assignment(spark: SparkSession, landing: str) -> DataFrame:
 
 def regressor_leaderboard(spark: SparkSession, landing: str) -> DataFrame:
     """The ten regressors' cross-validated scores."""
-    return cross_validate(checkpoint(training_rows(_labelled(spark, landing))), standard_regressors())
+    return cross_validate(_training(spark, landing), standard_regressors())
 
 
 def time_ordered_validation(spark: SparkSession, landing: str) -> DataFrame:
     """The ridge stack's error in each year when trained on the years before it."""
-    return validate_by_year(checkpoint(training_rows(_labelled(spark, landing))), Ridge())
+    return validate_by_year(_training(spark, landing), Ridge())
 
 
 def linear_stack(spark: SparkSession, landing: str) -> DataFrame:
@@ -85,8 +85,8 @@ def knn_stack(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def knn_stack_approximate(spark: SparkSession, landing: str) -> DataFrame:
-    """This year's rows predicted from earlier neighbours that are at most 2% farther than the nearest."""
-    predicted = _predict_this_year(spark, landing, NearestNeighbours(slack=0.02))
+    """This year's rows predicted from earlier neighbours that are at most 0.5% farther than the nearest."""
+    predicted = _predict_this_year(spark, landing, NearestNeighbours(slack=0.005))
     trained = "neighbour_ids" in predicted.columns
     neighbours = F.col("neighbour_ids") if trained else F.array().cast("array<long>")
     return predicted.select(*ROW, neighbours.alias("neighbour_ids"), "prediction")
@@ -162,6 +162,10 @@ def _labelled(spark: SparkSession, landing: str) -> DataFrame:
     return labelled_rows(feature_rows(*_ledger_and_market(spark, landing)))
 
 
+def _training(spark: SparkSession, landing: str) -> DataFrame:
+    return checkpoint(training_rows(_labelled(spark, landing)))
+
+
 def _predict_pending(spark: SparkSession, landing: str, regressor: Regressor) -> DataFrame:
     labelled = checkpoint(_labelled(spark, landing))
     predicted = Stack.fit(regressor, training_rows(labelled)).predict(labelled.where("split_name = 'pending'"))

@@ -37,7 +37,12 @@ def test_no_python_no_cross_join_and_no_global_window(plan_of, query):
 
 @pytest.mark.parametrize(
     "query",
-    [prices.weekly_last_wide, forecasting.auto_forecast_backtest, forecasting.evolutionary_model_search],
+    [
+        prices.weekly_last_wide,
+        forecasting.auto_forecast_backtest,
+        forecasting.custom_forecaster_backtest,
+        forecasting.evolutionary_model_search,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_one_shuffle_reduces_to_weeks_and_one_gathers_each_series(plan_of, query):
