@@ -33,14 +33,13 @@ def closed_weeks(bars: DataFrame, disorder: str = "0 seconds") -> DataFrame:
         closes_at.alias("closes_at", metadata=watched.schema["landed_at"].metadata),
         "close_price",
         sort_key(on_time, BAR_ORDER).alias("bar_order"),
-        "bar_id",
     )
-    closes = (
-        weeks.dropDuplicates(["bar_id", "closes_at"])
-        .groupBy("ticker", "week_end", "closes_at")
-        .agg(last_known("close_price", "bar_order").alias("weekly_close"), F.count("*").alias("n_bars"))
-    )
-    return closes.drop("closes_at")
+
+    # Unlike dropDuplicates on a stream, an aggregate merges the copies of a bar before they are shuffled.
+    week = ["ticker", "week_end", "closes_at"]
+    delivered_once = weeks.groupBy(*week, "bar_order").agg(F.max("close_price").alias("close_price"))
+    last_close = last_known("close_price", "bar_order").alias("weekly_close")
+    return delivered_once.groupBy(week).agg(last_close, F.count("*").alias("n_bars")).drop("closes_at")
 
 
 def keep_weekly_closes(bars: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
