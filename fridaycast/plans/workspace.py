@@ -6,7 +6,11 @@ from fridaycast.sources.versioned import VersionedTable
 
 
 class Workspace:
-    """The stored state of the forecasting process, under one ``root`` in shared storage."""
+    """The stored state of the forecasting process, under one ``root`` in shared storage.
+
+    ``prices``, ``market`` and ``ledger`` grow from run to run, and ``orders`` caches a search. ``features``,
+    ``leaderboard`` and ``forecasts`` are derived from them anew each week.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -13,8 +13,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fridaycast.reporting import log
 from fridaycast.sources.storage import Storage
 
+MAX_FOLDERS = 30
+
 
 @dataclass(frozen=True)
 class Version:
@@ -49,36 +52,48 @@ class VersionedTable:
         version = self.version()
         if version.number == 0:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*self.locations(version))
+        return self._scan(version.schema, version.folders)
 
     def replace(self, rows: DataFrame, label: str = "rows") -> None:
         """Commit a version that holds only ``rows``. Its folder is named after ``label``."""
-        self._write(rows, label, self.version(), keep=())
+        number = self.version().number + 1
+        self.commit(Version(number, label, [self._write(rows, label)], rows.schema.toNullable().jsonValue()))
 
     def append(self, rows: DataFrame, label: str = "rows") -> None:
-        """Commit a version with ``rows`` added, without rewriting the earlier ones."""
-        current = self.version()
-        if current.number:
-            rows = rows.to(StructType.fromJson(current.schema))
-        self._write(rows, label, current, keep=current.folders)
+        """Commit a version with ``rows`` added, unless there are none.
 
-    def locations(self, version: Version) -> list[str]:
-        """The full paths of a version's data folders."""
-        return [f"{self.path}/data/{folder}" for folder in version.folders]
+        The earlier rows are rewritten only when they have come to lie in :data:`MAX_FOLDERS` folders.
+        """
+        current = self.version()
+        if current.number == 0:
+            return self.replace(rows, label)
+        added = self._write(rows.to(StructType.fromJson(current.schema)), label)
+        if self._scan(current.schema, [added]).isEmpty():
+            return
+        kept = current.folders
+        if len(kept) >= MAX_FOLDERS:
+            kept = [self._write(self._scan(current.schema, kept), "compacted")]
+        self.commit(Version(current.number + 1, label, [*kept, added], current.schema))
+
+    def location(self, folder: str) -> str:
+        """The full path of a data folder."""
+        return f"{self.path}/data/{folder}"
 
     def retired_folders(self) -> list[str]:
         """Data folders that the latest version does not use: superseded ones and those of unfinished runs."""
         in_use = self.version().folders
-        stored = self._storage.list_names(f"{self.path}/data")
-        return [f"{self.path}/data/{folder}" for folder in stored if folder not in in_use]
+        return [self.location(name) for name in self._storage.list_names(f"{self.path}/data") if name not in in_use]
 
     def commit(self, version: Version) -> None:
         """Make ``version`` the latest. Its folders must be complete."""
         record = json.dumps(asdict(version)).encode()
         self._storage.write_bytes(f"{self.path}/commits/{version.number:010d}.json", record)
+        log.info("Committed version %d of %s", version.number, self.path)
+
+    def _write(self, rows: DataFrame, label: str) -> str:
+        folder = f"{label}-{uuid4().hex}"
+        rows.write.parquet(self.location(folder))
+        return folder
 
-    def _write(self, rows: DataFrame, label: str, current: Version, keep: Sequence[str]) -> None:
-        folders = [*keep, f"{label}-{uuid4().hex}"]
-        version = Version(current.number + 1, label, folders, rows.schema.toNullable().jsonValue())
-        rows.write.parquet(self.locations(version)[-1])
-        self.commit(version)
+    def _scan(self, schema: dict, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*map(self.location, folders))

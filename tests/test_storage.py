@@ -37,6 +37,15 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, tmp_path):
     assert len(stored.retired_folders()) == 2
 
 
+def test_empty_appends_commit_nothing_and_many_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fridaycast.sources.versioned.MAX_FOLDERS", 2)
+    stored = VersionedTable(spark, str(tmp_path))
+    for start, end in ((0, 1), (1, 1), (1, 2), (2, 3)):
+        stored.append(spark.range(start, end))
+    assert (stored.version().number, len(stored.version().folders)) == (3, 2)
+    assert rows_of(stored.read()) == [(0,), (1,), (2,)]
+
+
 def test_a_version_is_committed_only_once(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -115,12 +124,13 @@ def test_a_ledger_export_replaces_only_its_own_tickers(spark, tmp_path):
     first, second = datetime(2024, 1, 6, tzinfo=UTC), datetime(2024, 1, 13, tzinfo=UTC)
     pending = [(entry_id, ticker, friday(0), 1.0, 2.0, 3.0, None, first) for entry_id, ticker in enumerate("AB")]
     ledger = table(spark, "forecast_ledger", pending)
-    export_ledger(ledger, str(tmp_path), first)
+    assert export_ledger(ledger, str(tmp_path), first).retired_files().isEmpty()
     export = export_ledger(ledger.where("ticker = 'A'"), str(tmp_path), second)
     assert rows_of(export.read().select("file_path")) == [
         ("model_predictions_20240106_000000_B.csv",),
         ("model_predictions_20240113_000000_A.csv",),
     ]
+    assert rows_of(export.retired_files()) == [("model_predictions_20240106_000000_A.csv",)]
 
 
 @pytest.mark.parametrize("predictions", [{}, {"A": 0.1 + 0.2, 'q"\\\n\u2028': None, "é}": -1e300, "": 1.0}])
