@@ -6,7 +6,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-COPY_BUFFER_BYTES = 1 << 20
 MAX_READ_BYTES = 1 << 30
 
 
@@ -44,12 +43,11 @@ class Storage:
         with self.create(path, replace) as stream:
             stream.write(content)
 
-    def copy_into(self, stream, path: str, skip: int = 0) -> None:
-        """Stream the file at ``path``, less its first ``skip`` bytes, into a stream from :meth:`create`."""
+    def copy_into(self, stream, path: str, leave_off: int = 0) -> None:
+        """Stream the file at ``path``, less its last ``leave_off`` bytes, into a stream from :meth:`create`."""
         file_system, location = self._locate(path)
         with closing(file_system.open(location)) as source:
-            source.seek(skip)
-            self._hadoop("io.IOUtils").copyBytes(source, stream, COPY_BUFFER_BYTES)
+            self._gateway.jvm.org.apache.commons.io.IOUtils.copyLarge(source, stream, 0, self.size(path) - leave_off)
 
     def size(self, path: str) -> int:
         file_system, location = self._locate(path)

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from fridaycast.defaults import AVERAGE_WEEKS
 from fridaycast.forecasting.backtest import by_position, forecast_origins, history
 from fridaycast.forecasting.baselines import MovingAverage
-from fridaycast.session import checkpoint as materialise
-from fridaycast.sources.stored import dated_prices, ledger_cuts
+from fridaycast.session import checkpoint
+from fridaycast.sources.stored import ledger_cuts, price_series
 from fridaycast.streaming.upsert import UpsertTable
 
 
@@ -20,7 +20,7 @@ class StreamingLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: str, earlier: DataFrame):
-        self._cuts = materialise(ledger_cuts(earlier).dropna())
+        self._cuts = checkpoint(ledger_cuts(earlier).dropna())
         self._rows = UpsertTable(spark, f"{folder}/rows", ["ticker", "follows"], ["is_settled"])
         self._tails = UpsertTable(spark, f"{folder}/tails", ["ticker"], ["last_week"])
         self._checkpoint = f"{folder}/checkpoint"
@@ -34,27 +34,30 @@ class StreamingLedger:
         return self._rows.read().select("ticker", "week_end", "forecast", "actual")
 
     def _settle(self, batch: DataFrame, batch_id: int) -> None:
-        series = dated_prices(batch).dropna().distinct().join(self._cuts, "ticker")
-        if self._tails.exists():
-            tails = self._tails.read()
-            later = series.join(tails.select("ticker", "last_week"), "ticker", "left")
-            later = later.where("last_week IS NULL OR week_end > last_week")
-            known = tails.join(later, "ticker", "left_semi").select("*", F.inline("closes"))
-            series = later.unionByName(known.select(later.columns))
-        else:
-            series = series.withColumn("last_week", F.lit(None).cast("date"))
-
+        series = self._resume(price_series(batch).join(self._cuts, "ticker"))
         recent = F.collect_list(F.struct("week_end", F.col("actual").alias("weekly_close")))
         origins = forecast_origins(series).withColumns(
-            {"follows": F.lag("week_end").over(by_position()), "closes": recent.over(history(AVERAGE_WEEKS))}
+            {
+                "follows": F.lag("week_end").over(by_position()),
+                "closes": recent.over(history(AVERAGE_WEEKS)),
+                "is_settled": F.isnotnull("actual"),
+            }
         )
-        is_settled = F.isnotnull("actual")
-        is_new = F.col("week_end") > F.greatest("cut_week", "last_week")
-        forecast = MovingAverage().add_forecast(origins, "forecast").where(is_new | ~is_settled)
-        forecast = materialise(forecast.withColumn("is_settled", is_settled))
+        forecasts = MovingAverage().add_forecast(origins, "forecast")
+        changed = checkpoint(forecasts.where("week_end > greatest(cut_week, last_week) OR NOT is_settled"))
 
         # The tails go last: until they move on, a replayed batch writes the same rows again.
-        added = forecast.where("is_settled OR follows > cut_week")
+        added = changed.where("is_settled OR follows > cut_week")
         self._rows.upsert(added.select("ticker", "follows", "is_settled", "week_end", "forecast", "actual"), batch_id)
-        pending = forecast.where("NOT is_settled")
+        pending = changed.where("NOT is_settled")
         self._tails.upsert(pending.selectExpr("ticker", "cut_week", "follows AS last_week", "closes"), batch_id)
+
+    def _resume(self, arrived: DataFrame) -> DataFrame:
+        """The closes that come after their ticker's ``last_week``, preceded by that ticker's stored tail."""
+        if not self._tails.exists():
+            return arrived.withColumn("last_week", F.lit(None).cast("date"))
+        tails = self._tails.read()
+        marked = arrived.join(tails.select("ticker", "last_week"), "ticker", "left")
+        later = marked.where("last_week IS NULL OR week_end > last_week")
+        known = tails.join(later, "ticker", "left_semi").select("*", F.inline("closes"))
+        return later.unionByName(known.select(later.columns))

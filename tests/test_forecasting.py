@@ -18,7 +18,7 @@ from fridaycast.queries import forecasting
 from fridaycast.queries.forecasting_sql import SORTED_PERCENTAGE_ERRORS
 from fridaycast.sources.landed import read_landed
 from fridaycast.sources.stored import price_series
-from tests.helpers import random_walk, rows_of, simulate, store_of, undo_seasonal_difference
+from tests.helpers import friday, random_walk, rows_of, simulate, store_of, undo_seasonal_difference
 from tests.plain_sql import run_sql
 
 
@@ -126,6 +126,15 @@ def test_evolution_finds_exact_models_and_never_loses_to_the_last_close(spark):
     assert rows_of(evolve_models(series.repartition(3))) == sorted(map(tuple, found.values()), key=repr)
 
 
+def test_evolved_models_forecast_an_unseen_week_about_as_well_as_the_last_close(spark, larger_landing):
+    series = price_series(read_landed(spark, larger_landing, "weekly_store"))
+    unseen = walk_forward(series, {"last": LastValue()}, F.col("week_end") == friday(250))
+    evolved = evolve_models(series.where(F.col("week_end") < friday(250)))
+    found = evolved.join(unseen, ["ticker", "week_end"]).toPandas()
+    evolved_error, naive_error = ((found[name] / found.actual - 1).abs().median() for name in ("forecast", "last_pred"))
+    assert len(found) > 50 and evolved_error <= 2 * naive_error
+
+
 def test_evolution_forecasts_every_awkward_series(spark, odd_landing):
     found = forecasting.evolutionary_model_search(spark, odd_landing).toPandas()
     series = price_series(read_landed(spark, odd_landing, "weekly_store"))

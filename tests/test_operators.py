@@ -11,7 +11,7 @@ from fridaycast.operators import columns
 from fridaycast.operators.align import merge_and_fill
 from fridaycast.operators.fill import repair_series
 from fridaycast.operators.incremental import freshness
-from fridaycast.operators.joins import lagged_join
+from fridaycast.operators.joins import lagged_join, lookup_join
 from fridaycast.operators.latest import latest_per_key
 from fridaycast.operators.median import exact_median
 from fridaycast.operators.metrics import fold_summary
@@ -19,7 +19,7 @@ from fridaycast.operators.ranking import with_position
 from fridaycast.operators.resample import resample_weekly
 from fridaycast.operators.splits import head_per_series, ratio_split
 from fridaycast.sources.stored import stored_weeks
-from tests.helpers import friday, rows_of, store_of
+from tests.helpers import friday, rows_of, setting, store_of
 
 
 def test_resampling_agrees_with_pandas(spark):
@@ -70,11 +70,8 @@ def test_the_latest_row_wins_whole_even_with_extreme_ids(spark):
 
 
 def test_positions_follow_the_order_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         numbered = with_position(spark.range(1_000).repartition(5), F.desc("id"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert sorted(map(tuple, numbered.collect())) == [(number, 999 - number) for number in range(1_000)]
     assert with_position(spark.range(0), "id").isEmpty()
@@ -148,3 +145,11 @@ def test_all_missing_columns_are_named(spark):
 def test_folds_are_summarised_by_the_population_deviation(spark):
     folds = spark.createDataFrame([(mae, None) for mae in (0.10, 0.20, 0.15, 0.12, 0.18)], "mae double, r2 double")
     assert tuple(folds.select(fold_summary()).first()) == pytest.approx((0.15, 0.0369, None, None), abs=1e-4)
+
+
+def test_a_lookup_that_is_not_broadcast_spreads_a_hot_key(spark):
+    rows, lookup = spark.range(8_000).selectExpr("id", "bigint(id < 0) AS key"), spark.range(5).toDF("key")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            tasks = lookup_join(rows, lookup, ["key"], spread_by="id").select(F.spark_partition_id()).collect()
+    assert len(tasks) == 8_000 and max(Counter(tasks).values()) < 4_000

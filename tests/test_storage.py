@@ -14,7 +14,7 @@ from fridaycast.sources.exports import export_ledger, export_prices
 from fridaycast.sources.files import list_files, read_files, unpack_archive
 from fridaycast.sources.landed import read_landed
 from fridaycast.sources.versioned import VersionedTable
-from tests.helpers import friday, rows_of, store_of, table
+from tests.helpers import friday, rows_of, setting, store_of, table
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
@@ -77,11 +77,8 @@ def test_files_cannot_leave_the_archive(spark, tmp_path):
 
 def test_a_csv_read_in_several_splits_keeps_its_line_order(spark, tmp_path):
     (tmp_path / "long.csv").write_text("n\n" + "".join(f"{number}\n" for number in range(5_000)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
         lines = read_csv(spark, str(tmp_path / "long.csv")).orderBy(LINE_ORDER).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [int(line.n) for line in lines] == list(range(5_000))
 
 
@@ -141,6 +138,7 @@ def test_the_document_is_json_and_replaces_the_earlier_one(spark, tmp_path, pred
         return publish_document(spark, document, str(tmp_path / "public"))
 
     publish({"OLD": 1.0})
-    published = publish(predictions)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        published = publish(predictions)
     assert json.loads(Path(published).read_text()) == {"prediction_date": "20250926", "predictions": predictions}
     assert dict(read_document(spark, published).select("ticker", "prediction").collect()) == predictions
