@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fridaycast.llm.documents import drop_documents, keyed, text_or_empty
-from fridaycast.llm.tables import MAX_BROADCAST_BYTES, broadcast_if_small, join_groups, saved
+from fridaycast.llm.tables import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    covered_by_spans,
+    join_groups,
+    merged_spans,
+    saved,
+)
 from fridaycast.operators.joins import lookup_join
 
 # A word is a run of ASCII letters, digits and characters outside ASCII.
@@ -93,7 +100,8 @@ def _hits(texts: DataFrame, benchmark: DataFrame, window_words: int, shingle_wor
     windows = saved(sequences.select("item_id", "width", cut), "windows")
     runs = saved(_token_runs(texts, vocabulary), "token-runs")
     found = saved(_occurrences(runs, windows.select("window").distinct()), "occurrences")
-    return _covered_spans(found).join(_items_found(found, windows), "doc_key")
+    covered = merged_spans(found, ["doc_key", "n_words"]).withColumn("n_hit", covered_by_spans())
+    return covered.join(_items_found(found, windows), "doc_key")
 
 
 def _tokens() -> Column:
@@ -144,18 +152,6 @@ def _occurrences(runs: DataFrame, windows: DataFrame) -> DataFrame:
     return found.select("doc_key", "n_words", "window", start.alias("start"), end.alias("end"))
 
 
-def _covered_spans(found: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_key").orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = found.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
-    numbered = marked.withColumn("span", F.sum("opens").over(in_order))
-    spans = numbered.groupBy("doc_key", "n_words", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return spans.groupBy("doc_key", "n_words").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-        F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-    )
-
-
 def _items_found(found: DataFrame, windows: DataFrame) -> DataFrame:
     counts = found.groupBy("window").agg(F.count("*").alias("n_rows"))
     owners = windows.groupBy("window").agg(F.collect_set("item_id").alias("item_ids")).join(counts, "window")

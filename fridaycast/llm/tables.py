@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fridaycast.session import scratch_folder, task_count
@@ -52,3 +52,18 @@ def with_running_total(df: DataFrame, value: str, position: str, n_positions: in
     within = F.sum(value).over(Window.partitionBy("chunk").orderBy(position))
     joined = chunked.join(F.broadcast(carried), "chunk")
     return joined.select(*df.columns, (F.col("carried") + within).alias(name))
+
+
+def merged_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each document's ``keys``, the sorted array ``spans`` of what its rows' ``start`` and ``end`` cover."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
+    numbered = marked.withColumn("span", F.sum("opens").over(in_order))
+    merged = numbered.groupBy(*keys, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
+def covered_by_spans() -> Column:
+    """The total length of the disjoint ``spans``."""
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
