@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from fridaycast.llm.decontamination import contamination
 from fridaycast.llm.documents import text_or_empty
 from fridaycast.llm.exact_dedup import exact_duplicates
+from fridaycast.llm.licence_templates import standard_templates
+from fridaycast.llm.licences import scan_licences
+from fridaycast.llm.line_dedup import remove_repeated_lines
 from fridaycast.llm.mixing import Mixture, cycling_weights
+from fridaycast.llm.pii import find_personal_data, fit_tagger
+from fridaycast.llm.pii_examples import labelled_examples
+from fridaycast.llm.pii_patterns import PATTERNS
 from fridaycast.llm.sharding import write_shards
 from fridaycast.llm.simhash import near_duplicates
+from fridaycast.llm.substring_dedup import remove_repeated_substrings
+from fridaycast.llm.tables import covered_by_spans
 from fridaycast.llm.toxicity import fit_toxicity, score_toxicity
 from fridaycast.session import scratch_folder
 
@@ -35,12 +43,54 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out())
 
 
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document matches best, if any, and all that it matches."""
+    scan = scan_licences(read_table(spark, folder, "documents"), standard_templates(spark))
+    return scan.select(
+        "doc_id",
+        "licence",
+        "dice",
+        F.size("matches").cast("long").alias("n_licences"),
+        F.array_join(F.sort_array("matches.licence"), ",").alias("licences"),
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and the smallest id among its near duplicates."""
     groups = near_duplicates(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of the pattern matches, and all spans."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("matches", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_table(spark, folder, "documents"), fit_tagger(labelled_examples(spark)))
+    return found.withColumn("matches", F.filter("spans", lambda span: span.by_pattern)).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(listed("matches"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred before."""
+    cleaned = remove_repeated_substrings(read_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        covered_by_spans().alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     report = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -67,6 +117,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixture.allocation().select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of lines that occurred before."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_lines",
+        covered_by_spans().alias("n_removed"),
+        F.size("spans").cast("long").alias("n_runs"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as shuffled shards of equal row counts, and list what the files hold."""
     written = write_shards(read_table(spark, folder, "documents"), scratch_folder(spark, "shards"), N_SHARDS)
