@@ -6,7 +6,7 @@ stops half-way therefore leaves the previous version in force. Nothing is ever d
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -21,59 +21,76 @@ MAX_FOLDERS = 30
 
 @dataclass(frozen=True)
 class Version:
-    """A commit record: the data folders that make up the table. Version 0 is the table not existing."""
+    """A commit record: the data folders that make up the table. Version 0 is the table not existing.
+
+    If ``has_tail``, the last folder holds the few rows that the next update may revise.
+    """
 
     number: int = 0
     label: str = ""
     folders: Sequence[str] = ()
     schema: dict = field(default_factory=dict)
+    has_tail: bool = False
 
 
 class VersionedTable:
-    """The table stored under ``path``. Of two writers that overlap, the later commit fails."""
+    """The table stored under ``path``.
+
+    A write commits against the version that this object last read, and fails if anyone has committed since.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._storage = Storage(spark)
+        self._last_read: Version | None = None
+
+    def history(self) -> Iterator[Version]:
+        """The complete versions, latest first."""
+        for name in reversed(self._storage.list_names(f"{self.path}/commits")):
+            if name.endswith(".json"):
+                yield Version(**json.loads(self._storage.read_bytes(f"{self.path}/commits/{name}")))
 
     def version(self) -> Version:
         """The latest complete version."""
-        records = [name for name in self._storage.list_names(f"{self.path}/commits") if name.endswith(".json")]
-        if not records:
-            return Version()
-        return Version(**json.loads(self._storage.read_bytes(f"{self.path}/commits/{records[-1]}")))
+        return next(self.history(), Version())
 
     def exists(self) -> bool:
         return self.version().number > 0
 
     def read(self) -> DataFrame:
         """The rows of the latest version. Later commits do not affect the result."""
-        version = self.version()
+        self._last_read = version = self.version()
         if version.number == 0:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return self._scan(version.schema, version.folders)
 
-    def replace(self, rows: DataFrame, label: str = "rows") -> None:
-        """Commit a version that holds only ``rows``. Its folder is named after ``label``."""
-        number = self.version().number + 1
-        self.commit(Version(number, label, [self._write(rows, label)], rows.schema.toNullable().jsonValue()))
+    def tail(self) -> DataFrame:
+        """The tail of the version that was last read."""
+        return self._scan(self._last_read.schema, self._last_read.folders[-1:])
 
-    def append(self, rows: DataFrame, label: str = "rows") -> None:
-        """Commit a version with ``rows`` added, unless there are none.
+    def replace(self, rows: DataFrame, label: str = "rows", tail: DataFrame | None = None) -> None:
+        """Commit a version that holds only ``rows`` and ``tail``. Its folders are named after ``label``."""
+        number, schema = self._base().number + 1, rows.schema.toNullable().jsonValue()
+        folders = [self._write(part, label) for part in (rows, tail) if part is not None]
+        self.commit(Version(number, label, folders, schema, tail is not None))
+
+    def append(self, rows: DataFrame, label: str = "rows", tail: DataFrame | None = None) -> None:
+        """Commit a version with ``rows`` added and with ``tail`` in place of the old tail, unless there is neither.
 
         The earlier rows are rewritten only when they have come to lie in :data:`MAX_FOLDERS` folders.
         """
-        current = self.version()
-        if current.number == 0:
-            return self.replace(rows, label)
-        added = self._write(rows.to(StructType.fromJson(current.schema)), label)
-        if self._scan(current.schema, [added]).isEmpty():
+        base = self._base()
+        if base.number == 0:
+            return self.replace(rows, label, tail)
+        schema = StructType.fromJson(base.schema)
+        added = [self._write(part.to(schema), label) for part in (rows, tail) if part is not None]
+        if self._scan(base.schema, added).isEmpty():
             return
-        kept = current.folders
+        kept = base.folders[:-1] if base.has_tail and tail is not None else base.folders
         if len(kept) >= MAX_FOLDERS:
-            kept = [self._write(self._scan(current.schema, kept), "compacted")]
-        self.commit(Version(current.number + 1, label, [*kept, added], current.schema))
+            kept = [self._write(self._scan(base.schema, kept), "compacted")]
+        self.commit(Version(base.number + 1, label, [*kept, *added], base.schema, tail is not None))
 
     def location(self, folder: str) -> str:
         """The full path of a data folder."""
@@ -90,6 +107,10 @@ class VersionedTable:
         self._storage.write_bytes(f"{self.path}/commits/{version.number:010d}.json", record)
         log.info("Committed version %d of %s", version.number, self.path)
 
+    def _base(self) -> Version:
+        base, self._last_read = self._last_read or self.version(), None
+        return base
+
     def _write(self, rows: DataFrame, label: str) -> str:
         folder = f"{label}-{uuid4().hex}"
         rows.write.parquet(self.location(folder))

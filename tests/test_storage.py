@@ -56,6 +56,17 @@ def test_a_version_is_committed_only_once(spark, tmp_path):
         stored.commit(stored.version())
 
 
+def test_a_replace_from_a_stale_read_fails_and_can_be_retried(spark, tmp_path):
+    ours, theirs = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    ours.replace(spark.range(1))
+    stale = ours.read()
+    theirs.append(spark.range(1, 2))
+    with pytest.raises(Py4JJavaError, match="already exists"):
+        ours.replace(stale.selectExpr("id + 10 AS id"))
+    ours.replace(ours.read().selectExpr("id + 10 AS id"))
+    assert rows_of(theirs.read()) == [(10,), (11,)]
+
+
 def test_a_landed_table_must_have_its_columns(spark, tmp_path):
     store_of(spark, A=[1.0]).drop("weekly_close").write.parquet(f"{tmp_path}/weekly_store.parquet")
     with pytest.raises(ValueError, match="weekly_close"):
