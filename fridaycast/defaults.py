@@ -7,6 +7,9 @@ HISTORY_START = date(2020, 1, 1)
 # A stored series whose last week is at most this many days old is not refreshed.
 FRESH_DAYS = 7
 
+# A series whose last week is more than this many days old is searched for apart from the others.
+DORMANT_DAYS = 91
+
 # Series lengths, in weeks.
 SEASON = 52
 TRAINING_WEEKS = 105

@@ -1,14 +1,16 @@
 """High-water marks and merges: what a refresh needs in order to touch only new data."""
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fridaycast.defaults import FRESH_DAYS
+from fridaycast.defaults import DORMANT_DAYS, FRESH_DAYS
 from fridaycast.operators.joins import lookup_join
 
 SAVE_MODES = ("overwrite", "update", "skip")
+MAX_BROADCAST_MARKS = 100_000
 
 
 def high_water_marks(stored: DataFrame, key: str, time: str = "week_end", **extra: Column) -> DataFrame:
@@ -45,6 +47,29 @@ def rows_after_mark(
     return marked.where(is_new | F.isnull("mark") if keep_unmarked else is_new)
 
 
+def scan_after_marks(
+    scan: Callable[[date, date], DataFrame], marks: DataFrame, through: date, key: str, day: str, spread_by: str
+) -> DataFrame | None:
+    """The rows after their series' mark, up to ``through``; None if there are no ``marks``, which are read twice.
+
+    ``scan(first, last)`` gives the rows of a range of days. It starts at the oldest mark of a live series, so that
+    the file scan skips the history. Dormant series would pin that bound. They get a branch of their own for the
+    earlier days, which drops the rows of all other series before any shuffle.
+    """
+    is_dormant = F.col("mark") < through - timedelta(days=DORMANT_DAYS)
+    oldest, oldest_live, n_dormant = marks.agg(
+        F.min("mark"), F.min(F.when(~is_dormant, F.col("mark"))), F.count_if(is_dormant)
+    ).first()
+    if oldest is None:
+        return None
+    boundary = min(oldest_live or through, through)
+    recent = rows_after_mark(scan(boundary + timedelta(days=1), through), marks, key, day, spread_by)
+    if not n_dormant:
+        return recent
+    dormant = F.broadcast(marks.where(is_dormant)) if n_dormant <= MAX_BROADCAST_MARKS else marks.where(is_dormant)
+    return recent.union(rows_after_mark(scan(oldest + timedelta(days=1), boundary), dormant, key, day, spread_by))
+
+
 def upsert(old: DataFrame, new: DataFrame, key: str, time: str = "week_end") -> DataFrame:
     """Merge two tables by series and date so that new rows win. ``outcome`` says what became of each row."""
     values = [name for name in new.columns if name not in (key, time)]

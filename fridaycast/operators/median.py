@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fridaycast.functions.numbers import sorted_median
 from fridaycast.operators.joins import lookup_join
+from fridaycast.session import checkpoint
 
 SKETCH_ACCURACY = 100_000
 LARGE_GROUP = 100_000
@@ -15,14 +16,16 @@ LARGE_GROUP = 100_000
 def exact_median(
     df: DataFrame, keys: Sequence[str], value: str, spread_by: str, large_group: int = LARGE_GROUP
 ) -> tuple[DataFrame, Column]:
-    """``df`` with a helper column, and the aggregate that gives the median when it is grouped by ``keys``.
+    """``df``, materialised, and the aggregate that gives the median when it is grouped by ``keys``.
 
     A group of up to ``large_group`` values is collected and sorted. A larger one never is: a mergeable sketch
     finds two values that are certain to enclose its middle ranks. Clamping the group between them leaves the
     middle untouched and few distinct values, and Spark's own median keeps only a count for each of those.
     """
-    keys, helper = list(keys), f"_median_{value}"
+    df, keys, helper = checkpoint(df), list(keys), f"_median_{value}"
     large = df.groupBy(keys).agg(F.count(value).alias("_size")).where(F.col("_size") > large_group).select(keys)
+    if (large := checkpoint(large)).isEmpty():
+        return df, sorted_median(F.sort_array(F.collect_list(value)))
 
     margin = 2 / SKETCH_ACCURACY + 2 / large_group
     sketch = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)

@@ -40,6 +40,7 @@ def reduce_to_weeks(
     """
     weeks = df.withColumns({"week_end": week_ending(day, anchor), "_order": sort_key(df, order)})
     groups = [*keys, "week_end"]
+    weeks = weeks.select(*dict.fromkeys([*groups, *order, "_order", *(value for value, _ in reducers.values())]))
     aggregates = []
     for output, (value, method) in reducers.items():
         if method == "median":

@@ -11,6 +11,8 @@ from fridaycast.operators.columns import null_non_finite, require_columns
 from fridaycast.operators.joins import lookup_join
 from fridaycast.operators.latest import latest_per_key
 
+BAR_COLUMNS = ("bar_id", "ticker", "bar_ts", "tz_name", "close_price")
+
 # Later bars come last, and a correction comes after the bar it corrects.
 BAR_ORDER = ("bar_ts", "bar_id")
 
@@ -27,6 +29,11 @@ def ticker_table(spark: SparkSession, tickers: Tickers) -> DataFrame:
     return spark.createDataFrame([(ticker,) for ticker in listed], "ticker string")
 
 
+def only_tickers(rows: DataFrame, tickers: Tickers | None) -> DataFrame:
+    """The ``rows`` of exactly these ``tickers``, or all rows."""
+    return rows if tickers is None else rows.join(ticker_table(rows.sparkSession, tickers), "ticker", "left_semi")
+
+
 def requested_tickers(spark: SparkSession, tickers: Tickers) -> DataFrame:
     """The distinct ``tickers``, in the upper case that bars are filed under."""
     return ticker_table(spark, tickers).select(F.upper("ticker").alias("ticker")).distinct()
@@ -34,7 +41,7 @@ def requested_tickers(spark: SparkSession, tickers: Tickers) -> DataFrame:
 
 def localise_bars(bars: DataFrame) -> DataFrame:
     """Upper-case the tickers, null non-finite prices and add ``bar_date``, the day at the exchange."""
-    require_columns(bars, ["bar_id", "ticker", "bar_ts", "tz_name", "close_price"], "price bars")
+    require_columns(bars, BAR_COLUMNS, "price bars")
     return null_non_finite(bars).withColumns(
         {"ticker": F.upper("ticker"), "bar_date": local_date("bar_ts", "tz_name")}
     )

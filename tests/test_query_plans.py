@@ -1,10 +1,15 @@
 """The shapes of plan that decide whether a query still works on a large cluster."""
 
 import re
+from datetime import date
+from functools import partial
 
 import pytest
 
+from fridaycast.operators.incremental import scan_after_marks
 from fridaycast.queries import forecasting, market, prices, stacking
+from fridaycast.sources.bars import scan_bars
+from fridaycast.sources.landed import read_landed
 
 WITHOUT_PYTHON = [
     prices.weekly_aggregates,
@@ -53,3 +58,16 @@ def test_bars_are_filtered_in_the_scan_and_reduced_without_a_sort(plan_of):
     plan = plan_of(forecasting.forecast_with_track_record)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(bar_ts.*LessThan\(bar_ts", plan)
     assert "open_price" not in plan and "SortAggregate" not in plan
+
+
+def test_weekly_aggregates_scan_the_bars_only_to_materialise_them(plan_of):
+    assert not re.search("price_bars|Join", plan_of(prices.weekly_aggregates))
+
+
+def test_a_refresh_reads_recent_bars_and_searches_history_only_for_dormant_tickers(spark, landing, capsys):
+    marks = spark.createDataFrame([("LIVE", date(2025, 8, 29)), ("DORMANT", date(2021, 1, 1))], ["ticker", "mark"])
+    scan = partial(scan_bars, read_landed(spark, landing, "price_bars"))
+    for wanted, bounds in ((marks, ["2021-01-01", "2025-08-29"]), (marks.where("ticker = 'LIVE'"), ["2025-08-29"])):
+        scan_after_marks(scan, wanted, date(2025, 9, 12), "ticker", "bar_date", "bar_id").explain("formatted")
+        pushed = re.findall(r"PushedFilters: .*?GreaterThanOrEqual\(bar_ts,([\d-]+)", capsys.readouterr().out)
+        assert sorted(pushed) == bounds
