@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fridaycast.defaults import AVERAGE_WEEKS
 from fridaycast.forecasting.backtest import by_position, forecast_origins, history
 from fridaycast.forecasting.baselines import MovingAverage
+from fridaycast.reporting import report
 from fridaycast.session import checkpoint
 from fridaycast.sources.stored import ledger_cuts, price_series
 from fridaycast.streaming.upsert import UpsertTable
@@ -26,7 +27,7 @@ class StreamingLedger:
         self._checkpoint = f"{folder}/checkpoint"
 
     def job(self, weeks: DataFrame) -> DataStreamWriter:
-        """The job that consumes ``weeks``. A week older than its ticker's latest one is ignored."""
+        """The job that consumes ``weeks``. A week older than its ticker's latest one is reported and ignored."""
         return weeks.writeStream.foreachBatch(self._settle).option("checkpointLocation", self._checkpoint)
 
     def read(self) -> DataFrame:
@@ -58,6 +59,7 @@ class StreamingLedger:
             return arrived.withColumn("last_week", F.lit(None).cast("date"))
         tails = self._tails.read()
         marked = arrived.join(tails.select("ticker", "last_week"), "ticker", "left")
+        report(marked.where("week_end <= last_week").select("ticker", "week_end"), "Weeks that came late or again")
         later = marked.where("last_week IS NULL OR week_end > last_week")
         known = tails.join(later, "ticker", "left_semi").select("*", F.inline("closes"))
         return later.unionByName(known.select(later.columns))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fridaycast.functions.dates import utc_midnight, week_ending
 from fridaycast.operators.latest import last_known, sort_key
 from fridaycast.sources.bars import BAR_ORDER, localise_bars
+from fridaycast.streaming.replay import LATE_ROWS
 
 # A week closes at midnight UTC this many days after its Friday, that is, when Monday begins.
 GRACE_DAYS = 3
@@ -23,8 +24,9 @@ def closed_weeks(bars: DataFrame, disorder: str = "0 seconds") -> DataFrame:
     closes_at = utc_midnight(F.date_add(week_end, GRACE_DAYS))
 
     # As one condition on landed_at, the filter stays above the watermark and unusable bars still move time on.
-    usable = F.isnotnull("ticker") & F.isnotnull("close_price")
-    on_time = watched.where(F.col("landed_at") < F.when(usable, closes_at))
+    is_on_time = F.col("landed_at") < F.when(F.isnotnull("ticker") & F.isnotnull("close_price"), closes_at)
+    counted = watched.withColumn("is_on_time", is_on_time).observe(LATE_ROWS, F.count_if(~F.col("is_on_time")))
+    on_time = counted.where("is_on_time")
 
     # The closing time inherits the watermark, so a week is emitted and forgotten when landing time passes it.
     weeks = on_time.select(
@@ -42,6 +44,11 @@ def closed_weeks(bars: DataFrame, disorder: str = "0 seconds") -> DataFrame:
     return delivered_once.groupBy(week).agg(last_close, F.count("*").alias("n_bars")).drop("closes_at")
 
 
-def keep_weekly_closes(bars: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
-    """The job that appends closed weeks to the Parquet ``table``, each exactly once."""
-    return closed_weeks(bars).writeStream.format("parquet").options(path=table, checkpointLocation=checkpoint)
+def keep_weekly_closes(bars: DataFrame, table: str, checkpoint: str, disorder: str = "0 seconds") -> DataStreamWriter:
+    """The job that appends closed weeks to the Parquet ``table``, each exactly once.
+
+    Where files can show up out of landing order, set ``disorder`` to the longest such delay, as in "2 hours".
+    Weeks are emitted that much later. :func:`~fridaycast.streaming.replay.report_dropped` counts what was too late.
+    """
+    writer = closed_weeks(bars, disorder).writeStream.format("parquet")
+    return writer.options(path=table, checkpointLocation=checkpoint)
