@@ -69,10 +69,25 @@ class Refitted(SeriesForecaster):
                 model.fit(values[:length].copy())
                 forecasts[index] = model.predict()
             except Exception as error:
-                errors[index] = _message(error)
+                errors[index] = error_message(error)
         return forecasts, errors
 
 
+def fit_by_fit_on_error(fit: Callable[[np.ndarray], np.ndarray], cases: np.ndarray) -> tuple[np.ndarray, list]:
+    """``fit`` applied to a batch of ``cases``, and their errors. If the batch raises, only the culprits become NaN."""
+    try:
+        return fit(cases), [None] * len(cases)
+    except Exception as error:
+        if len(cases) == 1:
+            return np.array([np.nan]), [error_message(error)]
+    results, errors = zip(*(fit_by_fit_on_error(fit, case) for case in np.split(cases, len(cases))))
+    return np.concatenate(results), [error for (error,) in errors]
+
+
+def error_message(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def by_position() -> WindowSpec:
     """Each ticker's origins in order."""
     return Window.partitionBy("ticker").orderBy("position")
@@ -115,7 +130,7 @@ def walk_forward(
     """The ``wanted`` origins of ``series``, with a column ``NAME_pred`` for each named forecaster.
 
     By default these are the weeks after the training period, and the pending week of every series. A failed
-    forecast is null. Forecasters that run in Python also add ``NAME_error``, which says why.
+    forecast is null. Forecasters that run in Python, or cannot be set up, also add ``NAME_error``, which says why.
     """
     if wanted is None:
         wanted = (F.col("position") > TRAINING_WEEKS) | F.isnull("actual")
@@ -123,7 +138,11 @@ def walk_forward(
     in_python = {name: each for name, each in forecasters.items() if isinstance(each, SeriesForecaster)}
     for name, forecaster in forecasters.items():
         if name not in in_python:
-            origins = forecaster.add_forecast(origins, f"{name}_pred")
+            try:
+                origins = forecaster.add_forecast(origins, f"{name}_pred")
+            except Exception as error:
+                failure = {f"{name}_pred": F.lit(None).cast("double"), f"{name}_error": F.lit(error_message(error))}
+                origins = origins.withColumns(failure)
     return (_fit_per_series(origins, in_python) if in_python else origins.where("wanted")).drop("wanted")
 
 
@@ -151,7 +170,7 @@ def _fit_per_series(origins: DataFrame, forecasters: Mapping[str, SeriesForecast
             try:
                 forecasts, errors = forecaster.forecast(values, lengths, row)
             except Exception as error:
-                forecasts, errors = np.full(len(lengths), np.nan), [_message(error)] * len(lengths)
+                forecasts, errors = np.full(len(lengths), np.nan), [error_message(error)] * len(lengths)
             failed = ~np.isfinite(forecasts)
             messages = [(error or "No finite forecast") if bad else None for error, bad in zip(errors, failed)]
             result = result.append_column(f"{name}_pred", [pa.array(forecasts, pa.float64(), mask=failed)])
@@ -164,7 +183,3 @@ def _fit_per_series(origins: DataFrame, forecasters: Mapping[str, SeriesForecast
 def _by_ticker(rows: DataFrame) -> DataFrame:
     """Spread the series over all cores. Spark skips the shuffle if they already are."""
     return rows.repartition(task_count(rows.sparkSession), "ticker")
-
-
-def _message(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}"

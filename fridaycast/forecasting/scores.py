@@ -5,12 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fridaycast.defaults import FORECAST_COLUMNS, FORECASTERS
 from fridaycast.forecasting.auto import SCORE_DECIMALS
 from fridaycast.forecasting.backtest import Forecaster, walk_forward
 from fridaycast.forecasting.baselines import LastValue
 from fridaycast.operators.metrics import error_measures, fold_summary
-from fridaycast.sources.stored import current_entries
+from fridaycast.sources.stored import current_entries, forecast_columns, forecaster_names
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
@@ -30,7 +29,7 @@ def track_record(series: DataFrame, forecaster: Forecaster) -> DataFrame:
 
 def overall_scores(ledger: DataFrame) -> DataFrame:
     """Error measures of each forecaster and of repeating the previous actual, on the weeks that all cover."""
-    measures = {name: error_measures(f"{name}_pred") for name in (*FORECASTERS, "last_value")}
+    measures = {name: error_measures(f"{name}_pred") for name in (*forecaster_names(ledger), "last_value")}
     return _row_per_forecaster(_scored_with_previous(ledger), measures)
 
 
@@ -43,25 +42,25 @@ def direction_scores(ledger: DataFrame) -> DataFrame:
             F.expr(f"avg(int(sign({name}_pred - last_value_pred) = sign(actual - last_value_pred))) AS hit_rate"),
             F.expr("avg(int(actual > last_value_pred)) AS up_rate"),
         ]
-        for name in FORECASTERS
+        for name in forecaster_names(ledger)
     }
     return _row_per_forecaster(moved, measures)
 
 
 def yearly_stability(ledger: DataFrame) -> DataFrame:
     """Mean and deviation of each forecaster's yearly scores, the years taken as folds."""
-    scored = current_entries(ledger).dropna(subset=[*FORECAST_COLUMNS, "actual"])
+    scored = current_entries(ledger).dropna(subset=[*forecast_columns(ledger), "actual"])
     years = scored.groupBy(F.year("week_end")).agg(
-        *[F.struct(*error_measures(f"{name}_pred")).alias(name) for name in FORECASTERS]
+        *[F.struct(*error_measures(f"{name}_pred")).alias(name) for name in forecaster_names(ledger)]
     )
     n_folds = F.count("*").alias("n_folds")
-    measures = {name: [n_folds, *fold_summary(f"{name}.mae", f"{name}.r2")] for name in FORECASTERS}
+    measures = {name: [n_folds, *fold_summary(f"{name}.mae", f"{name}.r2")] for name in forecaster_names(ledger)}
     return _row_per_forecaster(years, measures)
 
 
 def best_per_ticker(ledger: DataFrame) -> DataFrame:
     """Each ticker's forecaster with the least past error (ties go by name) and its pending forecast."""
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*FORECAST_COLUMNS, "actual"))
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*forecast_columns(ledger), "actual"))
 
     def entry(name: str) -> str:
         errors = f"(abs({name}_pred - actual)) FILTER (WHERE {complete})"
@@ -72,7 +71,7 @@ def best_per_ticker(ledger: DataFrame) -> DataFrame:
 
     tickers = current_entries(ledger).groupBy("ticker").agg(
         F.expr(f"count_if({complete}) AS n_rows"),
-        F.expr(f"least({', '.join(map(entry, FORECASTERS))}) AS best"),
+        F.expr(f"least({', '.join(map(entry, forecaster_names(ledger)))}) AS best"),
         F.expr("IF(max_by(actual, week_end) IS NULL, max(week_end), NULL) AS pending_week"),
     )
     return tickers.where("n_rows > 0").selectExpr(
@@ -124,15 +123,38 @@ def pending_intervals(ledger: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def interval_coverage(ledger: DataFrame, percent: int = 80, min_history: int = 19) -> DataFrame:
+    """By forecaster and year: how often the close fell within an interval drawn from earlier weeks only.
+
+    An interval bounds the ratio of actual to forecast. Its ends are order statistics of that ticker's and
+    forecaster's earlier ratios, which should leave out equal shares on both sides and cover ``percent``. Weeks
+    with fewer than ``min_history`` earlier ratios are not tested.
+    """
+    ratios = _row_per_forecast(current_entries(ledger)).where("forecast > 0 AND actual IS NOT NULL")
+    earlier = Window.partitionBy("ticker", "forecaster").orderBy("week_end").rowsBetween(Window.unboundedPreceding, -1)
+    ratio = F.col("actual") / F.col("forecast")
+    known = ratios.withColumns({"ratio": ratio, "past": F.sort_array(F.collect_list(ratio).over(earlier))})
+    rank = F.expr(f"int((size(past) + 1) * {100 - percent} DIV 200)")
+    tested = known.where((F.size("past") >= min_history) & (rank > 0))
+    bounded = tested.withColumns({"low": F.element_at("past", rank), "high": F.element_at("past", -rank)})
+    return bounded.groupBy("forecaster", F.year("week_end").alias("ledger_year")).agg(
+        F.count("*").alias("n_tested"),
+        F.expr("count_if(ratio < low) AS n_below"),
+        F.expr("count_if(ratio > high) AS n_above"),
+        F.expr("avg(int(ratio BETWEEN low AND high)) AS coverage"),
+        F.expr("avg(high - low) AS mean_width"),
+    )
+
+
 def _scored_with_previous(ledger: DataFrame) -> DataFrame:
     previous = F.lag("actual").over(Window.partitionBy("ticker").orderBy("week_end"))
     entries = current_entries(ledger).withColumn("last_value_pred", previous)
-    return entries.dropna(subset=[*FORECAST_COLUMNS, "last_value_pred", "actual"])
+    return entries.dropna(subset=[*forecast_columns(ledger), "last_value_pred", "actual"])
 
 
 def _row_per_forecast(entries: DataFrame) -> DataFrame:
-    named = entries.withColumnsRenamed(dict(zip(FORECAST_COLUMNS, FORECASTERS)))
-    return named.unpivot(["ticker", "week_end", "actual"], list(FORECASTERS), "forecaster", "forecast")
+    named = entries.withColumnsRenamed(dict(zip(forecast_columns(entries), forecaster_names(entries))))
+    return named.unpivot(["ticker", "week_end", "actual"], forecaster_names(entries), "forecaster", "forecast")
 
 
 def _row_per_forecaster(rows: DataFrame, measures: Mapping[str, list[Column]]) -> DataFrame:

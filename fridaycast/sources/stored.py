@@ -33,6 +33,15 @@ def market_weeks(store: DataFrame) -> DataFrame:
     return null_non_finite(require_columns(store, columns, "market table").select(*columns))
 
 
+def forecast_columns(ledger: DataFrame) -> list[str]:
+    """The ledger's column ``NAME_pred`` for each forecaster that it has."""
+    return [name for name in ledger.columns if name.endswith("_pred")]
+
+
+def forecaster_names(ledger: DataFrame) -> list[str]:
+    return [name.removesuffix("_pred") for name in forecast_columns(ledger)]
+
+
 def dated_entries(ledger: DataFrame) -> DataFrame:
     """The ledger rows that have a week, including those that a later run superseded."""
     require_columns(ledger, ["ticker", "week_end", "actual"], "ledger")
@@ -47,7 +56,11 @@ def current_entries(ledger: DataFrame) -> DataFrame:
 def ledger_cuts(ledger: DataFrame) -> DataFrame:
     """Each ledger ticker with ``cut_week``, its latest week that has an actual; null if none has."""
     entries = null_non_finite(ledger.select("ticker", "week_end", "entry_id", "actual"))
-    current = latest_per_key(entries, ["ticker", "week_end"], ["entry_id"])
+    return last_actuals(latest_per_key(entries, ["ticker", "week_end"], ["entry_id"]))
+
+
+def last_actuals(current: DataFrame) -> DataFrame:
+    """Like :func:`ledger_cuts`, for a ledger that has no superseded rows."""
     return current.groupBy("ticker").agg(F.max(F.when(F.isnotnull("actual"), F.col("week_end"))).alias("cut_week"))
 
 
