@@ -1,7 +1,10 @@
 """Passes over the training rows, for regressors that need many of them.
 
 The rows are packed once into blocks of NumPy arrays, one block per partition. A pass sends the current model
-to the blocks and adds up what each of them reports, so the model stays small and the rows stay put.
+to the blocks and adds up what each of them reports, so the model stays small and the rows stay put. The blocks
+depend only on the rows and their reports are merged in a fixed order, so a rerun repeats every rounding.
+
+This is the one place that uses RDDs: only they can pair fixed inputs with a changing state without a shuffle.
 """
 
 import gc
@@ -9,21 +12,24 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fridaycast.operators.joins import lookup_join
-from fridaycast.session import checkpoint
+from fridaycast.session import checkpoint_root
 from fridaycast.stacking.training import TrainingSet
 
+# Up to SMALL_BLOCKS blocks are made as soon as each gets the least number of rows, and more only when they are full.
 MAX_BLOCK_ROWS = 500_000
 MIN_BLOCK_ROWS = 4_000
+SMALL_BLOCKS = 8
 
 # A ticker with more rows than this is spread over several blocks.
 SHARD_ROWS = 10_000
@@ -32,6 +38,7 @@ SHARD_ROWS = 10_000
 FAN_IN = 32
 
 UPDATES_PER_CHECKPOINT = 10
+CACHED = StorageLevel.MEMORY_AND_DISK
 
 
 class Block(NamedTuple):
@@ -61,31 +68,34 @@ class Blocks:
 
     def __init__(self, training: TrainingSet):
         rows, n_rows = training.rows, training.scaling.n_rows
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._count = math.ceil(max(min(cores, n_rows / MIN_BLOCK_ROWS), n_rows / MAX_BLOCK_ROWS))
-        self._updates = ()
+        self._count = math.ceil(max(min(SMALL_BLOCKS, n_rows / MIN_BLOCK_ROWS), n_rows / MAX_BLOCK_ROWS))
 
         large = rows.groupBy("ticker").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards")).where("shards > 1")
         spread = lookup_join(rows, large, ["ticker"], spread_by="entry_id").repartition(
             self._count, "ticker", F.expr("pmod(xxhash64(entry_id), shards)")
         )
         columns = spread.select("entry_id", ticker_code(), F.isnotnull("shards"), "fold", "actual", "inputs")
-        self._frame = checkpoint(columns.mapInArrow(_pack, "block binary")).persist()
+        packed = columns.mapInArrow(_pack, "block binary").select(F.spark_partition_id(), "block").rdd
+        self._inputs = packed.partitionBy(self._count, int).mapValues(pickle.loads).persist(CACHED)
+        checkpoint_root(rows.sparkSession)
+        self._inputs.checkpoint()
+        self._states: list[RDD] = []
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *_) -> None:
-        self._frame.unpersist()
+        for cached in (self._inputs, *self._states[-2:]):
+            cached.unpersist()
 
     def update(self, new_state: Callable[[Block], Any]) -> None:
-        """Change each block's ``state``. Updates are replayed in each pass until a checkpoint absorbs them."""
-        self._updates += (new_state,)
-        if len(self._updates) == UPDATES_PER_CHECKPOINT:
-            updates, previous = self._updates, self._frame
-            updated = previous.mapInArrow(lambda batches: map(_as_row, _unpack(batches, updates)), "block binary")
-            self._frame, self._updates = checkpoint(updated).persist(), ()
-            previous.unpersist()
+        """Change each block's ``state``. The next pass computes it, once; every few states are checkpointed."""
+        state = self._blocks().mapValues(new_state).persist(CACHED)
+        if len(self._states) >= 2:
+            self._states[-2].unpersist()
+        self._states.append(state)
+        if len(self._states) % UPDATES_PER_CHECKPOINT == 0:
+            state.checkpoint()
 
     def aggregate(
         self,
@@ -99,29 +109,30 @@ class Blocks:
         Partial results are merged in a tree of shuffles. If they are ``large``, the last merge and ``finish``
         run on the executors too, and only what ``finish`` returns is collected.
         """
-        updates, schema = self._updates, "key int, part int, result binary"
-
-        def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches, updates):
-                for key, partial in enumerate(summarise(block)):
-                    yield _result(key, TaskContext.get().partitionId(), partial)
 
-        def merged(partials: DataFrame, last: bool) -> DataFrame:
-            def run(keys: tuple, group: pa.Table) -> pa.Table:
-                key, part = (each.as_py() for each in keys)
-                total = merge([pickle.loads(partial.as_buffer()) for partial in group["result"]])
-                return pa.table(_result(key, part, finish(key, total) if last else total))
+        def summaries(numbered: tuple[int, Block]) -> Iterator[tuple]:
+            return ((key, (numbered[0], partial)) for key, partial in enumerate(summarise(numbered[1])))
 
-            regrouped = partials.withColumn("part", F.expr(f"int(part DIV {FAN_IN})"))
-            return regrouped.groupBy("key", "part").applyInArrow(run, schema)
+        def in_order(numbered: Iterable[tuple]) -> Any:
+            return merge([partial for _, partial in sorted(numbered, key=itemgetter(0))])
 
-        partials, parts = self._frame.mapInArrow(summaries, schema), self._count
+        partials, parts = self._blocks().flatMap(summaries), self._count
         while parts > FAN_IN:
-            partials, parts = merged(partials, last=False), math.ceil(parts / FAN_IN)
-        results = {}
-        for key, _, result in (merged(partials, last=True) if large else partials).collect():
-            results.setdefault(key, []).append(pickle.loads(result))
-        return [found[0] if large else finish(key, merge(found)) for key, found in sorted(results.items())]
+            groups = partials.map(lambda each: ((each[0], each[1][0] // FAN_IN), each[1])).groupByKey(parts)
+            partials = groups.map(lambda group: (group[0][0], (group[0][1], in_order(group[1]))))
+            parts = math.ceil(parts / FAN_IN)
+        if large:
+            finished = partials.groupByKey(parts).map(lambda group: (group[0], finish(group[0], in_order(group[1]))))
+            return [result for _, result in sorted(finished.collect(), key=itemgetter(0))]
+        found = {}
+        for key, numbered in partials.collect():
+            found.setdefault(key, []).append(numbered)
+        return [finish(key, in_order(found[key])) for key in sorted(found)]
+
+    def _blocks(self) -> RDD:
+        """Numbered blocks. Inputs and state have one partitioner, so their union pairs them up within partitions."""
+        parts = self._inputs.union(self._states[-1]) if self._states else self._inputs
+        return parts.mapPartitions(_assemble, preservesPartitioning=True)
 
 
 @dataclass(frozen=True)
@@ -140,8 +151,7 @@ class CompactModel:
             for fold, member in enumerate(members):
                 own = complete & (folds.to_numpy() == fold)
                 if own.any():
-                    matrix = as_matrix(inputs.filter(own)).astype(np.float32)
-                    predictions[own] = member(matrix, tickers.to_numpy()[own])
+                    predictions[own] = member(as_matrix(inputs.filter(own)), tickers.to_numpy()[own])
             return pa.array(predictions, mask=~complete)
 
         return rows.withColumn("prediction", score("inputs", ticker_code(), "fold"))
@@ -152,21 +162,11 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gc.freeze()
     if batches := list(batches):
         *scalars, inputs = pa.Table.from_batches(batches).sort_by("entry_id").columns
-        yield _as_row(Block(*(column.to_numpy() for column in scalars), as_matrix(inputs).astype(np.float32)))
-
-
-def _as_row(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({"block": [pickle.dumps(tuple(block))]})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], updates: Sequence[Callable]) -> Iterator[Block]:
-    for batch in batches:
-        for packed in batch["block"]:
-            block = Block(*pickle.loads(packed.as_buffer()))
-            for new_state in updates:
-                block = block._replace(state=new_state(block))
-            yield block
+        arrays = [*(column.to_numpy() for column in scalars), as_matrix(inputs)]
+        yield pa.record_batch({"block": [pickle.dumps(arrays)]})
 
 
-def _result(key: int, part: int, value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"key": np.int32([key]), "part": np.int32([part]), "result": [pickle.dumps(value)]})
+def _assemble(parts: Iterable[tuple[int, Any]]) -> Iterator[tuple[int, Block]]:
+    if parts := list(parts):
+        (number, arrays), *states = parts
+        yield number, Block(*arrays, *(state for _, state in states))

@@ -1,7 +1,7 @@
-"""Model inputs: standardised numeric features, then one 0/1 indicator per training ticker.
+"""Model inputs: standardised numeric features, then a 0/1 indicator for each training level of each text column.
 
-There are as many indicators as tickers, so they are never built as columns. Each regressor works with the
-``ticker`` column in a way that gives the same result.
+The ticker has as many levels as there are series, so its indicators are never built as columns. Each regressor
+works with the ``ticker`` column in a way that gives the same result.
 """
 
 from collections.abc import Sequence
@@ -15,20 +15,32 @@ from fridaycast.operators.joins import lookup_join
 from fridaycast.operators.ranking import with_position
 from fridaycast.stacking.features import TARGET, feature_roles, numeric_features, training_rows
 
+# The most indicators, over all text columns but the ticker, that a model can have.
+MAX_LEVELS = 1_000
+
 
 @dataclass(frozen=True)
 class ColumnSummary:
-    """A column over the training rows. ``spread`` is its population deviation, or 1 if it is constant."""
+    """A column over the training rows. ``spread`` is its population deviation, or 1 if it is constant.
+
+    With a ``level``, it stands for the unscaled indicator of that level of a text column.
+    """
 
     name: str
     centre: float
     spread: float
     low: float
     high: float
+    level: str | None = None
 
     def scaled(self, value: float) -> float:
         return (value - self.centre) / self.spread
 
+    def input(self) -> Column:
+        if self.level is not None:
+            return F.col(f"`{self.name}`").eqNullSafe(self.level).cast("double")
+        return F.expr(f"(`{self.name}` - {sql_double(self.centre)}) / {sql_double(self.spread)}")
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -40,11 +52,9 @@ class Scaling:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "Scaling":
-        if others := [name for name, role in feature_roles(training.drop("ticker")).items() if role == "categorical"]:
-            raise ValueError(f"Only the ticker can be a categorical feature; encode or drop {', '.join(others)}")
         summaries = [_summary(name) for name in (*numeric_features(training), TARGET)]
         n_rows, *features, target = training.selectExpr("count(*)", *summaries).first()
-        return cls(n_rows, [ColumnSummary(*row) for row in features], ColumnSummary(*target))
+        return cls(n_rows, [ColumnSummary(*row) for row in features] + _indicators(training), ColumnSummary(*target))
 
     @classmethod
     def from_dict(cls, fields: dict) -> "Scaling":
@@ -52,12 +62,11 @@ class Scaling:
         return cls(fields["n_rows"], features, ColumnSummary(**fields["target"]))
 
     def inputs(self) -> Column:
-        """A row's standardised features as an array; null if any is missing or nothing trained."""
+        """A row's inputs; null if a number is missing or nothing trained. A null or unseen level sets none."""
         if not self.n_rows:
             return F.lit(None).cast("array<double>")
-        complete = " AND ".join(f"`{each.name}` IS NOT NULL" for each in self.features)
-        scaled = (f"(`{each.name}` - {sql_double(each.centre)}) / {sql_double(each.spread)}" for each in self.features)
-        return F.expr(f"IF({complete}, array({', '.join(scaled)}), NULL)")
+        complete = " AND ".join(f"`{each.name}` IS NOT NULL" for each in self.features if each.level is None)
+        return F.when(F.expr(complete), F.array(*(each.input() for each in self.features)))
 
 
 def describe_features(training: DataFrame) -> DataFrame:
@@ -82,7 +91,7 @@ def describe_features(training: DataFrame) -> DataFrame:
 def design_rows(labelled: DataFrame) -> DataFrame:
     """The inputs of all complete rows in sparse form, for models that live outside this library.
 
-    ``scaled`` holds the numeric inputs and ``ticker_slot`` says which indicator is 1; it is null for a ticker
+    ``scaled`` holds all inputs but the ticker's, and ``ticker_slot`` says which indicator is 1; it is null for a ticker
     unseen in training. Indicators are in ticker order, and ``n_inputs`` is the full width.
     """
     training = training_rows(labelled)
@@ -99,6 +108,16 @@ def design_rows(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _indicators(training: DataFrame) -> list[ColumnSummary]:
+    names = [name for name, role in feature_roles(training.drop("ticker")).items() if role == "categorical"]
+    if not names:
+        return []
+    levels = training.unpivot([], names, "name", "level").dropna().distinct().take(MAX_LEVELS + 1)
+    if len(levels) > MAX_LEVELS:
+        raise ValueError(f"The text features {', '.join(names)} have over {MAX_LEVELS} levels; group or drop some")
+    return [ColumnSummary(name, 0.0, 1.0, 0.0, 1.0, level) for name, level in sorted(levels)]
+
+
 def _summary(name: str) -> str:
     """SQL for the aggregate that gives a :class:`ColumnSummary`. A constant is told by its range, not by sums."""
     low, high = f"min(`{name}`)", f"max(`{name}`)"

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from fridaycast.defaults import FORECAST_COLUMNS, MACRO_COLUMNS
+from fridaycast.defaults import MACRO_COLUMNS
 from fridaycast.operators.fill import forward_fill
-from fridaycast.operators.joins import lagged_join, lookup_join
-from fridaycast.sources.stored import dated_entries, market_weeks
+from fridaycast.operators.joins import lagged_join
+from fridaycast.sources.stored import dated_entries, forecast_columns, market_weeks
 
 TARGET = "actual"
 
@@ -17,7 +17,7 @@ BOOKKEEPING = ("entry_id", "week_end", "until_label", "n_missing", "split_name",
 
 def feature_rows(ledger: DataFrame, market: DataFrame) -> DataFrame:
     """Every dated ledger row with the market values of exactly a week earlier. Nothing is filled."""
-    entries = dated_entries(ledger).select("entry_id", "ticker", "week_end", *FORECAST_COLUMNS, TARGET)
+    entries = dated_entries(ledger).select("entry_id", "ticker", "week_end", *forecast_columns(ledger), TARGET)
     return lagged_join(entries, market_weeks(market), spread_by="entry_id")
 
 
@@ -58,7 +58,7 @@ def fill_macro(features: DataFrame) -> DataFrame:
     filled = forward_fill(weeks.withColumn("had_gap", has_gap), ["ticker"], macro).where("had_gap")
     patches = filled.select("ticker", "week_end", F.struct(*macro).alias("patch"))
 
-    gaps = lookup_join(features.where(has_gap), patches, ["ticker", "week_end"], spread_by="entry_id")
+    gaps = features.where(has_gap).join(patches, ["ticker", "week_end"], "left")
     patched = gaps.withColumns({name: F.coalesce(name, f"patch.{name}") for name in macro}).drop("patch")
     return features.where(~has_gap).unionByName(patched)
 

@@ -5,11 +5,12 @@ import pandas as pd
 
 
 def design(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-    """The inputs of ``rows``, whose features are the lists in column ``x``."""
+    """The inputs of ``rows``, whose numbers are the lists in column ``x``. Every text column gets indicators."""
     known = np.vstack(training.x)
     spread = np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), 1)
-    indicators = rows.ticker.to_numpy()[:, None] == np.unique(training.ticker)
-    return np.hstack([(np.vstack(rows.x) - known.mean(axis=0)) / spread, indicators])
+    texts = [name for name in training.columns if isinstance(training[name].iloc[0], str)]
+    indicators = [rows[name].to_numpy()[:, None] == np.unique(training[name]) for name in texts]
+    return np.hstack([(np.vstack(rows.x) - known.mean(axis=0)) / spread, *indicators])
 
 
 def linear(training: pd.DataFrame, rows: pd.DataFrame, solve) -> np.ndarray:
@@ -26,14 +27,14 @@ def ridge(inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.solve(inputs.T @ inputs + np.eye(inputs.shape[1]), inputs.T @ target)
 
 
-def lasso(inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Coordinate descent with a penalty of 1."""
+def lasso(inputs: np.ndarray, target: np.ndarray, alpha: float = 1.0) -> np.ndarray:
+    """Coordinate descent."""
     gram, pull, weights = inputs.T @ inputs / len(target), inputs.T @ target / len(target), np.zeros(inputs.shape[1])
     while True:
         before = weights.copy()
         for j in np.flatnonzero(gram.diagonal() > 1e-12):
             free = pull[j] - gram[j] @ weights + gram[j, j] * weights[j]
-            weights[j] = np.sign(free) * max(abs(free) - 1, 0) / gram[j, j]
+            weights[j] = np.sign(free) * max(abs(free) - alpha, 0) / gram[j, j]
         if np.abs(weights - before).max() < 1e-10:
             return weights
 

@@ -1,5 +1,8 @@
 """The distributed regressors against textbook versions, on rows that make the ticker matter."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -117,7 +120,8 @@ def test_boosting_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
     undisturbed, aggregate = fitted(spark, regressor, training, training), blocks.Blocks.aggregate
 
     def after_a_loss(*arguments):
-        spark.catalog.clearCache()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
         return aggregate(*arguments)
 
     monkeypatch.setattr(blocks.Blocks, "aggregate", after_a_loss)
@@ -174,6 +178,74 @@ def test_without_training_rows_every_prediction_is_null(spark):
     assert {row.prediction for row in Stack.fit(Ridge(), rows.limit(0)).predict(rows).collect()} == {None}
 
 
-def test_a_second_text_feature_is_not_silently_ignored(spark):
+def with_sector(rows: pd.DataFrame, sectors: list[str]) -> pd.DataFrame:
+    sector = np.resize(sectors, len(rows))
+    return rows.assign(sector=sector, actual=rows.actual + 60 * (sector == "it's energy"))
+
+
+@pytest.mark.parametrize("regressor", QUICK_REGRESSORS, ids=name_of)
+def test_every_regressor_learns_from_a_second_text_feature(spark, regressor):
+    training = with_sector(examples(300, seed=0), ["it's energy", "retail", "banks"])
+    rows = with_sector(examples(100, seed=1), ["it's energy", "retail", "banks", "unseen"])
+    found = fitted(spark, regressor, training, rows)
+    assert np.isfinite(found).all() and np.abs(found - rows.actual)[rows.sector != "unseen"].mean() < 13
+    if solve := {LeastSquares: dense.least_squares, Ridge: dense.ridge, Lasso: dense.lasso}.get(type(regressor)):
+        np.testing.assert_allclose(found, dense.linear(training, rows, solve), rtol=1e-6)
+
+
+def test_text_features_with_too_many_levels_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("fridaycast.stacking.encoding.MAX_LEVELS", 2)
     with pytest.raises(ValueError, match="sector"):
-        Stack.fit(Ridge(), as_frame(spark, examples(3, seed=0)).withColumn("sector", F.lit("energy")))
+        Stack.fit(Ridge(), as_frame(spark, with_sector(examples(3, seed=0), ["a", "b", "c"])))
+
+
+@pytest.mark.parametrize("regressor", QUICK_REGRESSORS[3:8], ids=name_of)
+def test_a_fold_of_a_tree_model_equals_a_single_fit_on_its_rows(spark, regressor):
+    dealt = assign_folds(as_frame(spark, examples(600, seed=0)))
+    scaling = Scaling.fit(dealt)
+    together = regressor.fit(TrainingSet.of(dealt, scaling, members=5))
+    alone = regressor.fit(TrainingSet.of(dealt.where("fold != 0"), scaling))
+    held_out = TrainingSet.of(dealt, scaling, members=5).rows.where("fold = 0")
+    np.testing.assert_allclose(*(model.predict(held_out).toPandas().prediction for model in (together, alone)), 1e-9)
+
+
+def test_small_targets_survive_beside_huge_ones_in_a_huge_table(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 10**9)
+    prices = {"A": 0.4, "B": 1.37, "C": 12.49, "D": 600_000.0}
+    rows = as_frame(spark, examples(200, seed=0, tickers="ABCD").assign(actual=lambda rows: rows.ticker.map(prices)))
+    scaling = replace(Scaling.fit(rows), n_rows=10**9)
+    found = Stack(scaling, DecisionTree(depth=4).fit(TrainingSet.of(rows, scaling))).predict(rows).toPandas()
+    np.testing.assert_allclose(found.prediction, found.actual, rtol=1e-9)
+
+
+@pytest.mark.parametrize("alpha", [1e-3, 0.05])
+def test_a_weak_lasso_gives_many_tickers_their_dense_effects(spark, alpha):
+    training = examples(900, seed=0, tickers="".join(map(chr, range(65, 126))))
+    training["x"] = [x[:3] for x in training.x]
+    expected = dense.linear(training, training, partial(dense.lasso, alpha=alpha))
+    np.testing.assert_allclose(fitted(spark, Lasso(alpha), training, training), expected, rtol=1e-6)
+
+
+def test_fits_that_reach_their_safety_limit_are_reported(spark, monkeypatch, caplog):
+    training = as_frame(spark, examples(200, seed=0))
+    for regressor in (SupportVector(landmarks=32), Lasso()):
+        Stack.fit(regressor, training)
+    assert "not converged" not in caplog.text
+    monkeypatch.setattr("fridaycast.stacking.linear.LASSO_MAX_STEPS", 1)
+    for regressor in (SupportVector(landmarks=32, max_passes=1), Lasso()):
+        Stack.fit(regressor, training)
+    assert caplog.text.count("not converged") == 2
+
+
+def test_each_update_of_the_blocks_is_computed_once(spark):
+    rows, calls = as_frame(spark, examples(50, seed=0)), spark.sparkContext.accumulator(0)
+
+    def counted(block):
+        calls.add(1)
+        return (block.state or 0) + 1
+
+    with blocks.Blocks(TrainingSet.of(rows, Scaling.fit(rows))) as packed:
+        for step in range(1, 13):
+            packed.update(counted)
+            assert [packed.aggregate(lambda block: [block.state]) for _ in range(2)] == [[step]] * 2
+    assert calls.value == 12
