@@ -49,9 +49,13 @@ def ledger_file_ticker(file_name: Column | str) -> Column:
     return captured(file_name, LEDGER_FILE)
 
 
-def ledger_file_time(path: Column | str) -> Column:
-    """The run stamp in the name of a ledger file, taken as UTC, or null if there is none."""
-    stamp = captured(path, rf"{LEDGER_PREFIX}_(\d{{8}}_\d{{6}})")
+def ledger_file_stamp(file_name: Column | str) -> Column:
+    """The run stamp with which the name of a ledger file begins, or an empty text."""
+    return F.regexp_extract(file_name, rf"^{LEDGER_PREFIX}_(\d{{8}}_\d{{6}})", 1)
+
+
+def stamp_time(stamp: Column | str) -> Column:
+    """A run stamp taken as UTC, or null if it is no real time."""
     return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
 
 

@@ -6,11 +6,10 @@
     features/combined_data_until_N.csv
 
 Functions that take ``files`` work on a table of ``file_path`` (see :mod:`fridaycast.sources.files`); those
-that take ``root`` read the folder itself. Names decide what is newest; modification times never do.
+that take ``root`` read the folder itself. Once an export has written to an archive, its manifests say which
+snapshots and ledgers are current. Otherwise names decide what is newest; modification times never do.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +25,12 @@ from fridaycast.functions.names import (
     snapshot_ticker,
 )
 from fridaycast.operators.columns import repair_legacy_names, select_leftmost
-from fridaycast.operators.joins import lookup_join
 from fridaycast.operators.latest import latest_per_key
 from fridaycast.reporting import report
 from fridaycast.session import checkpoint
 from fridaycast.sources.csv import LINE_ORDER, named_fields, read_csv, typed_rows, with_header
 from fridaycast.sources.files import list_files, read_files
+from fridaycast.sources.versioned import VersionedTable
 
 # The headers of each kind of file, with the columns they become.
 PRICE_FIELDS = {"Date": "week_end", "Weekly_Close": "weekly_close"}
@@ -61,7 +60,7 @@ def catalog_snapshots(files: DataFrame) -> DataFrame:
     newest = _newest_snapshots(folders).select("dataset", F.col("folder").alias("newest"))
     dataset = F.col("dataset")
     kind = F.when(dataset == MARKET_DATASET, "market").when(is_ticker(dataset), "ticker").otherwise("other")
-    return lookup_join(folders, newest, ["dataset"], spread_by="folder").select(
+    return folders.join(newest, "dataset", "left").select(
         "folder",
         kind.alias("kind"),
         "dataset",
@@ -109,30 +108,41 @@ def validate_files(files: DataFrame) -> DataFrame:
     return counts.withColumn("is_valid", F.col("missing_columns") == "")
 
 
+def manifest_of(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table of ``ticker`` and ``file_path`` in which exports to ``folder`` name the current files."""
+    return VersionedTable(spark, f"{folder}/_manifest")
+
+
+def snapshot_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The ``file_path`` of the snapshot files that no export has retired. A manifest spares the listing."""
+    manifest = manifest_of(spark, root)
+    return manifest.read().select("file_path") if manifest.exists() else list_files(spark, root, "snapshots", prefix)
+
+
 def read_price_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's newest snapshot as one panel. Older snapshots are not opened and never stand in.
 
     Tickers whose file is absent or lacks a column are reported. For a repeated date, the last line wins.
     """
-    newest = _newest_snapshots(_snapshot_folders(list_files(spark, root, "snapshots")))
+    newest = _newest_snapshots(_snapshot_folders(snapshot_files(spark, root)))
     chosen = newest.where(is_ticker(F.col("dataset"))).select(
         F.col("dataset").alias("ticker"),
         "start_date",
         "end_date",
         F.format_string("snapshots/%s/%s_data.csv", "folder", "dataset").alias("file_path"),
     )
-    files = with_header(checkpoint(read_files(chosen, root).drop("file_path")))
+    files = with_header(checkpoint(read_files(chosen, root)))
     complete = F.size(F.array_except(F.lit(list(PRICE_FIELDS)), "header")) == 0
     report(files.where(~complete).select("ticker"), "Snapshots that are absent or lack required columns")
 
     lines = typed_rows(named_fields(files.where(complete), PRICE_FIELDS), ["weekly_close"])
     weeks = latest_per_key(lines, ["ticker", "week_end"], ["line_no"])
-    return weeks.select("ticker", "week_end", "weekly_close", "start_date", "end_date")
+    return weeks.select("ticker", "week_end", "weekly_close", "start_date", "end_date", "file_path")
 
 
 def read_market_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest market snapshot, with legacy headers repaired. For a repeated date, the last line wins."""
-    files = list_files(spark, root, "snapshots", prefix=f"{MARKET_DATASET}_")
+    files = snapshot_files(spark, root, prefix=f"{MARKET_DATASET}_")
     newest = _newest_snapshots(_snapshot_folders(files)).where(F.col("dataset") == MARKET_DATASET).first()
     if newest is None:
         raise FileNotFoundError(f"There is no market snapshot under {root}/snapshots")
@@ -141,13 +151,25 @@ def read_market_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(typed_rows(lines, MARKET_COLUMNS), ["week_end"], [LINE_ORDER]).drop(LINE_ORDER)
 
 
-def read_ledger_files(spark: SparkSession, root: str, fields: Mapping[str, str] = LEDGER_FIELDS) -> DataFrame:
-    """The dated lines of all ledger files, matched by column name. A missing ticker comes from the file name."""
-    paths = checkpoint(list_files(spark, root, "predictions").where(F.col("file_path").rlike(LEDGER_PATH)))
-    if paths.isEmpty():
+def open_ledger_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``header`` and ``lines`` of every current ledger file, and the ``named_ticker`` that its name gives."""
+    manifest = manifest_of(spark, f"{root}/predictions")
+    if manifest.exists():
+        files = manifest.read().select(F.concat(F.lit("predictions/"), "file_path").alias("file_path"))
+    else:
+        files = checkpoint(list_files(spark, root, "predictions").where(F.col("file_path").rlike(LEDGER_PATH)))
+    if files.isEmpty():
         raise FileNotFoundError(f"There is no ledger file under {root}/predictions")
-    named = paths.withColumn("named_ticker", ledger_file_ticker(captured("file_path", LEDGER_PATH)))
-    lines = typed_rows(named_fields(with_header(read_files(named, root)), fields), LEDGER_NUMBERS)
+    named = files.withColumn("named_ticker", ledger_file_ticker(captured("file_path", LEDGER_PATH)))
+    return with_header(read_files(named, root))
+
+
+def read_ledger_files(spark: SparkSession, root: str) -> DataFrame:
+    """The dated lines of all ledger files, with the three standard forecasts, matched by column name.
+
+    A missing ticker comes from the file name. :mod:`fridaycast.sources.mixed_ledgers` reads any forecasts.
+    """
+    lines = typed_rows(named_fields(open_ledger_files(spark, root), LEDGER_FIELDS), LEDGER_NUMBERS)
     ticker = F.coalesce(F.nullif("ticker", F.lit("")), "named_ticker")
     return lines.select("file_path", "line_no", ticker.alias("ticker"), "week_end", *LEDGER_NUMBERS)
 
