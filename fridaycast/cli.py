@@ -4,16 +4,17 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
 from fridaycast.defaults import FOLDS, HISTORY_START, SEED
+from fridaycast.forecasting.backtest import Refitted
 from fridaycast.operators.incremental import SAVE_MODES
-from fridaycast.plans import archive, forecast, ledger, market, orders, prices, weekly
+from fridaycast.plans import archive, basis, forecast, ledger, market, onboarding, orders, prices, weekly
 from fridaycast.plans.workspace import Workspace
 from fridaycast.reporting import log
 from fridaycast.session import get_session
-from fridaycast.sources.exports import export_ledger, export_market, export_prices
 from fridaycast.sources.landed import read_landed
 
 
@@ -22,6 +23,14 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+PAIRS = {"type": _pair, "action": "append", "default": []}
+MODELS = ("--sequence-model", "--forecaster")
+
 OPTIONS = {
     "--landing": {"required": True, "help": "folder of the landed Parquet feeds"},
     "--archive": {"required": True, "help": "folder of the CSV archive"},
@@ -32,6 +41,10 @@ OPTIONS = {
     "--trial": {"action": "store_true", "help": "backtest only three weeks of each series"},
     "--force": {"action": "store_true", "help": "search even where an order is cached"},
     "--sequence-model": {"help": "an .onnx or .json model file; default: the bundled stand-in"},
+    "--forecaster": PAIRS | {"metavar": "NAME=MODULE:CLASS", "help": "a further model with fit and predict"},
+    "--header": PAIRS | {"metavar": "OLD=NEW", "help": "rename a header of the ledger files"},
+    "--tolerance": {"type": float, "default": basis.TOLERANCE, "help": "drift up to which a basis still agrees"},
+    "--min-overlap": {"type": int, "default": basis.MIN_OVERLAP_WEEKS, "help": "weeks needed to check a basis"},
     "--seed": {"type": int, "default": SEED},
     "--folds": {"type": int, "default": FOLDS},
     "--skip": {"nargs": "+", "choices": weekly.STAGES, "default": (), "help": "stages to leave out"},
@@ -45,12 +58,14 @@ JOBS = {
     "load-market": ("Store the market table", "--landing", "--start", "--mode"),
     "refresh-market": ("Extend the market table", "--landing"),
     "refresh-orders": ("Search the missing seasonal ARIMA orders", "--force"),
-    "build-ledger": ("Run the first backtest", "--tickers", "--trial", "--sequence-model"),
-    "refresh-ledger": ("Backtest the weeks after each last actual", "--tickers", "--sequence-model"),
+    "build-ledger": ("Run the first backtest", "--tickers", "--trial", *MODELS),
+    "refresh-ledger": ("Backtest the weeks after each last actual", "--tickers", *MODELS),
+    "onboard": ("Load and backtest the tickers that are new", "--landing", "--start", "--tickers", *MODELS),
+    "restate-basis": ("Rescale prices and ledger to the feed's basis", "--landing", "--tolerance", "--min-overlap"),
     "forecast": ("Stack the ledger and write next Friday's forecast", "--output", "--seed", "--folds"),
-    "weekly": ("Refresh everything, forecast and publish", "--landing", "--output", "--skip", "--sequence-model"),
-    "import-archive": ("Start the workspace from a CSV archive", "--archive"),
-    "export-archive": ("Write the prices, market table and ledger as a CSV archive", "--archive"),
+    "weekly": ("Refresh everything, forecast and publish", "--landing", "--output", "--skip", *MODELS),
+    "import-archive": ("Start the workspace from a CSV archive", "--archive", "--header"),
+    "export-archive": ("Bring a CSV archive of the prices, market table and ledger up to date", "--archive"),
 }
 
 
@@ -81,6 +96,10 @@ def _run(workspace: Workspace, options: Namespace) -> None:
     def feed(name: str) -> DataFrame:
         return read_landed(workspace.spark, options.landing, name)
 
+    def forecasters() -> ledger.Forecasters:
+        further = {name: Refitted(resolve_name(model)) for name, model in options.forecaster}
+        return ledger.standard_forecasters(options.sequence_model) | further
+
     match options.job:
         case "load-prices":
             prices.load_prices(workspace, feed("price_bars"), run_date, options.start, options.tickers, options.mode)
@@ -97,16 +116,22 @@ def _run(workspace: Workspace, options: Namespace) -> None:
             orders.refresh_orders(workspace, workspace.prices.read(), options.force)
         case "build-ledger":
             closes = workspace.prices.read()
-            ledger.build_ledger(workspace, closes, run_time, options.tickers, options.trial, options.sequence_model)
+            ledger.build_ledger(workspace, closes, run_time, options.tickers, options.trial, forecasters=forecasters())
         case "refresh-ledger":
-            ledger.refresh_ledger(workspace, workspace.prices.read(), run_time, options.tickers, options.sequence_model)
+            closes = workspace.prices.read()
+            ledger.refresh_ledger(workspace, closes, run_time, options.tickers, forecasters=forecasters())
+        case "onboard":
+            bars = feed("price_bars")
+            onboarding.onboard_tickers(workspace, bars, run_time, options.start, options.tickers, forecasters())
+        case "restate-basis":
+            basis.restate_basis(workspace, feed("price_bars"), run_date, options.tolerance, options.min_overlap)
         case "forecast":
             forecast.forecast_from_ledger(workspace, options.output, run_date, options.seed, options.folds)
         case "weekly":
-            weekly.run_week(workspace, options.landing, options.output, run_time, options.skip, options.sequence_model)
+            folders = options.landing, options.output
+            weekly.run_week(workspace, *folders, run_time, options.skip, forecasters=forecasters())
         case "import-archive":
-            archive.import_archive(workspace, options.archive)
+            archive.import_archive(workspace, options.archive, dict(options.header))
         case "export-archive":
-            export_prices(workspace.prices.read(), options.archive)
-            export_market(workspace.market.read(), options.archive)
-            export_ledger(workspace.ledger.read(), f"{options.archive}/predictions", run_time)
+            tables = workspace.prices.read(), workspace.ledger.read()
+            archive.sync_archive(options.archive, *tables, run_time, workspace.market.read())

@@ -17,12 +17,14 @@ from fridaycast.sources.stored import current_entries, price_series
 TOLERANCE = 0.001
 
 
-def adjustment_drift(store: DataFrame, bars: DataFrame, run_date: date, tolerance: float = TOLERANCE) -> DataFrame:
+def adjustment_drift(
+    store: DataFrame, bars: DataFrame, run_date: date, tolerance: float = TOLERANCE, start: date | None = None
+) -> DataFrame:
     """For each ticker with positive closes on both sides, the median ratio of fed to stored ones.
 
     Where ``needs_reload`` is true the two are on different bases, and a refresh would splice in a false jump.
     """
-    fed = last_closes(scan_bars(bars, through=friday_before(run_date))).withColumnRenamed("weekly_close", "fed")
+    fed = last_closes(scan_bars(bars, start, friday_before(run_date))).withColumnRenamed("weekly_close", "fed")
     pairs = price_series(store).join(fed, ["ticker", "week_end"]).where("weekly_close > 0 AND fed > 0")
     tickers = pairs.groupBy("ticker").agg(
         F.count("*").alias("n_weeks"), F.median(F.col("fed") / F.col("weekly_close")).alias("median_ratio")

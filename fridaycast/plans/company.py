@@ -2,17 +2,20 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fridaycast.functions.dates import utc_date, week_ending
+from fridaycast.operators.fill import forward_fill
+from fridaycast.operators.latest import latest_per_key
 from fridaycast.sources.stored import stored_weeks
 
 SIGNALS = ("dividend", "n_stories", "n_upgrades", "n_downgrades")
+WEEK = ["ticker", "week_end"]
 
 
 def weekly_signals(store: DataFrame, dividends: DataFrame, news: DataFrame, grades: DataFrame) -> DataFrame:
-    """Each stored week with its dividends, stories and grade changes: per-company covariates for the stack.
+    """Each stored week with its dividends, stories and grade changes.
 
     The feeds are the tables of :mod:`fridaycast.sources.company`. A story that was fetched twice counts once.
     """
@@ -33,3 +36,33 @@ def weekly_signals(store: DataFrame, dividends: DataFrame, news: DataFrame, grad
         .agg(*[F.sum(name).alias(name) for name in SIGNALS])
     )
     return stored_weeks(store).join(weekly, ["ticker", "week_end"], "left").fillna(0, subset=SIGNALS)
+
+
+def company_covariates(weeks: DataFrame, dividends: DataFrame, news: DataFrame, grades: DataFrame) -> DataFrame:
+    """For each ``ticker`` and ``week_end`` of ``weeks``, what was known of the company a week earlier.
+
+    ``dividend_sum`` and ``n_stories``, the distinct links, cover the seven days that end then. ``grade`` and
+    ``grade_action`` are those of the last analyst grade up to then, in lower case, or "none".
+    """
+    weeks = weeks.select(WEEK).dropna().distinct()
+
+    def seen_by(day: Column) -> Column:
+        return F.explode(F.sequence(F.date_add(day, 7), F.date_add(day, 13))).alias("week_end")
+
+    def plain(name: str) -> Column:
+        return F.coalesce(F.nullif(F.lower(F.trim(name)), F.lit("")), F.lit("none"))
+
+    paid = dividends.select("ticker", "dividend", seen_by(F.col("ex_date")))
+    links = news.select("ticker", "news_link", utc_date("published_at").alias("day")).distinct()
+    published = links.select("ticker", "news_link", seen_by(F.col("day")))
+
+    known_from = grades.withColumn("week_end", F.date_add(F.to_date("graded_at"), 7))
+    daily = latest_per_key(known_from, WEEK, ["graded_at", "grade_id"])
+    changes = daily.select(*WEEK, plain("to_grade").alias("grade"), plain("grade_action").alias("grade_action"))
+    graded = forward_fill(weeks.join(changes, WEEK, "full"), ["ticker"], ["grade", "grade_action"])
+    return (
+        weeks.join(paid.groupBy(WEEK).agg(F.sum("dividend").alias("dividend_sum")), WEEK, "left")
+        .join(published.groupBy(WEEK).agg(F.count_distinct("news_link").alias("n_stories")), WEEK, "left")
+        .join(graded, WEEK)
+        .fillna({"dividend_sum": 0, "n_stories": 0, "grade": "none", "grade_action": "none"})
+    )

@@ -26,7 +26,7 @@ def _numbers(fields: Mapping[str, str]) -> str:
 
 _WEEK_END = rf"TRY_CAST(regexp_extract({_field('Date')}, '^\d{{4}}-\d\d-\d\d') AS DATE)"
 
-_FILES = rf"""
+FILE_LINES = rf"""
 files AS (
     SELECT file_path, regexp_split_to_array(ltrim(coalesce(body, ''), chr(65279)), '\r\n|\n|\r') AS all_lines,
         {_cells("all_lines[1]")} AS header, [line FOR line IN all_lines[2:] IF line != ''] AS data_lines
@@ -76,7 +76,7 @@ FROM stored FULL JOIN ledgers USING (ticker) WHERE ticker != ''
 """
 
 FILE_CHECKS = f"""
-WITH {_FILES}, dated AS (SELECT file_path, count({_WEEK_END}) AS n_dated FROM lines GROUP BY file_path)
+WITH {FILE_LINES}, dated AS (SELECT file_path, count({_WEEK_END}) AS n_dated FROM lines GROUP BY file_path)
 SELECT file_path,
     CASE WHEN file_path LIKE 'predictions/%' THEN 'ledger' WHEN ends_with(file_path, '/market_data.csv') THEN 'market'
         ELSE 'prices' END AS kind,
@@ -90,7 +90,7 @@ WHERE file_path LIKE 'snapshots/%.csv' OR file_path LIKE 'predictions/%.csv'
 """
 
 NEWEST_PRICE_SNAPSHOTS = f"""
-WITH {_FOLDERS}, {_FILES}
+WITH {_FOLDERS}, {FILE_LINES}
 SELECT dataset AS ticker, {_WEEK_END} AS week_end, {_numbers(PRICE_FIELDS)}, start_date, end_date
 FROM snapshots JOIN lines ON file_path = 'snapshots/' || folder || '/' || dataset || '_data.csv'
 WHERE is_latest AND regexp_full_match(dataset, '{_TICKER}') AND list_contains(header, 'Weekly_Close')
@@ -99,7 +99,7 @@ QUALIFY line_no = max(line_no) OVER (PARTITION BY dataset, week_end)
 """
 
 NEWEST_MARKET_SNAPSHOT = rf"""
-WITH {_FOLDERS}, {_FILES},
+WITH {_FOLDERS}, {FILE_LINES},
 repaired AS (
     SELECT line_no, cells,
         [CASE WHEN name LIKE '(%,%' THEN trim(translate(split_part(name, ',', 1), '(''', ''))
@@ -112,27 +112,29 @@ SELECT {_WEEK_END} AS week_end, {_numbers(MARKET_FIELDS)}
 FROM repaired WHERE week_end IS NOT NULL QUALIFY line_no = max(line_no) OVER (PARTITION BY week_end)
 """
 
-_NUMBERED_LEDGER_LINES = rf"""
-WITH {_FILES}
+NUMBERED_LEDGER_LINES = rf"""
+WITH {FILE_LINES}
 SELECT file_path, line_no,
     coalesce(nullif({_field("ticker")}, ''), nullif(regexp_extract(file_path, '{_LEDGER_PATH}', 1), '')) AS ticker,
     {_WEEK_END} AS week_end, {_numbers(LEDGER_FIELDS)}
 FROM lines WHERE regexp_full_match(file_path, 'predictions/[^/]*\.csv') AND week_end IS NOT NULL
 """
 
-LEDGER_LINES = f"SELECT * EXCLUDE (line_no) FROM ({_NUMBERED_LEDGER_LINES})"
+LEDGER_LINES = f"SELECT * EXCLUDE (line_no) FROM ({NUMBERED_LEDGER_LINES})"
+
+STAMP = r"regexp_extract(file_path, '^predictions/model_predictions_(\d{8}_\d{6})', 1)"
 
 BACKLOG_OF_ARCHIVE = f"""
 WITH weekly_store AS ({NEWEST_PRICE_SNAPSHOTS}),
 forecast_ledger AS (
-    SELECT *, row_number() OVER (ORDER BY file_path, line_no) AS entry_id
-    FROM ({_NUMBERED_LEDGER_LINES}) WHERE ticker IS NOT NULL
+    SELECT *, row_number() OVER (ORDER BY {STAMP}, file_path, line_no) AS entry_id
+    FROM ({NUMBERED_LEDGER_LINES}) WHERE ticker IS NOT NULL
 )
 SELECT * FROM ({LEDGER_BACKLOG})
 """
 
 NEWEST_FEATURE_FILE = rf"""
-WITH {_FILES},
+WITH {FILE_LINES},
 newest AS (
     SELECT file_path, regexp_extract(file_path, '^features/combined_data_until_(\d+)\.csv$', 1) AS until_label
     FROM archive_files WHERE until_label != '' ORDER BY TRY_CAST(until_label AS HUGEINT) DESC, file_path DESC LIMIT 1
@@ -166,6 +168,17 @@ FROM counted LEFT JOIN cuts USING (ticker)
 WHERE regexp_full_match(ticker, '{_TICKER}') WINDOW whole AS (PARTITION BY ticker)
 """
 
+SYNCED_ARCHIVE_LINES = f"""
+SELECT 'prices' AS kind, ticker, week_end, weekly_close, NULL AS sarima_pred, NULL AS auto_pred,
+    NULL AS sequence_pred, NULL AS actual, file_path
+FROM ({EXPORTED_PRICE_LINES})
+UNION ALL
+SELECT 'ledger', ticker, week_end, NULL, sarima_pred, auto_pred, sequence_pred, actual,
+    'predictions/' || CASE WHEN bool_and(week_end BETWEEN '2023-01-01' AND '2025-08-29') OVER (PARTITION BY ticker)
+        THEN replace(file_name, '20250917_090000', '20250830_090000') ELSE file_name END
+FROM ({EXPORTED_LEDGER_LINES})
+"""
+
 PUBLISHED_FORECASTS = f"""
 WITH {LEDGER}
 SELECT ticker, last(sequence_pred ORDER BY week_end, entry_id) AS prediction, '20250919' AS prediction_date

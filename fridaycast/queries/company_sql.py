@@ -1,6 +1,6 @@
 """Plain SQL for :mod:`fridaycast.queries.company`."""
 
-from fridaycast.queries.common_sql import STORE, decimal_number, finite, friday, zoned
+from fridaycast.queries.common_sql import LEDGER, STORE, decimal_number, finite, friday, zoned
 from fridaycast.sources.company import FUNDAMENTALS
 
 DIVIDENDS = f"""
@@ -65,3 +65,20 @@ LEFT JOIN paid USING (ticker, week_end)
 LEFT JOIN reported USING (ticker, week_end)
 LEFT JOIN graded USING (ticker, week_end)
 """
+
+PRIOR_WEEK_COVARIATES = f"""
+WITH {LEDGER}, paid AS ({DIVIDENDS}), published AS ({NEWS_STORIES}), graded AS ({GRADE_CHANGES}),
+known AS (
+    SELECT entry_id,
+        (SELECT sum(dividend) FROM paid WHERE ticker = e.ticker AND e.week_end - ex_date BETWEEN 7 AND 13) AS amount,
+        (SELECT count(DISTINCT news_link) FROM published WHERE ticker = e.ticker
+            AND e.week_end - CAST(timezone('UTC', published_at) AS DATE) BETWEEN 7 AND 13) AS n_stories,
+        (SELECT last([to_grade, grade_action] ORDER BY graded_at, grade_id) FROM graded
+            WHERE ticker = e.ticker AND e.week_end - CAST(graded_at AS DATE) >= 7) AS latest
+    FROM entries e
+)
+SELECT entry_id, coalesce(amount, 0) AS dividend_sum, n_stories,
+    coalesce(nullif(lower(trim(latest[1], ' ')), ''), 'none') AS grade,
+    coalesce(nullif(lower(trim(latest[2], ' ')), ''), 'none') AS grade_action
+FROM known
+"""

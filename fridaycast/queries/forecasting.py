@@ -17,8 +17,9 @@ from fridaycast.operators.columns import drop_error_columns
 from fridaycast.operators.splits import ratio_split
 from fridaycast.plans.audit import ledger_mismatches
 from fridaycast.plans.ledger import adopt_ledger, backlog, build_ledger, refresh_ledger
+from fridaycast.plans.onboarding import onboard_tickers
 from fridaycast.plans.orders import adopt_orders, refresh_orders, search_and_cache
-from fridaycast.plans.prices import weekly_closes
+from fridaycast.plans.prices import adopt_prices, weekly_closes
 from fridaycast.plans.workspace import Workspace
 from fridaycast.queries.common import LAST_FRIDAY, RUN_TIME, scratch_workspace
 from fridaycast.session import checkpoint
@@ -44,6 +45,18 @@ def ledger_refresh(spark: SparkSession, landing: str) -> DataFrame:
     return after.select("ticker", "week_end", *FORECAST_COLUMNS, "actual", is_new.alias("is_new"))
 
 
+def ticker_onboarding(spark: SparkSession, landing: str) -> DataFrame:
+    """The ledger after all tickers without one were added. ``outcome`` is "kept", "loaded" or "backtested"."""
+    workspace, before = _with_orders(spark, landing), read_landed(spark, landing, "forecast_ledger")
+    adopt_prices(workspace, read_landed(spark, landing, "weekly_store"))
+    adopt_ledger(workspace, before)
+    after = onboard_tickers(workspace, read_landed(spark, landing, "price_bars"), RUN_TIME)
+    loads = workspace.prices.read().groupBy("ticker").agg(F.max("run_date").alias("loaded_on"))
+    was_kept = F.col("entry_id") <= before.select(F.max("entry_id")).scalar()
+    outcome = F.when(was_kept, "kept").when(F.isnotnull("loaded_on"), "loaded").otherwise("backtested").alias("outcome")
+    return after.join(loads, "ticker", "left").select("ticker", "week_end", *FORECAST_COLUMNS, "actual", outcome)
+
+
 def ledger_backlog(spark: SparkSession, landing: str) -> DataFrame:
     """How many weeks each ledger has left to backtest."""
     return backlog(read_landed(spark, landing, "forecast_ledger"), read_landed(spark, landing, "weekly_store"))
@@ -170,6 +183,11 @@ def forecast_intervals(spark: SparkSession, landing: str) -> DataFrame:
     return scores.pending_intervals(read_landed(spark, landing, "forecast_ledger"))
 
 
+def interval_calibration(spark: SparkSession, landing: str) -> DataFrame:
+    """How often 80% intervals drawn from earlier errors covered the close, and how wide they were."""
+    return scores.interval_coverage(read_landed(spark, landing, "forecast_ledger"))
+
+
 def ledger_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
     """The ledger rows whose actual disagrees with the stored close."""
     ledger, store = (read_landed(spark, landing, name) for name in ("forecast_ledger", "weekly_store"))

@@ -235,6 +235,22 @@ SELECT ticker, forecaster, week_end, forecast, coalesce(n, 0) AS n_errors,
 FROM pending LEFT JOIN errors USING (ticker, forecaster) WHERE forecaster != 'last_value' AND forecast IS NOT NULL
 """
 
+INTERVAL_COVERAGE = f"""
+WITH {_FORECASTS},
+ratios AS (
+    SELECT forecaster, week_end, actual / forecast AS ratio,
+        list_sort(list(actual / forecast) OVER (
+            PARTITION BY ticker, forecaster ORDER BY week_end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )) AS past
+    FROM forecasts WHERE forecaster != 'last_value' AND forecast > 0 AND actual IS NOT NULL
+),
+tested AS (SELECT *, (len(past) + 1) // 10 AS k, past[k] AS low, past[-k] AS high FROM ratios WHERE len(past) >= 19)
+SELECT forecaster, CAST(year(week_end) AS INTEGER) AS ledger_year, count(*) AS n_tested,
+    count(*) FILTER (ratio < low) AS n_below, count(*) FILTER (ratio > high) AS n_above,
+    1 - (n_below + n_above) / n_tested AS coverage, avg(high - low) AS mean_width
+FROM tested GROUP BY forecaster, ledger_year
+"""
+
 LEDGER_MISMATCHES = f"""
 WITH {STORE}, {LEDGER}
 SELECT ticker, week_end, actual, weekly_close,

@@ -20,6 +20,8 @@ from fridaycast.operators.fill import repair_series
 from fridaycast.operators.incremental import SAVE_MODES, freshness, high_water_marks, rows_after_mark
 from fridaycast.operators.resample import resample_weekly
 from fridaycast.plans.audit import adjustment_drift
+from fridaycast.plans.basis import restate_basis
+from fridaycast.plans.ledger import adopt_ledger
 from fridaycast.plans.prices import (
     adopt_prices,
     load_prices,
@@ -33,7 +35,7 @@ from fridaycast.queries.common import LAST_FRIDAY, RUN_DATE, scratch_workspace
 from fridaycast.session import checkpoint, concurrently
 from fridaycast.sources.bars import BAR_ORDER, apply_corrections, last_bar_per_day, scan_bars
 from fridaycast.sources.landed import read_landed
-from fridaycast.sources.stored import PRICE_COLUMNS, stored_weeks
+from fridaycast.sources.stored import PRICE_COLUMNS, current_entries, stored_weeks
 
 REPLAYED_RUNS = 5
 
@@ -137,6 +139,16 @@ def price_adjustment_drift(spark: SparkSession, landing: str) -> DataFrame:
     return adjustment_drift(store, bars, RUN_DATE)
 
 
+def price_basis_restatement(spark: SparkSession, landing: str) -> DataFrame:
+    """The stored closes and the ledger's actuals after rescaling to the feed's adjustment basis."""
+    workspace = _stored(spark, landing)
+    adopt_ledger(workspace, read_landed(spark, landing, "forecast_ledger"))
+    factors = restate_basis(workspace, read_landed(spark, landing, "price_bars"), RUN_DATE)
+    actuals = current_entries(workspace.ledger.read()).selectExpr("ticker", "week_end", "actual AS ledger_actual")
+    closes = workspace.prices.read().select(*PRICE_COLUMNS)
+    return closes.join(actuals, ["ticker", "week_end"], "left").join(factors, "ticker")
+
+
 def run_calendar(spark: SparkSession, landing: str) -> DataFrame:
     """For each day on which bars landed, the dates that a run on that day would load through and forecast."""
     days = read_landed(spark, landing, "price_bars").groupBy(utc_date("landed_at").alias("run_date"))

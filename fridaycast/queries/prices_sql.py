@@ -1,6 +1,6 @@
 """Plain SQL for :mod:`fridaycast.queries.prices`."""
 
-from fridaycast.queries.common_sql import BARS, STORE, every_week, friday
+from fridaycast.queries.common_sql import BARS, LEDGER, STORE, every_week, friday
 
 _LOADED = f"""
 loaded AS (
@@ -161,6 +161,22 @@ SELECT ticker, count(*) AS n_weeks, median(fed_close / weekly_close) AS median_r
 FROM series JOIN fed USING (ticker, week_end) WHERE weekly_close > 0 AND fed_close > 0 GROUP BY ticker
 """
 
+RESCALED_TO_FEED_BASIS = f"""
+WITH {BARS}, {STORE}, {LEDGER},
+ratios AS (
+    SELECT ticker, median(n.weekly_close / o.weekly_close) AS ratio, round(abs(ratio - 1), 9) > 0.005 AS drifted
+    FROM stored o JOIN last_closes n USING (ticker, week_end)
+    WHERE o.weekly_close > 0 AND n.weekly_close > 0 GROUP BY ticker HAVING count(*) >= 3
+),
+joined AS (
+    SELECT *, CASE WHEN drifted THEN ratio ELSE 1 END AS factor
+    FROM stored LEFT JOIN counted USING (ticker, week_end) LEFT JOIN ratios USING (ticker)
+)
+SELECT ticker, week_end, weekly_close * factor AS weekly_close, actual * factor AS ledger_actual, factor,
+    CASE WHEN drifted THEN 'restated' WHEN NOT drifted THEN 'agrees' ELSE 'unchecked' END AS status
+FROM joined
+"""
+
 RUN_CALENDAR = f"""
 SELECT *, {friday("run_date")} AS week_end, week_end - 7 AS last_trading_friday, week_end - 6 AS resume_from,
     strftime({friday("(run_date + 1)")}, '%Y%m%d') AS prediction_date

@@ -1,22 +1,29 @@
 """Queries that build features, fit the stack and publish its forecast."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridaycast.defaults import MACRO_COLUMNS
+from fridaycast.forecasting.backtest import Refitted
+from fridaycast.forecasting.models import LinearTrend
 from fridaycast.operators.latest import last_known
+from fridaycast.plans.company import company_covariates
 from fridaycast.plans.features import build_features
 from fridaycast.plans.forecast import forecast_from_ledger
-from fridaycast.plans.ledger import adopt_ledger
+from fridaycast.plans.ledger import adopt_ledger, build_ledger, refresh_ledger, standard_forecasters
 from fridaycast.plans.market import adopt_market
 from fridaycast.plans.orders import adopt_orders
 from fridaycast.plans.prices import adopt_prices
 from fridaycast.plans.weekly import run_week
 from fridaycast.plans.workspace import Workspace
 from fridaycast.queries.common import RUN_DATE, RUN_TIME, YEAR_START, scratch_workspace
+from fridaycast.queries.company import dividends_table, news_table, recommendations_table
 from fridaycast.session import checkpoint, scratch_folder
 from fridaycast.sources.document import DOCUMENT_NAME, read_document
 from fridaycast.sources.landed import read_landed
+from fridaycast.sources.stored import forecast_columns
 from fridaycast.stacking.encoding import describe_features, design_rows
 from fridaycast.stacking.ensembles import AdaBoost, DecisionTree, ExtraTrees, GradientBoosting, RandomForest
 from fridaycast.stacking.features import feature_rows, labelled_rows, training_rows
@@ -28,6 +35,9 @@ from fridaycast.stacking.training import Regressor, Stack, assign_folds
 
 ROW = ("entry_id", "ticker", "week_end")
 
+# The Saturday run that built a ledger which is now due for its refresh.
+FIRST_RUN = RUN_TIME - timedelta(days=81)
+
 
 def feature_table_build(spark: SparkSession, landing: str) -> DataFrame:
     """The stored feature table."""
@@ -124,6 +134,31 @@ def svr_stack(spark: SparkSession, landing: str) -> DataFrame:
     return predicted.select(*ROW, "prediction", "actual")
 
 
+def covariate_stack(spark: SparkSession, landing: str) -> DataFrame:
+    """All rows predicted by a ridge stack that also knows each company's dividends, news and analyst grades."""
+    ledger, market = _ledger_and_market(spark, landing)
+    feeds = (table(spark, landing) for table in (dividends_table, news_table, recommendations_table))
+    covariates = company_covariates(ledger, *feeds)
+    features = build_features(scratch_workspace(spark), ledger, market, covariates=covariates)
+    return _with_ridge(features).select(*ROW, *covariates.drop(*ROW).columns, "prediction", "actual")
+
+
+def custom_forecaster_run(spark: SparkSession, landing: str) -> DataFrame:
+    """A ledger built, refreshed and stacked with a fourth forecaster. ``is_new`` marks what the refresh gained."""
+    workspace, store = scratch_workspace(spark), read_landed(spark, landing, "weekly_store")
+    adopt_orders(workspace, read_landed(spark, landing, "order_cache"))
+    forecasters = standard_forecasters() | {"trend": Refitted(LinearTrend)}
+    build_ledger(workspace, store.where(F.col("week_end") < FIRST_RUN.date()), FIRST_RUN, forecasters=forecasters)
+    ledger = refresh_ledger(workspace, store, RUN_TIME, forecasters=forecasters)
+
+    stacked = _with_ridge(build_features(workspace, ledger, read_landed(spark, landing, "market_store")))
+    pending = stacked.where("actual IS NULL").select("entry_id", "prediction")
+    is_new = (F.col("run_ts") == RUN_TIME).alias("is_new")
+    return ledger.join(pending, "entry_id", "left").select(
+        "ticker", "week_end", *forecast_columns(ledger), "actual", is_new, "prediction"
+    )
+
+
 def stacked_forecast(spark: SparkSession, landing: str) -> DataFrame:
     """Each ticker's pending week predicted by the regressor that cross-validates best."""
     workspace = _stored(spark, landing)
@@ -166,6 +201,11 @@ def _training(spark: SparkSession, landing: str) -> DataFrame:
     return checkpoint(training_rows(_labelled(spark, landing)))
 
 
+def _with_ridge(features: DataFrame) -> DataFrame:
+    labelled = checkpoint(labelled_rows(features))
+    return Stack.fit(Ridge(), training_rows(labelled)).predict(labelled)
+
+
 def _predict_pending(spark: SparkSession, landing: str, regressor: Regressor) -> DataFrame:
     labelled = checkpoint(_labelled(spark, landing))
     predicted = Stack.fit(regressor, training_rows(labelled)).predict(labelled.where("split_name = 'pending'"))

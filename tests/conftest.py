@@ -27,13 +27,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def landing():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_landing():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def landing(test_data):
+    return f"{test_data}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def larger_landing(test_data):
+    return f"{test_data}/sf0.01"
 
 
 @pytest.fixture(scope="session")

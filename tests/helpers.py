@@ -1,7 +1,7 @@
 """Builders of small inputs."""
 
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,22 @@ def store_of(spark: SparkSession, **closes: list[float]) -> DataFrame:
     return table(spark, "weekly_store", rows)
 
 
+def bars_of(spark: SparkSession, **closes: list[float]) -> DataFrame:
+    """One Friday bar for each week of :func:`store_of`."""
+    weeks = [(ticker, week, close) for ticker, series in closes.items() for week, close in enumerate(series)]
+    timed = [(ticker, datetime.combine(friday(week), time(15), UTC), close) for ticker, week, close in weeks]
+    rows = [(number, ticker, at, *[None] * 4, close, None, at) for number, (ticker, at, close) in enumerate(timed)]
+    return table(spark, "price_bars", rows)
+
+
+def ledger_of(spark: SparkSession, **weeks: list[tuple]) -> DataFrame:
+    """A ledger from pairs of forecast and actual, in which all three forecasters agree."""
+    lines = [(ticker, friday(week), *pair) for ticker, pairs in weeks.items() for week, pair in enumerate(pairs)]
+    run = datetime(2024, 1, 6, tzinfo=UTC)
+    rows = [(number, *line[:2], *[line[2]] * 3, line[3], run) for number, line in enumerate(lines)]
+    return table(spark, "forecast_ledger", rows)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=repr)
 

@@ -35,6 +35,7 @@ PLAIN_SQL = {
     prices.series_freshness: prices_sql.FRESHNESS,
     prices.bars_after_mark: prices_sql.BARS_AFTER_MARK,
     prices.price_adjustment_drift: prices_sql.ADJUSTMENT_DRIFT,
+    prices.price_basis_restatement: prices_sql.RESCALED_TO_FEED_BASIS,
     prices.run_calendar: prices_sql.RUN_CALENDAR,
     market.market_table_load: market_sql.MARKET_TABLE,
     market.market_table_refresh: market_sql.REFRESHED_MARKET_TABLE,
@@ -60,6 +61,7 @@ PLAIN_SQL = {
     archive.archive_migration: archive_sql.BACKLOG_OF_ARCHIVE,
     archive.price_snapshot_export: archive_sql.EXPORTED_PRICE_LINES,
     archive.ledger_export: archive_sql.EXPORTED_LEDGER_LINES,
+    archive.archive_sync: archive_sql.SYNCED_ARCHIVE_LINES,
     archive.forecast_document: archive_sql.PUBLISHED_FORECASTS,
     forecasting.ledger_backlog: forecasting_sql.LEDGER_BACKLOG,
     forecasting.training_and_test_weeks: forecasting_sql.TRAINING_AND_TEST_WEEKS,
@@ -78,6 +80,7 @@ PLAIN_SQL = {
     forecasting.best_forecaster_per_ticker: forecasting_sql.BEST_FORECASTERS,
     forecasting.forecast_direction_scores: forecasting_sql.DIRECTION_SCORES,
     forecasting.forecast_intervals: forecasting_sql.PENDING_INTERVALS,
+    forecasting.interval_calibration: forecasting_sql.INTERVAL_COVERAGE,
     forecasting.ledger_reconciliation: forecasting_sql.LEDGER_MISMATCHES,
     stacking.feature_table_build: stacking_sql.FEATURE_TABLE,
     stacking.labelled_split: stacking_sql.LABELLED_ROWS,

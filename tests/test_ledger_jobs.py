@@ -1,18 +1,27 @@
 from datetime import UTC, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fridaycast.defaults import FORECAST_COLUMNS
+from fridaycast.forecasting.arma import difference
+from fridaycast.forecasting.backtest import series_as_arrays
+from fridaycast.forecasting.baselines import LastValue, MovingAverage
+from fridaycast.forecasting.sarima import usable_orders
+from fridaycast.forecasting.sequence import SequenceModel
 from fridaycast.plans.ledger import adopt_ledger, build_ledger, refresh_ledger
+from fridaycast.plans.onboarding import onboard_tickers
 from fridaycast.plans.orders import adopt_orders, refresh_orders
+from fridaycast.plans.prices import adopt_prices
 from fridaycast.plans.workspace import Workspace
 from fridaycast.queries import forecasting
 from fridaycast.queries.forecasting_sql import MOVING_AVERAGE_BACKTEST
+from fridaycast.queries.prices_sql import WEEKLY_CLOSES
 from fridaycast.queries.streaming_sql import CONTINUED_LEDGER
 from fridaycast.sources.landed import read_landed
-from fridaycast.sources.stored import current_entries
-from tests.helpers import friday, random_walk, rows_of, store_of
+from fridaycast.sources.stored import current_entries, price_series
+from tests.helpers import bars_of, friday, random_walk, rows_of, store_of, table
 from tests.plain_sql import assert_same_rows, run_sql
 
 FIRST_RUN, SECOND_RUN = datetime(2024, 1, 6, 9, tzinfo=UTC), datetime(2024, 2, 3, 9, tzinfo=UTC)
@@ -26,8 +35,66 @@ def test_building_and_refreshing_equals_building_later(spark, workspace, tmp_pat
 
     assert_same_rows(*(ledger.drop("entry_id", "run_ts").toArrow() for ledger in (refreshed, rebuilt)))
     assert refreshed.select("entry_id").distinct().count() == refreshed.count() == 14 + 6
-    assert workspace.ledger.version().label == "run_20240203_090000"
+    latest, first = workspace.ledger.history()
+    assert latest.label == "run_20240203_090000" and latest.folders[0] == first.folders[0]
     assert rows_of(refresh_ledger(workspace, prices, SECOND_RUN)) == rows_of(refreshed)
+    assert workspace.ledger.version() == latest
+
+
+def test_an_order_found_on_a_young_series_is_not_kept(spark, workspace, tmp_path):
+    prices = store_of(spark, A=random_walk(125, seed=0))
+    young = build_ledger(workspace, prices.where(F.col("week_end") < friday(59)), FIRST_RUN)
+    assert young.first().sarima_pred is not None and workspace.orders.read().isEmpty()
+    rebuilt, clean = (build_ledger(each, prices, SECOND_RUN) for each in (workspace, Workspace(spark, str(tmp_path))))
+    assert rows_of(rebuilt.drop("entry_id")) == rows_of(clean.drop("entry_id"))
+
+
+def test_a_model_that_cannot_be_loaded_loses_only_its_own_column(spark, workspace, tmp_path, caplog):
+    # Deliberately not a model.
+    (tmp_path / "corrupt.onnx").write_bytes(b"no network here")
+    models = {name: SequenceModel(f"{tmp_path}/{name}.onnx") for name in ("corrupt", "absent")}
+    prices = store_of(spark, A=random_walk(107, seed=0))
+    ledger = build_ledger(workspace, prices, FIRST_RUN, forecasters=models | {"last": LastValue()})
+    assert tuple(ledger.select(*map(F.count, ("corrupt_pred", "absent_pred", "last_pred"))).first()) == (0, 0, 3)
+    assert "corrupt: InvalidProtobuf" in caplog.text and "absent: FileNotFoundError" in caplog.text
+
+
+def test_forecasters_can_join_and_leave_a_running_ledger(spark, workspace, caplog):
+    prices = store_of(spark, A=random_walk(110, seed=0))
+    last, average = {"last": LastValue()}, {"average": MovingAverage()}
+    build_ledger(workspace, prices.where(F.col("week_end") < friday(106)), FIRST_RUN, forecasters=last)
+    refresh_ledger(workspace, prices.where(F.col("week_end") < friday(108)), SECOND_RUN, forecasters=last | average)
+    ledger = refresh_ledger(workspace, prices.where(F.col("week_end") != friday(108)), SECOND_RUN, forecasters=average)
+    filled = ledger.orderBy("week_end").select("week_end", *map(F.isnotnull, ("last_pred", "average_pred"))).collect()
+    assert filled == [(friday(week), week < 108, week > 105) for week in (105, 106, 107, 109, 110)]
+    assert "stay empty: last_pred" in caplog.text
+
+
+def test_onboarding_adds_only_what_is_missing(spark, landing):
+    found = forecasting.ticker_onboarding(spark, landing)
+    kept = current_entries(read_landed(spark, landing, "forecast_ledger")).select(found.drop("outcome").columns)
+    assert rows_of(found.where("outcome = 'kept'").drop("outcome")) == rows_of(kept)
+
+    new_rows = f"""
+        WITH stored_before AS (FROM weekly_store WHERE week_end IS NOT NULL),
+        weekly_store AS (FROM stored_before UNION ALL FROM ({WEEKLY_CLOSES}) ANTI JOIN stored_before USING (ticker))
+        SELECT ticker, week_end, actual,
+            IF(ticker IN (SELECT ticker FROM stored_before), 'backtested', 'loaded') AS outcome
+        FROM ({MOVING_AVERAGE_BACKTEST}) ANTI JOIN (FROM forecast_ledger WHERE week_end IS NOT NULL) USING (ticker)
+    """
+    assert_same_rows(found.where("outcome != 'kept'").drop(*FORECAST_COLUMNS).toArrow(), run_sql(new_rows, landing))
+
+
+def test_onboarding_twice_adds_nothing_and_reports_unknown_tickers(spark, workspace, caplog):
+    adopt_prices(workspace, store_of(spark, A=[1.0], UNASKED=[2.0]))
+    adopt_ledger(workspace, table(spark, "forecast_ledger", []))
+    options = {"tickers": ["a", "B", "GHOST"], "forecasters": {"last": LastValue()}}
+    for _ in range(2):
+        versions = workspace.prices.version(), workspace.ledger.version()
+        ledger = onboard_tickers(workspace, bars_of(spark, A=[7.0], B=[3.0, 4.0], C=[5.0]), FIRST_RUN, **options)
+        assert rows_of(ledger.select("ticker", "last_pred")) == [("A", 1.0), ("B", 4.0)]
+    assert (workspace.prices.version(), workspace.ledger.version()) == versions
+    assert "without prices (1): GHOST" in caplog.text
 
 
 def test_a_trial_build_of_one_ticker_leaves_the_others(spark, odd_landing, workspace):
@@ -82,3 +149,22 @@ def test_orders_are_searched_once_unless_forced(spark, odd_landing, workspace):
     assert tickers(first, "too_short") == {"aaa", 'QU"O,TE', "UNDATED", "UNPRICED", "NOPRICE"}
     assert not tickers(second, "searched") and rows_of(second.drop("outcome")) == rows_of(first.drop("outcome"))
     assert tickers(forced, "searched") == {"AAA", "BRK-B", "VOD.L"}
+
+
+def test_searched_orders_beat_their_baseline_and_fill_the_gaps_of_the_cache(spark, larger_landing):
+    series = series_as_arrays(price_series(read_landed(spark, larger_landing, "weekly_store")))
+    closes = {row.ticker: np.array(row.closes) for row in series.where("size(closes) >= 105").collect()}
+    searched = {row.ticker: row for row in forecasting.sarima_order_search(spark, larger_landing).collect()}
+    assert searched.keys() == closes.keys() and all(row.aic <= row.baseline_aic for row in searched.values())
+    has_terms = []
+    for ticker, row in searched.items():
+        w = difference(closes[ticker], row.arima_order[1])
+        if len(w) >= 150 and w.std() > 0 and abs(np.corrcoef(w[1:], w[:-1])[0, 1]) > 0.3:
+            has_terms.append(row.arima_order[0] + row.arima_order[2] > 0)
+    assert len(has_terms) >= 5 and np.mean(has_terms) >= 0.9
+
+    cached = {row.ticker: row for row in usable_orders(read_landed(spark, larger_landing, "order_cache")).collect()}
+    for ticker, outcome, *order in forecasting.order_cache_refresh(spark, larger_landing).collect():
+        assert outcome == ("cached" if ticker in cached else "searched" if ticker in searched else "too_short")
+        source = (searched | cached).get(ticker)
+        assert order == ([source.arima_order, source.seasonal_order] if source else [None, None])
