@@ -35,8 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the smallest neighbour of its root."""
-    ends = links.select(F.explode(F.array("node", "root")).alias("end"), F.col("root").alias("neighbour"))
-    least = ends.groupBy(F.col("end").alias("root")).agg(F.min("neighbour").alias("least"), F.count("*").alias("n_rows"))
+    ends = links.select(F.explode(F.array("node", "root")), "root").toDF("root", "neighbour")
+    least = ends.groupBy("root").agg(F.min("neighbour").alias("least"), F.count("*").alias("n_rows"))
     joined = join_groups(links, least, ["root"], ["node"])
     return joined.select("node", F.col("least").alias("root"), (F.col("least") != F.col("root")).alias("moved"))
 

@@ -104,8 +104,8 @@ def _later_copies(stretches: DataFrame, min_lines: int, min_chars: int) -> DataF
         (F.col("first_line") + F.col("offset")).alias("line"),
         "depth",
     )
-    entries = with_running_total(saved(entries, "suffix-array"), "opens", "position", min_lines * n_suffixes, "interval")
-    entries = saved(entries, "lcp-intervals")
+    entries = saved(entries, "suffix-array")
+    entries = saved(with_running_total(entries, "opens", "position", min_lines * n_suffixes, "interval"), "intervals")
 
     place = F.struct("doc_key", "line")
     intervals = entries.groupBy("interval").agg(F.min(place).alias("earliest"), F.count("*").alias("n_rows"))

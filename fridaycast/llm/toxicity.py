@@ -77,8 +77,9 @@ def fit_toxicity(
     n_shards = max(ceil(chosen.count() / shard_examples), 1)
 
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(n_shards))).repartitionById(n_shards, "shard")
-    fitted = shards.groupBy("shard").applyInArrow(lambda shard: _fit_shard(shard, learner), "feature long, weight double")
+    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(n_shards)))
+    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+    fitted = shards.applyInArrow(lambda shard: _fit_shard(shard, learner), "feature long, weight double")
     sums = fitted.groupBy("feature").agg(F.sum(F.col("weight").cast("decimal(28,15)")).alias("total"), F.count("*"))
     rows = sums.limit(MAX_WEIGHTS + 1).collect()
     if len(rows) > MAX_WEIGHTS:
