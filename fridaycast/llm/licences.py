@@ -68,11 +68,12 @@ def _normalised() -> Column:
 
 
 def _bigrams(passages: DataFrame, *keys: str) -> DataFrame:
-    """A row of ``first`` and ``second`` for each bigram of ``words``, beside the ``size`` of the whole bag."""
+    """A row of ``pos``, ``first`` and ``second`` for each bigram of ``words``, beside the ``size`` of the whole bag."""
     size = F.greatest(F.size("words") - 1, F.lit(0))
     pairs = F.arrays_zip(F.slice("words", 1, size), F.slice("words", 2, size))
     sized = passages.select(*keys, "words", size.alias("size"))
-    return sized.select(*keys, "size", F.inline(pairs).alias("first", "second"))
+    named = pairs.cast("array<struct<first: string, second: string>>")
+    return sized.select(*keys, "size", F.posexplode(named)).select(*keys, "size", "pos", "col.*")
 
 
 def _index(templates: DataFrame, threshold: float) -> DataFrame:
@@ -82,7 +83,7 @@ def _index(templates: DataFrame, threshold: float) -> DataFrame:
     )
     version = F.row_number().over(Window.partitionBy("licence").orderBy("words"))
     bigrams = _bigrams(worded.distinct().withColumn("version", version), "licence", "version")
-    counted = bigrams.groupBy(bigrams.columns).agg(F.count("*").alias("in_template"))
+    counted = bigrams.groupBy(bigrams.drop("pos").columns).agg(F.count("*").alias("in_template"))
     factor = (2 - threshold) / threshold + ROUNDING_SLACK
     bounds = {"min_size": F.ceil(F.col("size") / factor), "max_size": F.floor(F.col("size") * factor)}
     return counted.withColumns(bounds).withColumnRenamed("size", "template_size")
@@ -90,14 +91,14 @@ def _index(templates: DataFrame, threshold: float) -> DataFrame:
 
 def _passages(texts: DataFrame) -> DataFrame:
     """The ``words`` of each text, and of its paragraphs and lines where those divide it further."""
-    normalised = texts.select("doc_key", F.monotonically_increasing_id().alias("row"), _normalised().alias("text"))
+    normalised = texts.select("doc_key", _normalised().alias("text"))
     split = normalised.withColumns({"paragraphs": F.split("text", PARAGRAPH_BREAK), "lines": F.split("text", "\n")})
     scopes = """map(
         'text', array(text),
         'paragraph', if(size(paragraphs) > 1, paragraphs, array()),
         'line', if(size(lines) > 1, lines, array()))"""
-    scoped = split.select("doc_key", "row", F.explode(F.expr(scopes)).alias("scope", "parts"))
-    parts = scoped.select("doc_key", "row", "scope", F.posexplode("parts").alias("number", "part"))
+    scoped = split.select("doc_key", F.explode(F.expr(scopes)).alias("scope", "parts"))
+    parts = scoped.select("doc_key", "scope", F.posexplode("parts").alias("number", "part"))
     # Taking the words out of a generator keeps Spark from extracting them once more for each filter on them.
     words = F.explode(F.array(F.regexp_extract_all("part", F.lit(WORD), 0)))
     return parts.withColumn("words", words).drop("part")
@@ -107,7 +108,7 @@ def _scores(passages: DataFrame, index: DataFrame) -> DataFrame:
     """The coefficient of each passage with each template of a fitting size with which it shares a bigram."""
     size = F.sum(F.octet_length(F.concat("first", "second", "licence")) + INDEX_ROW_BYTES)
     least, most, n_bytes = (value or 0 for value in index.agg(F.min("min_size"), F.max("max_size"), size).first())
-    passage = ["doc_key", "row", "scope", "number"]
+    passage = ["doc_key", "scope", "number"]
     bigrams = _bigrams(passages.where((F.size("words") - 1).between(least, most)), *passage)
     if n_bytes <= MAX_BROADCAST_BYTES:
         paired = bigrams.join(F.broadcast(index), ["first", "second"])
@@ -116,6 +117,7 @@ def _scores(passages: DataFrame, index: DataFrame) -> DataFrame:
 
     pair = [*passage, "size", "licence", "version", "template_size"]
     fitting = paired.where(F.col("size").between(F.col("min_size"), F.col("max_size")))
-    shared = fitting.groupBy(*pair, "first", "second").agg(F.least(F.count("*"), F.max("in_template")).alias("common"))
+    common = F.least(F.size(F.collect_set("pos")), F.max("in_template"))
+    shared = fitting.groupBy(*pair, "first", "second").agg(common.alias("common"))
     dice = 2 * F.sum("common") / (F.col("size") + F.col("template_size"))
     return shared.groupBy(*pair).agg(dice.alias("dice"))
