@@ -1,5 +1,6 @@
 """The Spark session and the shared scratch space that jobs keep intermediate results in."""
 
+import os
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,9 @@ def get_session(app_name: str = "fridaycast", settings: dict[str, str] | None =
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": ON_DISK_STATE,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Halves the latency of a short Python task. Only sockets lie in the folder, whose path has to be short.
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix"),
+        "spark.python.unix.domain.socket.dir": "/tmp",
     }
     return SparkSession.builder.appName(app_name).config(map=tuning | (settings or {})).getOrCreate()
 
