@@ -5,6 +5,7 @@ archive with a file per ticker needs the opposite on each count. Here it is a ta
 relative to a root folder, and ``body``, so that a job can choose by name which files to open at all.
 """
 
+import os
 import posixpath
 from collections.abc import Iterator
 from itertools import batched
@@ -27,7 +28,8 @@ FILES_PER_BATCH = 64
 def list_files(spark: SparkSession, root: str, folder: str, prefix: str = "") -> DataFrame:
     """The ``file_path`` of every file in or below the entries of ``folder`` that start with ``prefix``.
 
-    Subfolders are listed in parallel.
+    The names in a mounted ``folder`` stream through one task, which never holds them all. Subfolders are listed
+    in parallel.
     """
     uri = Storage(spark).qualify(root)
 
@@ -36,10 +38,9 @@ def list_files(spark: SparkSession, root: str, folder: str, prefix: str = "") ->
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
             folders = batch.filter(batch["is_folder"])["file_path"].to_pylist()
-            selectors = (fs.FileSelector(name, allow_not_found=True, recursive=recursive) for name in folders)
-            entries = (entry for selector in selectors for entry in store.get_file_info(selector))
+            entries = (entry for name in folders for entry in _entries(store, name, recursive))
             for chunk in batched(entries, NAMES_PER_BATCH):
-                yield pa.record_batch([[e.path for e in chunk], [not e.is_file for e in chunk]], batch.schema)
+                yield pa.record_batch(list(zip(*chunk)), batch.schema)
 
     top = spark.createDataFrame([(folder, True)], "file_path string, is_folder boolean")
     children = top.mapInArrow(lambda batches: expand(batches, False), top.schema)
@@ -96,6 +97,16 @@ def _open_store(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(base, store)
 
 
+def _entries(store: fs.SubTreeFileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, bool]]:
+    """The path of each entry, and whether it is a folder."""
+    if recursive or not isinstance(store.base_fs, fs.LocalFileSystem):
+        for entry in store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive)):
+            yield entry.path, not entry.is_file
+    elif os.path.isdir(mounted := posixpath.join(store.base_path, folder)):
+        with os.scandir(mounted) as entries:
+            yield from ((f"{folder}/{entry.name}", entry.is_dir()) for entry in entries)
+
+
 def _read_text(store: fs.FileSystem, path: str) -> str | None:
     try:
         with store.open_input_stream(path, compression=None) as stream:
