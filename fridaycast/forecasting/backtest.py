@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from fridaycast.defaults import TRAINING_WEEKS
 from fridaycast.operators.columns import require_columns
+from fridaycast.reporting import log
 from fridaycast.session import task_count
 from fridaycast.sources.stored import PRICE_COLUMNS, dated_prices, price_series
 
@@ -141,6 +142,7 @@ def walk_forward(
             try:
                 origins = forecaster.add_forecast(origins, f"{name}_pred")
             except Exception as error:
+                log.warning("The forecaster %s could not be set up: %s", name, error_message(error))
                 failure = {f"{name}_pred": F.lit(None).cast("double"), f"{name}_error": F.lit(error_message(error))}
                 origins = origins.withColumns(failure)
     return (_fit_per_series(origins, in_python) if in_python else origins.where("wanted")).drop("wanted")

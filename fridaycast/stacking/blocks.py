@@ -38,7 +38,7 @@ SHARD_ROWS = 10_000
 FAN_IN = 32
 
 UPDATES_PER_CHECKPOINT = 10
-CACHED = StorageLevel.MEMORY_AND_DISK
+CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 class Block(NamedTuple):
