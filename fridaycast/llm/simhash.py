@@ -3,6 +3,9 @@
 Fingerprints at most ``radius`` bits apart agree on one of ``radius + 1`` blocks of bits. Each fingerprint therefore
 enters the shard of each of its blocks, and only has to probe the trees of those shards. Equal fingerprints are
 merged beforehand, so a group of copies is one node however large it is.
+
+A shard with one tree is probed where that tree was built. The trees of crowded shards are probed from several
+tasks, so they are broadcast, or joined to their probes if a count finds them too many.
 """
 
 from collections.abc import Iterator
@@ -82,9 +85,13 @@ def close_links(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFra
     n_shards = max(ceil(4 * n_nodes / tree_size), task_count(fingerprints.sparkSession))
     trees = saved(_shard_trees(fingerprints, radius, n_shards, tree_size), "trees")
     nearby = F.expr(f"filter(sequence(part, shiftleft(1L, bits) - 1), other -> bit_count(other ^ part) <= {radius})")
-    probes = trees.select("shard", F.explode(nearby).alias("part"), F.col("fingerprints").alias("probes"))
-    visits = probes.join(broadcast_if_small(trees, n_nodes * TREE_NODE_BYTES), ["shard", "part"])
-    return visits.select("fingerprints", "edges", "probes").mapInArrow(partial(_search, radius), "node long, root long")
+    own = F.col("fingerprints").alias("probes")
+    shared = trees.where("bits > 0")
+    n_shared = shared.agg(F.sum(F.size("fingerprints"))).first()[0] or 0
+    probes = shared.select("shard", F.explode(nearby).alias("part"), own)
+    visits = probes.join(broadcast_if_small(shared, n_shared * TREE_NODE_BYTES), ["shard", "part"])
+    searches = trees.where("bits = 0").select("*", own).unionByName(visits).select("fingerprints", "edges", "probes")
+    return searches.mapInArrow(partial(_search, radius), "node long, root long")
 
 
 def _shard_trees(fingerprints: DataFrame, radius: int, n_shards: int, tree_size: int) -> DataFrame:
