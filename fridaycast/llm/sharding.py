@@ -37,7 +37,9 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
     bucket = F.pmod(draw, F.lit(n_buckets)).alias("bucket")
     copies = sizes.select("identity", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     counts = saved(copies.groupBy(bucket).agg(F.count("*").cast("int").alias("n")), "bucket-counts")
-    buckets = with_fisher_yates(with_running_total(counts, "n", "bucket", n_buckets, "end"), seed)
+    # Repartitioning first has each permutation drawn in the task that holds its bucket's rows.
+    ends = with_running_total(counts, "n", "bucket", n_buckets, "end").repartition("bucket")
+    buckets = with_fisher_yates(ends, seed)
 
     # Numbering repeated rows costs a shuffle, which a table without any is spared.
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("order")) if most_copies > 1 else F.lit(1)
@@ -79,10 +81,10 @@ def with_fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
     onward = """transform(
         filter(draws, (draw, k) -> draw.step > draw.place AND get(draws, k - 1).step IN (draw.place, n)),
         draw -> if(draw.step = n, draw.place, draw.step))"""
-    resting = "aggregate(sequence(0, int(log2(n))), onward, (jump, turn) -> transform(jump, place -> jump[place]))"
+    resting = f"aggregate(sequence(0, int(log2(n))), {onward}, (jump, turn) -> transform(jump, place -> jump[place]))"
     places = """slice(sort_array(transform(draws, (draw, k) -> named_struct(
         'step', draw.step, 'place', coalesce(get(resting, get(draws, k + 1).step), draw.place)))).place, 1, n)"""
-    traced = buckets
-    for name, expression in {"draws": draws, "onward": onward, "resting": resting, "places": places}.items():
-        traced = traced.withColumn(name, F.expr(expression))
-    return traced.select(*buckets.columns, "places")
+    for name, value in (("resting", resting), ("draws", draws)):
+        # A lambda's argument is computed once. Spark would inline a column, and compute it for every element.
+        places = f"transform(array({value}), {name} -> {places})[0]"
+    return buckets.withColumn("places", F.expr(places))
