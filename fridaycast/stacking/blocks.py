@@ -40,6 +40,9 @@ FAN_IN = 32
 UPDATES_PER_CHECKPOINT = 10
 CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
+# Fewer objects than any worker has once it has imported NumPy.
+IMPORTED_OBJECTS = 10_000
+
 
 class Block(NamedTuple):
     """Training rows. ``scattered`` marks tickers with rows in other blocks; ``state`` is the regressor's."""
@@ -158,8 +161,6 @@ class CompactModel:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Python workers collect garbage after every task. Exempting their imports takes a quarter off a short pass.
-    gc.freeze()
     if batches := list(batches):
         *scalars, inputs = pa.Table.from_batches(batches).sort_by("entry_id").columns
         arrays = [*(column.to_numpy() for column in scalars), as_matrix(inputs)]
@@ -167,6 +168,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _assemble(parts: Iterable[tuple[int, Any]]) -> Iterator[tuple[int, Block]]:
+    # Python workers collect garbage after every task. Exempting their imports, once, halves the cost of a short pass.
+    if gc.get_freeze_count() < IMPORTED_OBJECTS:
+        gc.freeze()
     if parts := list(parts):
         (number, arrays), *states = parts
         yield number, Block(*arrays, *(state for _, state in states))
