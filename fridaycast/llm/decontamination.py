@@ -20,10 +20,11 @@ from fridaycast.llm.tables import (
 )
 from fridaycast.operators.joins import lookup_join
 
-# A word is a run of ASCII letters, digits and characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words end at any ASCII character but letters and digits. Java looks listed characters up faster than ranges.
+SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ROW_OVERHEAD_BYTES = 64
+CHUNK_WORDS = 512
 
 
 def contamination(
@@ -42,7 +43,7 @@ def contamination(
     """
     texts = keyed(docs)
     hits = _hits(texts, benchmark, window_words, shingle_words).drop("n_words")
-    counted = texts.select("doc_id", "doc_key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    counted = texts.select("doc_id", "doc_key", F.size(_split(F.col("text"))).cast("long").alias("n_words"))
     report = counted.join(hits, "doc_key", "left").select(
         "doc_id",
         "doc_key",
@@ -67,23 +68,32 @@ def _is_contaminated(min_percent: int) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, SEPARATORS), "")
+
+
 def _words() -> Column:
     text = text_or_empty()
     # lower() is far faster than translate(), but would also change letters outside ASCII.
     is_ascii = F.octet_length(text) == F.length(text)
     lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, UPPER_CASE, UPPER_CASE.lower()))
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
-
+    return _split(lowered)
 
-def _slices(array: str, length: str, each: str = "{}") -> Column:
-    """The SQL template ``each`` applied to every ``length`` consecutive elements of ``array``."""
-    element = each.format(f"slice({array}, i, {length})")
-    starts = f"sequence(1, size({array}) - ({length}) + 1)"
-    return F.expr(f"if(size({array}) >= {length}, transform({starts}, i -> {element}), array())")
 
+def _shingles(rows: DataFrame) -> DataFrame:
+    """Replace ``words`` by a row for each ``shingle`` of ``width`` words, with its ``position``.
 
-def _shingles() -> Column:
-    return F.posexplode(_slices("words", "width", "concat_ws(' ', {})")).alias("position", "shingle")
+    The words are first cut into overlapping chunks, so that no row of a long text has to carry all of them.
+    """
+    others = rows.drop("words").columns
+    starts = f"sequence(1, greatest(size(words), 1), {CHUNK_WORDS})"
+    cut = F.expr(f"transform({starts}, at -> slice(words, at, {CHUNK_WORDS} + width - 1))")
+    chunks = rows.select(*others, F.posexplode(cut).alias("number", "chunk")).where("size(chunk) >= width")
+    return chunks.withColumn("at", F.expr("explode(sequence(0, size(chunk) - width))")).select(
+        *others,
+        (F.col("number") * CHUNK_WORDS + F.col("at")).alias("position"),
+        F.expr("concat_ws(' ', slice(chunk, at + 1, width))").alias("shingle"),
+    )
 
 
 def _hits(texts: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
@@ -91,13 +101,14 @@ def _hits(texts: DataFrame, benchmark: DataFrame, window_words: int, shingle_wor
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words().alias("words"))
     items = items.withColumn("width", F.least(F.size("words"), F.lit(min(shingle_words, window_words))))
     items = saved(items.where("width > 0").withColumn("item", F.monotonically_increasing_id()), "items")
-    item_shingles = items.select("item", "item_id", "width", _shingles())
+    item_shingles = _shingles(items)
     vocabulary = item_shingles.select("shingle", "width").distinct()
     vocabulary = saved(vocabulary.withColumn("token", F.monotonically_increasing_id()), "shingles")
 
     sequences = item_shingles.join(vocabulary, ["shingle", "width"]).groupBy("item", "item_id", "width").agg(_tokens())
-    cut = F.explode(_slices("tokens", f"least(size(tokens), {window_words} - width + 1)")).alias("window")
-    windows = saved(sequences.select("item_id", "width", cut), "windows")
+    length = F.least(F.size("tokens"), window_words - F.col("width") + 1)
+    cut = F.transform(F.sequence(F.lit(1), F.size("tokens") - length + 1), lambda at: F.slice("tokens", at, length))
+    windows = saved(sequences.select("item_id", F.explode(cut).alias("window")), "windows")
     runs = saved(_token_runs(texts, vocabulary), "token-runs")
     found = saved(_occurrences(runs, windows.select("window").distinct()), "occurrences")
     covered = merged_spans(found, ["doc_key", "n_words"]).withColumn("n_hit", covered_by_spans())
@@ -114,8 +125,7 @@ def _token_runs(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     widths, n_bytes = vocabulary.agg(F.collect_set("width"), F.coalesce(size, F.lit(0))).first()
     words = texts.select("doc_key", _words().alias("words"))
     words = words.withColumn("width", F.explode(F.lit(sorted(widths) or [1])))
-    counted = words.withColumn("n_words", F.size("words").cast("long"))
-    shingles = counted.select("doc_key", "n_words", "width", _shingles())
+    shingles = _shingles(words.withColumn("n_words", F.size("words").cast("long")))
     if n_bytes <= MAX_BROADCAST_BYTES:
         known = shingles.join(F.broadcast(vocabulary.drop("width")), "shingle")
     else:
