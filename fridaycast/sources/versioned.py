@@ -36,7 +36,7 @@ class Version:
 class VersionedTable:
     """The table stored under ``path``.
 
-    A write commits against the version that this object last read, and fails if anyone has committed since.
+    A write commits against the version that this object last read, and fails if another has committed since.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,6 +44,7 @@ class VersionedTable:
         self.path = path
         self._storage = Storage(spark)
         self._last_read: Version | None = None
+        self._last_written = Version()
 
     def history(self) -> Iterator[Version]:
         """The complete versions, latest first."""
@@ -105,11 +106,12 @@ class VersionedTable:
         """Make ``version`` the latest. Its folders must be complete."""
         record = json.dumps(asdict(version)).encode()
         self._storage.write_bytes(f"{self.path}/commits/{version.number:010d}.json", record)
+        self._last_written = version
         log.info("Committed version %d of %s", version.number, self.path)
 
     def _base(self) -> Version:
         base, self._last_read = self._last_read or self.version(), None
-        return base
+        return max(base, self._last_written, key=lambda version: version.number)
 
     def _write(self, rows: DataFrame, label: str) -> str:
         folder = f"{label}-{uuid4().hex}"

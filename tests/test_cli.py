@@ -3,7 +3,7 @@ import pytest
 from fridaycast.cli import main
 from fridaycast.plans.weekly import RunFailed
 from fridaycast.plans.workspace import Workspace
-from tests.helpers import rows_of
+from tests.helpers import bars_of, rows_of
 
 
 def test_a_workspace_built_from_feeds_survives_export_and_import(spark, landing, tmp_path):
@@ -24,6 +24,20 @@ def test_a_workspace_built_from_feeds_survives_export_and_import(spark, landing,
         assert original and original == copy
 
 
+def test_onboarding_with_an_own_forecaster_and_restating_after_a_split(spark, workspace, tmp_path):
+    def run(job: str, *options: str) -> None:
+        main([job, "--workspace", workspace.root, "--run-time", "2020-06-01", "--log-level", "WARNING", *options])
+
+    bars_of(spark, A=[2.0, 4.0, 6.0]).write.parquet(f"{tmp_path}/before/price_bars.parquet")
+    bars_of(spark, A=[1.0, 2.0, 3.0], B=[9.0, 7.0]).write.parquet(f"{tmp_path}/after/price_bars.parquet")
+    trend = "--forecaster", "trend=fridaycast.forecasting.models:LinearTrend"
+    run("load-prices", "--landing", f"{tmp_path}/before")
+    run("build-ledger", *trend)
+    run("onboard", "--landing", f"{tmp_path}/after", *trend)
+    run("restate-basis", "--landing", f"{tmp_path}/after")
+    assert rows_of(workspace.ledger.read().select("ticker", "trend_pred")) == [("A", 4.0), ("B", 5.0)]
+
+
 def test_a_failed_stage_fails_the_command(spark, tmp_path):
     folders = [part for option in ("--workspace", "--landing", "--output") for part in (option, str(tmp_path))]
     with pytest.raises(RunFailed):
