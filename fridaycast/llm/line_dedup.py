@@ -6,6 +6,9 @@ Neighbouring suffixes that share a long enough prefix form an LCP interval, whic
 Every member of an interval but the earliest is a later copy, and overlapping copies join into maximal runs.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +57,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     return cut.select("doc_id", F.size("lines").cast("long").alias("n_lines"), "spans", text.alias("text"))
 
 
+def _trimmed(line: Column) -> Column:
+    """btrim() walks the whole line, so it is kept for the few lines that need it."""
+    is_padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in WHITESPACE))
+    return F.when(is_padded, F.btrim(line, F.lit(WHITESPACE))).otherwise(line)
+
+
 def _digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, LINE_ID_BYTES)
 
@@ -65,7 +74,7 @@ def _span(start: str, n_lines: Column) -> list[Column]:
 def _stretches(lined: DataFrame) -> DataFrame:
     """The maximal runs of lines that each occur more than once, with the ``ids`` and ``chars`` of their lines."""
     lines = lined.select("doc_key", F.posexplode("lines").alias("number", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where("line != ''")
+    lines = lines.withColumn("line", _trimmed(F.col("line"))).where("line != ''")
     lines = lines.select("doc_key", "number", _digest(F.col("line")).alias("id"), F.length("line").alias("chars"))
     lines = saved(lines, "line-ids")
     repeated = saved(lines.groupBy("id").agg(F.count("*").alias("n_rows")).where("n_rows > 1"), "repeated-lines")

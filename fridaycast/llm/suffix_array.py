@@ -18,14 +18,21 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     """
     *levels, final = _rank_levels(symbols)
     array = with_position(final, "rank", *SUFFIX)
-    before = array.select(F.col("position") + 1, *SUFFIX, "rank")
-    pairs = array.join(before.toDF("position", "other_sequence", "other_offset", "other_rank"), "position", "left")
-    # Neighbours of one final rank are equal to their end. For the others, each level gives one bit of the length.
-    lcp = F.when(F.col("rank") == F.col("other_rank"), F.col("length")).otherwise(0)
-    pairs = pairs.withColumn("lcp", lcp).drop("rank", "other_rank", "length")
+    before = array.select(*(F.col(name).alias(f"other_{name}") for name in array.columns))
+    neighbours = array.join(before, F.col("position") == F.col("other_position") + 1, "left")
+
+    # Neighbours of one final rank are equal to their end. For the others, each level that fits into both of them
+    # gives one bit of the common length, from the highest down.
+    is_equal = F.col("rank") == F.col("other_rank")
+    room = F.when(~is_equal, F.least("length", "other_length", F.lit((1 << len(levels)) - 1))).otherwise(0)
+    lcp = F.when(is_equal, F.col("length")).otherwise(0)
+    pair = [*SUFFIX, "other_sequence", "other_offset", "position"]
+    pairs = saved(neighbours.select(*pair, lcp.alias("lcp"), room.alias("room")), "neighbours")
+    measured = pairs.limit(0)
     for level, ranks in reversed(list(enumerate(levels))):
-        pairs = _extend(pairs, ranks, 1 << level)
-    return pairs.select(*SUFFIX, "position", "lcp")
+        fitting = measured.union(pairs.where(F.shiftright("room", level) == 1))
+        measured = saved(_extend(fitting, ranks, 1 << level), "common-prefixes")
+    return measured.union(pairs.where("room = 0")).select(*SUFFIX, "position", "lcp")
 
 
 def _rank_levels(symbols: DataFrame) -> list[DataFrame]:
@@ -54,9 +61,9 @@ def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
 
 def _extend(pairs: DataFrame, ranks: DataFrame, depth: int) -> DataFrame:
     """Add ``depth`` to the ``lcp`` of the pairs whose next ``depth`` symbols have the same rank."""
-    ahead = pairs
+    ahead, long_enough = pairs, ranks.where(F.col("length") >= depth)
     for side in ("", "other_"):
-        lookup = ranks.select(*SUFFIX, "rank").toDF(f"{side}sequence", "at", f"{side}rank")
+        lookup = long_enough.select(*SUFFIX, "rank").toDF(f"{side}sequence", "at", f"{side}rank")
         ahead = ahead.withColumn("at", F.col(f"{side}offset") + F.col("lcp"))
         ahead = ahead.join(lookup, [f"{side}sequence", "at"], "left")
     lcp = F.col("lcp") + F.when(F.col("rank") == F.col("other_rank"), depth).otherwise(0)
