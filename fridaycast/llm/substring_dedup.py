@@ -1,6 +1,7 @@
 """Removal of long substrings that occurred before, by a distributed sparse suffix sort.
 
-1. Documents are dealt into small blocks. Each block counts the anchors of its windows (see ``anchors``).
+1. Documents are dealt into small blocks by their text, so that whole copies meet and only the first goes further.
+   Each block counts the anchors of its windows (see ``anchors``).
 2. Only around anchors that occur twice is text cut out, as *pieces*: the bytes of all windows with that anchor.
 3. The pieces of one anchor meet. Their suffixes from the anchor on are sorted, and so are the reversed bytes before
    it. Two windows are equal exactly if both common extensions reach the windows' ends.
@@ -25,9 +26,13 @@ from fridaycast.llm.anchors import WORD_BYTES, anchored_runs
 from fridaycast.llm.batches import true_runs
 from fridaycast.llm.documents import id_of, keyed
 from fridaycast.llm.suffix_sort import sort_suffixes
+from fridaycast.llm.tables import MAX_BROADCAST_BYTES, join_groups, saved
 from fridaycast.session import task_count
 
 BLOCK_BYTES = 2 << 20
+# Copies of one text are dealt in bundles of about this size, counting each row's fixed cost.
+BUNDLE_BYTES = BLOCK_BYTES // 4
+ROW_BYTES = 64
 SORT_BATCH_ROWS = 8192
 
 # A row is a piece, or else a span that is settled to go: then it has an end and no content.
@@ -62,10 +67,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100, group_pieces:
     if window < WORD_BYTES:
         raise ValueError(f"window must be at least {WORD_BYTES} bytes")
     texts = keyed(docs).select("doc_key.*", F.col("text").cast("binary"))
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = max(ceil(n_bytes / BLOCK_BYTES), 2 * task_count(docs.sparkSession))
     # All three passes over the blocks read the same shuffle.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", "tag"), F.lit(n_blocks))).groupBy("block")
+    blocks = _with_block(texts).groupBy("block")
 
     counts = blocks.applyInArrow(lambda block: _count_anchors(block, window), "block long, anchor long, n long")
     totals = counts.select("block", "anchor", F.sum("n").over(Window.partitionBy("anchor")).alias("total"))
@@ -74,7 +77,9 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100, group_pieces:
         lambda block, anchors: _cut_pieces(block, anchors, window), PIECE_SCHEMA
     )
     spans = _settle(_settle(pieces, window), window).select("block", "id", "tag", "start", "end")
-    cleaned = blocks.cogroup(spans.groupBy("block")).applyInArrow(_remove_spans, RESULT_SCHEMA)
+    cleaned = blocks.cogroup(spans.groupBy("block")).applyInArrow(
+        lambda block, later: _remove_spans(block, later, window), RESULT_SCHEMA
+    )
     return cleaned.select(id_of(F.struct("id")).alias("doc_id"), "n_bytes", "spans", "kept")
 
 
@@ -107,15 +112,30 @@ def _intervals(order: np.ndarray, lcp: np.ndarray, depth: int) -> np.ndarray:
     return numbers
 
 
+def _with_block(texts: DataFrame) -> DataFrame:
+    """Add each row's ``block``. Copies share one, but a text with many of them is split by id into bundles."""
+    size = F.sum(F.length("text") + ROW_BYTES).alias("n_bytes")
+    sizes = saved(texts.groupBy("tag").agg(F.count("*").alias("n_rows"), size), "text-sizes")
+    is_crowded = (F.col("n_rows") > 1) & (F.col("n_bytes") > BUNDLE_BYTES)
+    n_bytes, n_crowded = sizes.agg(F.sum("n_bytes"), F.count_if(is_crowded)).first()
+    n_blocks = max(ceil((n_bytes or 0) / BLOCK_BYTES), 2 * task_count(texts.sparkSession))
+    if n_crowded * ROW_BYTES <= MAX_BROADCAST_BYTES:
+        sized = texts.join(F.broadcast(sizes.where(is_crowded)), "tag", "left")
+    else:
+        sized = join_groups(texts, sizes.where(is_crowded), ["tag"], ["id"], "left")
+    bundle = F.pmod(F.xxhash64("id"), F.ceil(F.col("n_bytes") / BUNDLE_BYTES))
+    return sized.select(*texts.columns, F.pmod(F.xxhash64("tag", bundle), F.lit(n_blocks)).alias("block"))
+
+
 class _Block:
-    """The distinct documents of a block, concatenated in the order of their keys, and their runs of windows."""
+    """The distinct texts of a block, concatenated in the order of their first keys, and their runs of windows."""
 
     def __init__(self, rows: pa.Table, window: int):
-        texts = dict(sorted(zip(_keys(rows), rows["text"].to_pylist())))
+        firsts = _first_keys(rows)
         self.number = rows["block"][0].as_py()
-        self.keys = np.array(list(texts), np.int64)
-        self.data = b"".join(texts.values())
-        self.starts = np.cumsum([0, *map(len, texts.values())])
+        self.keys = np.array(list(firsts.values()), np.int64)
+        self.data = b"".join(firsts)
+        self.starts = np.cumsum([0, *map(len, firsts)])
         self.runs = anchored_runs(self.data, self.starts[1:], window)
 
 
@@ -123,6 +143,14 @@ def _keys(rows: pa.Table) -> Iterator[tuple[int, int]]:
     return zip(rows["id"].to_pylist(), rows["tag"].to_pylist())
 
 
+def _first_keys(rows: pa.Table) -> dict[bytes, tuple[int, int]]:
+    """The smallest key of each distinct text, in the order of those keys."""
+    firsts = {}
+    for key, text in sorted(zip(_keys(rows), rows["text"].to_pylist())):
+        firsts.setdefault(text, key)
+    return firsts
+
+
 def _count_anchors(rows: pa.Table, window: int) -> pa.Table:
     block = _Block(rows, window)
     anchors, counts = np.unique(block.runs.anchor, return_counts=True)
@@ -215,11 +243,16 @@ def _merged_spans(spans: pa.Table) -> pa.Table:
     return spans.take(opening).set_column(spans.column_names.index("end"), "end", merged_ends)
 
 
-def _remove_spans(rows: pa.Table, spans: pa.Table) -> pa.Table:
+def _remove_spans(rows: pa.Table, spans: pa.Table, window: int) -> pa.Table:
+    """Cut ``spans`` out of their texts. A later copy of a text that holds a window goes whole."""
     merged, removed = _merged_spans(spans), {key: [] for key in _keys(rows)}
     for key, start, end in zip(_keys(merged), merged["start"].to_pylist(), merged["end"].to_pylist()):
         removed[key].append((start, end))
-    cuts, texts = [removed[key] for key in _keys(rows)], rows["text"].to_pylist()
+    firsts, texts = _first_keys(rows), rows["text"].to_pylist()
+    for key, text in zip(_keys(rows), texts):
+        if key != firsts[text] and len(text) >= window:
+            removed[key] = [(0, len(text))]
+    cuts = [removed[key] for key in _keys(rows)]
     return pa.table(
         {
             "id": rows["id"],

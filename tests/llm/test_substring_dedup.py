@@ -50,6 +50,15 @@ def test_removed_bytes_equal_those_of_remembering_every_window(spark, monkeypatc
     assert cleaned == unordered(by_brute_force(ROWS, window))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["joined", "broadcast"])
+def test_copies_that_fill_several_blocks_leave_only_the_first(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(substring_dedup, "BUNDLE_BYTES", 2000)
+    monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    texts = [PASSAGE, LETTERS[:100], LETTERS[:99], None]
+    rows = [*ROWS[:20], *((doc_id, texts[doc_id % 4]) for doc_id in range(600, 200, -1))]
+    assert unordered(remove_repeated_substrings(documents(spark, rows))) == unordered(by_brute_force(rows, 100))
+
+
 @pytest.mark.parametrize("base", [BASE, 1, 0], ids=["sound", "colliding", "constant"])
 def test_suffixes_are_sorted_rightly_even_if_their_hashes_collide(base):
     suffixes = np.random.default_rng(3).integers(2, size=(300, 12), dtype=np.uint8)
