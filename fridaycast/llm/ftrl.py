@@ -17,6 +17,10 @@ class Ftrl:
     ``l1`` and ``l2`` are charged per epoch, so that more epochs refine the fit without making it denser. Only
     features of at least ``min_examples`` examples get a coordinate. A feature's value is its log-count ratio (Wang
     and Manning, 2012), which lets a rare but telling feature overcome the penalty before a frequent idle one.
+
+    Each step hides a share ``dropout`` of the example's features (Wager et al., 2013), so that every sign of the
+    label earns a weight of its own and not only the first few. Weights are not scaled back afterwards: a new text
+    shows only some of the signs that were learnt, just as a thinned example does.
     """
 
     alpha: float = 0.6
@@ -25,7 +29,8 @@ class Ftrl:
     l2: float = 0.001
     epochs: int = 10
     min_examples: int = 2
-    smoothing: float = 8.0
+    smoothing: float = 2.0
+    dropout: float = 0.5
     seed: int = 42
 
     def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
@@ -46,6 +51,7 @@ class Ftrl:
         for epoch in range(1, self.epochs + 1):
             for row in random.permutation(len(examples)):
                 at = coordinates[row]
+                at = at[random.random(len(at)) >= self.dropout * penalised[at]]
                 inputs, current, before = values[at], weights(at, epoch), root[at]
                 gradient = (sigmoid((current * inputs).sum()) - labels[row]) * inputs
                 root[at] = after = np.sqrt(before * before + gradient * gradient)

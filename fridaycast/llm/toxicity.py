@@ -31,7 +31,7 @@ from fridaycast.llm.tables import saved
 PAIR_DISTANCES = (1, 2, 3)
 
 # A word also counts as its first letters, which lets the rare forms of an inflected word share their evidence.
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
 
 THRESHOLD = 0.5
 MAX_WEIGHTS = 1_000_000
@@ -125,9 +125,11 @@ def _grams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     points, offsets = code_points(texts)
     starts, ends = true_runs(IS_ALPHANUMERIC[points])
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets), append=len(starts)))
-    words, stems = span_hashes(LOWER_CASE[points], starts, np.stack([ends, np.minimum(ends, starts + STEM_LETTERS)]))
+    stem_ends = (np.minimum(ends, starts + letters) for letters in STEM_LETTERS)
+    words, *stems = span_hashes(LOWER_CASE[points], starts, np.stack([ends, *stem_ends]))
     yield owners, words
-    yield owners, scrambled(stems)
+    for letters, hashes in zip(STEM_LETTERS, stems):
+        yield owners, scrambled(hashes + np.uint64(letters))
     for distance in PAIR_DISTANCES:
         together = owners[:-distance] == owners[distance:]
         pairs = scrambled(words[:-distance] + np.uint64(distance)) ^ words[distance:]

@@ -67,6 +67,14 @@ def test_skip_grams_tell_word_orders_apart():
     assert fitted.scores(["you unheard grobnik", "grobnik unheard you"]).round().tolist() == [1, 0]
 
 
+def test_dropout_lets_one_of_several_signs_that_always_came_together_suffice():
+    texts = [f"{prose(20, n)} {' '.join(Random(n).sample(INSULTS, 4)) * (n % 6 == 0)}" for n in range(600)]
+    examples, toxic = feature_sets(texts), np.arange(600) % 6 == 0
+    milder = [f"{prose(20, -1)} {insult}" for insult in INSULTS]
+    assert (ToxicityModel(*Ftrl(dropout=0).fit(examples, toxic)).scores(milder) < 0.5).all()
+    assert (ToxicityModel(*Ftrl().fit(examples, toxic)).scores(milder) > 0.5).all()
+
+
 def test_the_penalty_leaves_few_weights():
     examples = feature_sets([message(number) for number in range(600)])
     toxic = np.arange(600) % 6 == 0
