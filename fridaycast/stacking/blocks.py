@@ -40,8 +40,9 @@ FAN_IN = 32
 UPDATES_PER_CHECKPOINT = 10
 CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
-# Fewer objects than any worker has once it has imported NumPy.
+# Fewer objects than importing NumPy or pandas makes, and more than all the imports of a worker make.
 IMPORTED_OBJECTS = 10_000
+MAX_FROZEN_OBJECTS = 150_000
 
 
 class Block(NamedTuple):
@@ -168,8 +169,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _assemble(parts: Iterable[tuple[int, Any]]) -> Iterator[tuple[int, Block]]:
-    # Python workers collect garbage after every task. Exempting their imports, once, halves the cost of a short pass.
-    if gc.get_freeze_count() < IMPORTED_OBJECTS:
+    # Python workers collect garbage after every task. Imports are exempted as they appear, or they dominate a pass.
+    if len(gc.get_objects()) > IMPORTED_OBJECTS and gc.get_freeze_count() < MAX_FROZEN_OBJECTS:
         gc.freeze()
     if parts := list(parts):
         (number, arrays), *states = parts
