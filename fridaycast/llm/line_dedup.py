@@ -22,9 +22,11 @@ WHITESPACE = " \t\n\v\f\r"
 LINE_ID_BYTES = 16
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 100) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 100) -> DataFrame:
     """Delete every run of lines that also starts earlier and has ``min_lines`` lines or ``min_chars`` characters.
 
+    By default every repeated run goes, down to one short line such as a footer. Raise ``min_lines`` to spare those.
+
     Earlier means in a document with a smaller id, or higher up in the same one. Copies may overlap, never cross
     documents, and are judged on the input. Lines are compared without the whitespace around them. Returns per input
     row ``doc_id``, ``n_lines``, the maximal deleted ``spans`` of line numbers, and the remaining ``text``.

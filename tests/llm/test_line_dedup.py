@@ -47,12 +47,19 @@ def by_brute_force(rows, min_lines, min_chars):
     return [results[doc_id, text or ""] for doc_id, text in rows]
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 100), (4, 70)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 100), (2, 100), (4, 70)])
 def test_deleted_lines_equal_those_of_remembering_every_run(spark, min_lines, min_chars):
     cleaned = remove_repeated_lines(documents(spark, ROWS), min_lines, min_chars)
     assert unordered(cleaned) == unordered(by_brute_force(ROWS, min_lines, min_chars))
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark):
+    rows = [(doc_id, f"Page {doc_id}\nBack to top") for doc_id in range(300)]
+    rows += [(300, "Share\nPage 300"), (301, "Share\nBack to top\nPage 301")]
+    expected = {doc_id: f"Page {doc_id}" for doc_id, _ in rows} | dict([rows[0], rows[300]])
+    assert {row.doc_id: row.text for row in remove_repeated_lines(documents(spark, rows)).collect()} == expected
+
+
 def test_the_suffix_array_and_its_common_prefixes_equal_a_plain_sort(spark):
     sequences = ["banana", "ananas", "banana", "a" * 13, "a" * 11 + "b", "mississippi", "b"]
     symbols = [
