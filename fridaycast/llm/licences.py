@@ -3,7 +3,10 @@
 The coefficient of two bags of bigrams is twice the size of their intersection over the sum of their sizes. It can
 reach a threshold t only if the sizes are within a factor of (2 - t) / t, which rules out most pairs of a passage
 and a template before any bigram is counted. A licence may be a whole document or a small part of one, so whole
-texts, paragraphs and lines are all compared.
+texts, paragraphs, lines and *windows*, which are runs of consecutive lines, are all compared.
+
+A window only gains by losing a first or last line that has no part in a bigram of the template. So it is enough to
+try the windows that start and end where the template's bigrams occur.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,25 +30,33 @@ ROUNDING_SLACK = 1e-9
 
 
 def scan_licences(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Match every text, paragraph and line of ``docs`` to the closest of the ``templates`` (``licence``, ``text``).
+    """Match every text, paragraph, line and window to the closest of the ``templates`` (``licence``, ``text``).
 
     Returns per input row ``doc_id``, the best ``licence`` with its ``dice`` coefficient, both null if none reaches
     ``threshold``, and the ``matches``: for each licence found, its best passage as ``scope`` and ``number``. Ties go
     to the longer template and then to the first licence by name. Case, punctuation, copyright notices and some
     spellings are ignored.
 
+    A window has the ``number`` of its first line. Part of one licence often resembles another, so a window is no
+    further match if better ones already account for half of its words.
+
     Null, empty and one-word texts or templates match nothing, nor do templates without a licence. Texts of any
     length are read whole, repeated rows get the same result, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = keyed(docs)
-    scored = _scores(_passages(texts), saved(_index(templates, threshold), "licence-index"))
-    passing = scored.where(F.col("dice") >= threshold)
+    index = saved(_index(templates, threshold), "licence-index")
+    size = F.sum(F.octet_length(F.concat("first", "second", "licence")) + INDEX_ROW_BYTES)
+    least, most, n_bytes = (value or 0 for value in index.agg(F.min("min_size"), F.max("max_size"), size).first())
+    passages = _passages(texts).where((F.size("words") - 1).between(least, most))
+    passing = _scores(passages, index, n_bytes).where(F.col("dice") >= threshold)
+    windows = _passing_windows(_hits(texts, index, n_bytes), threshold).withColumn("scope", F.lit("window"))
 
     merit = F.struct((-F.col("dice")).alias("shortfall"), -F.col("template_size"), "licence", "scope", "number", "dice")
     by_passage = passing.groupBy("doc_key", "scope", "number").agg(F.min(merit).alias("best"))
-    by_licence = by_passage.groupBy("doc_key", "best.licence").agg(F.min("best").alias("best"))
+    candidates = by_passage.select("doc_key", "best").union(_separate_windows(windows, merit))
+    by_licence = candidates.groupBy("doc_key", "best.licence").agg(F.min("best").alias("best"))
     matches = F.transform(
         F.sort_array(F.collect_list("best")),
         lambda best: F.struct(*(best[name].alias(name) for name in ("licence", "dice", "scope", "number"))),
@@ -104,16 +115,16 @@ def _passages(texts: DataFrame) -> DataFrame:
     return parts.withColumn("words", words).drop("part")
 
 
-def _scores(passages: DataFrame, index: DataFrame) -> DataFrame:
+def _look_up(bigrams: DataFrame, index: DataFrame, index_bytes: int) -> DataFrame:
+    if index_bytes <= MAX_BROADCAST_BYTES:
+        return bigrams.join(F.broadcast(index), ["first", "second"])
+    return lookup_join(bigrams, index, ["first", "second"], "doc_key", "inner")
+
+
+def _scores(passages: DataFrame, index: DataFrame, index_bytes: int) -> DataFrame:
     """The coefficient of each passage with each template of a fitting size with which it shares a bigram."""
-    size = F.sum(F.octet_length(F.concat("first", "second", "licence")) + INDEX_ROW_BYTES)
-    least, most, n_bytes = (value or 0 for value in index.agg(F.min("min_size"), F.max("max_size"), size).first())
     passage = ["doc_key", "scope", "number"]
-    bigrams = _bigrams(passages.where((F.size("words") - 1).between(least, most)), *passage)
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        paired = bigrams.join(F.broadcast(index), ["first", "second"])
-    else:
-        paired = lookup_join(bigrams, index, ["first", "second"], "doc_key", "inner")
+    paired = _look_up(_bigrams(passages, *passage), index, index_bytes)
 
     pair = [*passage, "size", "licence", "version", "template_size"]
     fitting = paired.where(F.col("size").between(F.col("min_size"), F.col("max_size")))
@@ -121,3 +132,82 @@ def _scores(passages: DataFrame, index: DataFrame) -> DataFrame:
     shared = fitting.groupBy(*pair, "first", "second").agg(common.alias("common"))
     dice = 2 * F.sum("common") / (F.col("size") + F.col("template_size"))
     return shared.groupBy(*pair).agg(dice.alias("dice"))
+
+
+def _placed_bigrams(texts: DataFrame) -> DataFrame:
+    """Each bigram of a text with the ``number`` of its line, and where in the words its lines ``start`` and ``end``."""
+    lines = F.transform(F.split(_normalised(), "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
+    by_word = texts.select("doc_key", F.explode(F.array(lines)).alias("lines")).selectExpr(
+        "doc_key",
+        "flatten(lines) AS first",
+        "flatten(transform(lines, (line, i) -> array_repeat(i, size(line)))) AS number",
+        "flatten(transform(lines, line -> slice(sequence(0, size(line)), 1, size(line)))) AS before",
+        "flatten(transform(lines, line -> slice(sequence(size(line), 0), 2, size(line)))) AS after",
+    )
+    second, after = (F.slice(name, 2, F.size("number")) for name in ("first", "after"))
+    shifted = by_word.withColumns({"second": second, "after": after})
+    bigrams = shifted.select("doc_key", F.posexplode(F.arrays_zip("first", "second", "number", "before", "after")))
+    bounds = ["pos - col.before AS start", "pos + 2 + col.after AS end"]
+    return bigrams.selectExpr("doc_key", "col.first", "col.second", "pos", "col.number", *bounds)
+
+
+def _hits(texts: DataFrame, index: DataFrame, index_bytes: int) -> DataFrame:
+    """For each text and template, the template's bigrams in the text as sorted ``hits``, if there are enough.
+
+    A template has each bigram only so often. A hit is one too many for a window that reaches back to its ``rival``.
+    """
+    known = _look_up(_placed_bigrams(texts), index.select("first", "second").distinct(), index_bytes)
+    places = F.sort_array(F.collect_set(F.struct("pos", "number", "start", "end")))
+    by_bigram = known.repartition("doc_key").groupBy("doc_key", "first", "second").agg(places.alias("places"))
+
+    def with_rival(place: Column, i: Column) -> Column:
+        return place.withField("rival", F.coalesce(F.get("places", i - F.col("in_template"))["pos"], F.lit(-1)))
+
+    paired = _look_up(by_bigram, index, index_bytes).withColumn("hits", F.transform("places", with_rival))
+    pairs = paired.groupBy("doc_key", "licence", "version", "template_size", "min_size", "max_size")
+    enough = pairs.agg(F.flatten(F.collect_list("hits")).alias("hits")).where(F.size("hits") >= F.col("min_size"))
+    return enough.withColumn("hits", F.sort_array("hits"))
+
+
+def _passing_windows(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The windows from the line of one of the ``hits`` to that of another whose coefficient reaches ``threshold``."""
+
+    def starting_at(first: Column, i: Column) -> Column:
+        start = first["start"]
+
+        def fits(hit: Column) -> Column:
+            return hit["end"] - start - 1 <= F.col("max_size")
+
+        def ending_at(last: Column, n_before: Column) -> Column:
+            dice = 2 * (n_before + 1) / (last["end"] - start - 1 + F.col("template_size"))
+            fields = {"number": first["number"], "start": start, "end": last["end"], "dice": dice}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        opens_line = ~F.get("hits", i - 1)["start"].eqNullSafe(start)
+        has_enough = fits(F.get("hits", i + F.col("min_size") - 1))
+        ahead = F.slice("hits", i + 1, F.least("max_size", F.size("hits")))
+        common = F.filter(ahead, lambda hit: fits(hit) & (hit["rival"] < start))
+        passing = F.filter(F.transform(common, ending_at), lambda window: window["dice"] >= threshold)
+        return F.when(opens_line & has_enough, passing).otherwise(F.array())
+
+    template = ["licence", "version", "template_size"]
+    windows = pairs.select("doc_key", *template, F.inline(F.flatten(F.transform("hits", starting_at))))
+    # Of the hits on a window's last line, only the last has counted them all.
+    return windows.groupBy("doc_key", *template, "number", "start", "end").agg(F.max("dice").alias("dice"))
+
+
+def _separate_windows(windows: DataFrame, merit: Column) -> DataFrame:
+    """As ``best``, the ``merit`` of each window that shares less than half its words with the better ones taken."""
+
+    def take(taken: Column, window: Column) -> Column:
+        def add_overlap(total: Column, other: Column) -> Column:
+            overlap = F.least(window["end"], other["end"]) - F.greatest(window["start"], other["start"])
+            return total + F.greatest(overlap, F.lit(0))
+
+        is_new = 2 * F.aggregate(taken, F.lit(0), add_overlap) < window["end"] - window["start"]
+        return F.when(is_new, F.concat(taken, F.array(window))).otherwise(taken)
+
+    best_first = F.sort_array(F.collect_list(F.struct(merit.alias("best"), "start", "end")))
+    ranked = windows.groupBy("doc_key").agg(best_first.alias("windows"))
+    separate = F.aggregate("windows", F.slice("windows", 1, 1), take)
+    return ranked.select("doc_key", F.inline(separate)).select("doc_key", "best")
