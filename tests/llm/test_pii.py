@@ -93,6 +93,16 @@ def test_redaction_of_hand_written_sentences(spark, tagger):
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == list(cases.values())
 
 
+def test_spans_longer_than_any_labelled_one_are_redacted_whole(spark, tagger):
+    cases = {
+        "She lives at 12 Old North Alder Mill Creek Park Street.": "She lives at <ADDRESS>.",
+        "You can call 555 013 2468 555 013 2469 555 013 2470 today": "You can call <PHONE> today",
+        "A, " * 120: "A, " * 120,
+    }
+    redacted = redact(documents(spark, list(enumerate(cases))), tagger)
+    assert [row.text for row in redacted.orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_odd_rows_and_the_end_of_a_very_long_line(spark, tagger):
     rows = [(1, "word " * 20_000 + "Mrs. Imelda Varga at 10.0.0.1"), *odd_docs()]
     spans = [("person", 100_005, 100_017, False), ("ip", 100_021, 100_029, True)]
