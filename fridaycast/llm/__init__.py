@@ -1,5 +1,6 @@
 """Operators that prepare a text corpus for training a language model.
 
 Each takes a DataFrame with an integer ``doc_id`` and a ``text``. :mod:`fridaycast.llm.documents` says how all of
-them read nulls, repeated rows and further columns.
+them read nulls, repeated rows and further columns. The operators on embeddings take a ``vec_id`` and an
+``embedding`` instead, as :mod:`fridaycast.llm.vectors` describes.
 """

@@ -1,9 +1,11 @@
 """Each corpus operator with its production settings, as a function of ``(spark, folder)``.
 
-The folder holds the Parquet tables ``documents``, ``benchmark`` and ``labels``. A query returns one row per
-document, with digests in place of long values so that two runs are cheap to compare.
+The folder holds the Parquet tables ``documents``, ``benchmark``, ``labels`` and ``embeddings``. A query covers every
+document or vector, with digests in place of long values so that two runs are cheap to compare.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,19 @@ from fridaycast.llm.pii_patterns import PATTERNS
 from fridaycast.llm.sharding import write_shards
 from fridaycast.llm.simhash import near_duplicates
 from fridaycast.llm.substring_dedup import remove_repeated_substrings
-from fridaycast.llm.tables import covered_by_spans
+from fridaycast.llm.tables import covered_by_spans, join_groups, saved
+from fridaycast.llm.token_counts import chars_within, index_prefixes, load_tokenizer, n_tokens
 from fridaycast.llm.toxicity import fit_toxicity, score_toxicity
+from fridaycast.llm.vector_codes import fit_codebooks
+from fridaycast.llm.whitening import fit_whitening
 from fridaycast.session import scratch_folder
 
 N_FOLDS = 5
 N_SHARDS = 40
 SOURCE_WEIGHTS = (1, 2, 3)
 RECORD_HEADER_BYTES = 16
+TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -147,3 +154,47 @@ def exact_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of all those equal to it but for whitespace."""
     groups = exact_duplicates(read_table(spark, folder, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens, whether they overflow the context, and how many of its code points fit."""
+    return index_prefixes(read_table(spark, folder, "documents"), load_tokenizer(TOKENIZER)).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        n_tokens().alias("n_tokens"),
+        (n_tokens() > CONTEXT_TOKENS).alias("over_limit"),
+        chars_within(CONTEXT_TOKENS).alias("chars_within_limit"),
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code and squared error, beside the error of all vectors with its label, null being one."""
+    embeddings = read_table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    codes = saved(codebooks.encode(embeddings, "label"), "codes").withColumn("label", F.array("label"))
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n_rows"))
+    digest = sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return join_groups(codes, labels, ["label"], spread_by=["vec_id"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's whitened components, one to a row, with the measured error of the whole transform.
+
+    A ``deviation`` grows with the square of the number of vectors. Beyond 63 bits it is null, and only the decimal
+    ``wide_deviation`` holds it.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    whitening = fit_whitening(embeddings)
+    rows = saved(whitening.transform(embeddings), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitening.explained.tolist()), "pos").alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )

@@ -50,6 +50,18 @@ def documents(spark: SparkSession, rows: list[Doc], sources: list[str | None] |
     return spark.createDataFrame(table).select("*", *(F.lit(name).alias(name) for name in CLASHING)).coalesce(3)
 
 
+def embeddings(spark: SparkSession, rows: list[tuple[int | None, list | None]]) -> DataFrame:
+    """Pairs of id and vector as a table in several partitions, with further columns whose names clash."""
+    ids, vectors = [vec_id for vec_id, _ in rows], [vector for _, vector in rows]
+    table = pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
+    clashing = [*CLASHING, "code", "error", "cell", "value", "whitened", "deviation"]
+    return spark.createDataFrame(table).select("*", *(F.lit(name).alias(name) for name in clashing)).repartition(3)
+
+
+def unusable_vectors() -> list[tuple]:
+    return [(-1, None), (-2, [0.5, None]), (-3, [float("nan")]), (-4, [1.0, float("inf")]), (-5, [float("-inf")])]
+
+
 def corpus_order(doc: Doc) -> tuple:
     doc_id, text = doc
     return doc_id is None, doc_id, int.from_bytes(xxh64_digest((text or "").encode(), 42), signed=True)
