@@ -1,4 +1,4 @@
-"""Ticker symbols, and the folder and file names of the CSV archive."""
+"""Ticker symbols, column names, and the folder and file names of the CSV archive."""
 
 from datetime import datetime
 
@@ -16,6 +16,11 @@ FEATURE_PREFIX = "combined_data_until_"
 MARKET_DATASET = "market_data"
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark has to be given it, since a forecaster's may hold dots, hyphens or quotes."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def run_stamp(run_time: datetime) -> str:
     """The name of a run. Later runs sort after earlier ones."""
     return f"{run_time:%Y%m%d_%H%M%S}"

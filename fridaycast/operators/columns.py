@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from fridaycast.defaults import INDEX_SOURCES
+from fridaycast.functions.names import quoted
 
 INDEX_SUFFIX = re.compile("_(?:" + "|".join(map(re.escape, INDEX_SOURCES)) + ")$")
 
@@ -21,14 +22,11 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> DataFr
 
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null in every floating-point column."""
-    return df.selectExpr(
-        *[
-            f"IF(abs(`{name}`) < double('inf'), `{name}`, NULL) AS `{name}`"
-            if kind in ("double", "float")
-            else f"`{name}`"
-            for name, kind in df.dtypes
-        ]
-    )
+
+    def cleaned(name: str, kind: str) -> str:
+        return f"IF(abs({name}) < double('inf'), {name}, NULL) AS {name}" if kind in ("double", "float") else name
+
+    return df.selectExpr(*[cleaned(quoted(name), kind) for name, kind in df.dtypes])
 
 
 def flatten_structs(df: DataFrame) -> DataFrame:
@@ -61,9 +59,8 @@ def select_leftmost(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """For each name, the leftmost column spelled exactly so, or null text if there is none."""
     found = df.columns
     numbered = df.toDF(*[f"_{index}" for index in range(len(found))])
-    return numbered.selectExpr(
-        *[f"_{found.index(name)} AS `{name}`" if name in found else f"string(NULL) AS `{name}`" for name in names]
-    )
+    sources = {name: f"_{found.index(name)}" if name in found else "string(NULL)" for name in names}
+    return numbered.selectExpr(*[f"{source} AS {quoted(name)}" for name, source in sources.items()])
 
 
 def drop_error_columns(df: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fridaycast.functions.names import quoted
+
 SALTS = 8
 
 
@@ -20,7 +22,7 @@ def lookup_join(
     salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(`{spread_by}`), {SALTS}))"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     added = [name for name in lookup.columns if name not in keys]
-    return salted.join(copies, [*keys, "_salt"], how).select(*rows.columns, *added)
+    return salted.join(copies, [*keys, "_salt"], how).select(*map(quoted, rows.columns + added))
 
 
 def lagged_join(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fridaycast.functions.names import quoted
+
 AS_NUMBER = {"date": "unix_date", "timestamp": "unix_micros"}
 
 
@@ -24,7 +26,7 @@ def sort_key(df: DataFrame, order: Sequence[str]) -> Column:
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The whole row with the greatest ``order`` for each key, beside any aggregates given as ``totals``."""
-    winner = [F.expr(f"max_by(`{name}`, _order) AS `{name}`") for name in df.columns if name not in keys]
+    winner = [F.expr(f"max_by({quoted(name)}, _order) AS {quoted(name)}") for name in df.columns if name not in keys]
     grouped = df.withColumn("_order", sort_key(df, order)).groupBy(*keys)
     return grouped.agg(*winner, *[total.alias(name) for name, total in totals.items()])
 

@@ -56,13 +56,29 @@ def company_covariates(weeks: DataFrame, dividends: DataFrame, news: DataFrame,
     links = news.select("ticker", "news_link", utc_date("published_at").alias("day")).distinct()
     published = links.select("ticker", "news_link", seen_by(F.col("day")))
 
-    known_from = grades.withColumn("week_end", F.date_add(F.to_date("graded_at"), 7))
-    daily = latest_per_key(known_from, WEEK, ["graded_at", "grade_id"])
-    changes = daily.select(*WEEK, plain("to_grade").alias("grade"), plain("grade_action").alias("grade_action"))
-    graded = forward_fill(weeks.join(changes, WEEK, "full"), ["ticker"], ["grade", "grade_action"])
+    named = grades.withColumns({"grade": plain("to_grade"), "grade_action": plain("grade_action")})
     return (
         weeks.join(paid.groupBy(WEEK).agg(F.sum("dividend").alias("dividend_sum")), WEEK, "left")
         .join(published.groupBy(WEEK).agg(F.count_distinct("news_link").alias("n_stories")), WEEK, "left")
-        .join(graded, WEEK)
-        .fillna({"dividend_sum": 0, "n_stories": 0, "grade": "none", "grade_action": "none"})
+        .join(_last_graded(weeks, named, ["grade", "grade_action"]), WEEK)
+        .fillna({"dividend_sum": 0, "n_stories": 0})
     )
+
+
+def season_and_firm(weeks: DataFrame, grades: DataFrame) -> DataFrame:
+    """Two text features for each ``ticker`` and ``week_end`` of ``weeks``.
+
+    ``season`` is the ticker with its ISO week of the year, so it has up to 53 levels for every ticker. ``firm`` is the
+    one that gave the ticker's last analyst grade up to a week earlier, or "none".
+    """
+    named = grades.fillna({"firm": "none"})
+    season = F.format_string("%s/%02d", "ticker", F.weekofyear("week_end")).alias("season")
+    return _last_graded(weeks.select(WEEK).dropna().distinct(), named, ["firm"]).select(*WEEK, season, "firm")
+
+
+def _last_graded(weeks: DataFrame, grades: DataFrame, columns: list[str]) -> DataFrame:
+    """Each of ``weeks`` with the ``columns`` of its ticker's last grade that is at least seven days old, or "none"."""
+    known_from = grades.withColumn("week_end", F.date_add(F.to_date("graded_at"), 7))
+    changes = latest_per_key(known_from, WEEK, ["graded_at", "grade_id"]).select(*WEEK, *columns)
+    timeline = weeks.withColumn("is_wanted", F.lit(True)).join(changes, WEEK, "full")
+    return forward_fill(timeline, ["ticker"], columns).where("is_wanted").drop("is_wanted").fillna("none", columns)

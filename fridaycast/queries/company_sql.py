@@ -82,3 +82,11 @@ SELECT entry_id, coalesce(amount, 0) AS dividend_sum, n_stories,
     coalesce(nullif(lower(trim(latest[2], ' ')), ''), 'none') AS grade_action
 FROM known
 """
+
+SEASONS_AND_FIRMS = f"""
+WITH {LEDGER}, graded AS (SELECT g.*, firm FROM ({GRADE_CHANGES}) g JOIN analyst_grades USING (grade_id))
+SELECT entry_id, ticker || strftime(week_end, '/%V') AS season,
+    coalesce((SELECT last(firm ORDER BY graded_at, grade_id) FROM graded
+        WHERE ticker = e.ticker AND e.week_end - CAST(graded_at AS DATE) >= 7), 'none') AS firm
+FROM entries e
+"""

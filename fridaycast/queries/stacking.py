@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from fridaycast.defaults import MACRO_COLUMNS
 from fridaycast.forecasting.backtest import Refitted
 from fridaycast.forecasting.models import LinearTrend
 from fridaycast.operators.latest import last_known
-from fridaycast.plans.company import company_covariates
+from fridaycast.plans.company import company_covariates, season_and_firm
 from fridaycast.plans.features import build_features
 from fridaycast.plans.forecast import forecast_from_ledger
 from fridaycast.plans.ledger import adopt_ledger, build_ledger, refresh_ledger, standard_forecasters
@@ -21,14 +22,17 @@ from fridaycast.plans.workspace import Workspace
 from fridaycast.queries.common import RUN_DATE, RUN_TIME, YEAR_START, scratch_workspace
 from fridaycast.queries.company import dividends_table, news_table, recommendations_table
 from fridaycast.session import checkpoint, scratch_folder
+from fridaycast.sources.company import recommendations
 from fridaycast.sources.document import DOCUMENT_NAME, read_document
 from fridaycast.sources.landed import read_landed
 from fridaycast.sources.stored import forecast_columns
 from fridaycast.stacking.encoding import describe_features, design_rows
 from fridaycast.stacking.ensembles import AdaBoost, DecisionTree, ExtraTrees, GradientBoosting, RandomForest
 from fridaycast.stacking.features import feature_rows, labelled_rows, training_rows
+from fridaycast.stacking.levels import count_levels
 from fridaycast.stacking.linear import Lasso, LeastSquares, Ridge
 from fridaycast.stacking.neighbours import NearestNeighbours
+from fridaycast.stacking.saved import fit_and_save, load_stacks, score_with_each
 from fridaycast.stacking.selection import cross_validate, standard_regressors, validate_by_year
 from fridaycast.stacking.svr import SupportVector
 from fridaycast.stacking.training import Regressor, Stack, assign_folds
@@ -56,7 +60,8 @@ def feature_scaling(spark: SparkSession, landing: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, landing: str) -> DataFrame:
     """The complete rows as model inputs."""
-    return design_rows(checkpoint(_labelled(spark, landing)))
+    rows = design_rows(checkpoint(_labelled(spark, landing)))
+    return rows.selectExpr("entry_id", "ticker", "is_train", "scaled", "int(slots[0]) AS ticker_slot", "n_inputs")
 
 
 def fold_assignment(spark: SparkSession, landing: str) -> DataFrame:
@@ -143,6 +148,28 @@ def covariate_stack(spark: SparkSession, landing: str) -> DataFrame:
     return _with_ridge(features).select(*ROW, *covariates.drop(*ROW).columns, "prediction", "actual")
 
 
+def many_level_stack(spark: SparkSession, landing: str) -> DataFrame:
+    """All rows predicted by a ridge stack with an effect for each ticker's week of the year and each analyst firm."""
+    ledger, market = _ledger_and_market(spark, landing)
+    covariates = season_and_firm(ledger, recommendations(read_landed(spark, landing, "analyst_grades"), "firm"))
+    features = build_features(scratch_workspace(spark), ledger, market, covariates=covariates)
+    labelled = checkpoint(labelled_rows(features))
+    stack = Stack.fit(Ridge(), training_rows(labelled))
+    n_levels = count_levels(stack.scaling.encode(training_rows(labelled))).count()
+    n_inputs = F.lit(len(stack.scaling.features) + n_levels).cast("long").alias("n_inputs")
+    return stack.predict(labelled).select(*ROW, "season", "firm", n_inputs, "prediction", "actual")
+
+
+def saved_stack_scoring(spark: SparkSession, landing: str) -> DataFrame:
+    """The pending rows scored by the ten regressors and one of MLlib's, as fitted and as read back from their files."""
+    labelled, folder = checkpoint(_labelled(spark, landing)), scratch_folder(spark, "stacks")
+    regressors = standard_regressors() | {"supplied": LinearRegression(regParam=0.01)}
+    pending, key = checkpoint(labelled.where("split_name = 'pending'").hint("rebalance")), ["model", "entry_id"]
+    fitted = score_with_each(fit_and_save(training_rows(labelled), regressors, folder), pending)
+    reloaded = score_with_each(load_stacks(spark, folder), pending).select(*key, "prediction")
+    return fitted.select("model", *ROW, F.col("prediction").alias("fitted_prediction")).join(reloaded, key)
+
+
 def custom_forecaster_run(spark: SparkSession, landing: str) -> DataFrame:
     """A ledger built, refreshed and stacked with a fourth forecaster. ``is_new`` marks what the refresh gained."""
     workspace, store = scratch_workspace(spark), read_landed(spark, landing, "weekly_store")

@@ -59,7 +59,7 @@ def news(fetches: DataFrame) -> DataFrame:
     )
 
 
-def recommendations(grades: DataFrame) -> DataFrame:
+def recommendations(grades: DataFrame, *carried: str) -> DataFrame:
     """Grade changes with the wall-clock time they were given. Rows without a readable date are reported."""
     timed = grades.select(
         "grade_id",
@@ -68,6 +68,7 @@ def recommendations(grades: DataFrame) -> DataFrame:
         "to_grade",
         "from_grade",
         "grade_action",
+        *carried,
     )
     report(timed.where("graded_at IS NULL").select("grade_id").distinct(), "Grades without a readable date")
     return timed.where("graded_at IS NOT NULL").distinct()

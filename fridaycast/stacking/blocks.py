@@ -1,29 +1,28 @@
 """Passes over the training rows, for regressors that need many of them.
 
-The rows are packed once into blocks of NumPy arrays, one block per partition. A pass sends the current model
-to the blocks and adds up what each of them reports, so the model stays small and the rows stay put. The blocks
-depend only on the rows and their reports are merged in a fixed order, so a rerun repeats every rounding.
-
-This is the one place that uses RDDs: only they can pair fixed inputs with a changing state without a shuffle.
+The rows are a checkpointed DataFrame, and a partition of it is a *block*. A pass is a ``mapInArrow`` that shows the
+current model to each block, and a grouping that adds up what they report, so the model stays small and the rows stay
+put. The blocks depend only on the rows and their reports are merged in order, so a rerun repeats every rounding.
 """
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from operator import itemgetter
+from itertools import groupby
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fridaycast.operators.joins import lookup_join
-from fridaycast.session import checkpoint_root
+from fridaycast.session import checkpoint, task_count
+from fridaycast.stacking.levels import NO_LEVEL, count_levels, level_codes
 from fridaycast.stacking.training import TrainingSet
 
 # Up to SMALL_BLOCKS blocks are made as soon as each gets the least number of rows, and more only when they are full.
@@ -34,72 +33,87 @@ SMALL_BLOCKS = 8
 # A ticker with more rows than this is spread over several blocks.
 SHARD_ROWS = 10_000
 
-# At most this many partial results are merged in one place.
+# The grouping is salted if there are more blocks than this, or more levels that they share.
 FAN_IN = 32
+LEVELS_PER_SALT = 100_000
 
 UPDATES_PER_CHECKPOINT = 10
-CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
-# Fewer objects than importing NumPy or pandas makes, and more than all the imports of a worker make.
-IMPORTED_OBJECTS = 10_000
-MAX_FROZEN_OBJECTS = 150_000
+REPORTS = pa.schema({"key": "int32", "salt": "int32", "number": "int32", "report": "binary"})
 
 
 class Block(NamedTuple):
-    """Training rows. ``scattered`` marks tickers with rows in other blocks; ``state`` is the regressor's."""
+    """Training rows. ``scattered`` marks the ``levels`` that may have rows in other blocks too.
+
+    ``state`` is the regressor's own, with a row for each member and a column for each training row.
+    """
 
     ids: np.ndarray
-    tickers: np.ndarray
+    levels: np.ndarray
     scattered: np.ndarray
     folds: np.ndarray
     actual: np.ndarray
     inputs: np.ndarray
-    state: Any = None
+    state: np.ndarray
 
 
-def ticker_code() -> Column:
-    """A ticker as a 64-bit number that is never 0."""
-    return F.expr("xxhash64(ticker) | 1")
+def as_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    """The non-null rows of a column of equally long arrays, of which there must be at least one."""
+    values, n_rows = pc.list_flatten(lists).to_numpy(), len(lists) - lists.null_count
+    return values.reshape(n_rows, len(values) // n_rows)
 
 
-def as_matrix(inputs: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
-    """The non-null rows of an ``inputs`` column, of which there must be at least one."""
-    return pc.list_flatten(inputs).to_numpy().reshape(len(inputs) - inputs.null_count, -1)
+def level_distances(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The squared distance between the indicators of each of our rows and each of theirs, from their level codes."""
+    distances = np.zeros((len(ours), len(theirs)), np.int16)
+    for our, their in zip(ours.T[:, :, None], theirs.T):
+        differs = our != their
+        distances += differs & (our != NO_LEVEL)
+        distances += differs & (their != NO_LEVEL)
+    return distances
 
 
 class Blocks:
-    """A packed training set; use it in a ``with`` statement."""
+    """A training set laid out for passes; use it in a ``with`` statement.
+
+    Rows are dealt by ticker. ``shared_levels`` counts the levels of the other text features, which any block can have.
+    """
 
-    def __init__(self, training: TrainingSet):
+    def __init__(self, training: TrainingSet, min_rows: int = MIN_BLOCK_ROWS):
         rows, n_rows = training.rows, training.scaling.n_rows
-        self._count = math.ceil(max(min(SMALL_BLOCKS, n_rows / MIN_BLOCK_ROWS), n_rows / MAX_BLOCK_ROWS))
+        count = math.ceil(max(min(SMALL_BLOCKS, n_rows / min_rows), n_rows / MAX_BLOCK_ROWS))
+        self.shared_levels = count_levels(rows).where("feature > 0").count() if training.scaling.texts[1:] else 0
+        self._salts = math.ceil(max(math.sqrt(count) if count > FAN_IN else 1, self.shared_levels / LEVELS_PER_SALT))
 
         large = rows.groupBy("ticker").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards")).where("shards > 1")
         spread = lookup_join(rows, large, ["ticker"], spread_by="entry_id").repartition(
-            self._count, "ticker", F.expr("pmod(xxhash64(entry_id), shards)")
+            count, "ticker", F.expr("pmod(xxhash64(entry_id), shards)")
         )
-        columns = spread.select("entry_id", ticker_code(), F.isnotnull("shards"), "fold", "actual", "inputs")
-        packed = columns.mapInArrow(_pack, "block binary").select(F.spark_partition_id(), "block").rdd
-        self._inputs = packed.partitionBy(self._count, int).mapValues(pickle.loads).persist(CACHED)
-        checkpoint_root(rows.sparkSession)
-        self._inputs.checkpoint()
-        self._states: list[RDD] = []
+        coded = {"levels": level_codes(), "is_spread": F.isnotnull("shards"), "state": F.array().cast("array<double>")}
+        ordered = spread.sortWithinPartitions("entry_id").withColumns(coded).drop("ticker", "shards")
+        self._rows = checkpoint(ordered).cache()
+        self._updates: tuple[Callable[[Block], np.ndarray], ...] = ()
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *_) -> None:
-        for cached in (self._inputs, *self._states[-2:]):
-            cached.unpersist()
-
-    def update(self, new_state: Callable[[Block], Any]) -> None:
-        """Change each block's ``state``. The next pass computes it, once; every few states are checkpointed."""
-        state = self._blocks().mapValues(new_state).persist(CACHED)
-        if len(self._states) >= 2:
-            self._states[-2].unpersist()
-        self._states.append(state)
-        if len(self._states) % UPDATES_PER_CHECKPOINT == 0:
-            state.checkpoint()
+        self._rows.unpersist()
+
+    def update(self, new_state: Callable[[Block], np.ndarray]) -> None:
+        """Change each block's ``state``. Passes replay the latest few changes, which costs less than storing each."""
+        self._updates = updates = (*self._updates, new_state)
+
+        def with_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                state = _block(batch, updates).state
+                column = pa.ListArray.from_arrays(np.arange(0, state.size + 1, len(state)), state.T.ravel())
+                yield batch.drop_columns("state").append_column("state", column)
+
+        if len(updates) == UPDATES_PER_CHECKPOINT:
+            updated = checkpoint(self._rows.mapInArrow(with_state, self._rows.schema)).cache()
+            self._rows.unpersist()
+            self._rows, self._updates = updated, ()
 
     def aggregate(
         self,
@@ -107,41 +121,44 @@ class Blocks:
         merge: Callable[[list], Any] = sum,
         finish: Callable[[int, Any], Any] = lambda key, total: total,
         large: bool = False,
+        split: Callable[[Any, int, int], Iterable[tuple]] = lambda report, own, n_salts: [(own, report)],
     ) -> list:
-        """One pass. ``summarise`` yields a partial result per key 0, 1, ...; the result is one entry per key.
+        """One pass. ``summarise`` yields a report per key 0, 1, ...; the result is one entry per key.
 
-        Partial results are merged in a tree of shuffles. If they are ``large``, the last merge and ``finish``
-        run on the executors too, and only what ``finish`` returns is collected.
+        Reports that are ``large`` or many are merged and finished on the executors, and only the result of that is
+        collected. ``split`` may deal a report's parts to several salts.
         """
-
-        def summaries(numbered: tuple[int, Block]) -> Iterator[tuple]:
-            return ((key, (numbered[0], partial)) for key, partial in enumerate(summarise(numbered[1])))
-
-        def in_order(numbered: Iterable[tuple]) -> Any:
-            return merge([partial for _, partial in sorted(numbered, key=itemgetter(0))])
-
-        partials, parts = self._blocks().flatMap(summaries), self._count
-        while parts > FAN_IN:
-            groups = partials.map(lambda each: ((each[0], each[1][0] // FAN_IN), each[1])).groupByKey(parts)
-            partials = groups.map(lambda group: (group[0][0], (group[0][1], in_order(group[1]))))
-            parts = math.ceil(parts / FAN_IN)
-        if large:
-            finished = partials.groupByKey(parts).map(lambda group: (group[0], finish(group[0], in_order(group[1]))))
-            return [result for _, result in sorted(finished.collect(), key=itemgetter(0))]
-        found = {}
-        for key, numbered in partials.collect():
-            found.setdefault(key, []).append(numbered)
-        return [finish(key, in_order(found[key])) for key in sorted(found)]
-
-    def _blocks(self) -> RDD:
-        """Numbered blocks. Inputs and state have one partitioner, so their union pairs them up within partitions."""
-        parts = self._inputs.union(self._states[-1]) if self._states else self._inputs
-        return parts.mapPartitions(_assemble, preservesPartitioning=True)
+        updates, n_salts, schema = self._updates, self._salts, from_arrow_schema(REPORTS)
+
+        def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                number = TaskContext.get().partitionId()
+                for key, report in enumerate(summarise(_block(pa.Table.from_batches(batches), updates))):
+                    parts = split(report, number % n_salts, n_salts)
+                    rows = [(key, salt, number, pickle.dumps(part)) for salt, part in parts]
+                    yield pa.record_batch(list(zip(*rows)), REPORTS)
+
+        def merged(reports: DataFrame, keys: list[str], then: Callable[[int, Any], Any]) -> DataFrame:
+            def merge_group(group: pa.Table) -> pa.Table:
+                key, salt, _, reports = (column.to_pylist() for column in group.sort_by("number").columns)
+                total = then(key[0], merge(list(map(pickle.loads, reports))))
+                return pa.table([key[:1], salt[:1], salt[:1], [pickle.dumps(total)]], REPORTS)
+
+            spread = reports.repartition(task_count(reports.sparkSession), *keys)
+            return spread.groupBy(keys).applyInArrow(merge_group, schema)
+
+        reports = self._rows.mapInArrow(reported, schema)
+        if n_salts > 1:
+            reports = merged(reports, ["key", "salt"], lambda key, total: total)
+        if n_salts > 1 or large:
+            return [pickle.loads(row.report) for row in sorted(merged(reports, ["key"], finish).collect())]
+        by_key = groupby(sorted(reports.collect()), lambda row: row.key)
+        return [finish(key, merge([pickle.loads(row.report) for row in rows])) for key, rows in by_key]
 
 
 @dataclass(frozen=True)
 class CompactModel:
-    """A model whose size does not depend on the data: each member maps inputs and ticker codes to values."""
+    """A model whose size does not depend on the data: each member maps inputs and level codes to values."""
 
     members: Sequence[Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
@@ -149,29 +166,23 @@ class CompactModel:
         members = self.members
 
         @F.arrow_udf("double")
-        def score(inputs: pa.Array, tickers: pa.Array, folds: pa.Array) -> pa.Array:
+        def score(inputs: pa.Array, levels: pa.Array, folds: pa.Array) -> pa.Array:
             complete = inputs.is_valid().to_numpy(zero_copy_only=False)
             predictions = np.zeros(len(inputs))
             for fold, member in enumerate(members):
                 own = complete & (folds.to_numpy() == fold)
                 if own.any():
-                    predictions[own] = member(as_matrix(inputs.filter(own)), tickers.to_numpy()[own])
+                    predictions[own] = member(as_matrix(inputs.filter(own)), as_matrix(levels)[own])
             return pa.array(predictions, mask=~complete)
 
-        return rows.withColumn("prediction", score("inputs", ticker_code(), "fold"))
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        *scalars, inputs = pa.Table.from_batches(batches).sort_by("entry_id").columns
-        arrays = [*(column.to_numpy() for column in scalars), as_matrix(inputs)]
-        yield pa.record_batch({"block": [pickle.dumps(arrays)]})
+        return rows.withColumn("prediction", score("inputs", level_codes(), "fold"))
 
 
-def _assemble(parts: Iterable[tuple[int, Any]]) -> Iterator[tuple[int, Block]]:
-    # Python workers collect garbage after every task. Imports are exempted as they appear, or they dominate a pass.
-    if len(gc.get_objects()) > IMPORTED_OBJECTS and gc.get_freeze_count() < MAX_FROZEN_OBJECTS:
-        gc.freeze()
-    if parts := list(parts):
-        (number, arrays), *states = parts
-        yield number, Block(*arrays, *(state for _, state in states))
+def _block(rows: pa.Table | pa.RecordBatch, updates: Iterable[Callable[[Block], np.ndarray]]) -> Block:
+    ids, folds, actual, is_spread = (np.asarray(rows[name]) for name in ("entry_id", "fold", "actual", "is_spread"))
+    levels, inputs, state = (as_matrix(rows[name]) for name in ("levels", "inputs", "state"))
+    scattered = is_spread[:, None] | (np.arange(levels.shape[1]) > 0)
+    block = Block(ids, levels, scattered, folds, actual, inputs, state.T)
+    for update in updates:
+        block = block._replace(state=update(block))
+    return block

@@ -1,7 +1,7 @@
 """Model inputs: standardised numeric features, then a 0/1 indicator for each training level of each text column.
 
-The ticker has as many levels as there are series, so its indicators are never built as columns. Each regressor
-works with the ``ticker`` column in a way that gives the same result.
+A text column can have as many levels as there are rows, so indicators are never built as columns. A row carries its
+texts, and each regressor works with them in a way that gives the same result.
 """
 
 from collections.abc import Sequence
@@ -10,36 +10,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fridaycast.functions.names import quoted
 from fridaycast.functions.numbers import sql_double
-from fridaycast.operators.joins import lookup_join
-from fridaycast.operators.ranking import with_position
-from fridaycast.stacking.features import TARGET, feature_roles, numeric_features, training_rows
-
-# The most indicators, over all text columns but the ticker, that a model can have.
-MAX_LEVELS = 1_000
+from fridaycast.operators.columns import require_columns
+from fridaycast.stacking.features import TARGET, feature_roles, numeric_features, text_features, training_rows
+from fridaycast.stacking.levels import level_dictionary, look_up_levels
 
 
 @dataclass(frozen=True)
 class ColumnSummary:
-    """A column over the training rows. ``spread`` is its population deviation, or 1 if it is constant.
-
-    With a ``level``, it stands for the unscaled indicator of that level of a text column.
-    """
+    """A column over the training rows. ``spread`` is its population deviation, or 1 if it is constant."""
 
     name: str
     centre: float
     spread: float
     low: float
     high: float
-    level: str | None = None
 
     def scaled(self, value: float) -> float:
         return (value - self.centre) / self.spread
 
     def input(self) -> Column:
-        if self.level is not None:
-            return F.col(f"`{self.name}`").eqNullSafe(self.level).cast("double")
-        return F.expr(f"(`{self.name}` - {sql_double(self.centre)}) / {sql_double(self.spread)}")
+        return F.expr(f"({quoted(self.name)} - {sql_double(self.centre)}) / {sql_double(self.spread)}")
 
 
 @dataclass(frozen=True)
@@ -49,24 +41,26 @@ class Scaling:
     n_rows: int
     features: Sequence[ColumnSummary]
     target: ColumnSummary
+    texts: Sequence[str]
 
     @classmethod
     def fit(cls, training: DataFrame) -> "Scaling":
-        summaries = [_summary(name) for name in (*numeric_features(training), TARGET)]
-        n_rows, *features, target = training.selectExpr("count(*)", *summaries).first()
-        return cls(n_rows, [ColumnSummary(*row) for row in features] + _indicators(training), ColumnSummary(*target))
+        names = [*numeric_features(training), TARGET]
+        n_rows, *rows = training.selectExpr("count(*)", *map(_summary, names)).first()
+        *features, target = (ColumnSummary(name, *row) for name, row in zip(names, rows))
+        return cls(n_rows, features, target, text_features(training))
 
-    @classmethod
-    def from_dict(cls, fields: dict) -> "Scaling":
-        features = [ColumnSummary(**column) for column in fields["features"]]
-        return cls(fields["n_rows"], features, ColumnSummary(**fields["target"]))
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the scaled numbers as ``inputs``, null if one is missing or nothing trained, and the texts as ``levels``.
 
-    def inputs(self) -> Column:
-        """A row's inputs; null if a number is missing or nothing trained. A null or unseen level sets none."""
-        if not self.n_rows:
-            return F.lit(None).cast("array<double>")
-        complete = " AND ".join(f"`{each.name}` IS NOT NULL" for each in self.features if each.level is None)
-        return F.when(F.expr(complete), F.array(*(each.input() for each in self.features)))
+        Features are found by name, and ``ValueError`` names those that ``rows`` lack.
+        """
+        require_columns(rows, [*(each.name for each in self.features), *self.texts], "The table to score")
+        inputs = F.lit(None).cast("array<double>")
+        if self.n_rows:
+            complete = " AND ".join(f"abs({quoted(each.name)}) < double('inf')" for each in self.features)
+            inputs = F.when(F.expr(complete), F.array(*(each.input() for each in self.features)))
+        return rows.withColumns({"inputs": inputs, "levels": F.array(*map(quoted, self.texts))})
 
 
 def describe_features(training: DataFrame) -> DataFrame:
@@ -91,40 +85,30 @@ def describe_features(training: DataFrame) -> DataFrame:
 def design_rows(labelled: DataFrame) -> DataFrame:
     """The inputs of all complete rows in sparse form, for models that live outside this library.
 
-    ``scaled`` holds all inputs but the ticker's, and ``ticker_slot`` says which indicator is 1; it is null for a ticker
-    unseen in training. Indicators are in ticker order, and ``n_inputs`` is the full width.
+    ``scaled`` holds the numbers. ``slots`` says for each text column, the ticker first, which indicator is 1; it is
+    null for a level unseen in training. Indicators are in order of column and text, and ``n_inputs`` is the full width.
     """
     training = training_rows(labelled)
     scaling = Scaling.fit(training)
-    slots = with_position(training.select("ticker").distinct(), "ticker", name="ticker_slot")
-    scaled = labelled.withColumn("scaled", scaling.inputs()).where("scaled IS NOT NULL")
-    return lookup_join(scaled, slots, ["ticker"], spread_by="entry_id").select(
+    dictionary = level_dictionary(scaling.encode(training))
+    complete = scaling.encode(labelled).where("inputs IS NOT NULL")
+    return look_up_levels(complete, dictionary, "slot", range(len(scaling.texts))).select(
         "entry_id",
         "ticker",
         F.isnotnull(TARGET).alias("is_train"),
-        "scaled",
-        F.col("ticker_slot").cast("int"),
-        F.lit(len(scaling.features) + slots.count()).alias("n_inputs"),
+        F.col("inputs").alias("scaled"),
+        F.col("slot").alias("slots"),
+        F.lit(len(scaling.features) + dictionary.count()).alias("n_inputs"),
     )
 
 
-def _indicators(training: DataFrame) -> list[ColumnSummary]:
-    names = [name for name, role in feature_roles(training.drop("ticker")).items() if role == "categorical"]
-    if not names:
-        return []
-    levels = training.unpivot([], names, "name", "level").dropna().distinct().take(MAX_LEVELS + 1)
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"The text features {', '.join(names)} have over {MAX_LEVELS} levels; group or drop some")
-    return [ColumnSummary(name, 0.0, 1.0, 0.0, 1.0, level) for name, level in sorted(levels)]
-
-
 def _summary(name: str) -> str:
     """SQL for the aggregate that gives a :class:`ColumnSummary`. A constant is told by its range, not by sums."""
-    low, high = f"min(`{name}`)", f"max(`{name}`)"
+    column = quoted(name)
+    low, high = f"min({column})", f"max({column})"
     return f"""struct(
-        '{name}' AS name,
-        IF({low} = {high}, {low}, avg(`{name}`)) AS centre,
-        IF({low} = {high}, 1, stddev_pop(`{name}`)) AS spread,
+        IF({low} = {high}, {low}, avg({column})) AS centre,
+        IF({low} = {high}, 1, stddev_pop({column})) AS spread,
         double({low}) AS low,
         double({high}) AS high
     )"""

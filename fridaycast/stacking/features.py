@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from fridaycast.defaults import MACRO_COLUMNS
+from fridaycast.functions.names import quoted
 from fridaycast.operators.fill import forward_fill
 from fridaycast.operators.joins import lagged_join
 from fridaycast.sources.stored import dated_entries, forecast_columns, market_weeks
@@ -17,7 +18,8 @@ BOOKKEEPING = ("entry_id", "week_end", "until_label", "n_missing", "split_name",
 
 def feature_rows(ledger: DataFrame, market: DataFrame) -> DataFrame:
     """Every dated ledger row with the market values of exactly a week earlier. Nothing is filled."""
-    entries = dated_entries(ledger).select("entry_id", "ticker", "week_end", *forecast_columns(ledger), TARGET)
+    forecasts = map(quoted, forecast_columns(ledger))
+    entries = dated_entries(ledger).select("entry_id", "ticker", "week_end", *forecasts, TARGET)
     return lagged_join(entries, market_weeks(market), spread_by="entry_id")
 
 
@@ -44,6 +46,11 @@ def numeric_features(features: DataFrame) -> list[str]:
     return [name for name, role in feature_roles(features).items() if role == "numeric"]
 
 
+def text_features(features: DataFrame) -> list[str]:
+    """The categorical columns, the ticker first."""
+    return ["ticker", *(name for name, role in feature_roles(features.drop("ticker")).items() if role == "categorical")]
+
+
 def fill_macro(features: DataFrame) -> DataFrame:
     """Carry the macro columns, which are published seldom, forward over each ticker's weeks.
 
@@ -68,7 +75,7 @@ def labelled_rows(features: DataFrame) -> DataFrame:
 
     A row without an actual is "pending". One with an actual is "train" if complete, else "dropped".
     """
-    missing = " + ".join(f"int(`{name}` IS NULL)" for name in numeric_features(features))
+    missing = " + ".join(f"int({quoted(name)} IS NULL)" for name in numeric_features(features))
     split = F.when(F.isnull(TARGET), "pending").when(F.col("n_missing") == 0, "train").otherwise("dropped")
     return fill_macro(features).withColumn("n_missing", F.expr(missing)).withColumn("split_name", split)
 

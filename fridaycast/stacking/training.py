@@ -20,7 +20,7 @@ NEVER_HELD_OUT = -1
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has ``entry_id``, ``ticker``, ``actual``, ``fold`` and the array ``inputs``."""
+    """``rows`` has ``entry_id``, ``ticker``, ``actual``, ``fold`` and the arrays ``inputs`` and ``levels``."""
 
     rows: DataFrame
     scaling: Scaling
@@ -29,7 +29,7 @@ class TrainingSet:
     @classmethod
     def of(cls, training: DataFrame, scaling: Scaling, members: int = 1) -> "TrainingSet":
         fold = F.col("fold") if members > 1 else F.lit(NEVER_HELD_OUT)
-        rows = training.select("entry_id", "ticker", "actual", fold.alias("fold"), scaling.inputs().alias("inputs"))
+        rows = scaling.encode(training).select("entry_id", "ticker", "actual", fold.alias("fold"), "inputs", "levels")
         return cls(rows, scaling, members)
 
     @property
@@ -61,10 +61,10 @@ class Stack:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``prediction``, which is null for rows that lack a feature."""
+        rows = self.scaling.encode(features).withColumn("fold", F.lit(0))
         if self.model is None:
             return features.withColumn("prediction", F.lit(None).cast("double"))
-        rows = features.withColumns({"inputs": self.scaling.inputs(), "fold": F.lit(0)})
-        return self.model.predict(rows).drop("inputs", "fold")
+        return self.model.predict(rows).drop("inputs", "levels", "fold")
 
 
 def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fridaycast.sources.observations import usable_observations
 from fridaycast.stacking.features import feature_rows
-from fridaycast.stacking.linear import load_linear_stack
+from fridaycast.stacking.persistence import load_model
 from fridaycast.streaming.upsert import UpsertTable
 
 
@@ -30,7 +30,10 @@ def keep_features(ledger: DataFrame, market: DataFrame, table: UpsertTable, chec
 
 
 def keep_predictions(ledger: DataFrame, market: DataFrame, model: str, table: str, checkpoint: str) -> DataStreamWriter:
-    """The job that scores arriving ledger rows with the linear stack saved in the folder ``model``."""
-    scored = load_linear_stack(ledger.sparkSession, model).predict(feature_rows(ledger, market))
+    """The job that scores arriving ledger rows with the stack saved in the folder ``model``.
+
+    Any regressor will do but the neighbour search, which is a batch job.
+    """
+    scored = load_model(ledger.sparkSession, model).predict(feature_rows(ledger, market))
     predictions = scored.select("entry_id", "ticker", "week_end", "prediction")
     return predictions.writeStream.format("parquet").options(path=table, checkpointLocation=checkpoint)

@@ -193,10 +193,19 @@ def test_every_regressor_learns_from_a_second_text_feature(spark, regressor):
         np.testing.assert_allclose(found, dense.linear(training, rows, solve), rtol=1e-6)
 
 
-def test_text_features_with_too_many_levels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr("fridaycast.stacking.encoding.MAX_LEVELS", 2)
-    with pytest.raises(ValueError, match="sector"):
-        Stack.fit(Ridge(), as_frame(spark, with_sector(examples(3, seed=0), ["a", "b", "c"])))
+def test_a_tree_splits_on_any_of_many_levels_that_all_blocks_share(spark, monkeypatch):
+    training = with_sector(examples(900, seed=0, steps=5), ["it's energy", *map(str, range(60)), None])
+    expected = dense.tree(dense.design(training, training), training.actual.to_numpy(), depth=3)
+    for name, value in {"MAX_BLOCK_ROWS": 200, "SHARD_ROWS": 130, "LEVELS_PER_SALT": 20}.items():
+        monkeypatch.setattr(blocks, name, value)
+    np.testing.assert_allclose(fitted(spark, DecisionTree(depth=3), training, training), expected)
+
+
+def test_neighbours_are_exact_where_rows_differ_only_in_their_texts(spark):
+    training, rows = (with_sector(examples(300, seed, "AB", steps=2), [*map(str, range(16)), None]) for seed in (0, 1))
+    expected = training.entry_id.to_numpy()[dense.nearest(training, rows)]
+    found = fitted(spark, NearestNeighbours(cell_rows=20, few_probes=3), training, rows, "neighbour_ids")
+    np.testing.assert_array_equal(found, expected)
 
 
 @pytest.mark.parametrize("regressor", QUICK_REGRESSORS[3:8], ids=name_of)
@@ -237,15 +246,16 @@ def test_fits_that_reach_their_safety_limit_are_reported(spark, monkeypatch, cap
     assert caplog.text.count("not converged") == 2
 
 
-def test_each_update_of_the_blocks_is_computed_once(spark):
+def test_a_pass_replays_only_the_updates_since_the_last_checkpoint(spark):
     rows, calls = as_frame(spark, examples(50, seed=0)), spark.sparkContext.accumulator(0)
 
     def counted(block):
         calls.add(1)
-        return (block.state or 0) + 1
+        return block.state.sum(axis=0, keepdims=True) + 1
 
     with blocks.Blocks(TrainingSet.of(rows, Scaling.fit(rows))) as packed:
         for step in range(1, 13):
             packed.update(counted)
-            assert [packed.aggregate(lambda block: [block.state]) for _ in range(2)] == [[step]] * 2
-    assert calls.value == 12
+            before = calls.value
+            assert packed.aggregate(lambda block: [block.state.mean()]) == [step]
+            assert calls.value - before == step % blocks.UPDATES_PER_CHECKPOINT
