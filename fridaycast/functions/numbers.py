@@ -30,6 +30,13 @@ def sorted_median(values: Column) -> Column:
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
 
 
+def sorted_quantile(values: Column, share: float) -> Column:
+    """The quantile of an ascending array, interpolated linearly between neighbours. Null if it is empty."""
+    position = (F.size(values) - 1) * float(share)
+    below, above = (F.get(values, rounded(position).cast("int")) for rounded in (F.floor, F.ceil))
+    return below + (position - F.floor(position)) * (above - below)
+
+
 def array_mean(values: Column) -> Column:
     """The mean of an array. Null if it is empty."""
     return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))

@@ -1,11 +1,11 @@
-"""Exact medians of groups of any size."""
+"""Exact medians and other quantiles of groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fridaycast.functions.numbers import sorted_median
+from fridaycast.functions.numbers import sorted_quantile
 from fridaycast.operators.joins import lookup_join
 from fridaycast.session import checkpoint
 
@@ -13,26 +13,27 @@ SKETCH_ACCURACY = 100_000
 LARGE_GROUP = 100_000
 
 
-def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str, spread_by: str, large_group: int = LARGE_GROUP
+def exact_quantile(
+    df: DataFrame, keys: Sequence[str], value: str, spread_by: str, large_group: int = LARGE_GROUP, share: float = 0.5
 ) -> tuple[DataFrame, Column]:
-    """``df``, materialised, and the aggregate that gives the median when it is grouped by ``keys``.
+    """``df``, materialised, and the aggregate that gives the quantile ``share`` when it is grouped by ``keys``.
 
     A group of up to ``large_group`` values is collected and sorted. A larger one never is: a mergeable sketch
-    finds two values that are certain to enclose its middle ranks. Clamping the group between them leaves the
-    middle untouched and few distinct values, and Spark's own median keeps only a count for each of those.
+    finds two values that are certain to enclose the wanted ranks. Clamping the group between them leaves those
+    ranks untouched and few distinct values, and Spark's own percentile keeps only a count for each of those.
     """
-    df, keys, helper = checkpoint(df), list(keys), f"_median_{value}"
+    df, keys, helper = checkpoint(df), list(keys), f"_quantile_{len(df.columns)}"
     large = df.groupBy(keys).agg(F.count(value).alias("_size")).where(F.col("_size") > large_group).select(keys)
     if (large := checkpoint(large)).isEmpty():
-        return df, sorted_median(F.sort_array(F.collect_list(value)))
+        return df, sorted_quantile(F.sort_array(F.collect_list(value)), share)
 
     margin = 2 / SKETCH_ACCURACY + 2 / large_group
-    sketch = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
+    sketch = F.percentile_approx(value, [max(share - margin, 0.0), min(share + margin, 1.0)], SKETCH_ACCURACY)
     bounds = lookup_join(df, large, keys, spread_by, "inner").groupBy(keys).agg(sketch.alias("_bounds"))
 
     clamped = F.when(F.isnotnull(value), F.least(F.greatest(value, F.get("_bounds", 0)), F.get("_bounds", 1)))
-    medians = lookup_join(df, bounds, keys, spread_by, "inner").groupBy(keys).agg(F.median(clamped).alias(helper))
+    bounded = lookup_join(df, bounds, keys, spread_by, "inner")
+    quantiles = bounded.groupBy(keys).agg(F.percentile(clamped, float(share)).alias(helper))
 
     small_group = F.sort_array(F.collect_list(F.when(F.isnull(helper), F.col(value))))
-    return lookup_join(df, medians, keys, spread_by), F.coalesce(F.max(helper), sorted_median(small_group))
+    return lookup_join(df, quantiles, keys, spread_by), F.coalesce(F.max(helper), sorted_quantile(small_group, share))

@@ -2,32 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fridaycast.functions.dates import week_ending
+from fridaycast.functions.names import quoted
 from fridaycast.operators.fill import complete_weeks
 from fridaycast.operators.latest import first_known, last_known, sort_key
-from fridaycast.operators.median import exact_median
-
-
-def _sample_deviation(value: str) -> Column:
-    """Exactly 0 for equal values, where merging partial aggregates can leave rounding noise."""
-    return F.stddev_samp(value) * (F.max(value) > F.min(value)).cast("int")
-
+from fridaycast.operators.median import exact_quantile
+from fridaycast.operators.reducers import (
+    STATISTICS,
+    Aggregate,
+    Mergeable,
+    Quantile,
+    Reducer,
+    WholeGroup,
+    reduce_in_python,
+)
 
 ORDERED_REDUCERS = {"first": first_known, "last": last_known}
-PLAIN_REDUCERS = {
-    "min": F.min,
-    "max": F.max,
-    "mean": F.avg,
-    "std": _sample_deviation,
-    "sum": F.sum,
-    "count": F.count,
-}
-ZERO_WHEN_EMPTY = ("sum", "count")
 
-Reducers = Mapping[str, tuple[str, str]]
+Reducers = Mapping[str, tuple[str, Reducer]]
 
 
 def reduce_to_weeks(
@@ -35,24 +30,31 @@ def reduce_to_weeks(
 ) -> DataFrame:
     """One row per series and ``week_end`` that has observations.
 
-    ``reducers`` maps each output column to an input column and a method. Every method ignores nulls.
+    ``reducers`` maps each output column to an input column and one of :mod:`fridaycast.operators.reducers`.
     ``order`` says which observation of a week is first and which is last.
     """
     weeks = df.withColumns({"week_end": week_ending(day, anchor), "_order": sort_key(df, order)})
     groups = [*keys, "week_end"]
     weeks = weeks.select(*dict.fromkeys([*groups, *order, "_order", *(value for value, _ in reducers.values())]))
-    aggregates = []
-    for output, (value, method) in reducers.items():
-        if method == "median":
-            weeks, aggregate = exact_median(weeks, groups, value, spread_by=order[-1])
-        elif method in ORDERED_REDUCERS:
-            aggregate = ORDERED_REDUCERS[method](value, "_order")
-        elif method in PLAIN_REDUCERS:
-            aggregate = PLAIN_REDUCERS[method](value)
-        else:
-            raise ValueError(f"Unknown method {method!r}; use one of {[*ORDERED_REDUCERS, *PLAIN_REDUCERS, 'median']}")
-        aggregates.append(aggregate.alias(output))
-    return weeks.groupBy(*groups).agg(*aggregates)
+    aggregates, in_python = [], {}
+    for output, (value, reducer) in reducers.items():
+        match _resolved(reducer):
+            case Quantile(share):
+                weeks, aggregate = exact_quantile(weeks, groups, value, spread_by=order[-1], share=share)
+                aggregates.append(aggregate.alias(output))
+            case Aggregate(expression):
+                aggregates.append(expression(F.col(value)).alias(output))
+            case Mergeable() as mergeable:
+                in_python[output] = value, mergeable
+            case name:
+                aggregates.append(ORDERED_REDUCERS[name](value, "_order").alias(output))
+    if not in_python:
+        return weeks.groupBy(*groups).agg(*aggregates)
+    reduced = reduce_in_python(weeks, groups, "_order", in_python)
+    if aggregates:
+        both = reduced.unionByName(weeks.groupBy(*groups).agg(*aggregates), allowMissingColumns=True)
+        reduced = both.groupBy(*groups).agg(*[F.first(quoted(output), True).alias(output) for output in reducers])
+    return reduced
 
 
 def resample_weekly(
@@ -66,9 +68,20 @@ def resample_weekly(
 ) -> DataFrame:
     """Like :func:`reduce_to_weeks`, but with every week from a series' first to its last.
 
-    In a week without values, sums and counts are 0. Other columns repeat the previous week if ``fill``.
+    In a week without values, sums and counts are 0 and products 1. Where another reducer has no result, its column
+    repeats the previous week if ``fill``.
     """
-    zeroed = [output for output, (_, method) in reducers.items() if method in ZERO_WHEN_EMPTY]
-    carried = [output for output in reducers if fill and output not in zeroed]
-    weekly = complete_weeks(reduce_to_weeks(df, keys, day, order, reducers, anchor), keys, carried, anchor=anchor)
-    return weekly.fillna(0, subset=zeroed)
+    numbered = {f"_reduced_{index}": pair for index, pair in enumerate(reducers.values())}
+    empty = {name: getattr(_resolved(reducer), "empty", None) for name, (_, reducer) in numbered.items()}
+    carried = [name for name in numbered if fill and empty[name] is None]
+    weekly = complete_weeks(reduce_to_weeks(df, keys, day, order, numbered, anchor), keys, carried, anchor=anchor)
+    filled = (F.coalesce(name, F.lit(empty[name])).alias(output) for name, output in zip(numbered, reducers))
+    return weekly.select(*keys, "week_end", *filled)
+
+
+def _resolved(reducer: Reducer) -> str | Quantile | Aggregate | Mergeable:
+    if not isinstance(reducer, str):
+        return WholeGroup(reducer) if callable(reducer) else reducer
+    if reducer not in ORDERED_REDUCERS | STATISTICS:
+        raise ValueError(f"Unknown method {reducer!r}; use one of {[*ORDERED_REDUCERS, *STATISTICS]}")
+    return STATISTICS.get(reducer, reducer)

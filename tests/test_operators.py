@@ -13,7 +13,7 @@ from fridaycast.operators.fill import repair_series
 from fridaycast.operators.incremental import freshness
 from fridaycast.operators.joins import lagged_join, lookup_join
 from fridaycast.operators.latest import latest_per_key
-from fridaycast.operators.median import exact_median
+from fridaycast.operators.median import exact_quantile
 from fridaycast.operators.metrics import fold_summary
 from fridaycast.operators.ranking import with_position
 from fridaycast.operators.resample import resample_weekly
@@ -54,7 +54,7 @@ def test_the_median_of_large_groups_is_exact(spark):
     }
     values = pd.concat(pd.DataFrame({"key": key, "value": each}) for key, each in groups.items()).reset_index()
     frame = columns.null_non_finite(spark.createDataFrame(values))
-    prepared, median = exact_median(frame, ["key"], "value", spread_by="index", large_group=1_000)
+    prepared, median = exact_quantile(frame, ["key"], "value", spread_by="index", large_group=1_000)
     found = dict(prepared.groupBy("key").agg(median).collect())
     assert found == pytest.approx({key: np.nanmedian(each) for key, each in groups.items()}, rel=1e-15)
 
