@@ -10,6 +10,7 @@ A series has one row per week, so the calendar bounds its size and a task can ho
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from inspect import signature
 from typing import Protocol
 
 import numpy as np
@@ -19,20 +20,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fridaycast.defaults import TRAINING_WEEKS
+from fridaycast.forecasting.isolation import Isolation
+from fridaycast.functions.names import quoted
+from fridaycast.functions.numbers import finite
 from fridaycast.operators.columns import require_columns
-from fridaycast.reporting import log
+from fridaycast.reporting import error_message, log
 from fridaycast.session import task_count
 from fridaycast.sources.stored import PRICE_COLUMNS, dated_prices, price_series
 
+NOT_FINITE = "No finite forecast"
+
 
 class WindowForecaster(ABC):
-    """A forecaster that Spark computes for all origins at once, with window functions."""
+    """A forecaster that Spark computes for all origins at once, with window functions.
+
+    One whose expressions ``can_fail`` runs in a job of its own: see :mod:`fridaycast.forecasting.isolation`.
+    """
+
+    can_fail = True
 
     @abstractmethod
     def add_forecast(self, origins: DataFrame, column: str) -> DataFrame:
         """Add ``column``: each origin's forecast from the ``actual`` values at earlier positions."""
 
 
+@dataclass(frozen=True)
+class Formula(WindowForecaster):
+    """``expression`` maps the number of weeks ahead to a column over :func:`earlier` and :func:`history`."""
+
+    expression: Callable[[int], Column]
+
+    def add_forecast(self, origins, column):
+        return origins.withColumn(column, self.expression(1))
+
+    def add_steps(self, origins: DataFrame, column: str, steps: int) -> DataFrame:
+        return origins.withColumn(column, F.array(*map(self.expression, range(1, steps + 1))))
+
+
 class SeriesForecaster(ABC):
     """A forecaster that is fitted in Python. It receives each series once, with all of its origins."""
 
@@ -48,11 +72,11 @@ Forecaster = WindowForecaster | SeriesForecaster
 
 
 class Model(Protocol):
-    """What a user-supplied model has to offer."""
+    """What a user-supplied model has to offer. One that only ever looks a week ahead may leave out ``steps``."""
 
     def fit(self, history: np.ndarray) -> None: ...
 
-    def predict(self) -> float: ...
+    def predict(self, steps: int = 1) -> np.ndarray | float: ...
 
 
 @dataclass(frozen=True)
@@ -62,13 +86,19 @@ class Refitted(SeriesForecaster):
     make_model: Callable[[], Model]
 
     def forecast(self, values, lengths, row):
-        forecasts = np.full(len(lengths), np.nan)
-        errors = [None] * len(lengths)
+        forecasts, errors = self.forecast_steps(values, lengths, 1)
+        return forecasts[:, 0], errors
+
+    def forecast_steps(self, values: np.ndarray, lengths: np.ndarray, steps: int) -> tuple[np.ndarray, list]:
+        """Like :meth:`forecast`, with a row of ``steps`` forecasts from the one fit at each length."""
+        forecasts, errors, arguments = np.full((len(lengths), steps), np.nan), [None] * len(lengths), None
         for index, length in enumerate(lengths):
             try:
                 model = self.make_model()
+                if arguments is None:
+                    arguments = [steps] if steps > 1 or signature(model.predict).parameters else []
                 model.fit(values[:length].copy())
-                forecasts[index] = model.predict()
+                forecasts[index] = np.asarray(model.predict(*arguments), float).reshape(steps)
             except Exception as error:
                 errors[index] = error_message(error)
         return forecasts, errors
@@ -85,10 +115,6 @@ def fit_by_fit_on_error(fit: Callable[[np.ndarray], np.ndarray], cases: np.ndarr
     return np.concatenate(results), [error for (error,) in errors]
 
 
-def error_message(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}"
-
-
 def by_position() -> WindowSpec:
     """Each ticker's origins in order."""
     return Window.partitionBy("ticker").orderBy("position")
@@ -118,7 +144,7 @@ def forecast_origins(series: DataFrame) -> DataFrame:
         {"position": F.row_number().over(in_time), "is_last": F.isnull(F.lead("week_end").over(in_time))}
     )
     return numbered.selectExpr("*", "explode(sequence(0, int(is_last))) AS ahead").selectExpr(
-        *[f"`{name}`" for name in series.columns if name not in ("week_end", "weekly_close")],
+        *[quoted(name) for name in series.columns if name not in ("week_end", "weekly_close")],
         "date_add(week_end, 7 * ahead) AS week_end",
         "position + ahead AS position",
         "IF(ahead = 0, weekly_close, NULL) AS actual",
@@ -131,21 +157,32 @@ def walk_forward(
     """The ``wanted`` origins of ``series``, with a column ``NAME_pred`` for each named forecaster.
 
     By default these are the weeks after the training period, and the pending week of every series. A failed
-    forecast is null. Forecasters that run in Python, or cannot be set up, also add ``NAME_error``, which says why.
+    forecast is null. Forecasters that can fail also add ``NAME_error``, which says why, and never end the job.
     """
     if wanted is None:
         wanted = (F.col("position") > TRAINING_WEEKS) | F.isnull("actual")
     origins = forecast_origins(series).withColumn("wanted", wanted)
     in_python = {name: each for name, each in forecasters.items() if isinstance(each, SeriesForecaster)}
+    apart = {name: each for name, each in forecasters.items() if name not in in_python and each.can_fail}
+    if apart:
+        origins = (isolation := Isolation(origins)).origins
     for name, forecaster in forecasters.items():
-        if name not in in_python:
+        if name not in in_python | apart:
             try:
                 origins = forecaster.add_forecast(origins, f"{name}_pred")
             except Exception as error:
                 log.warning("The forecaster %s could not be set up: %s", name, error_message(error))
                 failure = {f"{name}_pred": F.lit(None).cast("double"), f"{name}_error": F.lit(error_message(error))}
                 origins = origins.withColumns(failure)
-    return (_fit_per_series(origins, in_python) if in_python else origins.where("wanted")).drop("wanted")
+    rows = (_fit_per_series(origins, in_python) if in_python else origins.where("wanted")).drop("wanted")
+
+    forecast = finite(F.col("forecast"))
+    reason = F.when(F.isnull(forecast), F.coalesce("error", F.lit(NOT_FINITE)))
+    for name, forecaster in apart.items():
+        results = isolation.run(name, lambda part: forecaster.add_forecast(part, "forecast"))
+        named = results.select("ticker", "position", forecast.alias(f"{name}_pred"), reason.alias(f"{name}_error"))
+        rows = rows.join(named, ["ticker", "position"], "left")
+    return rows
 
 
 def forecast_next_week(store: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
@@ -158,12 +195,12 @@ def forecast_next_week(store: DataFrame, forecasters: Mapping[str, Forecaster])
 
 
 def _fit_per_series(origins: DataFrame, forecasters: Mapping[str, SeriesForecaster]) -> DataFrame:
-    schema = StructType(list(origins.schema.fields))
+    schema, columns = StructType(list(origins.schema.fields)), origins.columns
     for name in forecasters:
         schema.add(f"{name}_pred", "double").add(f"{name}_error", "string")
 
     def run(series: pa.Table) -> pa.Table:
-        series = series.sort_by("position")
+        series = series.rename_columns(columns).sort_by("position")
         values = series["actual"].drop_null().to_numpy()
         row = series.slice(0, 1).to_pylist()[0]
         result = series.filter(series["wanted"])
@@ -174,12 +211,14 @@ def _fit_per_series(origins: DataFrame, forecasters: Mapping[str, SeriesForecast
             except Exception as error:
                 forecasts, errors = np.full(len(lengths), np.nan), [error_message(error)] * len(lengths)
             failed = ~np.isfinite(forecasts)
-            messages = [(error or "No finite forecast") if bad else None for error, bad in zip(errors, failed)]
+            messages = [(error or NOT_FINITE) if bad else None for error, bad in zip(errors, failed)]
             result = result.append_column(f"{name}_pred", [pa.array(forecasts, pa.float64(), mask=failed)])
             result = result.append_column(f"{name}_error", [pa.array(messages, pa.string())])
         return result
 
-    return _by_ticker(origins).groupBy("ticker").applyInArrow(run, schema)
+    # A grouped function cannot be given columns whose names need quoting.
+    plain = origins.toDF(*(name if name.isidentifier() else f"_{index}" for index, name in enumerate(columns)))
+    return _by_ticker(plain).groupBy("ticker").applyInArrow(run, schema)
 
 
 def _by_ticker(rows: DataFrame) -> DataFrame:

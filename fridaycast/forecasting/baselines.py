@@ -12,6 +12,8 @@ from fridaycast.forecasting.backtest import WindowForecaster, earlier, history
 class LastValue(WindowForecaster):
     """Repeats the previous close: the yardstick that any other forecaster should be measured against."""
 
+    can_fail = False
+
     def add_forecast(self, origins, column):
         return origins.withColumn(column, earlier(1))
 
@@ -21,6 +23,7 @@ class MovingAverage(WindowForecaster):
     """The mean of the last ``weeks`` closes, or of all of them if there are fewer."""
 
     weeks: int = AVERAGE_WEEKS
+    can_fail = False
 
     def add_forecast(self, origins, column):
         return origins.withColumn(column, F.avg("actual").over(history(self.weeks)))
@@ -35,6 +38,7 @@ class SeasonalDifference(WindowForecaster):
     """
 
     season: int = SEASON
+    can_fail = False
 
     def add_forecast(self, origins, column):
         first_difference = F.nth_value("actual", self.season + 1).over(history()) - F.first("actual").over(history())

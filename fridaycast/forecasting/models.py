@@ -11,12 +11,12 @@ class HistoricalMean:
     def fit(self, history: np.ndarray) -> None:
         self.mean = history.sum() / len(history)
 
-    def predict(self) -> float:
-        return self.mean
+    def predict(self, steps: int = 1) -> np.ndarray:
+        return np.full(steps, self.mean)
 
 
 class LinearTrend:
-    """The least-squares line through the whole history, one step on."""
+    """The least-squares line through the whole history, extended."""
 
     def fit(self, history: np.ndarray) -> None:
         if len(history) < 2:
@@ -25,8 +25,8 @@ class LinearTrend:
         self.level, self.slope = history.sum() / len(history), steps @ history / (steps @ steps)
         self.next_step = steps[-1] + 1
 
-    def predict(self) -> float:
-        return self.level + self.slope * self.next_step
+    def predict(self, steps: int = 1) -> np.ndarray:
+        return self.level + self.slope * (self.next_step + np.arange(steps))
 
 
 class GeometricMean:
@@ -40,5 +40,5 @@ class GeometricMean:
         if len(self.recent) < self.weeks or self.recent.min() <= 0:
             raise ValueError(f"a geometric mean needs {self.weeks} positive values")
 
-    def predict(self) -> float:
-        return np.exp(np.log(self.recent).sum() / self.weeks)
+    def predict(self, steps: int = 1) -> np.ndarray:
+        return np.full(steps, np.exp(np.log(self.recent).sum() / self.weeks))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fridaycast.forecasting.auto import SCORE_DECIMALS
 from fridaycast.forecasting.backtest import Forecaster, walk_forward
 from fridaycast.forecasting.baselines import LastValue
+from fridaycast.functions.names import quoted
 from fridaycast.operators.metrics import error_measures, fold_summary
+from fridaycast.operators.order_statistics import with_earlier_values
 from fridaycast.sources.stored import current_entries, forecast_columns, forecaster_names
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -29,7 +31,8 @@ def track_record(series: DataFrame, forecaster: Forecaster) -> DataFrame:
 
 def overall_scores(ledger: DataFrame) -> DataFrame:
     """Error measures of each forecaster and of repeating the previous actual, on the weeks that all cover."""
-    measures = {name: error_measures(f"{name}_pred") for name in (*forecaster_names(ledger), "last_value")}
+    columns = _numbered_columns(ledger) | {"last_value": "last_value_pred"}
+    measures = {name: error_measures(column) for name, column in columns.items()}
     return _row_per_forecaster(_scored_with_previous(ledger), measures)
 
 
@@ -39,39 +42,38 @@ def direction_scores(ledger: DataFrame) -> DataFrame:
     measures = {
         name: [
             F.count("*").alias("n_moves"),
-            F.expr(f"avg(int(sign({name}_pred - last_value_pred) = sign(actual - last_value_pred))) AS hit_rate"),
+            F.expr(f"avg(int(sign({column} - last_value_pred) = sign(actual - last_value_pred))) AS hit_rate"),
             F.expr("avg(int(actual > last_value_pred)) AS up_rate"),
         ]
-        for name in forecaster_names(ledger)
+        for name, column in _numbered_columns(ledger).items()
     }
     return _row_per_forecaster(moved, measures)
 
 
 def yearly_stability(ledger: DataFrame) -> DataFrame:
     """Mean and deviation of each forecaster's yearly scores, the years taken as folds."""
-    scored = current_entries(ledger).dropna(subset=[*forecast_columns(ledger), "actual"])
-    years = scored.groupBy(F.year("week_end")).agg(
-        *[F.struct(*error_measures(f"{name}_pred")).alias(name) for name in forecaster_names(ledger)]
+    columns = _numbered_columns(ledger)
+    years = _numbered_entries(ledger).dropna().groupBy(F.year("week_end")).agg(
+        *[F.struct(*error_measures(column)).alias(column) for column in columns.values()]
     )
     n_folds = F.count("*").alias("n_folds")
-    measures = {name: [n_folds, *fold_summary(f"{name}.mae", f"{name}.r2")] for name in forecaster_names(ledger)}
+    measures = {name: [n_folds, *fold_summary(f"{column}.mae", f"{column}.r2")] for name, column in columns.items()}
     return _row_per_forecaster(years, measures)
 
 
 def best_per_ticker(ledger: DataFrame) -> DataFrame:
     """Each ticker's forecaster with the least past error (ties go by name) and its pending forecast."""
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*forecast_columns(ledger), "actual"))
+    columns = _numbered_columns(ledger)
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in (*columns.values(), "actual"))
 
-    def entry(name: str) -> str:
-        errors = f"(abs({name}_pred - actual)) FILTER (WHERE {complete})"
-        return (
-            f"struct(round(sum{errors}, {SCORE_DECIMALS}) AS total, '{name}' AS forecaster, "
-            f"avg{errors} AS mae, max_by({name}_pred, week_end) AS forecast)"
-        )
+    def entry(name: str, column: str) -> Column:
+        errors = f"(abs({column} - actual)) FILTER (WHERE {complete})"
+        total, mae = F.expr(f"round(sum{errors}, {SCORE_DECIMALS}) AS total"), F.expr(f"avg{errors} AS mae")
+        return F.struct(total, F.lit(name).alias("forecaster"), mae, F.max_by(column, "week_end").alias("forecast"))
 
-    tickers = current_entries(ledger).groupBy("ticker").agg(
+    tickers = _numbered_entries(ledger).groupBy("ticker").agg(
         F.expr(f"count_if({complete}) AS n_rows"),
-        F.expr(f"least({', '.join(map(entry, forecaster_names(ledger)))}) AS best"),
+        F.array_min(F.array(*map(entry, columns, columns.values()))).alias("best"),
         F.expr("IF(max_by(actual, week_end) IS NULL, max(week_end), NULL) AS pending_week"),
     )
     return tickers.where("n_rows > 0").selectExpr(
@@ -131,12 +133,14 @@ def interval_coverage(ledger: DataFrame, percent: int = 80, min_history: int = 1
     with fewer than ``min_history`` earlier ratios are not tested.
     """
     ratios = _row_per_forecast(current_entries(ledger)).where("forecast > 0 AND actual IS NOT NULL")
-    earlier = Window.partitionBy("ticker", "forecaster").orderBy("week_end").rowsBetween(Window.unboundedPreceding, -1)
-    ratio = F.col("actual") / F.col("forecast")
-    known = ratios.withColumns({"ratio": ratio, "past": F.sort_array(F.collect_list(ratio).over(earlier))})
-    rank = F.expr(f"int((size(past) + 1) * {100 - percent} DIV 200)")
-    tested = known.where((F.size("past") >= min_history) & (rank > 0))
-    bounded = tested.withColumns({"low": F.element_at("past", rank), "high": F.element_at("past", -rank)})
+    ratios = ratios.select("ticker", "forecaster", "week_end", F.expr("actual / forecast AS ratio"))
+
+    def ends(n_earlier: Column) -> Column:
+        rank = F.floor((n_earlier + 1) * (100 - percent) / 200)
+        return F.when(n_earlier >= min_history, F.array(rank, n_earlier + 1 - rank))
+
+    known = with_earlier_values(ratios, ["ticker", "forecaster"], "week_end", "ratio", ends, "ends")
+    bounded = known.where("size(ends) > 0").withColumns({"low": F.array_min("ends"), "high": F.array_max("ends")})
     return bounded.groupBy("forecaster", F.year("week_end").alias("ledger_year")).agg(
         F.count("*").alias("n_tested"),
         F.expr("count_if(ratio < low) AS n_below"),
@@ -146,15 +150,25 @@ def interval_coverage(ledger: DataFrame, percent: int = 80, min_history: int = 1
     )
 
 
+def _numbered_columns(ledger: DataFrame) -> dict[str, str]:
+    """A plain column name for each forecaster, whose own may be any text."""
+    return {name: f"forecast_{index}" for index, name in enumerate(forecaster_names(ledger))}
+
+
+def _numbered_entries(ledger: DataFrame) -> DataFrame:
+    entries = current_entries(ledger).select("ticker", "week_end", "actual", *map(quoted, forecast_columns(ledger)))
+    return entries.toDF("ticker", "week_end", "actual", *_numbered_columns(ledger).values())
+
+
 def _scored_with_previous(ledger: DataFrame) -> DataFrame:
     previous = F.lag("actual").over(Window.partitionBy("ticker").orderBy("week_end"))
-    entries = current_entries(ledger).withColumn("last_value_pred", previous)
-    return entries.dropna(subset=[*forecast_columns(ledger), "last_value_pred", "actual"])
+    return _numbered_entries(ledger).withColumn("last_value_pred", previous).dropna()
 
 
 def _row_per_forecast(entries: DataFrame) -> DataFrame:
-    named = entries.withColumnsRenamed(dict(zip(forecast_columns(entries), forecaster_names(entries))))
-    return named.unpivot(["ticker", "week_end", "actual"], forecaster_names(entries), "forecaster", "forecast")
+    pairs = (part for name in forecaster_names(entries) for part in (F.lit(name), quoted(f"{name}_pred")))
+    forecasts = F.stack(F.lit(len(forecaster_names(entries))), *pairs).alias("forecaster", "forecast")
+    return entries.select("ticker", "week_end", "actual", forecasts)
 
 
 def _row_per_forecaster(rows: DataFrame, measures: Mapping[str, list[Column]]) -> DataFrame:

@@ -1,7 +1,10 @@
 """Warnings about rows that a job leaves out and carries on without."""
 
 import logging
+import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("fridaycast")
@@ -16,3 +19,11 @@ def report(rows: DataFrame, problem: str) -> None:
         total = len(examples) if len(examples) < EXAMPLES else rows.count()
         listed = ", ".join(" ".join(map(str, row)) for row in examples)
         log.warning("%s (%d): %s%s", problem, total, listed, ", ..." if total > len(examples) else "")
+
+
+def error_message(error: Exception) -> str:
+    """An error in short. Of a failed job's stack traces, that is the line with Spark's condition or Python's error."""
+    if isinstance(error, PySparkException | Py4JJavaError):
+        causes = re.findall(r"^\w+(?:Error|Exception): .*|\[[A-Z][A-Z_.]+\] .*", str(error), re.MULTILINE)
+        return causes[-1] if causes else str(error).strip().partition("\n")[0]
+    return f"{type(error).__name__}: {error}"
