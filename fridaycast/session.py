@@ -20,6 +20,7 @@ def get_session(app_name: str = "fridaycast", settings: dict[str, str] | None =
     tuning = {
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": ON_DISK_STATE,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,6 +53,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Storage(spark).qualify(f"{checkpoint_root(spark)}/{purpose}-{uuid4().hex}")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as read back from Parquet in shared storage.
+
+    Unlike a checkpoint, this forgets Spark's estimate of its size, which a loop of joins would multiply without end.
+    """
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for stages that cost far more than their bytes, which Spark would otherwise coalesce."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -79,9 +79,9 @@ class Blocks:
     Rows are dealt by ticker. ``shared_levels`` counts the levels of the other text features, which any block can have.
     """
 
-    def __init__(self, training: TrainingSet, min_rows: int = MIN_BLOCK_ROWS):
+    def __init__(self, training: TrainingSet):
         rows, n_rows = training.rows, training.scaling.n_rows
-        count = math.ceil(max(min(SMALL_BLOCKS, n_rows / min_rows), n_rows / MAX_BLOCK_ROWS))
+        count = math.ceil(max(min(SMALL_BLOCKS, n_rows / MIN_BLOCK_ROWS), n_rows / MAX_BLOCK_ROWS))
         self.shared_levels = count_levels(rows).where("feature > 0").count() if training.scaling.texts[1:] else 0
         self._salts = math.ceil(max(math.sqrt(count) if count > FAN_IN else 1, self.shared_levels / LEVELS_PER_SALT))
 
