@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from fridaycast.defaults import FOLDS, HISTORY_START, SEED
 from fridaycast.forecasting.backtest import Refitted
 from fridaycast.operators.incremental import SAVE_MODES
-from fridaycast.plans import archive, basis, forecast, ledger, market, onboarding, orders, prices, weekly
+from fridaycast.plans import archive, basis, features, forecast, ledger, market, onboarding, orders, prices, weekly
 from fridaycast.plans.workspace import Workspace
 from fridaycast.reporting import log
 from fridaycast.session import get_session
@@ -29,7 +29,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 PAIRS = {"type": _pair, "action": "append", "default": []}
-MODELS = ("--sequence-model", "--forecaster")
+MODELS = ("--sequence-model", "--forecaster", "--without")
 
 OPTIONS = {
     "--landing": {"required": True, "help": "folder of the landed Parquet feeds"},
@@ -42,6 +42,9 @@ OPTIONS = {
     "--force": {"action": "store_true", "help": "search even where an order is cached"},
     "--sequence-model": {"help": "an .onnx or .json model file; default: the bundled stand-in"},
     "--forecaster": PAIRS | {"metavar": "NAME=MODULE:CLASS", "help": "a further model with fit and predict"},
+    "--without": {"nargs": "+", "default": (), "metavar": "NAME", "help": "standard forecasters that were retired"},
+    "--retire": {"nargs": "+", "default": (), "metavar": "NAME", "help": "forecasters whose columns are to go"},
+    "--models": {"required": True, "help": "folder of the saved regressors and their encoding"},
     "--header": PAIRS | {"metavar": "OLD=NEW", "help": "rename a header of the ledger files"},
     "--tolerance": {"type": float, "default": basis.TOLERANCE, "help": "drift up to which a basis still agrees"},
     "--min-overlap": {"type": int, "default": basis.MIN_OVERLAP_WEEKS, "help": "weeks needed to check a basis"},
@@ -54,15 +57,21 @@ OPTIONS = {
 JOBS = {
     "load-prices": ("Store bars as weekly closes", "--landing", "--start", "--tickers", "--mode"),
     "refresh-prices": ("Extend the stale price series", "--landing"),
+    "file-bars": ("File a delivery of bars by month", "--landing"),
+    "refresh-filed-prices": ("Extend the stale price series from the filed bars",),
     "restate-prices": ("Bring corrections into stored weeks", "--landing", "--start"),
     "load-market": ("Store the market table", "--landing", "--start", "--mode"),
     "refresh-market": ("Extend the market table", "--landing"),
     "refresh-orders": ("Search the missing seasonal ARIMA orders", "--force"),
     "build-ledger": ("Run the first backtest", "--tickers", "--trial", *MODELS),
     "refresh-ledger": ("Backtest the weeks after each last actual", "--tickers", *MODELS),
+    "change-forecasters": ("Backfill new forecasters and retire others", "--forecaster", "--retire"),
     "onboard": ("Load and backtest the tickers that are new", "--landing", "--start", "--tickers", *MODELS),
     "restate-basis": ("Rescale prices and ledger to the feed's basis", "--landing", "--tolerance", "--min-overlap"),
     "forecast": ("Stack the ledger and write next Friday's forecast", "--output", "--seed", "--folds"),
+    "forecast-archive": ("Forecast from a CSV archive, into the workspace", "--archive", "--seed", "--folds"),
+    "fit-stacks": ("Fit the ten regressors and save them", "--models", "--seed"),
+    "score": ("Score the pending weeks with saved regressors", "--models"),
     "weekly": ("Refresh everything, forecast and publish", "--landing", "--output", "--skip", *MODELS),
     "import-archive": ("Start the workspace from a CSV archive", "--archive", "--header"),
     "export-archive": ("Bring a CSV archive of the prices, market table and ledger up to date", "--archive"),
@@ -96,15 +105,25 @@ def _run(workspace: Workspace, options: Namespace) -> None:
     def feed(name: str) -> DataFrame:
         return read_landed(workspace.spark, options.landing, name)
 
+    def further() -> ledger.Forecasters:
+        return {name: Refitted(resolve_name(model)) for name, model in options.forecaster}
+
     def forecasters() -> ledger.Forecasters:
-        further = {name: Refitted(resolve_name(model)) for name, model in options.forecaster}
-        return ledger.standard_forecasters(options.sequence_model) | further
+        standard = ledger.standard_forecasters(options.sequence_model)
+        return {name: standard[name] for name in standard if name not in options.without} | further()
+
+    def build_features() -> None:
+        features.build_features(workspace, workspace.ledger.read(), workspace.market.read())
 
     match options.job:
         case "load-prices":
             prices.load_prices(workspace, feed("price_bars"), run_date, options.start, options.tickers, options.mode)
         case "refresh-prices":
             prices.refresh_prices(workspace, feed("price_bars"), run_date)
+        case "file-bars":
+            prices.file_bars(workspace, feed("price_bars"))
+        case "refresh-filed-prices":
+            prices.refresh_prices(workspace, None, run_date)
         case "restate-prices":
             prices.restate_prices(workspace, feed("price_bars"), run_date, options.start)
         case "load-market":
@@ -120,6 +139,8 @@ def _run(workspace: Workspace, options: Namespace) -> None:
         case "refresh-ledger":
             closes = workspace.prices.read()
             ledger.refresh_ledger(workspace, closes, run_time, options.tickers, forecasters=forecasters())
+        case "change-forecasters":
+            ledger.change_forecasters(workspace, workspace.prices.read(), further(), options.retire)
         case "onboard":
             bars = feed("price_bars")
             onboarding.onboard_tickers(workspace, bars, run_time, options.start, options.tickers, forecasters())
@@ -127,6 +148,15 @@ def _run(workspace: Workspace, options: Namespace) -> None:
             basis.restate_basis(workspace, feed("price_bars"), run_date, options.tolerance, options.min_overlap)
         case "forecast":
             forecast.forecast_from_ledger(workspace, options.output, run_date, options.seed, options.folds)
+        case "forecast-archive":
+            folders = options.archive, workspace.root
+            forecast.forecast_from_archive(workspace.spark, *folders, run_date, options.seed, options.folds)
+        case "fit-stacks":
+            build_features()
+            forecast.fit_stacks(workspace, options.models, seed=options.seed)
+        case "score":
+            build_features()
+            forecast.score_pending(workspace, options.models)
         case "weekly":
             folders = options.landing, options.output
             weekly.run_week(workspace, *folders, run_time, options.skip, forecasters=forecasters())

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fridaycast.defaults import HISTORY_START
+from fridaycast.functions.names import quoted
 from fridaycast.plans.audit import adjustment_drift
 from fridaycast.plans.workspace import Workspace
 from fridaycast.reporting import report
 from fridaycast.sources.stored import dated_prices, forecast_columns
-from fridaycast.sources.versioned import VersionedTable
+from fridaycast.sources.tables import StoredTable
 
 TOLERANCE = 0.005
 MIN_OVERLAP_WEEKS = 3
@@ -33,23 +34,22 @@ def restate_basis(
     Returns every stored ticker's ``factor`` and ``status``: "unchecked" with fewer than ``min_overlap`` weeks on
     both sides, "restated" if the ratio is further than ``tolerance`` from 1, and else "agrees".
 
-    The factors are committed before either table changes. A run that finds such a plan unfinished applies it to the
+    The factors are stored before either table changes. A run that finds such a plan unfinished applies it to the
     tables that do not have it yet, so nothing is ever scaled twice.
     """
     plans = workspace.table("basis_factors")
-    resuming = plans.version().label == PLANNED
-    if not resuming:
-        plans.replace(_factors(workspace.prices.read(), bars, run_date, tolerance, min_overlap), PLANNED)
-    factors, label = plans.read(), f"basis_{plans.version().number}"
+    if plans.note() != PLANNED:
+        plans.replace(_factors(workspace.prices.read(), bars, run_date, tolerance, min_overlap), "basis", note=PLANNED)
+    factors, plan = plans.read(), plans.folder()
     restated = factors.where("status = 'restated'").select("ticker", "factor")
     report(restated, "Tickers restated to the feed's basis")
     report(factors.where("status = 'unchecked'").select("ticker"), "Tickers with too few fed weeks to check")
 
     if not restated.isEmpty():
         for table in (workspace.ledger, workspace.prices):
-            if table.exists() and not (resuming and any(version.label == label for version in table.history())):
-                _scale(table, restated, label)
-    plans.replace(factors, APPLIED)
+            if table.exists() and table.note() != plan:
+                _scale(table, restated, plan)
+    plans.replace(factors, "basis", note=APPLIED)
     return factors
 
 
@@ -63,8 +63,8 @@ def _factors(store: DataFrame, bars: DataFrame, run_date: date, tolerance: float
     )
 
 
-def _scale(table: VersionedTable, factors: DataFrame, label: str) -> None:
+def _scale(table: StoredTable, factors: DataFrame, plan: str) -> None:
     rows = table.read()
     amounts = [name for name in ("weekly_close", "actual", *forecast_columns(rows)) if name in rows.columns]
-    scaled = {name: F.col(name) * F.coalesce("factor", F.lit(1.0)) for name in amounts}
-    table.replace(rows.join(factors, "ticker", "left").withColumns(scaled).select(rows.columns), label)
+    scaled = {name: F.col(quoted(name)) * F.coalesce("factor", F.lit(1.0)) for name in amounts}
+    table.replace(rows.join(factors, "ticker", "left").withColumns(scaled).drop("factor"), "rescaled", note=plan)

@@ -32,7 +32,7 @@ def onboard_tickers(
     run_date = run_time.date()
     closes = weekly_closes(scan_bars(bars, start, friday_before(run_date), tickers))
     new = closes.join(_tickers(dated_prices(workspace.prices.read())), "ticker", "left_anti")
-    workspace.prices.append(new.withColumn("run_date", F.lit(run_date)), f"onboarded_{run_date:%Y%m%d}")
+    workspace.prices.append(new.withColumn("run_date", F.lit(run_date)), unless_empty=True)
 
     prices, ledger = workspace.prices.read(), current_ledger(workspace)
     priced = _tickers(dated_prices(prices).where("weekly_close IS NOT NULL"))

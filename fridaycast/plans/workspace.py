@@ -2,26 +2,28 @@
 
 from pyspark.sql import SparkSession
 
-from fridaycast.sources.versioned import VersionedTable
+from fridaycast.sources.monthly import MonthlyFeed
+from fridaycast.sources.tables import LedgerTable, StoredTable
 
 
 class Workspace:
     """The stored state of the forecasting process, under one ``root`` in shared storage.
 
     ``prices``, ``market`` and ``ledger`` grow from run to run, and ``orders`` caches a search. ``features``,
-    ``leaderboard`` and ``forecasts`` are derived from them anew each week.
+    ``leaderboard`` and ``forecasts`` are derived from them anew each week. ``bars`` holds the feed if it is filed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.bars = MonthlyFeed(spark, f"{root}/bars", "ticker", "bar_date")
         self.prices = self.table("weekly_prices")
         self.market = self.table("market")
         self.orders = self.table("sarima_orders")
-        self.ledger = self.table("ledger")
+        self.ledger = LedgerTable(spark, f"{root}/ledger")
         self.features = self.table("features")
         self.leaderboard = self.table("leaderboard")
         self.forecasts = self.table("forecasts")
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}")

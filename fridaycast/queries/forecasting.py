@@ -6,10 +6,19 @@ from pyspark.sql import functions as F
 from fridaycast.defaults import FORECAST_COLUMNS, HISTORY_START, TRAINING_WEEKS
 from fridaycast.forecasting import scores
 from fridaycast.forecasting.auto import AutoSelect
-from fridaycast.forecasting.backtest import Forecaster, Refitted, forecast_next_week, forecast_origins, walk_forward
+from fridaycast.forecasting.backtest import (
+    Forecaster,
+    Formula,
+    Refitted,
+    earlier,
+    forecast_next_week,
+    forecast_origins,
+    walk_forward,
+)
 from fridaycast.forecasting.baselines import LastValue, MovingAverage, SeasonalDifference
 from fridaycast.forecasting.ensemble import ensemble_forecast
 from fridaycast.forecasting.evolution import evolve_models
+from fridaycast.forecasting.horizons import backtest_horizons, scores_by_horizon
 from fridaycast.forecasting.models import GeometricMean, HistoricalMean, LinearTrend
 from fridaycast.forecasting.sarima import Sarima, forecast_ahead, usable_orders
 from fridaycast.forecasting.sequence import SequenceModel, with_context
@@ -25,7 +34,7 @@ from fridaycast.queries.common import LAST_FRIDAY, RUN_TIME, scratch_workspace
 from fridaycast.session import checkpoint
 from fridaycast.sources.bars import scan_bars
 from fridaycast.sources.landed import read_landed
-from fridaycast.sources.stored import price_series
+from fridaycast.sources.stored import dated_entries, price_series
 
 WEEKS_AHEAD = 4
 
@@ -41,7 +50,7 @@ def ledger_refresh(spark: SparkSession, landing: str) -> DataFrame:
     workspace, before = _with_orders(spark, landing), read_landed(spark, landing, "forecast_ledger")
     adopt_ledger(workspace, before)
     after = refresh_ledger(workspace, read_landed(spark, landing, "weekly_store"), RUN_TIME)
-    is_new = F.col("entry_id") > before.select(F.max("entry_id")).scalar()
+    is_new = F.col("entry_id") > dated_entries(before).select(F.max("entry_id")).scalar()
     return after.select("ticker", "week_end", *FORECAST_COLUMNS, "actual", is_new.alias("is_new"))
 
 
@@ -52,7 +61,7 @@ def ticker_onboarding(spark: SparkSession, landing: str) -> DataFrame:
     adopt_ledger(workspace, before)
     after = onboard_tickers(workspace, read_landed(spark, landing, "price_bars"), RUN_TIME)
     loads = workspace.prices.read().groupBy("ticker").agg(F.max("run_date").alias("loaded_on"))
-    was_kept = F.col("entry_id") <= before.select(F.max("entry_id")).scalar()
+    was_kept = F.col("entry_id") <= dated_entries(before).select(F.max("entry_id")).scalar()
     outcome = F.when(was_kept, "kept").when(F.isnotnull("loaded_on"), "loaded").otherwise("backtested").alias("outcome")
     return after.join(loads, "ticker", "left").select("ticker", "week_end", *FORECAST_COLUMNS, "actual", outcome)
 
@@ -131,6 +140,25 @@ def forecaster_failure_isolation(spark: SparkSession, landing: str) -> DataFrame
     return backtest.select("ticker", "week_end", "average_pred", "geometric_pred", failed, "geometric_error", "actual")
 
 
+def formula_failure_isolation(spark: SparkSession, landing: str) -> DataFrame:
+    """A ledger built with an unguarded formula, which divides by zero after every unchanged close."""
+    momentum = Formula(lambda _: earlier(1) + (earlier(1) - earlier(2)) ** 2 / (earlier(2) - earlier(3)))
+    store, forecasters = read_landed(spark, landing, "weekly_store"), {"average": MovingAverage(), "momentum": momentum}
+    return build_ledger(scratch_workspace(spark), store, RUN_TIME, forecasters=forecasters).drop("entry_id", "run_ts")
+
+
+def multi_step_backtest(spark: SparkSession, landing: str) -> DataFrame:
+    """A fitted model and an unguarded formula, each one to four weeks ahead from every origin."""
+    growth = Formula(lambda ahead: earlier(1) * (earlier(1) / earlier(2)) ** ahead)
+    forecasters = {"trend.v2": LinearTrend, "growth-rate": growth}
+    return backtest_horizons(_series(spark, landing), forecasters, WEEKS_AHEAD).drop("error")
+
+
+def horizon_scores(spark: SparkSession, landing: str) -> DataFrame:
+    """How the error of those two forecasters grows from one week ahead to four."""
+    return scores_by_horizon(multi_step_backtest(spark, landing))
+
+
 def next_week_forecast(spark: SparkSession, landing: str) -> DataFrame:
     """The coming week of every series by three baselines, without a backtest."""
     forecasters = {"last": LastValue(), "average": MovingAverage(), "seasonal": SeasonalDifference()}

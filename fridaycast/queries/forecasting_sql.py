@@ -258,3 +258,28 @@ SELECT ticker, week_end, actual, weekly_close,
 FROM counted LEFT JOIN series USING (ticker, week_end)
 WHERE (actual IS NULL) != (weekly_close IS NULL) OR abs(actual - weekly_close) > 0.001 * abs(weekly_close)
 """
+
+MOMENTUM_LEDGER = f"""
+WITH {SERIES_ORIGINS}
+SELECT ticker, week_end, list_avg(last_five) AS average_pred,
+    past[-1] + pow(past[-1] - past[-2], 2) / nullif(past[-2] - past[-3], 0) AS momentum_pred, actual
+FROM tested
+"""
+
+FORECASTS_FOUR_WEEKS_AHEAD = f"""
+WITH {SERIES_ORIGINS},
+fitted AS (
+    SELECT *, t - 1 AS m,
+        list_sum([(i - t / 2) * y[i] FOR i IN range(1, t)]) / nullif((t - 2) * (t - 1) * t / 12, 0) AS slope
+    FROM tested
+),
+steps AS (SELECT *, CAST(unnest([1, 2, 3, 4]) AS INTEGER) AS horizon FROM fitted),
+forecasts AS (
+    SELECT *, unnest(['trend.v2', 'growth-rate']) AS forecaster,
+        unnest([list_avg(past) + slope * (m + horizon - t / 2), y[m] * pow(y[m] / nullif(past[-2], 0), horizon)]) AS f
+    FROM steps
+)
+SELECT ticker, weeks[m] AS origin_week, forecaster, horizon, IF(isfinite(f), f, NULL) AS forecast,
+    y[m + horizon] AS actual
+FROM forecasts
+"""

@@ -18,12 +18,14 @@ from fridaycast.functions.dates import (
 )
 from fridaycast.operators.fill import repair_series
 from fridaycast.operators.incremental import SAVE_MODES, freshness, high_water_marks, rows_after_mark
+from fridaycast.operators.reducers import Drawdown, Quantile
 from fridaycast.operators.resample import resample_weekly
 from fridaycast.plans.audit import adjustment_drift
 from fridaycast.plans.basis import restate_basis
 from fridaycast.plans.ledger import adopt_ledger
 from fridaycast.plans.prices import (
     adopt_prices,
+    file_bars,
     load_prices,
     refresh_prices,
     restate_prices,
@@ -79,6 +81,18 @@ def scheduled_refresh_replay(spark: SparkSession, landing: str) -> DataFrame:
     return workspace.prices.read().where("run_date IS NOT NULL")
 
 
+def filed_refresh_replay(spark: SparkSession, landing: str) -> DataFrame:
+    """The same five refreshes, but each files its week's delivery and reads only the months with news."""
+    workspace, waiting = _stored(spark, landing), read_landed(spark, landing, "price_bars")
+    for weeks_ago in reversed(range(REPLAYED_RUNS)):
+        saturday = LAST_FRIDAY + timedelta(days=1, weeks=-weeks_ago)
+        has_landed = F.col("landed_at") < datetime.combine(saturday, time(12), UTC)
+        file_bars(workspace, waiting.where(has_landed))
+        refresh_prices(workspace, None, saturday)
+        waiting = waiting.where(~has_landed)
+    return workspace.prices.read().where("run_date IS NOT NULL")
+
+
 def price_history_scan(spark: SparkSession, landing: str) -> DataFrame:
     """The bars of the stored tickers over the complete weeks, in exchange wall time."""
     tickers = read_landed(spark, landing, "weekly_store")
@@ -100,6 +114,14 @@ def weekly_aggregates(spark: SparkSession, landing: str) -> DataFrame:
     return resample_weekly(bars, ["ticker"], "bar_date", ["bar_ts"], reducers)
 
 
+def custom_reducer_resample(spark: SparkSession, landing: str) -> DataFrame:
+    """Each week's closes under reducers of the user's choice: two by name, a quantile and one written in Python."""
+    bars = checkpoint(apply_corrections(scan_bars(read_landed(spark, landing, "price_bars")), "close_price"))
+    chosen = {"n_distinct": "nunique", "var_close": "var", "q90_close": Quantile(0.9), "drawdown": Drawdown()}
+    reducers = {name: ("close_price", reducer) for name, reducer in chosen.items()}
+    return resample_weekly(bars, ["ticker"], "bar_date", ["bar_ts"], reducers)
+
+
 def weekly_mean_sunday(spark: SparkSession, landing: str) -> DataFrame:
     """Mean closes over Monday-to-Sunday weeks, up to the day before the run and without filling."""
     bars = apply_corrections(scan_bars(read_landed(spark, landing, "price_bars")), "close_price")

@@ -105,6 +105,22 @@ FROM (SELECT ticker, {every_week("min(week_end)", "max(week_end)")} AS week_end
 LEFT JOIN weeks USING (ticker, week_end)
 """
 
+WEEKLY_SPREADS_AND_DRAWDOWNS = f"""
+WITH {BARS}, {_CORRECTED},
+falls AS (
+    SELECT *, max(close_price) OVER (PARTITION BY ticker, week_end ORDER BY bar_ts) - close_price AS fall
+    FROM corrected WHERE close_price IS NOT NULL
+),
+weeks AS (
+    SELECT ticker, week_end, count(DISTINCT close_price) AS n, var_samp(close_price) AS var_close,
+        quantile_cont(close_price, 0.9) AS q90_close, max(fall) AS drawdown
+    FROM falls GROUP BY ALL
+)
+SELECT ticker, week_end, coalesce(n, 0) AS n_distinct, {_carried("var_close", "q90_close", "drawdown")}
+FROM (SELECT ticker, {every_week("min(week_end)", "max(week_end)")} AS week_end FROM corrected GROUP BY ticker)
+LEFT JOIN weeks USING (ticker, week_end)
+"""
+
 SUNDAY_MEANS = f"""
 WITH {BARS}, {_CORRECTED},
 weeks AS (

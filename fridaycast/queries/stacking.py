@@ -12,8 +12,8 @@ from fridaycast.forecasting.models import LinearTrend
 from fridaycast.operators.latest import last_known
 from fridaycast.plans.company import company_covariates, season_and_firm
 from fridaycast.plans.features import build_features
-from fridaycast.plans.forecast import forecast_from_ledger
-from fridaycast.plans.ledger import adopt_ledger, build_ledger, refresh_ledger, standard_forecasters
+from fridaycast.plans.forecast import fit_stacks, forecast_from_ledger, score_pending
+from fridaycast.plans.ledger import adopt_ledger, build_ledger, change_forecasters, refresh_ledger, standard_forecasters
 from fridaycast.plans.market import adopt_market
 from fridaycast.plans.orders import adopt_orders
 from fridaycast.plans.prices import adopt_prices
@@ -32,7 +32,7 @@ from fridaycast.stacking.features import feature_rows, labelled_rows, training_r
 from fridaycast.stacking.levels import count_levels
 from fridaycast.stacking.linear import Lasso, LeastSquares, Ridge
 from fridaycast.stacking.neighbours import NearestNeighbours
-from fridaycast.stacking.saved import fit_and_save, load_stacks, score_with_each
+from fridaycast.stacking.saved import score_with_each
 from fridaycast.stacking.selection import cross_validate, standard_regressors, validate_by_year
 from fridaycast.stacking.svr import SupportVector
 from fridaycast.stacking.training import Regressor, Stack, assign_folds
@@ -162,12 +162,12 @@ def many_level_stack(spark: SparkSession, landing: str) -> DataFrame:
 
 def saved_stack_scoring(spark: SparkSession, landing: str) -> DataFrame:
     """The pending rows scored by the ten regressors and one of MLlib's, as fitted and as read back from their files."""
-    labelled, folder = checkpoint(_labelled(spark, landing)), scratch_folder(spark, "stacks")
-    regressors = standard_regressors() | {"supplied": LinearRegression(regParam=0.01)}
-    pending, key = checkpoint(labelled.where("split_name = 'pending'").hint("rebalance")), ["model", "entry_id"]
-    fitted = score_with_each(fit_and_save(training_rows(labelled), regressors, folder), pending)
-    reloaded = score_with_each(load_stacks(spark, folder), pending).select(*key, "prediction")
-    return fitted.select("model", *ROW, F.col("prediction").alias("fitted_prediction")).join(reloaded, key)
+    workspace, folder = scratch_workspace(spark), scratch_folder(spark, "stacks")
+    features = build_features(workspace, *_ledger_and_market(spark, landing))
+    stacks = fit_stacks(workspace, folder, standard_regressors() | {"supplied": LinearRegression(regParam=0.01)})
+    pending = checkpoint(labelled_rows(features).where("split_name = 'pending'").hint("rebalance"))
+    fitted = score_with_each(stacks, pending).selectExpr("model", *ROW, "prediction AS fitted_prediction")
+    return fitted.join(score_pending(workspace, folder), ["model", *ROW])
 
 
 def custom_forecaster_run(spark: SparkSession, landing: str) -> DataFrame:
@@ -186,6 +186,21 @@ def custom_forecaster_run(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def forecaster_swap(spark: SparkSession, landing: str) -> DataFrame:
+    """The ledger after one forecaster was retired and another backfilled, with its pending rows stacked again."""
+    workspace, store = _stored(spark, landing), read_landed(spark, landing, "weekly_store")
+    ledger = change_forecasters(workspace, store, add={"trend-v2": Refitted(LinearTrend)}, retire=["auto"])
+    return _with_ridge(build_features(workspace, ledger, workspace.market.read())).selectExpr(
+        "ticker",
+        "week_end",
+        "sarima_pred",
+        "sequence_pred",
+        "`trend-v2_pred` AS added_pred",
+        "actual",
+        "IF(actual IS NULL, prediction, NULL) AS prediction",
+    )
+
+
 def stacked_forecast(spark: SparkSession, landing: str) -> DataFrame:
     """Each ticker's pending week predicted by the regressor that cross-validates best."""
     workspace = _stored(spark, landing)

@@ -6,10 +6,12 @@
     features/combined_data_until_N.csv
 
 Functions that take ``files`` work on a table of ``file_path`` (see :mod:`fridaycast.sources.files`); those
-that take ``root`` read the folder itself. Once an export has written to an archive, its manifests say which
-snapshots and ledgers are current. Otherwise names decide what is newest; modification times never do.
+that take ``root`` read the folder itself. They list it anew each time, whoever wrote to it, and pass over
+only the files that an export has retired or not yet finished. Names decide what is newest; times never do.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from fridaycast.functions.names import (
     captured,
     is_ticker,
     ledger_file_ticker,
+    quoted,
     snapshot_fields,
     snapshot_ticker,
 )
@@ -30,7 +33,9 @@ from fridaycast.reporting import report
 from fridaycast.session import checkpoint
 from fridaycast.sources.csv import LINE_ORDER, named_fields, read_csv, typed_rows, with_header
 from fridaycast.sources.files import list_files, read_files
-from fridaycast.sources.versioned import VersionedTable
+from fridaycast.sources.storage import Storage
+from fridaycast.sources.stored import forecast_columns
+from fridaycast.sources.tables import StoredTable
 
 # The headers of each kind of file, with the columns they become.
 PRICE_FIELDS = {"Date": "week_end", "Weekly_Close": "weekly_close"}
@@ -51,7 +56,7 @@ FEATURE_FIELDS = LEDGER_FIELDS | MARKET_FIELDS
 
 SNAPSHOT_PATH = r"^snapshots/([^/]+)/"
 LEDGER_PATH = r"^predictions/([^/]*\.csv)\z"
-FEATURE_PATH = rf"^features/{FEATURE_PREFIX}(\d+)\.csv(?:/_SUCCESS)?\z"
+FEATURE_NAME = re.compile(rf"{FEATURE_PREFIX}([0-9]+)\.csv(?:/_SUCCESS)?")
 
 
 def catalog_snapshots(files: DataFrame) -> DataFrame:
@@ -108,30 +113,48 @@ def validate_files(files: DataFrame) -> DataFrame:
     return counts.withColumn("is_valid", F.col("missing_columns") == "")
 
 
-def manifest_of(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table of ``ticker`` and ``file_path`` in which exports to ``folder`` name the current files."""
-    return VersionedTable(spark, f"{folder}/_manifest")
+def hidden_files(spark: SparkSession, folder: str) -> StoredTable:
+    """The table of each ``file_path`` under ``folder`` that an export has retired, or has yet to finish."""
+    return StoredTable(spark, f"{folder}/_hidden")
+
+
+def without_hidden(listed: DataFrame, folder: str, prefix: str = "") -> DataFrame:
+    """The ``listed`` files that count, whose paths are those under ``folder`` after a ``prefix``.
+
+    An export hides its files before it writes them, so the listing has to be taken first.
+    """
+    if not (table := hidden_files(listed.sparkSession, folder)).exists():
+        return listed
+    hidden = table.read().select(F.concat(F.lit(prefix), "file_path").alias("file_path"))
+    return listed.join(hidden, "file_path", "left_anti")
 
 
 def snapshot_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The ``file_path`` of the snapshot files that no export has retired. A manifest spares the listing."""
-    manifest = manifest_of(spark, root)
-    return manifest.read().select("file_path") if manifest.exists() else list_files(spark, root, "snapshots", prefix)
+    """The ``file_path`` of the files in the snapshot folders whose names begin with ``prefix``."""
+    return without_hidden(list_files(spark, root, "snapshots", prefix), root)
 
 
-def read_price_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Each ticker's newest snapshot as one panel. Older snapshots are not opened and never stand in.
+def ledger_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` of the ledger files, and the ``named_ticker`` that each one's name gives."""
+    listed = list_files(spark, root, "predictions", names="*.csv").where(F.col("file_path").rlike(LEDGER_PATH))
+    files = without_hidden(listed, f"{root}/predictions", "predictions/")
+    return files.withColumn("named_ticker", ledger_file_ticker(captured("file_path", LEDGER_PATH)))
+
+
+def newest_snapshot_files(files: DataFrame) -> DataFrame:
+    """For each ticker and the market as ``dataset``: its newest snapshot's dates, and the file that it should hold."""
+    dataset, newest = F.col("dataset"), _newest_snapshots(_snapshot_folders(files))
+    name = F.when(dataset == MARKET_DATASET, dataset).when(is_ticker(dataset), F.concat(dataset, F.lit("_data")))
+    file_path = F.format_string("snapshots/%s/%s.csv", "folder", name).alias("file_path")
+    return newest.where(F.isnotnull(name)).select("dataset", "start_date", "end_date", file_path)
+
 
-    Tickers whose file is absent or lacks a column are reported. For a repeated date, the last line wins.
+def price_lines(snapshots: DataFrame) -> DataFrame:
+    """The weeks in the ``body`` of price ``snapshots``. For a repeated date, the last line wins.
+
+    Tickers whose file is absent or lacks a column are reported.
     """
-    newest = _newest_snapshots(_snapshot_folders(snapshot_files(spark, root)))
-    chosen = newest.where(is_ticker(F.col("dataset"))).select(
-        F.col("dataset").alias("ticker"),
-        "start_date",
-        "end_date",
-        F.format_string("snapshots/%s/%s_data.csv", "folder", "dataset").alias("file_path"),
-    )
-    files = with_header(checkpoint(read_files(chosen, root)))
+    files = with_header(checkpoint(snapshots.withColumnRenamed("dataset", "ticker")))
     complete = F.size(F.array_except(F.lit(list(PRICE_FIELDS)), "header")) == 0
     report(files.where(~complete).select("ticker"), "Snapshots that are absent or lack required columns")
 
@@ -140,55 +163,73 @@ def read_price_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return weeks.select("ticker", "week_end", "weekly_close", "start_date", "end_date", "file_path")
 
 
+def market_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The weeks of a market file, with legacy headers repaired. For a repeated date, the last line wins."""
+    text = repair_legacy_names(read_csv(spark, path))
+    lines = select_leftmost(text, [*MARKET_FIELDS, LINE_ORDER]).toDF(*MARKET_FIELDS.values(), LINE_ORDER)
+    return latest_per_key(typed_rows(lines, MARKET_COLUMNS), ["week_end"], [LINE_ORDER]).drop(LINE_ORDER)
+
+
+def ledger_lines(files: DataFrame) -> DataFrame:
+    """The dated lines of opened ledger files, with the three standard forecasts, matched by column name.
+
+    A missing ticker comes from the file name. :mod:`fridaycast.sources.mixed_ledgers` reads any forecasts.
+    """
+    lines = typed_rows(named_fields(files, LEDGER_FIELDS), LEDGER_NUMBERS)
+    ticker = F.coalesce(F.nullif("ticker", F.lit("")), "named_ticker")
+    return lines.select("file_path", "line_no", ticker.alias("ticker"), "week_end", *LEDGER_NUMBERS)
+
+
+def read_price_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's newest snapshot as one panel. Older snapshots are not opened and never stand in."""
+    newest = newest_snapshot_files(snapshot_files(spark, root))
+    return price_lines(read_files(newest.where(F.col("dataset") != MARKET_DATASET), root))
+
+
 def read_market_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest market snapshot, with legacy headers repaired. For a repeated date, the last line wins."""
+    """The newest market snapshot."""
     files = snapshot_files(spark, root, prefix=f"{MARKET_DATASET}_")
-    newest = _newest_snapshots(_snapshot_folders(files)).where(F.col("dataset") == MARKET_DATASET).first()
+    newest = newest_snapshot_files(files).where(F.col("dataset") == MARKET_DATASET).first()
     if newest is None:
         raise FileNotFoundError(f"There is no market snapshot under {root}/snapshots")
-    text = repair_legacy_names(read_csv(spark, f"{root}/snapshots/{newest.folder}/{MARKET_DATASET}.csv"))
-    lines = select_leftmost(text, [*MARKET_FIELDS, LINE_ORDER]).toDF(*MARKET_FIELDS.values(), LINE_ORDER)
-    return latest_per_key(typed_rows(lines, MARKET_COLUMNS), ["week_end"], [LINE_ORDER]).drop(LINE_ORDER)
+    return market_lines(spark, f"{root}/{newest.file_path}")
 
 
 def open_ledger_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``header`` and ``lines`` of every current ledger file, and the ``named_ticker`` that its name gives."""
-    manifest = manifest_of(spark, f"{root}/predictions")
-    if manifest.exists():
-        files = manifest.read().select(F.concat(F.lit("predictions/"), "file_path").alias("file_path"))
-    else:
-        files = checkpoint(list_files(spark, root, "predictions").where(F.col("file_path").rlike(LEDGER_PATH)))
-    if files.isEmpty():
+    """The ledger files with their ``header`` and ``lines``."""
+    if (files := ledger_files(spark, root)).isEmpty():
         raise FileNotFoundError(f"There is no ledger file under {root}/predictions")
-    named = files.withColumn("named_ticker", ledger_file_ticker(captured("file_path", LEDGER_PATH)))
-    return with_header(read_files(named, root))
+    return with_header(read_files(files, root))
 
 
 def read_ledger_files(spark: SparkSession, root: str) -> DataFrame:
-    """The dated lines of all ledger files, with the three standard forecasts, matched by column name.
-
-    A missing ticker comes from the file name. :mod:`fridaycast.sources.mixed_ledgers` reads any forecasts.
-    """
-    lines = typed_rows(named_fields(open_ledger_files(spark, root), LEDGER_FIELDS), LEDGER_NUMBERS)
-    ticker = F.coalesce(F.nullif("ticker", F.lit("")), "named_ticker")
-    return lines.select("file_path", "line_no", ticker.alias("ticker"), "week_end", *LEDGER_NUMBERS)
+    """The dated lines of all ledger files."""
+    return ledger_lines(open_ledger_files(spark, root))
 
 
 def read_latest_features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature file with the greatest number in its name. It may also be a complete folder of parts."""
-    labels = list_files(spark, root, "features").select(captured("file_path", FEATURE_PATH).alias("label"))
-    digits = F.ltrim("label", F.lit("0"))
-    label = labels.select(F.max_by("label", F.struct(F.length(digits), digits, "label"))).first()[0]
-    if label is None:
-        raise FileNotFoundError(f"There is no feature file under {root}/features")
-    text = read_csv(spark, f"{root}/features/{FEATURE_PREFIX}{label}.csv")
-    lines = select_leftmost(text, FEATURE_FIELDS).toDF(*FEATURE_FIELDS.values())
-    return typed_rows(lines, LEDGER_NUMBERS + MARKET_COLUMNS).select(
+    """The feature file with the greatest number in its name. It may also be a complete folder of parts.
+
+    Every column ``NAME_pred`` is read, and the lines' ``entry_id`` where the file has it.
+    """
+    storage, folder = Storage(spark), f"{root}/features"
+    names = [name for part in ("", "/_SUCCESS") for name in storage.matches(folder, f"*.csv{part}", only_files=True)]
+    labels = [found[1] for found in map(FEATURE_NAME.fullmatch, names) if found]
+    if not labels:
+        raise FileNotFoundError(f"There is no feature file under {folder}")
+    label = max(labels, key=lambda digits: (int(digits), digits))
+    text = read_csv(spark, f"{folder}/{FEATURE_PREFIX}{label}.csv")
+
+    # Spark ignores case. Of headers that differ only in that, the one nearest to lower case counts.
+    forecasts = {name.lower(): name for name in [*forecast_columns(text), *sorted(forecast_columns(text))]}
+    fields = FEATURE_FIELDS | {name: name for name in ("entry_id", *forecasts.values())}
+    numbers = [*forecasts.values(), "actual", *MARKET_COLUMNS]
+    return typed_rows(select_leftmost(text, fields).toDF(*fields.values()), numbers).select(
         F.lit(label).alias("until_label"),
         F.nullif("ticker", F.lit("")).alias("ticker"),
         "week_end",
-        *LEDGER_NUMBERS,
-        *MARKET_COLUMNS,
+        *map(quoted, numbers),
+        F.col("entry_id").try_cast("long").alias("entry_id"),
     )
 
 

@@ -1,52 +1,49 @@
-"""Folders of many small text files, listed, read and written by the executors.
+"""Folders of many small text files, as tables of ``file_path``, relative to a root folder, and ``body``.
 
-Spark's file sources hold the whole listing on one machine, skip empty files and choose the names they write. An
-archive with a file per ticker needs the opposite on each count. Here it is a table of ``file_path``,
-relative to a root folder, and ``body``, so that a job can choose by name which files to open at all.
+Spark's file source lists a folder and discovers new files in it, with the session's credentials. It cannot open the
+files that another table names, nor choose the names that it writes, so the executors do those two through Arrow.
 """
 
-import os
 import posixpath
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fridaycast.session import task_count
-from fridaycast.sources.storage import Storage
+from fridaycast.sources.storage import Storage, glob_escaped
 
-NAMES_PER_BATCH = 10_000
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 FILES_PER_BATCH = 64
 
 
-def list_files(spark: SparkSession, root: str, folder: str, prefix: str = "") -> DataFrame:
-    """The ``file_path`` of every file in or below the entries of ``folder`` that start with ``prefix``.
+def list_files(spark: SparkSession, root: str, folder: str, prefix: str = "", names: str = "*") -> DataFrame:
+    """The ``file_path`` of the files, in or below the entries of ``folder`` with a ``prefix``, that fit ``names``.
 
-    The names in a mounted ``folder`` stream through one task, which never holds them all. Subfolders are listed
-    in parallel.
+    Subfolders are listed in parallel. The paths come from the source's index and not from a scan, which would leave
+    out the empty files. Names that begin with a dot or an underscore count only directly in ``folder``.
     """
-    uri = Storage(spark).qualify(root)
+    storage, top = Storage(spark), f"{root}/{folder}"
+    hidden = [] if prefix else [f"{folder}/{name}" for name in storage.matches(top, f"[._]{names}", only_files=True)]
+    paths = spark.range(1, numPartitions=1).select(F.explode(F.lit(hidden).cast("array<string>")).alias("file_path"))
+    if storage.matches(top, f"{glob_escaped(prefix)}*") if prefix else storage.exists(top):
+        source = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+        listed = storage.indexed_files(source.load(f"{glob_escaped(f'{top}/{prefix}')}{'*' if prefix else ''}"))
+        paths = paths.union(listed.repartition(task_count(spark)).select(_relative("value", storage.qualify(root))))
+    return paths
 
-    def expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        store = _open_store(uri)
-        for batch in batches:
-            yield batch.filter(pc.invert(batch["is_folder"]))
-            folders = batch.filter(batch["is_folder"])["file_path"].to_pylist()
-            entries = (entry for name in folders for entry in _entries(store, name, recursive))
-            for chunk in batched(entries, NAMES_PER_BATCH):
-                yield pa.record_batch(list(zip(*chunk)), batch.schema)
 
-    top = spark.createDataFrame([(folder, True)], "file_path string, is_folder boolean")
-    children = top.mapInArrow(lambda batches: expand(batches, False), top.schema)
-    wanted = children.where(F.col("file_path").startswith(f"{folder}/{prefix}")).repartition(task_count(spark))
-    below = wanted.mapInArrow(lambda batches: expand(batches, True), top.schema)
-    return below.where("NOT is_folder").select("file_path")
+def stream_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """The ``file_path`` and ``body`` of each file that appears below ``folders``, once, however old it claims to be."""
+    source = spark.readStream.format("binaryFile").schema(BINARY_FILES)
+    source = source.options(recursiveFileLookup=True, maxFileAge="100000d")
+    files = source.load(f"{glob_escaped(root)}/{{{','.join(map(glob_escaped, folders))}}}")
+    file_path = _relative("_metadata.file_path", Storage(spark).qualify(root))
+    return files.select(file_path, F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -55,7 +52,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     uri = Storage(spark).qualify(root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _open_store(uri)
+        store = open_store(uri)
         for batch in batches:
             for start in range(0, batch.num_rows, FILES_PER_BATCH):
                 chunk = batch.slice(start, FILES_PER_BATCH)
@@ -74,7 +71,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     uri = Storage(files.sparkSession).qualify(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _open_store(uri)
+        store = open_store(uri)
         for batch in batches:
             for path, body in zip(batch["file_path"], batch["body"]):
                 _write_text(store, path.as_py(), body.as_py() or "")
@@ -89,7 +86,8 @@ def unpack_archive(files: DataFrame, root: str) -> None:
     write_files(spread, root).write.format("noop").mode("append").save()
 
 
-def _open_store(uri: str) -> fs.FileSystem:
+def open_store(uri: str) -> fs.FileSystem:
+    """The folder at a qualified ``uri``, for use inside a task."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.SubTreeFileSystem(rest, fs.LocalFileSystem())
@@ -97,14 +95,11 @@ def _open_store(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(base, store)
 
 
-def _entries(store: fs.SubTreeFileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, bool]]:
-    """The path of each entry, and whether it is a folder."""
-    if recursive or not isinstance(store.base_fs, fs.LocalFileSystem):
-        for entry in store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive)):
-            yield entry.path, not entry.is_file
-    elif os.path.isdir(mounted := posixpath.join(store.base_path, folder)):
-        with os.scandir(mounted) as entries:
-            yield from ((f"{folder}/{entry.name}", entry.is_dir()) for entry in entries)
+def _relative(uri: str, root: str) -> Column:
+    """The path below ``root`` that the column ``uri`` spells with percent escapes."""
+    escaped = F.replace(uri, F.lit("+"), F.lit("%2B"))
+    path, base = (F.regexp_replace(each, r"^[^/]*(//[^/]*)?|/\z", "") for each in (F.url_decode(escaped), F.lit(root)))
+    return F.substr(path, F.length(base) + 2).alias("file_path")
 
 
 def _read_text(store: fs.FileSystem, path: str) -> str | None:

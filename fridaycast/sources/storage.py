@@ -1,14 +1,20 @@
-"""Small files, such as commit records, on any file system that the session can write to."""
+"""Small files, such as a table's pointer, on any file system that the session can write to."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_READ_BYTES = 1 << 30
 
 
+def glob_escaped(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Storage:
     """File operations through Hadoop, with the session's own credentials and default file system."""
 
@@ -32,6 +38,20 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
+    def matches(self, folder: str, pattern: str, only_files: bool = False) -> list[str]:
+        """The sorted paths, relative to ``folder``, that fit the glob ``pattern``."""
+        file_system, location = self._locate(f"{glob_escaped(folder)}/{pattern}")
+        statuses = (status for status in file_system.globStatus(location) or () if not only_files or status.isFile())
+        found = (status.getPath().toString().split("/") for status in statuses)
+        return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in found)
+
+    def indexed_files(self, source: DataFrame) -> DataFrame:
+        """``source.inputFiles()`` as a table with the column ``value``, without a detour through Python."""
+        spark, jvm = source.sparkSession, self._gateway.jvm
+        uris = jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).toSeq()
+        as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+        return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
     def read_bytes(self, path: str) -> bytes:
         if self.size(path) > MAX_READ_BYTES:
             raise ValueError(f"{path} is larger than {MAX_READ_BYTES} bytes")

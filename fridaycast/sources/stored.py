@@ -1,6 +1,6 @@
 """Clean views of the tables that earlier runs stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fridaycast.defaults import MARKET_COLUMNS
@@ -59,9 +59,10 @@ def ledger_cuts(ledger: DataFrame) -> DataFrame:
     return last_actuals(latest_per_key(entries, ["ticker", "week_end"], ["entry_id"]))
 
 
-def last_actuals(current: DataFrame) -> DataFrame:
-    """Like :func:`ledger_cuts`, for a ledger that has no superseded rows."""
-    return current.groupBy("ticker").agg(F.max(F.when(F.isnotnull("actual"), F.col("week_end"))).alias("cut_week"))
+def last_actuals(current: DataFrame, **extra: Column) -> DataFrame:
+    """Like :func:`ledger_cuts`, for a ledger that has no superseded rows, beside any ``extra`` aggregates."""
+    aggregates = {"cut_week": F.max(F.when(F.isnotnull("actual"), F.col("week_end")))} | extra
+    return current.groupBy("ticker").agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 
 def latest_pending(entries: DataFrame) -> DataFrame:

@@ -1,65 +1,156 @@
-"""A moving-average ledger kept from a stream of closed weeks."""
+"""Moving-average ledgers kept from a stream of closed weeks, with each ticker's recent closes in Spark's state store.
 
+A ticker has one closed week at a time, however many bars went into it, so no key of the state can be hot.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fridaycast.defaults import AVERAGE_WEEKS
-from fridaycast.forecasting.backtest import by_position, forecast_origins, history
-from fridaycast.forecasting.baselines import MovingAverage
+from fridaycast.functions.dates import utc_midnight
 from fridaycast.reporting import report
 from fridaycast.session import checkpoint
-from fridaycast.sources.stored import ledger_cuts, price_series
-from fridaycast.streaming.upsert import UpsertTable
+from fridaycast.sources.landed import SCHEMAS
+from fridaycast.sources.stored import dated_prices, ledger_cuts
+from fridaycast.sources.tables import LedgerTable
+from fridaycast.streaming.prices import keep_weekly_closes
 
+DAY_MS = 86_400_000
 
-class StreamingLedger:
-    """Continues each ledger in ``earlier`` from its last actual, in tables under ``folder``.
+# Dates are numbers of days while they are in Python. A row's ``status`` is "closed", "carried", "pending" or "late".
+STATE = "last_day int, last_closed int, closes array<double>"
+CHANGES = "ticker string, day int, status string, weekly_close double, forecast double"
+
+
+@dataclass
+class _Series:
+    """A ticker's state: its last settled week, the last that had a close of its own, and its recent values."""
+
+    last_day: int | None = None
+    last_closed: int | None = None
+    closes: list[float] = field(default_factory=list)
+
+    def forecast(self) -> float | None:
+        return sum(self.closes) / len(self.closes) if self.closes else None
+
+    def settle(self, day: int, status: str, close: float) -> tuple:
+        row = day, status, close, self.forecast()
+        self.last_day, self.closes = day, [*self.closes, close][-AVERAGE_WEEKS:]
+        return row
+
+    def carry_through(self, day: int) -> Iterator[tuple]:
+        while self.closes and self.last_day + 7 <= day:
+            yield self.settle(self.last_day + 7, "carried", self.closes[-1])
 
-    A row is keyed by the week that it follows. The close that settles a pending row therefore replaces it,
-    even after a gap. A second table keeps each ticker's last few closes, so a batch never reads old weeks.
+
+def ledger_changes(weeks: DataFrame, fill: bool = False, patience: int = 0) -> DataFrame:
+    """For a stream of weekly closes: each week as it is settled, and then its ticker's new pending week.
+
+    Every row has the ``forecast`` from the closes before it. A week that is not after its ticker's last one is "late"
+    and changes nothing.
+
+    With ``fill``, the weeks of a gap carry the last close, as soon as the ticker's next close shows the gap. For
+    ``patience`` weeks after a close that is not awaited: a quiet week is carried by an event-time timeout as soon as
+    it has closed for any other ticker. All tickers' closes of one week must then arrive in the same batch.
     """
 
+    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        series, rows = _Series(*state.getOption or ()), []
+        if not state.hasTimedOut:
+            arrived = {pair for batch in batches for pair in zip(batch.day.tolist(), batch.weekly_close.tolist())}
+            for day, close in sorted(arrived):
+                if series.closes and day <= series.last_day:
+                    rows.append((day, "late", close, None))
+                    continue
+                if fill:
+                    rows += series.carry_through(day - 1)
+                rows.append(series.settle(day, "closed", close))
+                series.last_closed = day
+        else:
+            latest_week = state.getCurrentWatermarkMs() // DAY_MS
+            rows += series.carry_through(min(latest_week, series.last_closed + 7 * patience))
+
+        state.update((series.last_day, series.last_closed, series.closes))
+        if series.last_day < series.last_closed + 7 * patience:
+            state.setTimeoutTimestamp(max((series.last_day + 7) * DAY_MS - 1, state.getCurrentWatermarkMs(), 1))
+        rows.append((series.last_day + 7, "pending", None, series.forecast()))
+        yield pd.DataFrame(rows, columns=["day", "status", "weekly_close", "forecast"]).assign(ticker=key[0])
+
+    if patience and not fill:
+        raise ValueError("Only a ledger that fills gaps can have patience")
+    closes = dated_prices(weeks).where("weekly_close IS NOT NULL").withColumn("day", F.unix_date("week_end"))
+    if patience:
+        closes = closes.withColumn("closed_at", utc_midnight(F.col("week_end"))).withWatermark("closed_at", "0 seconds")
+    timeout = GroupStateTimeout.EventTimeTimeout if patience else GroupStateTimeout.NoTimeout
+    tickers = closes.drop("week_end").groupBy("ticker")
+    changes = tickers.applyInPandasWithState(advance, CHANGES, STATE, "append", timeout)
+    return changes.selectExpr("ticker", "date_from_unix_date(day) AS week_end", "weekly_close", "status", "forecast")
+
+
+def keep_ledger(changes: DataFrame, table: LedgerTable, folder: str) -> DataStreamWriter:
+    """The job, checkpointed in ``folder``, that appends settled ``changes`` to ``table`` and replaces pending rows.
+
+    Each run of the table notes its batch, so a batch that is replayed after a failure is not written twice.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
+        if table.note() == str(batch_id) or (table.exists() and batch.isEmpty()):
+            return
+        report(batch.where("status = 'late'").select("ticker", "week_end"), "Weeks that came late or again")
+        pending = batch.where("status = 'pending'")
+        if table.exists():
+            pending = pending.unionByName(table.read_with_state()[1].join(pending, "ticker", "left_anti"))
+        table.append(batch.where("status IN ('closed', 'carried')"), lambda _: pending, note=str(batch_id))
+
+    return changes.writeStream.foreachBatch(store).option("checkpointLocation", folder)
+
+
+class StreamingLedger:
+    """Continues each ledger in ``earlier`` from its last actual, in a table under ``folder``. Gaps stay unfilled."""
+
     def __init__(self, spark: SparkSession, folder: str, earlier: DataFrame):
         self._cuts = checkpoint(ledger_cuts(earlier).dropna())
-        self._rows = UpsertTable(spark, f"{folder}/rows", ["ticker", "follows"], ["is_settled"])
-        self._tails = UpsertTable(spark, f"{folder}/tails", ["ticker"], ["last_week"])
+        self._table = LedgerTable(spark, f"{folder}/ledger")
         self._checkpoint = f"{folder}/checkpoint"
 
     def job(self, weeks: DataFrame) -> DataStreamWriter:
         """The job that consumes ``weeks``. A week older than its ticker's latest one is reported and ignored."""
-        return weeks.writeStream.foreachBatch(self._settle).option("checkpointLocation", self._checkpoint)
+        changes = ledger_changes(weeks).join(self._cuts, "ticker")
+        added = changes.where("status = 'late' OR week_end - IF(status = 'pending', 7, 0) > cut_week")
+        return keep_ledger(added.drop("cut_week"), self._table, self._checkpoint)
 
     def read(self) -> DataFrame:
         """The rows that the stream has added, with one pending row per ticker."""
-        return self._rows.read().select("ticker", "week_end", "forecast", "actual")
-
-    def _settle(self, batch: DataFrame, batch_id: int) -> None:
-        series = self._resume(price_series(batch).join(self._cuts, "ticker"))
-        recent = F.collect_list(F.struct("week_end", F.col("actual").alias("weekly_close")))
-        origins = forecast_origins(series).withColumns(
-            {
-                "follows": F.lag("week_end").over(by_position()),
-                "closes": recent.over(history(AVERAGE_WEEKS)),
-                "is_settled": F.isnotnull("actual"),
-            }
-        )
-        forecasts = MovingAverage().add_forecast(origins, "forecast")
-        changed = checkpoint(forecasts.where("week_end > greatest(cut_week, last_week) OR NOT is_settled"))
-
-        # The tails go last: until they move on, a replayed batch writes the same rows again.
-        added = changed.where("is_settled OR follows > cut_week")
-        self._rows.upsert(added.select("ticker", "follows", "is_settled", "week_end", "forecast", "actual"), batch_id)
-        pending = changed.where("NOT is_settled")
-        self._tails.upsert(pending.selectExpr("ticker", "cut_week", "follows AS last_week", "closes"), batch_id)
-
-    def _resume(self, arrived: DataFrame) -> DataFrame:
-        """The closes that come after their ticker's ``last_week``, preceded by that ticker's stored tail."""
-        if not self._tails.exists():
-            return arrived.withColumn("last_week", F.lit(None).cast("date"))
-        tails = self._tails.read()
-        marked = arrived.join(tails.select("ticker", "last_week"), "ticker", "left")
-        report(marked.where("week_end <= last_week").select("ticker", "week_end"), "Weeks that came late or again")
-        later = marked.where("last_week IS NULL OR week_end > last_week")
-        known = tails.join(later, "ticker", "left_semi").select("*", F.inline("closes"))
-        return later.unionByName(known.select(later.columns))
+        return self._table.read().selectExpr("ticker", "week_end", "forecast", "weekly_close AS actual")
+
+
+class StandingForecasts:
+    """From raw bars to every ticker's unbroken weeks and its forecast for the next, in tables under ``folder``.
+
+    Spark allows no stateful function after an aggregate, so there are two jobs. The first reduces bars to closed weeks
+    and waits out their ``disorder``. The second follows its table, with the ``patience`` of :func:`ledger_changes`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, disorder: str = "0 seconds", patience: int = 0):
+        self._spark, self._folder, self._disorder, self._patience = spark, folder, disorder, patience
+        self._table = LedgerTable(spark, f"{folder}/ledger")
+
+    def closing_job(self, bars: DataFrame) -> DataStreamWriter:
+        return keep_weekly_closes(bars, f"{self._folder}/closes", f"{self._folder}/closing", self._disorder)
+
+    def forecasting_job(self) -> DataStreamWriter:
+        """The second job, which can be made once the first has been started."""
+        weeks = self._spark.readStream.schema(SCHEMAS["weekly_store"]).parquet(f"{self._folder}/closes")
+        return keep_ledger(ledger_changes(weeks, True, self._patience), self._table, f"{self._folder}/forecasting")
+
+    def read(self) -> DataFrame:
+        """Each ticker's settled weeks, of which ``is_filled`` marks the carried ones, and its pending week."""
+        is_filled = (F.col("status") == "carried").alias("is_filled")
+        return self._table.read().select("ticker", "week_end", "weekly_close", is_filled, "forecast")

@@ -1,32 +1,23 @@
 """Tables that follow a stream: current observations, current feature rows and their predictions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fridaycast.sources.observations import usable_observations
+from fridaycast.sources.tables import StoredTable
 from fridaycast.stacking.features import feature_rows
 from fridaycast.stacking.persistence import load_model
-from fridaycast.streaming.upsert import UpsertTable
+from fridaycast.streaming.upsert import keep_latest
 
 
-def observation_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The latest revision for each series and date."""
-    return UpsertTable(spark, path, ["series_id", "obs_date"], ["obs_id"])
+def keep_observations(feed: DataFrame, table: StoredTable, checkpoint: str) -> DataStreamWriter:
+    """The job that keeps the latest revision for each series and date. One can be years late, so nothing expires."""
+    return keep_latest(usable_observations(feed), table, ["series_id", "obs_date"], "obs_id", checkpoint)
 
 
-def keep_observations(feed: DataFrame, table: UpsertTable, checkpoint: str) -> DataStreamWriter:
-    """The job that upserts observations. Revisions can be years late, so the table is the only state."""
-    return usable_observations(feed).writeStream.foreachBatch(table.upsert).option("checkpointLocation", checkpoint)
-
-
-def feature_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The latest run's feature row for each ticker and week."""
-    return UpsertTable(spark, path, ["ticker", "week_end"], ["entry_id"])
-
-
-def keep_features(ledger: DataFrame, market: DataFrame, table: UpsertTable, checkpoint: str) -> DataStreamWriter:
-    """The job that joins arriving ledger rows to the static ``market`` table and upserts them."""
-    return feature_rows(ledger, market).writeStream.foreachBatch(table.upsert).option("checkpointLocation", checkpoint)
+def keep_features(ledger: DataFrame, market: DataFrame, table: StoredTable, checkpoint: str) -> DataStreamWriter:
+    """The job that joins arriving ledger rows to the static ``market`` table and keeps the latest run's."""
+    return keep_latest(feature_rows(ledger, market), table, ["ticker", "week_end"], "entry_id", checkpoint)
 
 
 def keep_predictions(ledger: DataFrame, market: DataFrame, model: str, table: str, checkpoint: str) -> DataStreamWriter:

@@ -1,37 +1,35 @@
-"""A table that a stream upserts into."""
+"""Upserting a stream's batches into a plain table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fridaycast.operators.latest import latest_per_key
-from fridaycast.sources.versioned import VersionedTable
+from fridaycast.session import checkpoint
+from fridaycast.sources.tables import StoredTable
 
 
-class UpsertTable:
-    """One row per key: of all rows ever upserted, the one with the greatest ``order``.
+def keep_latest(rows: DataFrame, table: StoredTable, keys: Sequence[str], order: str, folder: str) -> DataStreamWriter:
+    """The job, checkpointed in ``folder``, after which ``table`` has each key's row with the greatest ``order``."""
+    writer = rows.writeStream.foreachBatch(lambda batch, _: upsert_latest(table, batch, list(keys), order))
+    return writer.option("checkpointLocation", folder)
 
-    A batch is written as it is and merged when the table is read, so it costs its own size and not the
-    table's. After ``max_batches`` the table is compacted. Neither the order of batches nor a batch that is
-    replayed after a failure can change the result.
-    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], max_batches: int = 16
-    ):
-        self._table = VersionedTable(spark, path)
-        self._keys = keys
-        self._order = order
-        self._max_batches = max_batches
-
-    def exists(self) -> bool:
-        return self._table.exists()
-
-    def read(self) -> DataFrame:
-        return latest_per_key(self._table.read(), self._keys, self._order)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch; the signature is that of ``foreachBatch``."""
-        if len(self._table.version().folders) >= self._max_batches:
-            self._table.replace(self.read(), "compacted")
-        self._table.append(rows, f"batch_{batch_id}")
+def upsert_latest(table: StoredTable, batch: DataFrame, keys: list[str], order: str) -> None:
+    """Store the rows of ``batch`` that are new or outrank the stored one, so a batch that comes again changes nothing.
+
+    A batch of new keys is appended. One that revises a stored row rewrites the table, as plain Parquet requires, so
+    such streams are best run on a schedule and not continuously.
+    """
+    arrived = latest_per_key(batch, keys, [order])
+    if not table.exists():
+        return table.replace(arrived)
+    arrived, stored = checkpoint(arrived), table.read()
+    rivals = stored.join(arrived, keys, "left_semi").select(*keys, F.col(order).alias("_stored"))
+    changes = checkpoint(arrived.join(rivals, keys, "left").where(F.isnull("_stored") | (F.col(order) > F.col("_stored"))))
+    if changes.where("_stored IS NOT NULL").isEmpty():
+        table.append(changes, unless_empty=True)
+    else:
+        table.replace(changes.drop("_stored").unionByName(stored.join(changes, keys, "left_anti")), "revised")

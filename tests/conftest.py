@@ -7,6 +7,8 @@ from fridaycast.plans.workspace import Workspace
 from fridaycast.session import get_session
 from tests.odd_tables import write_odd_tables
 
+STREAMING = "org.apache.spark.sql.execution.streaming.checkpointing"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +19,8 @@ def spark():
         # The tests run thousands of short jobs, for which the JVM's quick compiler alone is faster.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        # Without Hadoop's native library, the default manager starts several processes for each file of a stream.
+        "spark.sql.streaming.checkpointFileManagerClass": f"{STREAMING}.FileSystemBasedCheckpointFileManager",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, time, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -83,3 +84,16 @@ def setting(spark: SparkSession, name: str, value: str):
         yield
     finally:
         spark.conf.unset(name)
+
+
+@contextmanager
+def unreadable(root: str, *patterns: str):
+    """Deliberately corrupt the files that fit each pattern for a while, so that a job which opens one fails."""
+    found = [list(Path(root).glob(pattern)) for pattern in patterns]
+    assert all(found)
+    contents = {path: path.read_bytes() for paths in found for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -26,9 +26,11 @@ PLAIN_SQL = {
     prices.price_save_modes: prices_sql.STORE_BY_SAVE_MODE,
     prices.series_upsert: prices_sql.RESTATED_PRICES,
     prices.scheduled_refresh_replay: prices_sql.WEEKS_GAINED_BY_SATURDAY_RUNS,
+    prices.filed_refresh_replay: prices_sql.WEEKS_GAINED_BY_SATURDAY_RUNS,
     prices.price_history_scan: prices_sql.BARS_OF_STORED_TICKERS,
     prices.daily_closes: prices_sql.LAST_BAR_PER_DAY,
     prices.weekly_aggregates: prices_sql.WEEKLY_STATISTICS,
+    prices.custom_reducer_resample: prices_sql.WEEKLY_SPREADS_AND_DRAWDOWNS,
     prices.weekly_mean_sunday: prices_sql.SUNDAY_MEANS,
     prices.weekly_last_wide: prices_sql.LAST_VALUES_PER_WEEK,
     prices.series_gap_fill: prices_sql.REPAIRED_SERIES,
@@ -51,6 +53,7 @@ PLAIN_SQL = {
     company.fundamentals_table: company_sql.NEWEST_FUNDAMENTALS,
     company.weekly_company_signals: company_sql.WEEKLY_SIGNALS,
     archive.snapshot_catalog: archive_sql.SNAPSHOT_CATALOG,
+    archive.listed_snapshot_catalog: archive_sql.SNAPSHOT_CATALOG,
     archive.archive_ticker_discovery: archive_sql.ARCHIVED_TICKERS,
     archive.archive_validation: archive_sql.FILE_CHECKS,
     archive.price_snapshot_import: archive_sql.NEWEST_PRICE_SNAPSHOTS,
@@ -72,6 +75,8 @@ PLAIN_SQL = {
     forecasting.auto_forecast_backtest: forecasting_sql.AUTO_SELECT_BACKTEST,
     forecasting.custom_forecaster_backtest: forecasting_sql.MEAN_AND_TREND_BACKTEST,
     forecasting.forecaster_failure_isolation: forecasting_sql.GEOMETRIC_MEAN_BACKTEST,
+    forecasting.formula_failure_isolation: forecasting_sql.MOMENTUM_LEDGER,
+    forecasting.multi_step_backtest: forecasting_sql.FORECASTS_FOUR_WEEKS_AHEAD,
     forecasting.next_week_forecast: forecasting_sql.NEXT_WEEK_BASELINES,
     forecasting.forecast_with_track_record: forecasting_sql.TRACK_RECORDS,
     forecasting.multi_horizon_ensemble: forecasting_sql.ENSEMBLE_FORECASTS,
@@ -87,6 +92,9 @@ PLAIN_SQL = {
     stacking.feature_scaling: stacking_sql.FEATURE_SCALING,
     stacking.design_matrix: stacking_sql.DESIGN_ROWS,
     streaming.stream_weekly_close: streaming_sql.CLOSED_WEEKS,
+    streaming.stream_price_forecasts: streaming_sql.FORECASTS_WITH_GAPS_CARRIED,
+    streaming.stream_quiet_weeks: streaming_sql.FORECASTS_WITH_HALTS_CARRIED,
+    streaming.stream_archive_ingest: streaming_sql.EXPORTED_AND_LANDED_LINES,
     streaming.stream_ledger: streaming_sql.CONTINUED_LEDGER,
     streaming.stream_panel_revisions: market_sql.CURRENT_OBSERVATIONS,
     streaming.stream_feature_rows: streaming_sql.CURRENT_FEATURE_ROWS,

@@ -10,7 +10,7 @@ from fridaycast.forecasting.backtest import series_as_arrays
 from fridaycast.forecasting.baselines import LastValue, MovingAverage
 from fridaycast.forecasting.sarima import usable_orders
 from fridaycast.forecasting.sequence import SequenceModel
-from fridaycast.plans.ledger import adopt_ledger, build_ledger, refresh_ledger
+from fridaycast.plans.ledger import adopt_ledger, build_ledger, change_forecasters, refresh_ledger
 from fridaycast.plans.onboarding import onboard_tickers
 from fridaycast.plans.orders import adopt_orders, refresh_orders
 from fridaycast.plans.prices import adopt_prices
@@ -35,10 +35,11 @@ def test_building_and_refreshing_equals_building_later(spark, workspace, tmp_pat
 
     assert_same_rows(*(ledger.drop("entry_id", "run_ts").toArrow() for ledger in (refreshed, rebuilt)))
     assert refreshed.select("entry_id").distinct().count() == refreshed.count() == 14 + 6
-    latest, first = workspace.ledger.history()
-    assert latest.label == "run_20240203_090000" and latest.folders[0] == first.folders[0]
+    runs = workspace.ledger.runs()
+    assert len(runs) == 2 and workspace.ledger.folder().startswith("run_20240106_090000")
+    assert spark.read.parquet(runs[1]).count() == 8 and workspace.ledger.read_with_state()[1].count() == 4
     assert rows_of(refresh_ledger(workspace, prices, SECOND_RUN)) == rows_of(refreshed)
-    assert workspace.ledger.version() == latest
+    assert workspace.ledger.runs() == runs
 
 
 def test_an_order_found_on_a_young_series_is_not_kept(spark, workspace, tmp_path):
@@ -59,15 +60,21 @@ def test_a_model_that_cannot_be_loaded_loses_only_its_own_column(spark, workspac
     assert "corrupt: InvalidProtobuf" in caplog.text and "absent: FileNotFoundError" in caplog.text
 
 
-def test_forecasters_can_join_and_leave_a_running_ledger(spark, workspace, caplog):
-    prices = store_of(spark, A=random_walk(110, seed=0))
+def test_forecasters_can_join_a_running_ledger_but_leave_it_only_by_name(spark, workspace, tmp_path):
+    prices = store_of(spark, A=random_walk(110, seed=0)).where(F.col("week_end") != friday(108))
     last, average = {"last": LastValue()}, {"average": MovingAverage()}
     build_ledger(workspace, prices.where(F.col("week_end") < friday(106)), FIRST_RUN, forecasters=last)
     refresh_ledger(workspace, prices.where(F.col("week_end") < friday(108)), SECOND_RUN, forecasters=last | average)
-    ledger = refresh_ledger(workspace, prices.where(F.col("week_end") != friday(108)), SECOND_RUN, forecasters=average)
-    filled = ledger.orderBy("week_end").select("week_end", *map(F.isnotnull, ("last_pred", "average_pred"))).collect()
-    assert filled == [(friday(week), week < 108, week > 105) for week in (105, 106, 107, 109, 110)]
-    assert "stay empty: last_pred" in caplog.text
+    runs = workspace.ledger.runs()
+    with pytest.raises(ValueError, match="not given: last"):
+        refresh_ledger(workspace, prices, SECOND_RUN, forecasters=average)
+    assert workspace.ledger.runs() == runs
+
+    change_forecasters(workspace, prices, retire=["last"])
+    ledger = refresh_ledger(workspace, prices, SECOND_RUN, forecasters=average)
+    rebuilt = build_ledger(Workspace(spark, str(tmp_path / "other")), prices, SECOND_RUN, forecasters=average)
+    assert_same_rows(*(each.drop("entry_id", "run_ts").toArrow() for each in (ledger, rebuilt)))
+    assert rows_of(ledger.select("week_end")) == sorted([(friday(n),) for n in (105, 106, 107, 109, 110)], key=repr)
 
 
 def test_onboarding_adds_only_what_is_missing(spark, landing):
@@ -90,10 +97,10 @@ def test_onboarding_twice_adds_nothing_and_reports_unknown_tickers(spark, worksp
     adopt_ledger(workspace, table(spark, "forecast_ledger", []))
     options = {"tickers": ["a", "B", "GHOST"], "forecasters": {"last": LastValue()}}
     for _ in range(2):
-        versions = workspace.prices.version(), workspace.ledger.version()
+        versions = workspace.prices.runs(), workspace.ledger.runs()
         ledger = onboard_tickers(workspace, bars_of(spark, A=[7.0], B=[3.0, 4.0], C=[5.0]), FIRST_RUN, **options)
         assert rows_of(ledger.select("ticker", "last_pred")) == [("A", 1.0), ("B", 4.0)]
-    assert (workspace.prices.version(), workspace.ledger.version()) == versions
+    assert (workspace.prices.runs(), workspace.ledger.runs()) == versions
     assert "without prices (1): GHOST" in caplog.text
 
 

@@ -54,14 +54,14 @@ def test_tickers_without_bars_are_reported_and_the_rest_load(workspace, bars, ca
 
 def test_a_bad_load_leaves_the_store_untouched(spark, workspace, bars):
     adopt_prices(workspace, store_of(spark, A=[9.0]))
-    before = workspace.prices.version()
+    before = workspace.prices.runs()
     with pytest.raises(ValueError, match="no rows"):
         load_prices(workspace, bars.limit(0), RUN_DATE)
     with pytest.raises(ValueError, match="Unknown save mode"):
         load_prices(workspace, bars, RUN_DATE, mode="merge")
     with pytest.raises(ValueError, match="tz_name, close_price"):
         refresh_prices(workspace, bars.drop("tz_name", "close_price"), RUN_DATE)
-    assert workspace.prices.version() == before
+    assert workspace.prices.runs() == before
 
 
 def test_refreshing_the_market_in_steps_equals_one_load(spark, landing, workspace):

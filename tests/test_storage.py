@@ -13,12 +13,12 @@ from fridaycast.sources.document import publish_document, read_document, write_d
 from fridaycast.sources.exports import export_ledger, export_prices
 from fridaycast.sources.files import list_files, read_files, unpack_archive
 from fridaycast.sources.landed import read_landed
-from fridaycast.sources.versioned import VersionedTable
+from fridaycast.sources.tables import StoredTable
 from tests.helpers import friday, rows_of, setting, store_of, table
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path))
+    stored = StoredTable(spark, str(tmp_path))
     stored.replace(spark.range(3))
     with pytest.raises((PySparkException, Py4JJavaError)):
         stored.replace(spark.range(9).where(F.isnull(F.assert_true(F.col("id") < 8))))
@@ -26,7 +26,7 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
 
 
 def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path))
+    stored = StoredTable(spark, str(tmp_path))
     stored.replace(spark.range(1), "first")
     before = stored.read()
     stored.append(before.selectExpr("id + 1 AS id", "'unknown' AS extra"))
@@ -34,37 +34,41 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, tmp_path):
 
     stored.replace(stored.read().where("id = 1"))
     assert (rows_of(before), rows_of(stored.read())) == ([(0,)], [(1,)])
-    assert len(stored.retired_folders()) == 2
+    assert [folder.split("/")[-1][:5] for folder in stored.retired_folders()] == ["first"]
 
 
-def test_empty_appends_commit_nothing_and_many_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("fridaycast.sources.versioned.MAX_FOLDERS", 2)
-    stored = VersionedTable(spark, str(tmp_path))
+def test_runs_are_partitions_that_any_parquet_reader_understands(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
     for start, end in ((0, 1), (1, 1), (1, 2), (2, 3)):
-        stored.append(spark.range(start, end))
-    assert (stored.version().number, len(stored.version().folders)) == (3, 2)
-    assert rows_of(stored.read()) == [(0,), (1,), (2,)]
+        stored.append(spark.range(start, end), unless_empty=True)
+    assert len(stored.runs()) == 3 and rows_of(stored.read()) == [(0,), (1,), (2,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/{stored.folder()}/rows")) == [(0, 1), (1, 3), (2, 4)]
 
 
-def test_a_version_is_committed_only_once(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path))
+def test_an_empty_table_differs_from_none(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         stored.read()
     stored.replace(spark.range(0))
     assert stored.read().isEmpty()
-    with pytest.raises(Py4JJavaError, match="already exists"):
-        stored.commit(stored.version())
 
 
-def test_a_replace_from_a_stale_read_fails_and_can_be_retried(spark, tmp_path):
-    ours, theirs = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
-    ours.replace(spark.range(1))
-    stale = ours.read()
-    theirs.append(spark.range(1, 2))
-    with pytest.raises(Py4JJavaError, match="already exists"):
-        ours.replace(stale.selectExpr("id + 10 AS id"))
-    ours.replace(ours.read().selectExpr("id + 10 AS id"))
-    assert rows_of(theirs.read()) == [(10,), (11,)]
+def test_rows_state_and_note_of_a_run_count_together_or_not_at_all(spark, tmp_path):
+    def newest(written):
+        return written.agg(F.max("id"))
+
+    def stop(written):
+        raise OSError("lost the connection")
+
+    stored = StoredTable(spark, str(tmp_path))
+    stored.append(spark.range(2), newest, note="first")
+    with pytest.raises(OSError):
+        stored.append(spark.range(2, 3), stop, note="second")
+    assert (*map(rows_of, stored.read_with_state()), stored.note()) == ([(0,), (1,)], [(1,)], "first")
+    stored.append(spark.range(2, 3), newest)
+    assert (*map(rows_of, stored.read_with_state()), stored.note()) == ([(0,), (1,), (2,)], [(2,)], "first")
+    stored.replace(stored.read())
+    assert (stored.read_with_state()[1], stored.note()) == (None, "first")
 
 
 def test_a_landed_table_must_have_its_columns(spark, tmp_path):
@@ -74,8 +78,8 @@ def test_a_landed_table_must_have_its_columns(spark, tmp_path):
 
 
 def test_files_survive_a_round_trip(spark, tmp_path):
-    files = [("a/.hidden", "x"), ("a/b c/100% [d].csv.gz", "é\r\n"), ("a/empty", "")]
-    root = str(tmp_path / "an archive")
+    files = [("a/.hidden", "x"), ("a/b c/100% [d].csv.gz", "é\r\n"), ("a/empty+", "")]
+    root = str(tmp_path / "an [archive] 50%+")
     unpack_archive(spark.createDataFrame([*files, ("z/other", "")], ["file_path", "body"]), root)
     assert rows_of(read_files(list_files(spark, root, "a"), root)) == files
 
