@@ -1,6 +1,7 @@
 """The licence texts and notices that a scan looks for unless it is given others."""
 
 import json
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,9 @@ TEXTS = {
     **{spdx: _GNU_NOTICE.format(name=name, version=version) for spdx, (name, version) in _GNU_LICENCES.items()},
 }
 
-# One-line statements are every phrase combined with every name of a licence.
+# Short statements are every phrase combined with every name of a licence.
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
-PHRASES = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
+PHRASES = ["under", "under the terms of"]
 NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
@@ -91,11 +92,17 @@ NAMES = {
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of ``licence`` and ``text``. A licence has several: its text or notice, and one-line statements."""
-    pairs = [
-        *TEXTS.items(),
+    """Rows of ``licence``, ``text`` and ``threshold``. A licence has several: its full text, notice and statements.
+
+    A statement has to match whole, since the few words that it could do without may be the licence's name.
+    """
+    files = sorted(resources.files(__package__).joinpath("licence_texts").iterdir(), key=str)
+    texts = [*TEXTS.items(), *((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files)]
+    statements = [
         *((spdx, f"{phrase} {name}") for spdx, names in NAMES.items() for name in names for phrase in PHRASES),
         *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     ]
-    rows = json.dumps([{"licence": licence, "text": text} for licence, text in pairs])
-    return spark.range(1).select(F.inline(F.from_json(F.lit(rows), "array<struct<licence: string, text: string>>")))
+    rows = [{"licence": licence, "text": text} for licence, text in texts]
+    rows += [{"licence": licence, "text": text, "threshold": 1} for licence, text in statements]
+    schema = "array<struct<licence: string, text: string, threshold: double>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))

@@ -1,12 +1,12 @@
 """Licence texts and notices in documents, by the Dice coefficient over word bigrams.
 
-The coefficient of two bags of bigrams is twice the size of their intersection over the sum of their sizes. It can
-reach a threshold t only if the sizes are within a factor of (2 - t) / t, which rules out most pairs of a passage
-and a template before any bigram is counted. A licence may be a whole document or a small part of one, so whole
-texts, paragraphs, lines and *windows*, which are runs of consecutive lines, are all compared.
+The coefficient of two bags of bigrams is twice the size of their intersection over the sum of their sizes. A licence
+may be a whole document or any part of one, so templates are compared with *windows*: runs of consecutive words,
+whatever the line breaks.
 
-A window only gains by losing a first or last line that has no part in a bigram of the template. So it is enough to
-try the windows that start and end where the template's bigrams occur.
+A threshold t can be reached only if the sizes are within a factor of (2 - t) / t, and only if the intersection is as
+large as the lower of those bounds. That rules out most templates for a document, and then most places in it, before any
+window is scored. A *hit* is a bigram of the text that the template has, and the best windows start and end at hits.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from fridaycast.llm.documents import keyed, text_or_empty
 from fridaycast.llm.tables import MAX_BROADCAST_BYTES, saved
 from fridaycast.operators.joins import lookup_join
+from fridaycast.session import task_count
 
 WORD = r"[\p{L}\p{N}]+"
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 
-# From "Copyright (c) 2020" to the end of its sentence or line. Holders and years differ between copies of a licence.
-COPYRIGHT_NOTICE = r"copyright +(?:\(c\)|©|[0-9]{4})[^\n.]*"
+# "Copyright (c) 2020" and a holder's few words, if they end a sentence or line. They differ between copies.
+COPYRIGHT_NOTICE = r"copyright +(?:\(c\)|©|[0-9]{4})[^\n.]{0,80}+(?![^\n.])"
 
 # Spellings that licences treat as the same word.
 SPELLINGS = {"licence": "license", "https://": "http://", " & ": " and "}
@@ -28,40 +28,39 @@ SPELLINGS = {"licence": "license", "https://": "http://", " & ": " and "}
 INDEX_ROW_BYTES = 96
 ROUNDING_SLACK = 1e-9
 
+# Windows that may overlap are paired by the cells of this many words that they reach into.
+CELL_WORDS = 64
+
+BIGRAM = ["first", "second"]
+TEMPLATE = ["licence", "version", "threshold", "template_size", "min_size", "max_size"]
+
 
 def scan_licences(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Match every text, paragraph, line and window to the closest of the ``templates`` (``licence``, ``text``).
+    """Find the windows of every text that resemble one of the ``templates`` (``licence``, ``text``).
 
-    Returns per input row ``doc_id``, the best ``licence`` with its ``dice`` coefficient, both null if none reaches
-    ``threshold``, and the ``matches``: for each licence found, its best passage as ``scope`` and ``number``. Ties go
-    to the longer template and then to the first licence by name. Case, punctuation, copyright notices and some
-    spellings are ignored.
+    Returns per input row ``doc_id`` and the ``matches``: for each ``licence`` found, its window with the best
+    ``dice`` coefficient, from word ``start`` to before word ``end``. Matches with more bigrams in ``common`` come
+    first, so a whole licence outranks a phrase, and the first one's ``licence`` and ``dice`` are also columns.
 
-    A window has the ``number`` of its first line. Part of one licence often resembles another, so a window is no
-    further match if better ones already account for half of its words.
+    A template may have a ``threshold`` of its own. Part of one licence often resembles another, so a window is no
+    match if a better one covers half of it. Ties go to the longer template and then to the first licence by name.
+    Case, punctuation, copyright notices and some spellings are ignored, also in counting words.
 
     Null, empty and one-word texts or templates match nothing, nor do templates without a licence. Texts of any
-    length are read whole, repeated rows get the same result, and an empty table gives no rows.
+    length are read whole, in linear time. Repeated rows get the same result, other columns are not read whatever
+    their names, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = keyed(docs)
     index = saved(_index(templates, threshold), "licence-index")
-    size = F.sum(F.octet_length(F.concat("first", "second", "licence")) + INDEX_ROW_BYTES)
-    least, most, n_bytes = (value or 0 for value in index.agg(F.min("min_size"), F.max("max_size"), size).first())
-    passages = _passages(texts).where((F.size("words") - 1).between(least, most))
-    passing = _scores(passages, index, n_bytes).where(F.col("dice") >= threshold)
-    windows = _passing_windows(_hits(texts, index, n_bytes), threshold).withColumn("scope", F.lit("window"))
-
-    merit = F.struct((-F.col("dice")).alias("shortfall"), -F.col("template_size"), "licence", "scope", "number", "dice")
-    by_passage = passing.groupBy("doc_key", "scope", "number").agg(F.min(merit).alias("best"))
-    candidates = by_passage.select("doc_key", "best").union(_separate_windows(windows, merit))
-    by_licence = candidates.groupBy("doc_key", "best.licence").agg(F.min("best").alias("best"))
-    matches = F.transform(
-        F.sort_array(F.collect_list("best")),
-        lambda best: F.struct(*(best[name].alias(name) for name in ("licence", "dice", "scope", "number"))),
-    )
-    found = by_licence.groupBy("doc_key").agg(matches.alias("matches"))
+    n_bytes = index.agg(F.sum(F.octet_length(F.concat(*BIGRAM, "licence")) + INDEX_ROW_BYTES)).first()[0] or 0
+    windows = saved(_best_windows(_tiles(_hits(texts, index, n_bytes))), "licence-windows")
+
+    match = F.struct("licence", "dice", "common", "start", "end").alias("match")
+    by_licence = _uncovered(windows).groupBy("doc_key", "licence").agg(F.min(F.struct("merit", match)).alias("best"))
+    ranked = F.struct(-F.col("best.match.common"), "best.merit", "best.match")
+    found = by_licence.groupBy("doc_key").agg(F.sort_array(F.collect_list(ranked))["match"].alias("matches"))
     best = F.get("matches", 0)
     return texts.join(found, "doc_key", "left").select(
         "doc_id",
@@ -71,143 +70,101 @@ def scan_licences(docs: DataFrame, templates: DataFrame, threshold: float = 0.8)
     )
 
 
-def _normalised() -> Column:
+def _words() -> Column:
     text = F.regexp_replace(F.lower(text_or_empty()), COPYRIGHT_NOTICE, "")
     for variant, standard in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return text
+    return F.regexp_extract_all(text, F.lit(WORD), 0).alias("words")
 
 
-def _bigrams(passages: DataFrame, *keys: str) -> DataFrame:
+def _bigrams(worded: DataFrame, *keys: str) -> DataFrame:
     """A row of ``pos``, ``first`` and ``second`` for each bigram of ``words``, beside the ``size`` of the whole bag."""
     size = F.greatest(F.size("words") - 1, F.lit(0))
     pairs = F.arrays_zip(F.slice("words", 1, size), F.slice("words", 2, size))
-    sized = passages.select(*keys, "words", size.alias("size"))
+    sized = worded.select(*keys, "words", size.alias("size"))
     named = pairs.cast("array<struct<first: string, second: string>>")
     return sized.select(*keys, "size", F.posexplode(named)).select(*keys, "size", "pos", "col.*")
 
 
 def _index(templates: DataFrame, threshold: float) -> DataFrame:
-    """For each bigram, the templates that have it and the sizes of the passages that could match them."""
-    worded = templates.where(F.col("licence").isNotNull()).select(
-        "licence", F.regexp_extract_all(_normalised(), F.lit(WORD), 0).alias("words")
-    )
-    version = F.row_number().over(Window.partitionBy("licence").orderBy("words"))
-    bigrams = _bigrams(worded.distinct().withColumn("version", version), "licence", "version")
-    counted = bigrams.groupBy(bigrams.drop("pos").columns).agg(F.count("*").alias("in_template"))
-    factor = (2 - threshold) / threshold + ROUNDING_SLACK
+    """For each bigram, the templates that have it and the sizes of the windows that could match them."""
+    own = F.col("threshold") if "threshold" in templates.columns else F.lit(None)
+    limit = F.coalesce(own, F.lit(float(threshold))).alias("threshold")
+    worded = templates.where(F.col("licence").isNotNull()).select("licence", limit, _words()).distinct()
+    version = F.row_number().over(Window.partitionBy("licence").orderBy("words", "threshold"))
+    bigrams = _bigrams(worded.withColumn("version", version), "licence", "version", "threshold")
+    counted = bigrams.groupBy(bigrams.drop("pos").columns).agg(F.count("*").cast("int").alias("in_template"))
+    factor = (2 - F.col("threshold")) / F.col("threshold") + ROUNDING_SLACK
     bounds = {"min_size": F.ceil(F.col("size") / factor), "max_size": F.floor(F.col("size") * factor)}
     return counted.withColumns(bounds).withColumnRenamed("size", "template_size")
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """The ``words`` of each text, and of its paragraphs and lines where those divide it further."""
-    normalised = texts.select("doc_key", _normalised().alias("text"))
-    split = normalised.withColumns({"paragraphs": F.split("text", PARAGRAPH_BREAK), "lines": F.split("text", "\n")})
-    scopes = """map(
-        'text', array(text),
-        'paragraph', if(size(paragraphs) > 1, paragraphs, array()),
-        'line', if(size(lines) > 1, lines, array()))"""
-    scoped = split.select("doc_key", F.explode(F.expr(scopes)).alias("scope", "parts"))
-    parts = scoped.select("doc_key", "scope", F.posexplode("parts").alias("number", "part"))
-    # Taking the words out of a generator keeps Spark from extracting them once more for each filter on them.
-    words = F.explode(F.array(F.regexp_extract_all("part", F.lit(WORD), 0)))
-    return parts.withColumn("words", words).drop("part")
-
-
 def _look_up(bigrams: DataFrame, index: DataFrame, index_bytes: int) -> DataFrame:
     if index_bytes <= MAX_BROADCAST_BYTES:
-        return bigrams.join(F.broadcast(index), ["first", "second"])
-    return lookup_join(bigrams, index, ["first", "second"], "doc_key", "inner")
-
-
-def _scores(passages: DataFrame, index: DataFrame, index_bytes: int) -> DataFrame:
-    """The coefficient of each passage with each template of a fitting size with which it shares a bigram."""
-    passage = ["doc_key", "scope", "number"]
-    paired = _look_up(_bigrams(passages, *passage), index, index_bytes)
-
-    pair = [*passage, "size", "licence", "version", "template_size"]
-    fitting = paired.where(F.col("size").between(F.col("min_size"), F.col("max_size")))
-    common = F.least(F.size(F.collect_set("pos")), F.max("in_template"))
-    shared = fitting.groupBy(*pair, "first", "second").agg(common.alias("common"))
-    dice = 2 * F.sum("common") / (F.col("size") + F.col("template_size"))
-    return shared.groupBy(*pair).agg(dice.alias("dice"))
-
-
-def _placed_bigrams(texts: DataFrame) -> DataFrame:
-    """Each bigram of a text with the ``number`` of its line, and where in the words its lines ``start`` and ``end``."""
-    lines = F.transform(F.split(_normalised(), "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
-    by_word = texts.select("doc_key", F.explode(F.array(lines)).alias("lines")).selectExpr(
-        "doc_key",
-        "flatten(lines) AS first",
-        "flatten(transform(lines, (line, i) -> array_repeat(i, size(line)))) AS number",
-        "flatten(transform(lines, line -> slice(sequence(0, size(line)), 1, size(line)))) AS before",
-        "flatten(transform(lines, line -> slice(sequence(size(line), 0), 2, size(line)))) AS after",
-    )
-    second, after = (F.slice(name, 2, F.size("number")) for name in ("first", "after"))
-    shifted = by_word.withColumns({"second": second, "after": after})
-    bigrams = shifted.select("doc_key", F.posexplode(F.arrays_zip("first", "second", "number", "before", "after")))
-    bounds = ["pos - col.before AS start", "pos + 2 + col.after AS end"]
-    return bigrams.selectExpr("doc_key", "col.first", "col.second", "pos", "col.number", *bounds)
+        return bigrams.join(F.broadcast(index), BIGRAM)
+    return lookup_join(bigrams, index, BIGRAM, "doc_key", "inner")
 
 
 def _hits(texts: DataFrame, index: DataFrame, index_bytes: int) -> DataFrame:
-    """For each text and template, the template's bigrams in the text as sorted ``hits``, if there are enough.
+    """The ``pos`` of each hit, for the templates with which the text has enough bigrams in common.
 
-    A template has each bigram only so often. A hit is one too many for a window that reaches back to its ``rival``.
+    A template has each bigram only so often. A hit is one too many for a window that reaches back to its ``rival``,
+    and ``is_rival`` says whether it is that to a later hit within a window's reach.
     """
-    known = _look_up(_placed_bigrams(texts), index.select("first", "second").distinct(), index_bytes)
-    places = F.sort_array(F.collect_set(F.struct("pos", "number", "start", "end")))
-    by_bigram = known.repartition("doc_key").groupBy("doc_key", "first", "second").agg(places.alias("places"))
-
-    def with_rival(place: Column, i: Column) -> Column:
-        return place.withField("rival", F.coalesce(F.get("places", i - F.col("in_template"))["pos"], F.lit(-1)))
+    bigrams = _bigrams(texts.select("doc_key", _words()), "doc_key")
+    known = _look_up(bigrams, index.select(BIGRAM).distinct(), index_bytes).repartition("doc_key")
+    by_bigram = known.groupBy("doc_key", *BIGRAM).agg(F.sort_array(F.collect_set("pos")).alias("places"))
+    sized = by_bigram.withColumn("n_known", F.sum(F.size("places")).over(Window.partitionBy("doc_key")))
+    paired = _look_up(sized, index, index_bytes).where("n_known >= min_size")
 
-    paired = _look_up(by_bigram, index, index_bytes).withColumn("hits", F.transform("places", with_rival))
-    pairs = paired.groupBy("doc_key", "licence", "version", "template_size", "min_size", "max_size")
-    enough = pairs.agg(F.flatten(F.collect_list("hits")).alias("hits")).where(F.size("hits") >= F.col("min_size"))
-    return enough.withColumn("hits", F.sort_array("hits"))
+    common = F.sum(F.least(F.size("places"), "in_template")).over(Window.partitionBy("doc_key", "licence", "version"))
+    hits = """transform(places, (pos, i) -> struct(
+        pos AS pos,
+        coalesce(get(places, i - in_template), -1) AS rival,
+        (get(places, i + in_template) - pos <= max_size) IS TRUE AS is_rival))"""
+    enough = paired.withColumn("common", common).where("common >= min_size")
+    return enough.select("doc_key", *TEMPLATE, F.inline(F.expr(hits)))
 
 
-def _passing_windows(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The windows from the line of one of the ``hits`` to that of another whose coefficient reaches ``threshold``."""
+def _tiles(hits: DataFrame) -> DataFrame:
+    """The sorted ``hits`` within reach of the windows that start in one ``tile`` of ``max_size`` words, if enough.
 
-    def starting_at(first: Column, i: Column) -> Column:
-        start = first["start"]
-
-        def fits(hit: Column) -> Column:
-            return hit["end"] - start - 1 <= F.col("max_size")
-
-        def ending_at(last: Column, n_before: Column) -> Column:
-            dice = 2 * (n_before + 1) / (last["end"] - start - 1 + F.col("template_size"))
-            fields = {"number": first["number"], "start": start, "end": last["end"], "dice": dice}
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-        opens_line = ~F.get("hits", i - 1)["start"].eqNullSafe(start)
-        has_enough = fits(F.get("hits", i + F.col("min_size") - 1))
-        ahead = F.slice("hits", i + 1, F.least("max_size", F.size("hits")))
-        common = F.filter(ahead, lambda hit: fits(hit) & (hit["rival"] < start))
-        passing = F.filter(F.transform(common, ending_at), lambda window: window["dice"] >= threshold)
-        return F.when(opens_line & has_enough, passing).otherwise(F.array())
-
-    template = ["licence", "version", "template_size"]
-    windows = pairs.select("doc_key", *template, F.inline(F.flatten(F.transform("hits", starting_at))))
-    # Of the hits on a window's last line, only the last has counted them all.
-    return windows.groupBy("doc_key", *template, "number", "start", "end").agg(F.max("dice").alias("dice"))
-
-
-def _separate_windows(windows: DataFrame, merit: Column) -> DataFrame:
-    """As ``best``, the ``merit`` of each window that shares less than half its words with the better ones taken."""
+    A template's size bounds a tile, and the tiles of a long text go to many tasks.
+    """
+    own = F.expr("pos DIV max_size")
+    tiled = hits.withColumn("tile", F.explode(F.array(own - 1, own))).where("tile >= 0")
+    spread = tiled.repartition(task_count(hits.sparkSession), "doc_key", "licence", "tile")
+    return spread.groupBy("doc_key", *TEMPLATE, "tile").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "rival", "is_rival"))).alias("hits"),
+        F.expr("count_if(rival < tile * max_size) AS common"),
+    ).where("common >= min_size")
 
-    def take(taken: Column, window: Column) -> Column:
-        def add_overlap(total: Column, other: Column) -> Column:
-            overlap = F.least(window["end"], other["end"]) - F.greatest(window["start"], other["start"])
-            return total + F.greatest(overlap, F.lit(0))
 
-        is_new = 2 * F.aggregate(taken, F.lit(0), add_overlap) < window["end"] - window["start"]
-        return F.when(is_new, F.concat(taken, F.array(window))).otherwise(taken)
+def _best_windows(tiles: DataFrame) -> DataFrame:
+    """Of a template's passing windows that start within half its size of each other, the one with the best ``merit``.
 
-    best_first = F.sort_array(F.collect_list(F.struct(merit.alias("best"), "start", "end")))
-    ranked = windows.groupBy("doc_key").agg(best_first.alias("windows"))
-    separate = F.aggregate("windows", F.slice("windows", 1, 1), take)
-    return ranked.select("doc_key", F.inline(separate)).select("doc_key", "best")
+    A window only gains by taking in a hit just before it, unless that is one too many. So most hits start none.
+    """
+    opens = "(get(hits, i - 1).pos = first.pos - 1 AND NOT get(hits, i - 1).is_rival) IS NOT TRUE"
+    has_enough = "get(hits, int(i + min_size - 1)).pos < first.pos + max_size"
+    counted = "filter(hits, hit -> hit.pos >= first.pos AND hit.rival < first.pos)"
+    window = "struct(2 * (n + 1) / (last.pos + 1 - first.pos + template_size), n + 1, first.pos, last.pos + 2)"
+    best = f"array_max(transform({counted}, (last, n) -> {window}))"
+    starts_here = f"first.pos DIV max_size = tile AND {opens} AND {has_enough}"
+    windows = f"transform(hits, (first, i) -> IF({starts_here}, {best}, NULL))"
+    scored = tiles.selectExpr("doc_key", *TEMPLATE, f"inline({windows}) AS (dice, common, start, end)")
+
+    merit = F.struct(-F.col("dice"), -F.col("template_size"), "licence", "version", "start").alias("merit")
+    passing = scored.where("dice >= threshold")
+    near = passing.groupBy("doc_key", "licence", "version", F.expr("2 * start DIV template_size"))
+    best_near = near.agg(F.min(F.struct(merit, "dice", "common", "start", "end")).alias("best"))
+    return best_near.select("doc_key", "licence", "best.*")
+
+
+def _uncovered(windows: DataFrame) -> DataFrame:
+    """The windows of which no better one covers half. One that does covers their middle."""
+    cells = F.expr(f"explode(sequence(start DIV {CELL_WORDS}, end DIV {CELL_WORDS})) AS other_cell")
+    others = windows.select(cells, F.struct("doc_key", "merit", "start", "end").alias("other"))
+    covers = f"""doc_key = other.doc_key AND (start + end) DIV {2 * CELL_WORDS} = other_cell AND other.merit < merit
+        AND 2 * (least(end, other.end) - greatest(start, other.start)) >= end - start"""
+    return windows.join(others, F.expr(covers), "left_anti")
