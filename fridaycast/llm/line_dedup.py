@@ -2,8 +2,8 @@
 
 A line that occurs once is in no repeat, so it cuts its document like a sentinel. What remains are *stretches* of
 repeated lines. Of equal stretches all but the first go whole, and the distinct ones are suffix-sorted together.
-Neighbouring suffixes that share a long enough prefix form an LCP interval, which holds all copies of one run.
-Every member of an interval but the earliest is a later copy, and overlapping copies join into maximal runs.
+Neighbouring suffixes that share a prefix form an LCP interval, which holds all copies of one run. The deepest
+interval in which a suffix is not the earliest gives the longest run that it repeats, and the maximal ones are deleted.
 """
 
 from functools import reduce
@@ -12,9 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fridaycast.llm.documents import keyed
-from fridaycast.llm.suffix_array import SUFFIX, suffix_array
-from fridaycast.llm.tables import join_groups, merged_spans, saved, with_running_total
+from fridaycast.llm.documents import id_of, keyed
+from fridaycast.llm.suffix_array import SUFFIX, longest_earlier_matches, suffix_array
+from fridaycast.llm.tables import join_groups, saved
 
 # Blank lines stay attached to the line above them, so they neither count towards a run nor interrupt one.
 LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
@@ -29,11 +29,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
     Earlier means in a document with a smaller id, or higher up in the same one. Copies may overlap, never cross
     documents, and are judged on the input. Lines are compared without the whitespace around them. Returns per input
-    row ``doc_id``, ``n_lines``, the maximal deleted ``spans`` of line numbers, and the remaining ``text``.
+    row ``doc_id``, ``n_lines``, the maximal deleted ``spans`` of line numbers, and the remaining ``text``. ``runs``
+    lists the repeats that make up the spans: each is the longest that occurred before as a whole, and comes with the
+    ``source_id`` and ``source_line`` of such an earlier copy.
 
     Null, empty and blank texts count as one line that repeats nothing; a null text comes back empty. Texts of any
     length are read whole. Repeated rows are one document, so they do not erase each other. A null id comes last,
-    and an empty table gives no rows.
+    other columns are not read whatever their names, and an empty table gives no rows.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
@@ -44,19 +46,20 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     place = F.struct("doc_key", "first_line")
     firsts = stretches.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n_rows"))
     marked = join_groups(stretches, firsts, ["digest"], ["doc_key", "first_line"])
-    whole_copies = marked.where(place != F.col("earliest")).select("doc_key", *_span("first_line", F.size("ids")))
+    whole_copies = marked.where(place != F.col("earliest")).select(*_run(place, F.size("ids"), F.col("earliest")))
     distinct = marked.where(place == F.col("earliest")).select("doc_key", "first_line", "ids", "chars")
     distinct = saved(distinct.withColumn("sequence", F.monotonically_increasing_id()), "distinct-stretches")
 
-    deleted = merged_spans(whole_copies.union(_later_copies(distinct, min_lines, min_chars)), ["doc_key"])
-    cut = lined.join(deleted, "doc_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    deleted = _maximal_runs(whole_copies.union(_later_copies(distinct, min_lines, min_chars)))
+    cut = lined.join(deleted, "doc_key", "left")
+    cut = cut.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "runs")})
     kept = F.zip_with(
         F.array_prepend(F.col("spans.end"), 0),
         F.array_append(F.col("spans.start"), F.size("lines")),
         lambda start, end: F.slice("lines", start + 1, end - start),
     )
     text = F.array_join(F.flatten(kept), "\n")
-    return cut.select("doc_id", F.size("lines").cast("long").alias("n_lines"), "spans", text.alias("text"))
+    return cut.select("doc_id", F.size("lines").cast("long").alias("n_lines"), "spans", text.alias("text"), "runs")
 
 
 def _trimmed(line: Column) -> Column:
@@ -69,8 +72,21 @@ def _digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, LINE_ID_BYTES)
 
 
-def _span(start: str, n_lines: Column) -> list[Column]:
-    return [F.col(start).alias("start"), (F.col(start) + n_lines).alias("end")]
+def _run(place: Column, n_lines: Column, source: Column) -> list[Column]:
+    start = place["first_line"]
+    origin = [id_of(source["doc_key"]).alias("source_id"), source["first_line"].alias("source_line")]
+    return [place["doc_key"].alias("doc_key"), start.alias("start"), (start + n_lines).alias("end"), *origin]
+
+
+def _maximal_runs(runs: DataFrame) -> DataFrame:
+    """Each document's ``runs`` that lie within no other, in order, and the ``spans`` that they cover together."""
+    above = Window.partitionBy("doc_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    maximal = runs.withColumn("reach", F.max("end").over(above)).where("reach IS NULL OR end > reach")
+    listed = maximal.groupBy("doc_key").agg(F.sort_array(F.collect_list(F.struct(*runs.columns[1:]))).alias("runs"))
+    starts = "filter(runs, (run, i) -> (run.start <= get(runs, i - 1).end) IS NOT TRUE)"
+    ends = "filter(runs, (run, i) -> (run.end >= get(runs, i + 1).start) IS NOT TRUE)"
+    spans = f"zip_with({starts}, {ends}, (first, last) -> struct(first.start AS start, last.end AS end))"
+    return listed.withColumn("spans", F.expr(spans))
 
 
 def _stretches(lined: DataFrame) -> DataFrame:
@@ -98,27 +114,12 @@ def _stretches(lined: DataFrame) -> DataFrame:
 
 
 def _later_copies(stretches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The spans of all later copies of runs of up to ``min_lines`` lines. Between them they cover the longer runs."""
-    depths = f"""transform(chars, (first, i) -> filter(
-        sequence(1, least({min_lines}, size(chars) - i)),
-        depth -> depth = {min_lines} OR aggregate(slice(chars, i + 1, depth), 0, (a, b) -> a + b) >= {min_chars}))"""
-    runs = stretches.select("sequence", "doc_key", "first_line", F.posexplode(F.expr(depths)).alias("offset", "depths"))
-    symbols = stretches.select("sequence", F.posexplode("ids").alias("offset", "symbol"))
-    n_suffixes = symbols.count()
-
-    # The suffix array is laid out once per depth. An interval opens wherever the LCP falls short of the depth.
-    entries = suffix_array(symbols).join(runs, SUFFIX).withColumn("depth", F.explode("depths"))
-    entries = entries.select(
-        ((F.col("depth") - 1).cast("long") * n_suffixes + F.col("position")).alias("position"),
-        (F.col("lcp") < F.col("depth")).cast("long").alias("opens"),
-        "doc_key",
-        (F.col("first_line") + F.col("offset")).alias("line"),
-        "depth",
-    )
-    entries = saved(entries, "suffix-array")
-    entries = saved(with_running_total(entries, "opens", "position", min_lines * n_suffixes, "interval"), "intervals")
-
-    place = F.struct("doc_key", "line")
-    intervals = entries.groupBy("interval").agg(F.min(place).alias("earliest"), F.count("*").alias("n_rows"))
-    members = join_groups(entries, intervals.where("n_rows > 1"), ["interval"], ["position"])
-    return members.where(place != F.col("earliest")).select("doc_key", *_span("line", F.col("depth")))
+    """For each line, the longest run from it that also starts earlier, if that has the ``least`` lines to count."""
+    least = f"""transform(chars, (first, i) -> array_min(filter(
+        sequence(1, {min_lines}),
+        n -> n = {min_lines} OR aggregate(slice(chars, i + 1, n), 0, (a, b) -> a + b) >= {min_chars})))"""
+    lines = stretches.select("sequence", "doc_key", "first_line", F.posexplode(F.expr(least)).alias("offset", "least"))
+    places = lines.selectExpr(*SUFFIX, "struct(doc_key, first_line + offset AS first_line, least) AS place")
+    array = suffix_array(stretches.select("sequence", F.posexplode("ids").alias("offset", "symbol")))
+    matches = longest_earlier_matches(array.join(places, SUFFIX), "place").where("length >= place.least")
+    return matches.select(*_run(F.col("place"), F.col("length"), F.col("source")))

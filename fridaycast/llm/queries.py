@@ -125,14 +125,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the runs of lines that occurred before."""
+    """What is left of each document without the runs of lines that occurred before, and its longest such run."""
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
+    lengths = F.transform("runs", lambda run: run["end"] - run["start"])
+    longest = F.get("runs", F.array_position(lengths, F.array_max(lengths)).cast("int") - 1)
     return cleaned.select(
         "doc_id",
         "n_lines",
         covered_by_spans().alias("n_removed"),
-        F.size("spans").cast("long").alias("n_runs"),
+        F.size("spans").cast("long").alias("n_spans"),
         F.sha2("text", 256).alias("kept_sha256"),
+        F.size("runs").cast("long").alias("n_runs"),
+        F.coalesce(F.array_max(lengths), F.lit(0)).cast("long").alias("longest_run"),
+        longest["source_id"].alias("longest_source_id"),
     )
 
 

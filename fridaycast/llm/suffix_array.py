@@ -1,14 +1,17 @@
-"""A suffix array over many sequences of symbols, with its LCP array, by distributed prefix doubling."""
+"""A suffix array over many sequences of symbols, with its LCP array and intervals, by distributed prefix doubling."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fridaycast.llm.tables import saved
+from fridaycast.llm.tables import join_groups, saved, with_running_total
 from fridaycast.operators.ranking import with_position
 from fridaycast.session import task_count
 
 SUFFIX = ["sequence", "offset"]
 
+# Each step of the search for LCP intervals cuts a range of depths into this many parts.
+DEPTH_PARTS = 8
+
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
     """Sort the suffixes of all sequences, given one ``symbol`` for each ``sequence`` and ``offset``.
@@ -35,6 +38,44 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     return measured.union(pairs.where("room = 0")).select(*SUFFIX, "position", "lcp")
 
 
+def longest_earlier_matches(array: DataFrame, place: str) -> DataFrame:
+    """For each suffix of ``array`` that shares a prefix with one of a smaller ``place``: the longest such ``length``.
+
+    ``source`` is the smallest place at which that prefix starts.
+
+    An LCP interval of depth d is a maximal range of the array whose suffixes share d symbols. A suffix's longest
+    earlier match is d long if it is the earliest in its interval of depth d + 1, but not in that of depth d. Depths
+    are narrowed from the top down. A row stands for an interval at the far end of its range of depths, and is kept
+    only if it merges with a neighbour within that range, so there are never more than two rows for each suffix.
+    """
+    after = array.selectExpr("position - 1 AS position", "lcp AS lcp_after")
+    rows = array.join(after, "position", "left").fillna(0, "lcp_after").withColumn("depth", F.lit(1))
+    rows = saved(rows.select("position", "depth", "lcp", "lcp_after", place), "suffix-array")
+    last, deepest = (value or 0 for value in rows.agg(F.max("position"), F.max("lcp")).first())
+    steps = [DEPTH_PARTS**power for power in range(deepest.bit_length()) if DEPTH_PARTS**power < deepest]
+    for step in reversed(steps):
+        parts = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DEPTH_PARTS - 1))))
+        moved = {"position": F.expr(f"position + part * {last + 1}L"), "depth": F.expr(f"depth + part * {step}")}
+        reaching = parts.withColumns(moved).where("greatest(lcp, lcp_after) >= depth")
+        numbered = _with_interval(reaching, f"depth + {step}", DEPTH_PARTS * (last + 1))
+        merged = numbered.groupBy(F.col("interval").alias("position")).agg(
+            *(F.min(name).alias(name) for name in ("depth", "lcp", "lcp_after", place))
+        )
+        rows = saved(merged.where("greatest(lcp, lcp_after) >= depth"), "child-intervals")
+        last = rows.agg(F.max("position")).first()[0]
+
+    children = saved(_with_interval(rows, "depth", last + 1), "intervals")
+    parents = children.groupBy("interval").agg(F.min(place).alias("source"), F.count("*").alias("n_rows"))
+    later = join_groups(children, parents, ["interval"], ["position"]).where(F.col(place) != F.col("source"))
+    return later.select(place, F.col("depth").alias("length"), "source")
+
+
+def _with_interval(rows: DataFrame, depth: str, n_positions: int) -> DataFrame:
+    """Number the LCP intervals of that ``depth``. One opens wherever the LCP falls short of it."""
+    opening = rows.withColumn("opens", F.expr(f"bigint(lcp < {depth})"))
+    return with_running_total(opening, "opens", "position", n_positions, "interval")
+
+
 def _rank_levels(symbols: DataFrame) -> list[DataFrame]:
     """Level k ranks every suffix by its first 2**k symbols. The last level tells all different suffixes apart."""
     in_sequence = Window.partitionBy("sequence").orderBy("offset")

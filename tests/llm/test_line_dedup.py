@@ -50,7 +50,37 @@ def by_brute_force(rows, min_lines, min_chars):
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 100), (2, 100), (4, 70)])
 def test_deleted_lines_equal_those_of_remembering_every_run(spark, min_lines, min_chars):
     cleaned = remove_repeated_lines(documents(spark, ROWS), min_lines, min_chars)
-    assert unordered(cleaned) == unordered(by_brute_force(ROWS, min_lines, min_chars))
+    assert unordered(cleaned.drop("runs")) == unordered(by_brute_force(ROWS, min_lines, min_chars))
+
+
+def bare_lines(text):
+    return [line.strip(" \t\n\v\f\r") for line in split_lines(text)]
+
+
+def maximal_runs(texts):
+    """Compare the lines from each line on with those from every earlier equal line."""
+    earlier, runs = {}, {doc_id: [] for doc_id in texts}
+    for doc_id, text in sorted(texts.items()):
+        lines = bare_lines(text)
+        for start, line in enumerate(lines):
+            others = earlier.setdefault(line, []) if line else []
+            end = start + max((len(commonprefix([lines[start:], other])) for other in others), default=0)
+            if end > max([start, *(reach for _, reach in runs[doc_id])]):
+                runs[doc_id].append((start, end))
+            others.append(lines[start:])
+    return runs
+
+
+def test_runs_are_the_longest_earlier_matches_and_name_a_true_source(spark):
+    passage = [f"line {number}" for number in range(90)]
+    texts = {doc_id: "\n".join(Random(doc_id).choices("ab", k=doc_id)) for doc_id in range(1, 30)}
+    texts |= {40 + n: "\n".join(passage[n * 7 : 90 - n] + passage[: n * 9]) for n in (3, 0, 1, 8)} | {50: "a\n" * 70}
+    expected = maximal_runs(texts)
+    for row in remove_repeated_lines(documents(spark, list(texts.items()))).collect():
+        assert [run[:2] for run in row.runs] == expected[row.doc_id]
+        for start, end, source_id, line in row.runs:
+            assert (source_id, line) < (row.doc_id, start)
+            assert bare_lines(texts[source_id])[line:][: end - start] == bare_lines(texts[row.doc_id])[start:end]
 
 
 def test_a_short_footer_stays_only_in_the_first_document(spark):
