@@ -1,5 +1,6 @@
 """Texts as NumPy arrays, a batch at a time, for the operators that score or tag words."""
 
+import unicodedata
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
@@ -18,8 +19,9 @@ BATCH_BYTES = 1 << 20
 # An odd multiplier for polynomial hashes modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
-# Character tables cover the basic plane. Later code points are read as its last one, which is no letter.
+# Character tables cover the basic plane. Later code points are read as a stand-in from it.
 PLANE_SIZE = 1 << 16
+IDEOGRAPHS = range(0x4E00, 0xA000)
 IS_ALPHANUMERIC = np.array([chr(point).isalnum() for point in range(PLANE_SIZE)])
 LOWER_CASE = np.array([ord(chr(point).lower()[0]) for point in range(PLANE_SIZE)], np.uint16)
 
@@ -45,9 +47,19 @@ def map_texts(function: Callable[[list[str]], Sequence], result_type: str) -> Co
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' code points, with a line feed before and after each text, and the index at which each starts."""
-    points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
-    offsets = np.cumsum([1, *(len(text) + 1 for text in texts)])[:-1]
-    return np.minimum(points, PLANE_SIZE - 1).astype(np.intp), offsets
+    points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
+    beyond = np.flatnonzero(points >= PLANE_SIZE)
+    distinct, which = np.unique(points[beyond], return_inverse=True)
+    points[beyond] = np.array([_stand_in(chr(point)) for point in distinct], np.intp)[which]
+    return points, np.cumsum([1, *(len(text) + 1 for text in texts)])[:-1]
+
+
+def _stand_in(character: str) -> int:
+    """A mathematical or other styled letter is its plain form, any other letter an ideograph, and the rest a symbol."""
+    plain = unicodedata.normalize("NFKC", character)
+    if len(plain) == 1 and ord(plain) < PLANE_SIZE:
+        return ord(plain)
+    return IDEOGRAPHS[ord(character.lower()[0]) % len(IDEOGRAPHS)] if character.isalnum() else PLANE_SIZE - 1
 
 
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

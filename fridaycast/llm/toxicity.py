@@ -33,6 +33,9 @@ PAIR_DISTANCES = (1, 2, 3)
 # A word also counts as its first letters, which lets the rare forms of an inflected word share their evidence.
 STEM_LETTERS = (4, 6)
 
+# A text scores as its worst window of this many words. Windows overlap by half.
+WINDOW_WORDS = 512
+
 THRESHOLD = 0.5
 MAX_WEIGHTS = 1_000_000
 SIEVE_BITS = 20
@@ -47,17 +50,34 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        shift = np.uint64(64 - SIEVE_BITS)
+        """The highest score of each text and its windows, so that no amount of clean text hides a toxic passage."""
+        owners, words, features = self._found(texts)
+        logits = np.full(len(texts), self.bias) + self._sums(owners, features, len(texts))
+
+        # A feature lies in the window that begins in its own half and in the one before, if that is in its text.
+        half = words // (WINDOW_WORDS // 2)
+        starts = np.concatenate([half, np.maximum(half - 1, 0)])
+        windows, which = np.unique((np.tile(owners, 2) << 32) + starts, return_inverse=True)
+        np.maximum.at(logits, windows >> 32, self.bias + self._sums(which, np.tile(features, 2), len(windows)))
+        return sigmoid(logits)
+
+    def _found(self, texts: Sequence[str]) -> np.ndarray:
+        """For each occurrence of a feature of the model: its text, the number of its last word there, and its index."""
+        shift, found = np.uint64(64 - SIEVE_BITS), []
         sieve = np.zeros(1 << SIEVE_BITS, bool)
         sieve[self.features >> shift] = True
-        logits = np.full(len(texts), self.bias)
-        for owners, hashes in _grams(texts):
+        for distance, owners, hashes in _grams(texts):
             likely = np.flatnonzero(sieve[(hashes >> shift).view(np.int64)])
             at = np.searchsorted(self.features, hashes[likely]).clip(max=len(self.features) - 1)
             known = self.features[at] == hashes[likely]
-            owner, feature = np.divmod(np.unique(owners[likely[known]] * MAX_WEIGHTS + at[known]), MAX_WEIGHTS)
-            logits += np.bincount(owner, self.weights[feature], len(texts))
-        return sigmoid(logits)
+            owner, firsts = owners[likely[known]], np.searchsorted(owners, np.arange(len(texts)))
+            found.append([owner, likely[known] - firsts[owner] + distance, at[known]])
+        return np.hstack(found)
+
+    def _sums(self, groups: np.ndarray, features: np.ndarray, n_groups: int) -> np.ndarray:
+        """Each group's summed weights. A feature counts once in a group, however often it occurs."""
+        group, feature = np.divmod(np.unique(groups * MAX_WEIGHTS + features), MAX_WEIGHTS)
+        return np.bincount(group, self.weights[feature], n_groups)
 
 
 def fit_toxicity(
@@ -97,8 +117,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per input row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
-    Only the text counts, and all of it, however long. Null and empty texts get the score of the bias, repeated
-    rows get equal scores, and an empty table gives no rows.
+    Only the text counts, and all of it, however long; other columns may have any names. Null and empty texts get the
+    score of the bias, repeated rows get equal scores, and an empty table gives no rows.
     """
     scored = docs.select("doc_id", _score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -111,7 +131,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def feature_sets(texts: Sequence[str]) -> list[np.ndarray]:
     """The distinct features of each text."""
-    kinds = [np.split(hashes, np.searchsorted(owners, np.arange(1, len(texts)))) for owners, hashes in _grams(texts)]
+    kinds = [np.split(hashes, owners.searchsorted(np.arange(1, len(texts)))) for _, owners, hashes in _grams(texts)]
     return [np.unique(np.concatenate(parts)) for parts in zip(*kinds)]
 
 
@@ -120,20 +140,20 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return map_texts(lambda texts: ToxicityModel(**shared.value).scores(texts), "double")
 
 
-def _grams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words, their stems and each kind of pair: the text in which each occurs, and its hash."""
+def _grams(texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For words, their stems and each kind of pair: its distance, the text in which each occurs, and its hash."""
     points, offsets = code_points(texts)
     starts, ends = true_runs(IS_ALPHANUMERIC[points])
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets), append=len(starts)))
     stem_ends = (np.minimum(ends, starts + letters) for letters in STEM_LETTERS)
     words, *stems = span_hashes(LOWER_CASE[points], starts, np.stack([ends, *stem_ends]))
-    yield owners, words
+    yield 0, owners, words
     for letters, hashes in zip(STEM_LETTERS, stems):
-        yield owners, scrambled(hashes + np.uint64(letters))
+        yield 0, owners, scrambled(hashes + np.uint64(letters))
     for distance in PAIR_DISTANCES:
         together = owners[:-distance] == owners[distance:]
         pairs = scrambled(words[:-distance] + np.uint64(distance)) ^ words[distance:]
-        yield owners[distance:][together], pairs[together]
+        yield distance, owners[distance:][together], pairs[together]
 
 
 def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:

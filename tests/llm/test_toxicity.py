@@ -50,6 +50,52 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.scores(["filler " * 300_000 + "grobnik zwerf", "filler " * 300_000]).round().tolist() == [1, 0]
 
 
+def test_clean_text_cannot_outweigh_a_toxic_passage():
+    polite = [f"kind{number}" for number in range(3_000)]
+    features = np.unique(np.concatenate(feature_sets(["grobnik", *polite])))
+    weights = np.where(np.isin(features, feature_sets(["grobnik"])[0]), 3.0, -0.005)
+    texts = [" ".join([*polite[:at], "grobnik", *polite[at:]]) for at in (0, 255, 256, 1_700, 3_000)]
+    assert weights.sum() < 0
+    assert ToxicityModel(features, weights, -1.0).scores([*texts, " ".join(polite)]).round().tolist() == [1] * 5 + [0]
+
+
+def test_styled_and_rare_letters_are_letters(model):
+    assert model.scores(["𝐠𝐫𝐨𝐛𝐧𝐢𝐤 𝖹𝗐𝖾𝗋𝖿"]) == model.scores(["grobnik zwerf"]) > 0.5
+    one, other, emoji = feature_sets(["𠀀𠀁", "𠀂𠀃", "😀"])
+    assert len(one) and not np.isin(one, other).any() and not len(emoji)
+
+
+def test_the_learner_equals_a_plain_loop_over_coordinates():
+    random, learner = Random(0), Ftrl(l1=0.05, l2=0.1, epochs=3, min_examples=1, dropout=0)
+    examples = [sorted(random.sample(range(12), 4)) for _ in range(40)]
+    toxic = [int(0 in example or 1 in example) for example in examples]
+
+    def log_share(feature, label):
+        having = sum(feature in example for example, own in zip(examples, toxic) if own == label)
+        return np.log(having / (toxic.count(label) + 1) + learner.smoothing / (len(toxic) + 2))
+
+    def weight(i, epoch):
+        l1, l2 = (0, 0) if i == "bias" else (learner.l1 * epoch, learner.l2 * epoch)
+        rate = learner.alpha / (learner.beta + n[i] ** 0.5)
+        return 0 if abs(z[i]) <= l1 else (np.sign(z[i]) * l1 - z[i]) / (1 / rate + l2)
+
+    x = {feature: log_share(feature, 1) - log_share(feature, 0) for feature in range(12)} | {"bias": 1}
+    z, n, order = dict.fromkeys(x, 0), dict.fromkeys(x, 0), np.random.default_rng(learner.seed)
+    for epoch in (1, 2, 3):
+        for row in order.permutation(40):
+            order.random(5)
+            w = {i: weight(i, epoch) for i in [*examples[row], "bias"]}
+            miss = 1 / (1 + np.exp(-sum(w[i] * x[i] for i in w))) - toxic[row]
+            for i in w:
+                gradient = miss * x[i]
+                z[i] += gradient - ((n[i] + gradient**2) ** 0.5 - n[i] ** 0.5) / learner.alpha * w[i]
+                n[i] += gradient**2
+
+    features, weights, bias = learner.fit(list(np.array(examples)), np.array(toxic))
+    expected = {i: weight(i, 3) * x[i] for i in x if weight(i, 3)}
+    assert dict(zip(features.tolist(), weights)) | {"bias": bias} == pytest.approx(expected) and len(expected) < 13
+
+
 def test_a_score_is_the_sum_over_the_texts_own_features(model):
     texts = [message(number) for number in range(40)] + ["", "grobnik", "vexlow vexlow"]
     logits = [model.weights[np.isin(model.features, feature_sets([text])[0])].sum() for text in texts]
