@@ -24,6 +24,7 @@ TEMPLATES = {
     "makeup": (0,),
     "before": (0,),
     "after": (0,),
+    "echo": (0, 1),
 }
 MIN_OCCURRENCES = 3
 
@@ -35,15 +36,9 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int, by_pattern: boole
 
 @dataclass(frozen=True)
 class Tagger:
-    """Tag 0 is outside any span. Tags 2k + 1 and 2k + 2 begin and continue a span of the k-th kind.
-
-    A chain cannot count, and may run on through repetitive text. So a span of more than ``max_tokens``, which is one
-    more than the longest labelled span, is decoded again under that limit. If any part of it is still tagged, the
-    whole span is reported, however long it is.
-    """
+    """Tag 0 is outside any span. Tags 2k + 1 and 2k + 2 begin and continue a span of the k-th kind."""
 
     kinds: list[str]
-    max_tokens: int
     vocabularies: dict[str, np.ndarray]
     crf: Crf
 
@@ -65,46 +60,18 @@ class Tagger:
         source, target = np.indices((2 * len(kinds) + 1,) * 2)
         allowed = (target == 0) | (target % 2 == 1) | (source == target) | (source == target - 1)
         features, n_features = _features(tokens, vocabularies)
-        max_tokens = max((last - first + 2 for first, last in _tagged_runs(tags)), default=0)
-        return cls(kinds, max_tokens, vocabularies, train(features, n_features, tokens.line_lengths, tags, allowed))
+        return cls(kinds, vocabularies, train(features, n_features, tokens.line_lengths, tags, allowed))
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         tokens = tokenize(texts)
         features = _features(tokens, self.vocabularies)[0]
         tags = self.crf.decode(features, tokens.line_lengths, OUTSIDE_MARGIN)
-        ends_line = np.zeros(len(tags), bool)
-        ends_line[np.cumsum(tokens.line_lengths) - 1] = True
-
-        def is_confirmed(first: int, last: int) -> bool:
-            before = 0 if ends_line[first - 1] else tags[first - 1]
-            after = None if ends_line[last] else tags[last + 1]
-            return self._has_span_under_limit(features[:, first : last + 1], before, after)
-
         found = [[] for _ in texts]
         for first, last in _tagged_runs(tags):
-            if last - first < self.max_tokens or is_confirmed(first, last):
-                span = self.kinds[tags[first] // 2], int(tokens.starts[first]), int(tokens.ends[last])
-                found[tokens.owners[first]].append(span)
+            span = self.kinds[tags[first] // 2], int(tokens.starts[first]), int(tokens.ends[last])
+            found[tokens.owners[first]].append(span)
         return found
 
-    def _has_span_under_limit(self, features: np.ndarray, before: int, after: int | None) -> bool:
-        """Whether spans of up to ``max_tokens`` beat no span at all, between the tags ``before`` and ``after``.
-
-        This is Viterbi over pairs of a tag and the number of tokens since its span began.
-        """
-        scores, moves = self.crf.scores(features).astype(float), self.crf.transitions.astype(float)
-        scores[:, 0] += OUTSIDE_MARGIN
-        continues = np.isin(np.arange(len(moves)), np.arange(2, len(moves), 2))
-        possible = continues == (np.arange(self.max_tokens) > 0)[:, None]
-        best = np.full(possible.shape, -np.inf)
-        best[0, before] = outside = 0.0
-        for position, token in enumerate(scores):
-            reached = (best[:, :, None] + moves).max(axis=1)
-            best = np.where(possible, np.vstack([reached.max(axis=0), reached[:-1]]) + token, -np.inf)
-            outside = outside + moves[0 if position else before, 0] + token[0]
-        leaving = np.zeros(len(moves)) if after is None else moves[:, after]
-        return (best + leaving).max() > outside + leaving[0]
-
 
 def fit_tagger(labelled: DataFrame, max_rows: int = 5_000, max_chars: int = 2_000) -> Tagger:
     """Train on rows of a ``text`` and its ``spans`` (``kind``, ``start``, ``end``, in code points).
@@ -124,7 +91,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Every match of a pattern is there, and every span of the tagger that overlaps none of them. Spans are sorted by
     start and then in the order of the patterns. Null and empty texts have none, texts of any length are read whole,
-    repeated rows get the same spans, and an empty table gives no rows.
+    repeated rows get the same spans, other columns are not read whatever their names, and no rows give no rows.
     """
     return docs.select("doc_id", map_texts(lambda texts: _all_spans(texts, tagger), SPANS_TYPE).alias("spans"))
 

@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 LABELLED_SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
-# Forms of a value. # is a digit, % a hexadecimal digit, ^ a capital, ? a letter or digit, ~ a word and * a name.
+# Forms of a value. # is a digit, % a hexadecimal digit, ^ a capital, ? a letter or digit, ~ a word, * any
+# capitalised word and & a common given name.
 PERSONAL = {
-    "person": ["* *", "* *", "* ^. *", "* *-*"],
+    "person": ["* *", "* *", "* ^. *", "* *-*", "& *", "& *", "& *", "& *", "& *", "& ^. *"],
     "email": ["~ [at] ~ [dot] com", "~.~ (at) ~ (dot) org", "~ [at] ~.net", "~(at)~.com"],
     "phone": ["###-###-####", "###.###.####", "###) ###-####", "0### ### ####", "0# ## ## ## ##"],
     "national_id": ["###-##-####"],
     "address": ["### * Street", "## * Avenue", "#### * * Road", "# * Lane", "## rue *"],
     "birth_date": ["##/##/19##", "19##-##-##", "##.##.19##"],
-    "bank_account": ["^^####################", "^^##^^^^##############"],
+    "bank_account": [
+        "^^####################",
+        "^^##^^^^##############",
+        "^^## #### #### #### #### ##",
+        "^^## ^^^^ #### #### #### ##",
+    ],
     "ip": ["%%%%:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "2###:%%%%:%%:%%%%:%:%%%%:%%%%:%%%%"],
     "secret": ["%" * 32, "%" * 48, "?" * 28, "~_" + "?" * 24],
 }
@@ -35,7 +41,8 @@ HARMLESS = {
 
 # What typically leads up to a value, separated by bars. An empty entry lets the value stand in any context.
 CUES = {
-    "person": "Mr. |Mrs. |Ms. |Dr. |Prof. |Dear |my name is |Name: |signed by |Regards, |Herr |Frau |Madame |Señor ",
+    "person": "Mr. |Mrs. |Ms. |Dr. |Prof. |Dear |my name is |Name: |signed by |Regards, |Herr |Frau |Madame |Señor "
+    "|Patient: |Author: |Customer: |Attn: ",
     "email": "|write to |Email: |contact ",
     "phone": "|call |Phone: |Tel. |fax |call me on ",
     "national_id": "|SSN |SSN: |social security number ",
@@ -54,8 +61,13 @@ CUES = {
 COMMON_WORDS = """the of and to in is that for it with as was on be by at this are from a an or not my name me number
 key call road de la le les et en un une des du que der die das und den von zu mit el los y es por con""".split()
 
+# Common given names of several languages. After one of them, a capitalised word is a surname without any cue.
+GIVEN_NAMES = """Ahmed Alice Ana Andrew Anna Barbara Carlos Charles Daniel David Elena Elizabeth Emily Emma Fatima Hans
+Ivan James Jane Jean Jennifer Jessica John José Joseph Juan Julia Karen Laura Linda Lisa Luis Maria Marie Mary Michael
+Mohammed Olga Patricia Paul Peter Pierre Priya Richard Robert Sarah Sophie Susan Thomas Wei William Yuki""".split()
 
-def labelled_examples(spark: SparkSession, n_rows: int = 2500, seed: int = 42) -> DataFrame:
+
+def labelled_examples(spark: SparkSession, n_rows: int = 4000, seed: int = 42) -> DataFrame:
     """Sentences as ``text`` with the ``spans`` of personal data in them. Half have none, or only a look-alike."""
     rows = [dict(zip(("text", "spans"), example)) for example in examples(n_rows, seed)]
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -69,11 +81,12 @@ def examples(n_rows: int, seed: int) -> list[tuple[str, list[tuple[str, int, int
 
 
 def _example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
-    kind = random.choice([*PERSONAL, "person", "person", "secret", *HARMLESS, "number", "title", None, None, None])
+    kind = random.choice([*PERSONAL, *["person"] * 5, "secret", *HARMLESS, "number", "title", "title", *[None] * 4])
     before, after = _prose(random), _prose(random)
     if kind is None:
         return f"{before} {after}".strip(), []
-    value, cue = _fill(random.choice((PERSONAL | HARMLESS)[kind]), random), random.choice(CUES[kind].split("|"))
+    form, cue = random.choice((PERSONAL | HARMLESS)[kind]), random.choice(CUES[kind].split("|"))
+    value, cue = _fill(form, random), "" if "&" in form else cue
     opening = f"{before} {cue}".lstrip() + "(" * (value.count(")") - value.count("("))
     closing = cue[-1] if cue.endswith(("'", '"')) else random.choice(["", "", ".", ","])
     spans = [(kind, len(opening), len(opening) + len(value))] if kind in PERSONAL else []
@@ -86,9 +99,11 @@ def _fill(form: str, random: Random) -> str:
     def draw(symbol: re.Match) -> str:
         if symbol[0] in alphabets:
             return random.choice(alphabets[symbol[0]])
+        if symbol[0] == "&":
+            return random.choice(GIVEN_NAMES)
         return _word(random).capitalize() if symbol[0] == "*" else _word(random)
 
-    return re.sub(r"[#%^?~*]", draw, form)
+    return re.sub(r"[#%^?~*&]", draw, form)
 
 
 def _word(random: Random) -> str:
@@ -98,7 +113,7 @@ def _word(random: Random) -> str:
 
 def _debris(random: Random) -> str:
     """What headings, menus, tables and code leave in a crawl: a run of like tokens with like marks after them."""
-    forms = random.sample(["~", "~", "*", "*", "^^", "^^^^", "^^^^^^^", "~#", "*##", "#", "????", "~-~", "~'~"], 2)
+    forms = random.sample("~ ~ * * ^^ ^^^^ ^^^^^^^ ~# *## # ???? ~-~ ~'~ ~.~ ~_~".split(), 2)
     if random.random() < 0.3:
         forms[0] = random.choice([str.lower, str.capitalize])(random.choice(COMMON_WORDS))
     marks = ["", "", "", "", ",", ".", *(mark * random.randint(1, 3) for mark in random.sample(punctuation, 4))]
@@ -106,10 +121,17 @@ def _debris(random: Random) -> str:
     return " ".join(_fill(form, random) + random.choice(marks) for form in random.choices(forms, [4, 1], k=10))
 
 
+def _repetition(random: Random) -> str:
+    """One token over and over. A chain cannot count, so it has to learn from these not to run on through them."""
+    common, part = random.choice(COMMON_WORDS), random.choice(random.choice(PERSONAL["address"]).split())
+    token = _fill(random.choice(["*", "&", "^", "~", part, part, part, common, common.title()]), random)
+    return " ".join([token + random.choice(["", "", ",", "."])] * random.randint(4, 12))
+
+
 def _prose(random: Random) -> str:
     """A few words without personal data."""
     if random.random() < 0.3:
-        return _debris(random)
+        return _debris(random) if random.random() < 0.8 else _repetition(random)
     words, capital = [], random.random() < 0.5
     for _ in range(random.randint(0, 7)):
         word = random.choice([random.choice(COMMON_WORDS), _word(random), _word(random) * random.choice([1, 1, 1, 3])])

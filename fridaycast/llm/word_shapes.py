@@ -44,6 +44,7 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     - ``outline``: the shape with runs collapsed, here "Xx-d".
     - ``makeup``: which classes it has, and its length in fours.
     - ``before`` and ``after``: the classes of the two characters on either side.
+    - ``echo``: whether the same word stands just before it on its line.
     """
     points, offsets = code_points(texts)
     classes, inside = CLASSES[points], IS_ALPHANUMERIC[points]
@@ -62,12 +63,14 @@ def tokenize(texts: Sequence[str]) -> Tokens:
         beyond = np.where(classes[near] == ord("\n"), 0, classes.take(far, mode="clip"))
         return classes[near].astype(np.uint64) * 256 + beyond
 
+    words, lines = span_hashes(LOWER_CASE[points], starts, ends), np.repeat(np.arange(len(line_lengths)), line_lengths)
     attributes = {
-        "word": span_hashes(LOWER_CASE[points], starts, ends),
+        "word": words,
         "shape": span_hashes(classes, starts, ends),
         "outline": np.where(end_run - first_run > MAX_SHAPE_RUNS, present, span_hashes(runs, first_run, end_run)),
         "makeup": present * 256 + (np.minimum(ends - starts, MAX_LENGTH) // 4).astype(np.uint64),
         "before": pair(starts - 1, starts - 2),
         "after": pair(ends, ends + 1),
+        "echo": ((words == np.roll(words, 1)) & (np.diff(lines, prepend=-1) == 0)).astype(np.uint64),
     }
     return Tokens(owners, starts - offsets[owners], ends - offsets[owners], line_lengths[line_lengths > 0], attributes)

@@ -93,11 +93,38 @@ def test_redaction_of_hand_written_sentences(spark, tagger):
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == list(cases.values())
 
 
+def test_precision_and_recall_on_sentences_unlike_the_templates(tagger):
+    sentences = [
+        "[John Smith] was admitted on Tuesday.",
+        "Please contact [Maria Garcia] for details.",
+        "Patient: [Robert Brown]",
+        "Author: [Alice Johnson]",
+        "The keys were handed to [David Okafor] and [Laura Bianchi] last week.",
+        "According to [Susan Whitfield], the roof needs work.",
+        "Thanks go to [Pierre Lefebvre] for the photographs.",
+        "We met [Thaddeus Quill] at the fair.",
+        "Transfer it to IBAN [DE00 1234 5678 0000 0000 00] by Friday.",
+        "Deliveries go to [48 Maple Avenue] until June.",
+        "Ring [555-010-4477] after six.",
+        "Ask 𝐃𝐫. [𝐈𝐦𝐞𝐥𝐝𝐚 𝐕𝐚𝐫𝐠𝐚] about it.",
+        "The United Nations met in New York.",
+        "Chapter 12 covers Linear Algebra and Fourier Analysis.",
+        "return f'Point({self.x}, {self.y})'",
+        "Revenue rose from 1,250 to 3,400 units between 2019 and 2023.",
+        "Open File Manager and choose Save As.",
+    ]
+    wanted = {(number, part) for number, text in enumerate(sentences) for part in re.findall(r"\[(.*?)]", text)}
+    texts = [re.sub(r"[][]", "", text) for text in sentences]
+    found = {(n, texts[n][start:end]) for n, spans in enumerate(tagger.spans(texts)) for _, start, end in spans}
+    assert len(found & wanted) >= 0.8 * len(wanted) and len(found & wanted) >= 0.9 * len(found)
+
+
 def test_spans_longer_than_any_labelled_one_are_redacted_whole(spark, tagger):
     cases = {
         "She lives at 12 Old North Alder Mill Creek Park Street.": "She lives at <ADDRESS>.",
         "You can call 555 013 2468 555 013 2469 555 013 2470 today": "You can call <PHONE> today",
         "A, " * 120: "A, " * 120,
+        "Lane " * 900: "Lane " * 900,
     }
     redacted = redact(documents(spark, list(enumerate(cases))), tagger)
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == list(cases.values())
