@@ -90,7 +90,8 @@ def backtest_horizons(
 
 def scores_by_horizon(backtest: DataFrame) -> DataFrame:
     """How each forecaster's error grows with the horizon, over the forecasts that have met their actual."""
-    return backtest.dropna(subset=["forecast", "actual"]).groupBy("forecaster", "horizon").agg(*error_measures("forecast"))
+    settled = backtest.dropna(subset=["forecast", "actual"])
+    return settled.groupBy("forecaster", "horizon").agg(*error_measures("forecast"))
 
 
 def _steps_of_series(series: pa.Table, name: str, model: Refitted, steps: int, training_weeks: int) -> pa.Table:

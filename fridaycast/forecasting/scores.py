@@ -135,12 +135,15 @@ def interval_coverage(ledger: DataFrame, percent: int = 80, min_history: int = 1
     ratios = _row_per_forecast(current_entries(ledger)).where("forecast > 0 AND actual IS NOT NULL")
     ratios = ratios.select("ticker", "forecaster", "week_end", F.expr("actual / forecast AS ratio"))
 
-    def ends(n_earlier: Column) -> Column:
-        rank = F.floor((n_earlier + 1) * (100 - percent) / 200)
-        return F.when(n_earlier >= min_history, F.array(rank, n_earlier + 1 - rank))
-
-    known = with_earlier_values(ratios, ["ticker", "forecaster"], "week_end", "ratio", ends, "ends")
-    bounded = known.where("size(ends) > 0").withColumns({"low": F.array_min("ends"), "high": F.array_max("ends")})
+    def low(n: str) -> str:
+        return f"({n} + 1) * {100 - percent} DIV 200"
+
+    series = ["ticker", "forecaster"]
+    numbered = ratios.withColumn("number", F.row_number().over(Window.partitionBy(series).orderBy("week_end")))
+    ends = {"low": low, "high": lambda n: f"{n} + 1 - {low(n)}"}
+    known = with_earlier_values(numbered, series, "week_end", "ratio", ends)
+    tested = known.where((F.col("number") > min_history) & (F.size("low") > 0))
+    bounded = tested.withColumns({name: F.col(name)[0] for name in ends})
     return bounded.groupBy("forecaster", F.year("week_end").alias("ledger_year")).agg(
         F.count("*").alias("n_tested"),
         F.expr("count_if(ratio < low) AS n_below"),

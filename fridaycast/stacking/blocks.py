@@ -3,6 +3,8 @@
 The rows are a checkpointed DataFrame, and a partition of it is a *block*. A pass is a ``mapInArrow`` that shows the
 current model to each block, and a grouping that adds up what they report, so the model stays small and the rows stay
 put. The blocks depend only on the rows and their reports are merged in order, so a rerun repeats every rounding.
+
+Converting rows to Arrow would be most of the cost of a pass, so the DataFrame holds them as serialised Arrow batches.
 """
 
 import math
@@ -39,6 +41,7 @@ LEVELS_PER_SALT = 100_000
 
 UPDATES_PER_CHECKPOINT = 10
 
+PACKED = "batch binary"
 REPORTS = pa.schema({"key": "int32", "salt": "int32", "number": "int32", "report": "binary"})
 
 
@@ -79,9 +82,9 @@ class Blocks:
     Rows are dealt by ticker. ``shared_levels`` counts the levels of the other text features, which any block can have.
     """
 
-    def __init__(self, training: TrainingSet):
+    def __init__(self, training: TrainingSet, min_rows: int = MIN_BLOCK_ROWS):
         rows, n_rows = training.rows, training.scaling.n_rows
-        count = math.ceil(max(min(SMALL_BLOCKS, n_rows / MIN_BLOCK_ROWS), n_rows / MAX_BLOCK_ROWS))
+        count = math.ceil(max(min(SMALL_BLOCKS, n_rows / min_rows), n_rows / MAX_BLOCK_ROWS))
         self.shared_levels = count_levels(rows).where("feature > 0").count() if training.scaling.texts[1:] else 0
         self._salts = math.ceil(max(math.sqrt(count) if count > FAN_IN else 1, self.shared_levels / LEVELS_PER_SALT))
 
@@ -91,7 +94,7 @@ class Blocks:
         )
         coded = {"levels": level_codes(), "is_spread": F.isnotnull("shards"), "state": F.array().cast("array<double>")}
         ordered = spread.sortWithinPartitions("entry_id").withColumns(coded).drop("ticker", "shards")
-        self._rows = checkpoint(ordered).cache()
+        self._rows = checkpoint(ordered.mapInArrow(lambda batches: map(_packed, batches), PACKED)).cache()
         self._updates: tuple[Callable[[Block], np.ndarray], ...] = ()
 
     def __enter__(self) -> "Blocks":
@@ -105,13 +108,13 @@ class Blocks:
         self._updates = updates = (*self._updates, new_state)
 
         def with_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _unpacked(batches):
                 state = _block(batch, updates).state
                 column = pa.ListArray.from_arrays(np.arange(0, state.size + 1, len(state)), state.T.ravel())
-                yield batch.drop_columns("state").append_column("state", column)
+                yield _packed(batch.drop_columns("state").append_column("state", column))
 
         if len(updates) == UPDATES_PER_CHECKPOINT:
-            updated = checkpoint(self._rows.mapInArrow(with_state, self._rows.schema)).cache()
+            updated = checkpoint(self._rows.mapInArrow(with_state, PACKED)).cache()
             self._rows.unpersist()
             self._rows, self._updates = updated, ()
 
@@ -131,7 +134,7 @@ class Blocks:
         updates, n_salts, schema = self._updates, self._salts, from_arrow_schema(REPORTS)
 
         def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
+            if batches := list(_unpacked(batches)):
                 number = TaskContext.get().partitionId()
                 for key, report in enumerate(summarise(_block(pa.Table.from_batches(batches), updates))):
                     parts = split(report, number % n_salts, n_salts)
@@ -178,6 +181,16 @@ class CompactModel:
         return rows.withColumn("prediction", score("inputs", level_codes(), "fold"))
 
 
+def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), batch.schema) as writer:
+        writer.write(batch)
+    return pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.ipc.open_stream(cell.as_buffer()).read_next_batch() for batch in batches for cell in batch["batch"])
+
+
 def _block(rows: pa.Table | pa.RecordBatch, updates: Iterable[Callable[[Block], np.ndarray]]) -> Block:
     ids, folds, actual, is_spread = (np.asarray(rows[name]) for name in ("entry_id", "fold", "actual", "is_spread"))
     levels, inputs, state = (as_matrix(rows[name]) for name in ("levels", "inputs", "state"))

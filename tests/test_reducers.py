@@ -63,7 +63,8 @@ def test_a_quantile_of_a_large_group_is_exact(spark, share):
     rows = spark.range(5_000, numPartitions=3).selectExpr("id", "id < 10 AS key", "sin(id) AS value")
     prepared, quantile = exact_quantile(rows, ["key"], "value", "id", large_group=1_000, share=share)
     expected = [np.quantile(np.sin(ids), share) for ids in (range(10, 5_000), range(10))]
-    np.testing.assert_allclose([found for _, found in sorted(prepared.groupBy("key").agg(quantile).collect())], expected)
+    _, found = zip(*sorted(prepared.groupBy("key").agg(quantile).collect()))
+    np.testing.assert_allclose(found, expected)
 
 
 def test_unknown_reducers_are_refused(spark):
@@ -94,14 +95,17 @@ def test_the_expanding_median_equals_pandas(spark, series):
     np.testing.assert_array_equal(series.merge(found.drop("value").toPandas())["median"], expected)
 
 
-@pytest.mark.parametrize("longest", [16, 10_000])
-def test_any_ranks_are_exact_whatever_the_depth(spark, series, longest):
-    def ranks(n):
-        return F.array(F.lit(0), F.lit(1), F.lit(3), F.floor(n * 0.9), n, n + 1)
-
-    found = with_earlier_values(as_frame(spark, series), ["key"], "time", "value", ranks, "picked", longest)
+def test_any_quantile_of_the_past_equals_that_of_sorting_it(spark, series):
+    ranks = {
+        "least": (lambda n: "1", lambda n: 1),
+        "tenth": (lambda n: f"{n} DIV 10", lambda n: n // 10),
+        "top": (lambda n: f"{n} - 1", lambda n: n - 1),
+        "beyond": (lambda n: f"{n} + 1 - {n} DIV 7", lambda n: n + 1 - n // 7),
+    }
+    in_sql = {name: sql for name, (sql, _) in ranks.items()}
     values = {key: rows.value.to_numpy(float, na_value=np.nan) for key, rows in series.groupby("key")}
-    for key, time, _, picked in found.collect():
-        past = np.sort(values[key][:time][~np.isnan(values[key][:time])])
-        wanted = sorted({1, 3, int(len(past) * 0.9), len(past)})
-        assert picked == [past[rank - 1] for rank in wanted if 1 <= rank <= len(past)]
+    for row in with_earlier_values(as_frame(spark, series), ["key"], "time", "value", in_sql, count=3).collect():
+        past = np.sort((earlier := values[row.key][: row.time])[~np.isnan(earlier)])
+        for name, (_, rank) in ranks.items():
+            wanted = range(rank(len(past)), rank(len(past)) + 3)
+            assert row[name] == [past[each - 1] for each in wanted if 1 <= each <= len(past)]
