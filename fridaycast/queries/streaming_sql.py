@@ -72,7 +72,8 @@ FROM ({NEWEST_PRICE_SNAPSHOTS})
 UNION ALL BY NAME SELECT 'ledger' AS kind, * FROM ({LEDGER_LINES})
 UNION ALL BY NAME
 SELECT 'market' AS kind, *, (
-    SELECT 'snapshots/' || folder || '/market_data.csv' FROM ({SNAPSHOT_CATALOG}) c WHERE c.kind = 'market' AND is_latest
+    SELECT 'snapshots/' || folder || '/market_data.csv' FROM ({SNAPSHOT_CATALOG}) c
+    WHERE c.kind = 'market' AND is_latest
 ) AS file_path
 FROM ({NEWEST_MARKET_SNAPSHOT})
 """

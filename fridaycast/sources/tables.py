@@ -89,7 +89,9 @@ class StoredTable(Pointer):
         state = self.spark.read.parquet(path) if self._storage.exists(path := _state_of(runs[-1])) else None
         return self._scan(current["schema"], runs), state
 
-    def replace(self, rows: DataFrame, label: str = "rows", state: State | None = None, note: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, label: str = "rows", state: State | None = None, note: str | None = None
+    ) -> None:
         """Make ``rows`` the whole table, in a new folder named after ``label``."""
         folder, schema = self.new_folder(label), rows.schema.toNullable().jsonValue()
         run = self._write(rows, folder)

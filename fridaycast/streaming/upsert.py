@@ -28,7 +28,8 @@ def upsert_latest(table: StoredTable, batch: DataFrame, keys: list[str], order:
         return table.replace(arrived)
     arrived, stored = checkpoint(arrived), table.read()
     rivals = stored.join(arrived, keys, "left_semi").select(*keys, F.col(order).alias("_stored"))
-    changes = checkpoint(arrived.join(rivals, keys, "left").where(F.isnull("_stored") | (F.col(order) > F.col("_stored"))))
+    wins = F.isnull("_stored") | (F.col(order) > F.col("_stored"))
+    changes = checkpoint(arrived.join(rivals, keys, "left").where(wins))
     if changes.where("_stored IS NOT NULL").isEmpty():
         table.append(changes, unless_empty=True)
     else:

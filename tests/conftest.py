@@ -15,7 +15,8 @@ def spark():
     """A session far from UTC, so that any dependence on its time zone shows."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         # The tests run thousands of short jobs, for which the JVM's quick compiler alone is faster.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",

@@ -59,7 +59,8 @@ def test_backfitted_members_hold_out_their_own_fold_and_report_their_limit(spark
     scaling, regressor = Scaling.fit(rows), Ridge(direct_levels=0)
     dealt = TrainingSet.of(rows, scaling, members=2)
     together = regressor.fit(dealt).predict(dealt.rows.where("fold = 1"))
-    alone = Stack(scaling, regressor.fit(TrainingSet.of(rows.where("fold = 0"), scaling))).predict(rows.where("fold = 1"))
+    alone = regressor.fit(TrainingSet.of(rows.where("fold = 0"), scaling))
+    alone = Stack(scaling, alone).predict(rows.where("fold = 1"))
     np.testing.assert_allclose(*(found.orderBy("entry_id").toPandas().prediction for found in (together, alone)))
     assert "not converged after 2 sweeps" in caplog.text
 
