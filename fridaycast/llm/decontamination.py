@@ -2,8 +2,9 @@
 
 Every window of an item is a set of word shingles. A document that contains the window contains all of them, so
 with shingles ordered by their rarity in the corpus, the necessary prefix of a window is its single rarest one.
-Only that prefix is joined to the documents. Bounds on length and position discard most candidates, and the rest
-are verified over the whole window. Shingles are compared as text, so no hash can cause a false hit.
+The documents are first reduced to the shingles that the benchmark has, which gives those rarities. Windows are then
+joined to them by their prefix alone. Bounds on length and position discard most candidates, and the rest are
+verified over the whole window. Shingles are compared as text, so no hash can cause a false hit.
 """
 
 from pyspark.sql import Column, DataFrame, Window
