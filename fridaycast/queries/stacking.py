@@ -150,16 +150,20 @@ def covariate_stack(spark: SparkSession, landing: str) -> DataFrame:
 
 def many_level_stack(spark: SparkSession, landing: str) -> DataFrame:
     """All rows predicted by a ridge stack with an effect for each ticker's week of the year and each analyst firm."""
-    ledger, market = _ledger_and_market(spark, landing)
-    covariates = season_and_firm(ledger, recommendations(read_landed(spark, landing, "analyst_grades"), "firm"))
-    features = build_features(scratch_workspace(spark), ledger, market, covariates=covariates)
-    labelled = checkpoint(labelled_rows(features))
+    labelled = checkpoint(labelled_rows(_with_season_and_firm(spark, landing)))
     stack = Stack.fit(Ridge(), training_rows(labelled))
     n_levels = count_levels(stack.scaling.encode(training_rows(labelled))).count()
     n_inputs = F.lit(len(stack.scaling.features) + n_levels).cast("long").alias("n_inputs")
     return stack.predict(labelled).select(*ROW, "season", "firm", n_inputs, "prediction", "actual")
 
 
+def crossed_level_stack(spark: SparkSession, landing: str) -> DataFrame:
+    """The same with an effect for each firm's week of the year too: a second large feature, which is backfitted."""
+    firm_season = F.format_string("%s/%02d", "firm", F.weekofyear("week_end"))
+    features = _with_season_and_firm(spark, landing).withColumn("firm_season", firm_season)
+    return _with_ridge(features).select(*ROW, "season", "firm", "firm_season", "prediction", "actual")
+
+
 def saved_stack_scoring(spark: SparkSession, landing: str) -> DataFrame:
     """The pending rows scored by the ten regressors and one of MLlib's, as fitted and as read back from their files."""
     workspace, folder = scratch_workspace(spark), scratch_folder(spark, "stacks")
@@ -243,6 +247,12 @@ def _training(spark: SparkSession, landing: str) -> DataFrame:
     return checkpoint(training_rows(_labelled(spark, landing)))
 
 
+def _with_season_and_firm(spark: SparkSession, landing: str) -> DataFrame:
+    ledger, market = _ledger_and_market(spark, landing)
+    covariates = season_and_firm(ledger, recommendations(read_landed(spark, landing, "analyst_grades"), "firm"))
+    return build_features(scratch_workspace(spark), ledger, market, covariates=covariates)
+
+
 def _with_ridge(features: DataFrame) -> DataFrame:
     labelled = checkpoint(labelled_rows(features))
     return Stack.fit(Ridge(), training_rows(labelled)).predict(labelled)

@@ -68,7 +68,7 @@ def describe_features(training: DataFrame) -> DataFrame:
     described = []
     for name, role in feature_roles(training).items():
         summary = F.expr(_summary(name) if role == "numeric" else "CAST(NULL AS struct<centre double, spread double>)")
-        levels = training.select(F.count_distinct(name)).scalar() if role == "categorical" else F.lit(None)
+        levels = training.select(F.count_distinct(quoted(name))).scalar() if role == "categorical" else F.lit(None)
         described.append(
             F.struct(
                 F.lit(name).alias("column_name"),

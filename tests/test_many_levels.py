@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fridaycast.session import checkpoint
+from fridaycast.session import checkpoint, concurrently
 from fridaycast.stacking import backfitting
 from fridaycast.stacking.encoding import Scaling
 from fridaycast.stacking.levels import LEVEL, row_levels
@@ -38,18 +38,20 @@ def test_two_hundred_crossed_levels_equal_the_dense_solution(spark, regressor, s
     np.testing.assert_allclose(fitted(spark, regressor, training, rows), dense.linear(training, rows, solve), rtol=1e-6)
 
 
-@pytest.mark.parametrize(
-    "regressor, solve, size",
-    [
+def test_backfitted_levels_reach_the_dense_solution(spark, caplog):
+    """The three run side by side, since each leaves most cores idle."""
+
+    def compare(regressor, solve, size: int) -> None:
+        training = with_texts(examples(1_500, seed=0), 0, desk=size, city=size)
+        expected = dense.linear(training, training, solve)
+        np.testing.assert_allclose(fitted(spark, regressor, training, training), expected, 1e-6, err_msg=str(regressor))
+
+    cases = [
         (Ridge(direct_levels=8), dense.ridge, 100),
         (LeastSquares(direct_levels=0), dense.least_squares, 6),
         (Lasso(0.3, direct_levels=0), partial(dense.lasso, alpha=0.3), 6),
-    ],
-)
-def test_backfitted_levels_reach_the_dense_solution(spark, caplog, regressor, solve, size):
-    training = with_texts(examples(1_500, seed=0), 0, desk=size, city=size)
-    expected = dense.linear(training, training, solve)
-    np.testing.assert_allclose(fitted(spark, regressor, training, training), expected, rtol=1e-6)
+    ]
+    concurrently(spark, lambda case: compare(*case), cases)
     assert "not converged" not in caplog.text
 
 
