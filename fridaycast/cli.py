@@ -39,6 +39,7 @@ OPTIONS = {
     "--tickers": {"nargs": "+", "help": "default: all"},
     "--mode": {"choices": SAVE_MODES, "default": "overwrite", "help": "what to do with what is already stored"},
     "--trial": {"action": "store_true", "help": "backtest only three weeks of each series"},
+    "--filed": {"action": "store_true", "help": "refresh prices from the filed bars"},
     "--force": {"action": "store_true", "help": "search even where an order is cached"},
     "--sequence-model": {"help": "an .onnx or .json model file; default: the bundled stand-in"},
     "--forecaster": PAIRS | {"metavar": "NAME=MODULE:CLASS", "help": "a further model with fit and predict"},
@@ -72,7 +73,7 @@ JOBS = {
     "forecast-archive": ("Forecast from a CSV archive, into the workspace", "--archive", "--seed", "--folds"),
     "fit-stacks": ("Fit the ten regressors and save them", "--models", "--seed"),
     "score": ("Score the pending weeks with saved regressors", "--models"),
-    "weekly": ("Refresh everything, forecast and publish", "--landing", "--output", "--skip", *MODELS),
+    "weekly": ("Refresh everything, forecast and publish", "--landing", "--output", "--skip", "--filed", *MODELS),
     "import-archive": ("Start the workspace from a CSV archive", "--archive", "--header"),
     "export-archive": ("Bring a CSV archive of the prices, market table and ledger up to date", "--archive"),
 }
@@ -158,8 +159,8 @@ def _run(workspace: Workspace, options: Namespace) -> None:
             build_features()
             forecast.score_pending(workspace, options.models)
         case "weekly":
-            folders = options.landing, options.output
-            weekly.run_week(workspace, *folders, run_time, options.skip, forecasters=forecasters())
+            run = workspace, options.landing, options.output, run_time
+            weekly.run_week(*run, options.skip, forecasters=forecasters(), filed_bars=options.filed)
         case "import-archive":
             archive.import_archive(workspace, options.archive, dict(options.header))
         case "export-archive":

@@ -159,6 +159,8 @@ def walk_forward(
     By default these are the weeks after the training period, and the pending week of every series. A failed
     forecast is null. Forecasters that can fail also add ``NAME_error``, which says why, and never end the job.
     """
+    if len(set(map(str.lower, forecasters))) < len(forecasters):
+        raise ValueError(f"Forecasters' names must differ in more than case: {', '.join(forecasters)}")
     if wanted is None:
         wanted = (F.col("position") > TRAINING_WEEKS) | F.isnull("actual")
     origins = forecast_origins(series).withColumn("wanted", wanted)
@@ -190,7 +192,7 @@ def forecast_next_week(store: DataFrame, forecasters: Mapping[str, Forecaster])
     weeks = dated_prices(store).groupBy("ticker").agg(F.date_add(F.max("week_end"), 7).alias("week_end"))
     pending = walk_forward(price_series(store), forecasters, F.isnull("actual")).drop("week_end")
     n_history = F.expr("bigint(coalesce(position - 1, 0)) AS n_history")
-    forecasts = [f"{name}_pred" for name in forecasters]
+    forecasts = [quoted(f"{name}_pred") for name in forecasters]
     return weeks.join(pending, "ticker", "left").select("ticker", "week_end", n_history, *forecasts)
 
 

@@ -67,4 +67,5 @@ def _scale(table: StoredTable, factors: DataFrame, plan: str) -> None:
     rows = table.read()
     amounts = [name for name in ("weekly_close", "actual", *forecast_columns(rows)) if name in rows.columns]
     scaled = {name: F.col(quoted(name)) * F.coalesce("factor", F.lit(1.0)) for name in amounts}
-    table.replace(rows.join(factors, "ticker", "left").withColumns(scaled).drop("factor"), "rescaled", note=plan)
+    rescaled = rows.join(factors, "ticker", "left").withColumns(scaled)
+    table.replace(rescaled.select(*map(quoted, rows.columns)), "rescaled", note=plan)

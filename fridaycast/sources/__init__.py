@@ -1 +1 @@
-"""Readers and writers: landed feeds, versioned tables, the CSV archive and the forecast document."""
+"""Readers and writers: feeds, the jobs' tables, the CSV archive and the forecast document."""

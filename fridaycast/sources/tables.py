@@ -75,7 +75,7 @@ class StoredTable(Pointer):
         return self._runs(self.folder()) if self.exists() else []
 
     def note(self) -> str:
-        return self._storage.read_bytes(f"{runs[-1]}/{COMPLETE}").decode() if (runs := self.runs()) else ""
+        return self._marker(runs[-1])["note"] if (runs := self.runs()) else ""
 
     def read(self) -> DataFrame:
         """The rows of all complete runs. Later runs do not affect the result."""
@@ -86,8 +86,8 @@ class StoredTable(Pointer):
         """Those rows, and the state of the last of those runs if it left any."""
         current = self._current()
         runs = self._runs(current["folder"])
-        state = self.spark.read.parquet(path) if self._storage.exists(path := _state_of(runs[-1])) else None
-        return self._scan(current["schema"], runs), state
+        state_schema = self._marker(runs[-1])["state_schema"]
+        return self._scan(current["schema"], runs), state_schema and self._scan(state_schema, [_state_of(runs[-1])])
 
     def replace(
         self, rows: DataFrame, label: str = "rows", state: State | None = None, note: str | None = None
@@ -119,9 +119,14 @@ class StoredTable(Pointer):
         return run
 
     def _finish(self, run: str, state: DataFrame | None, note: str | None) -> None:
+        marker = {"note": self.note() if note is None else note, "state_schema": None}
         if state is not None:
             state.write.parquet(_state_of(run))
-        self._storage.write_bytes(f"{run}/{COMPLETE}", (self.note() if note is None else note).encode())
+            marker["state_schema"] = state.schema.toNullable().jsonValue()
+        self._storage.write_bytes(f"{run}/{COMPLETE}", json.dumps(marker).encode())
+
+    def _marker(self, run: str) -> dict:
+        return json.loads(self._storage.read_bytes(f"{run}/{COMPLETE}"))
 
     def _runs(self, folder: str) -> list[str]:
         rows = f"{self.path}/{folder}/rows"

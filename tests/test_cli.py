@@ -38,6 +38,22 @@ def test_onboarding_with_an_own_forecaster_and_restating_after_a_split(spark, wo
     assert rows_of(workspace.ledger.read().select("ticker", "trend_pred")) == [("A", 4.0), ("B", 5.0)]
 
 
+def test_filed_bars_and_a_retired_forecaster(spark, workspace, tmp_path):
+    def run(job: str, *options: str, day: str = "2020-06-01") -> None:
+        main([job, "--workspace", workspace.root, "--run-time", day, "--log-level", "WARNING", *options])
+
+    bars_of(spark, A=[2.0, 4.0, 6.0, 8.0]).write.parquet(f"{tmp_path}/price_bars.parquet")
+    trend = "--forecaster", "trend.v2=fridaycast.forecasting.models:LinearTrend"
+    run("load-prices", "--landing", str(tmp_path), day="2020-01-11")
+    run("file-bars", "--landing", str(tmp_path))
+    run("refresh-filed-prices")
+    run("build-ledger", "--without", "sarima", "sequence")
+    run("change-forecasters", *trend, "--retire", "auto")
+    assert rows_of(workspace.ledger.read().drop("entry_id", "week_end", "run_ts")) == [("A", 10.0, None)]
+    with pytest.raises(ValueError, match="trend.v2"):
+        run("refresh-ledger")
+
+
 def test_a_failed_stage_fails_the_command(spark, tmp_path):
     folders = [part for option in ("--workspace", "--landing", "--output") for part in (option, str(tmp_path))]
     with pytest.raises(RunFailed):
