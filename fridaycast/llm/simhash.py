@@ -22,12 +22,13 @@ from xxhash import xxh64_intdigest
 from fridaycast.llm import bktree
 from fridaycast.llm.batches import map_texts
 from fridaycast.llm.components import connected_components, spanning_links
-from fridaycast.llm.documents import id_of, keep_once, keyed
+from fridaycast.llm.documents import drop_documents, id_of, keep_once, keyed
 from fridaycast.llm.tables import broadcast_if_small, join_groups, saved
 from fridaycast.session import task_count
 
 SHINGLE_SEED = 42
 TREE_NODE_BYTES = 12
+KEY_BYTES = 64
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -74,7 +75,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tr
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row, with all its columns, of each group of :func:`near_duplicates`: that with the smallest id."""
-    return keep_once(docs, near_duplicates(docs, shingle_words, radius).where("is_first"))
+    copies = near_duplicates(docs, shingle_words, radius).groupBy("doc_key", "is_first").count()
+    touched = saved(copies.where("NOT is_first OR count > 1"), "touched-keys")
+    n_keys, n_repeated = touched.agg(F.count("*"), F.count_if("is_first")).first()
+
+    # Texts are shuffled only if too many go for a broadcast, and numbered only where a kept row is repeated.
+    untouched = drop_documents(docs, broadcast_if_small(touched, n_keys * KEY_BYTES))
+    return untouched.union(keep_once(docs, touched.where("is_first"))) if n_repeated else untouched
 
 
 def close_links(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
