@@ -28,18 +28,21 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows of which at least 5% are benchmark passages. Texts without words stay."""
+    """Drop the rows of which at least 5% are benchmark passages. Wordless texts stay; repeats stay or go alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row zero to three times, under its own id, so that every source, null too, gets its share."""
+    """Take each row zero to three times, under its own id, so that every source, null too, gets its share.
+
+    Repeated rows each count towards their source's size, and are taken equally often.
+    """
     return Mixture(docs, cycling_weights(SOURCE_WEIGHTS)).documents()
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write all rows, repeats included, as shuffled shards. Adds or replaces ``shard`` and ``slot``."""
-    return write_shards(docs, scratch_folder(spark, "shards"), N_SHARDS)
+    return write_shards(docs, output or scratch_folder(spark, "shards"), N_SHARDS)
 
 
 STAGES = [
@@ -51,9 +54,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the one before it wrote to shared storage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each reads what the one before it wrote to shared storage.
+
+    The last one writes its own Parquet, a folder ``shard=N`` for each shard, in the new folder ``output`` or else
+    under ``spark.checkpoint.dir``.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, write) = STAGES
+    for name, stage in filters:
         docs = saved(stage(spark, docs, sf_dir), name)
-    return docs
+    return write(spark, docs, sf_dir, output)

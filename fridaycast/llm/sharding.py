@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from fridaycast.llm.documents import doc_key, row_order, text_or_empty
 from fridaycast.llm.tables import saved, with_running_total
+from fridaycast.session import task_count
 
 MAX_MEAN_BUCKET_ROWS = 50_000
 MIN_BUCKETS_PER_SHARD = 4
+BUCKETS_PER_TASK = 4
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_bytes: int = 32 << 20) -> DataFrame:
@@ -38,7 +40,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
     copies = sizes.select("identity", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     counts = saved(copies.groupBy(bucket).agg(F.count("*").cast("int").alias("n")), "bucket-counts")
     # Repartitioning first has each permutation drawn in the task that holds its bucket's rows.
-    ends = with_running_total(counts, "n", "bucket", n_buckets, "end").repartition("bucket")
+    n_tasks = max(task_count(docs.sparkSession), ceil(n_bytes / bucket_bytes / BUCKETS_PER_TASK))
+    ends = with_running_total(counts, "n", "bucket", n_buckets, "end").repartition(n_tasks, "bucket")
     buckets = with_fisher_yates(ends, seed)
 
     # Numbering repeated rows costs a shuffle, which a table without any is spared.
@@ -46,7 +49,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
     order = F.struct(doc_key(), row_order(docs)).alias("order")
     rows = docs.select(F.struct("*").alias("row"), identity, order).withColumn("copy", copy)
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy(draw, "identity", "copy"))
-    scattered = rows.select("row", "identity", "copy", bucket).withColumn("arrival", arrival)
+    scattered = rows.select("row", "identity", "copy", bucket).repartition(n_tasks, "bucket")
+    scattered = scattered.withColumn("arrival", arrival)
 
     position = F.col("end") - F.col("n") + F.element_at("places", F.col("arrival"))
     placed = scattered.join(buckets.hint("merge"), "bucket").select("row", position.alias("position"))

@@ -22,11 +22,11 @@ def corpus(spark, tmp_path_factory):
     return folder
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus, monkeypatch, tmp_path):
     after = {}
     monkeypatch.setattr(corpus_pipeline, "saved", lambda docs, name: after.setdefault(name, saved(docs, name)))
-    shards = corpus_pipeline.run(spark, corpus)
-    *filtered, mixed, _ = after.values()
+    shards = corpus_pipeline.run(spark, corpus, f"{tmp_path}/shards")
+    *filtered, mixed = after.values()
     assert all(docs.columns == documents(spark, []).columns for docs in (*filtered, mixed))
 
     civil, distinct, clean, taken = (Counter(row.doc_id for row in docs.collect()) for docs in (*filtered, mixed))
@@ -36,6 +36,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus, monkeypat
     assert taken.keys() < clean.keys() and max(taken.values()) >= 3
     assert unordered(shards.drop("shard", "slot")) == unordered(mixed)
     assert shards.select("shard", "slot").distinct().count() == taken.total()
+    assert len(list(tmp_path.glob("shards/shard=*"))) == 40
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
