@@ -1,7 +1,8 @@
 """Anchors: for each window of a byte string, the short substring of it with the smallest hash.
 
 Equal windows have the same anchor at the same offset wherever they occur, and neighbouring windows mostly share
-theirs. So a few positions stand for all, and no repeat is missed.
+theirs. So a few positions stand for all, and no repeat is missed. Text with a short period is the exception, as its
+anchor moves on with every period. Its windows equal those one period earlier, and are reported together as an *echo*.
 """
 
 from collections.abc import Iterator
@@ -14,15 +15,25 @@ from fridaycast.llm.batches import BASE, scrambled
 CHUNK_BITS = 16
 WORD_BYTES = 8
 
+ECHO = -1
+# Fewer runs of one period than this in a chunk are cheaper to sort than to compare with their neighbours.
+MIN_ECHOES = 16
+
 
 class Runs(NamedTuple):
-    """Runs of consecutive windows with one anchor. ``lead`` bytes lie between ``start`` and the anchor."""
+    """Runs of consecutive windows with one anchor. ``lead`` bytes lie between ``start`` and the anchor.
+
+    A lead of ``ECHO`` marks windows that all occur further left in their own text, and so need no anchor.
+    """
 
     anchor: np.ndarray
     start: np.ndarray
     n_windows: np.ndarray
     lead: np.ndarray
 
+    def select(self, rows: np.ndarray) -> "Runs":
+        return Runs(*(column[rows] for column in self))
+
 
 def anchor_bytes(window: int) -> int:
     """About a third of a window: long enough to be rare, short enough to serve many windows."""
@@ -31,12 +42,36 @@ def anchor_bytes(window: int) -> int:
 
 def anchored_runs(data: bytes, text_ends: np.ndarray, window: int) -> Runs:
     """All windows that lie within one of the texts concatenated in ``data``, as runs in the order of their starts."""
-    chunks = [np.empty((len(Runs._fields), 0), np.int64), *_chunk_runs(data, window)]
-    anchor, start, end, position = np.hstack(chunks)
-    text = np.searchsorted(text_ends, position, side="right")
-    start = np.maximum(start, np.append(0, text_ends)[text])
-    end = np.minimum(end, text_ends[text] - window + 1)
-    return Runs(*(column[start < end] for column in (anchor, start, end - start, position - start)))
+    chunks, text_starts = [np.empty((len(Runs._fields), 0), np.int64)], np.append(0, text_ends)
+    for anchor, start, end, position in _chunk_runs(data, window):
+        text = np.searchsorted(text_ends, position, side="right")
+        start = np.maximum(start, text_starts[text])
+        end = np.minimum(end, text_ends[text] - window + 1)
+        runs = Runs(anchor, start, end - start, position - start).select(start < end)
+        is_echo = _echoes(np.frombuffer(data, np.uint8), runs, text_starts[text[start < end]], window)
+        chunks.append(np.stack(_joined_echoes(runs, is_echo) if is_echo.any() else runs))
+    return Runs(*np.hstack(chunks))
+
+
+def _echoes(data: np.ndarray, runs: Runs, text_starts: np.ndarray, window: int) -> np.ndarray:
+    """Which runs have the anchor of the run before them, and repeat the bytes that far to their left."""
+    period = np.diff(runs.start + runs.lead, prepend=-window)
+    likely = (runs.anchor == np.roll(runs.anchor, 1)) & (period < window) & (runs.start - period >= text_starts)
+    is_echo = np.zeros(len(period), bool)
+    for shift in np.flatnonzero(np.bincount(period[likely]) >= MIN_ECHOES):
+        rows = np.flatnonzero(likely & (period == shift))
+        starts, ends = runs.start[rows], (runs.start + runs.n_windows)[rows] + window - 1
+        low, high = starts[0], ends[-1]
+        mismatches = np.append(0, np.cumsum(data[low:high] != data[low - shift : high - shift]))
+        is_echo[rows] = mismatches[ends - low] == mismatches[starts - low]
+    return is_echo
+
+
+def _joined_echoes(runs: Runs, is_echo: np.ndarray) -> Runs:
+    continues = is_echo[1:] & is_echo[:-1] & (np.diff(runs.start) == runs.n_windows[:-1])
+    firsts = np.flatnonzero(np.append(True, ~continues))
+    marked = runs._replace(lead=np.where(is_echo, ECHO, runs.lead)).select(firsts)
+    return marked._replace(n_windows=np.add.reduceat(runs.n_windows, firsts))
 
 
 def _chunk_runs(data: bytes, window: int) -> Iterator[np.ndarray]:

@@ -6,7 +6,7 @@
 3. The pieces of one anchor meet. Their suffixes from the anchor on are sorted, and so are the reversed bytes before
    it. Two windows are equal exactly if both common extensions reach the windows' ends.
 4. Pieces of an anchor that is too frequent for one task are sorted in several groups. The windows that are first
-   within their group then meet once more, each under its own hash.
+   within their group then meet again, each under its own hash, in ever fewer groups until one is left.
 5. The later windows go back to their blocks as spans, and are cut out.
 """
 
@@ -18,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from fridaycast.llm.anchors import WORD_BYTES, anchored_runs
+from fridaycast.llm.anchors import ECHO, WORD_BYTES, anchored_runs
 from fridaycast.llm.batches import true_runs
 from fridaycast.llm.documents import id_of, keyed
 from fridaycast.llm.suffix_sort import sort_suffixes
@@ -35,7 +35,8 @@ BUNDLE_BYTES = BLOCK_BYTES // 4
 ROW_BYTES = 64
 SORT_BATCH_ROWS = 8192
 
-# A row is a piece, or else a span that is settled to go: then it has an end and no content.
+# A row is a piece, or else a span that is settled to go: then it has an end and no content. The groups of a frequent
+# anchor are the leaves of a tree. A salt divided by the tree's fan-in is its parent's, and the root's is null for 1.
 PIECE = pa.schema(
     {
         "block": pa.int64(),
@@ -66,17 +67,20 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100, group_pieces:
     """
     if window < WORD_BYTES:
         raise ValueError(f"window must be at least {WORD_BYTES} bytes")
-    texts = keyed(docs).select("doc_key.*", F.col("text").cast("binary"))
-    # All three passes over the blocks read the same shuffle.
-    blocks = _with_block(texts).groupBy("block")
+    if group_pieces < 2:
+        raise ValueError("group_pieces must be at least 2")
+    texts, n_bytes = _with_block(keyed(docs).select("doc_key.*", F.col("text").cast("binary")))
+    # All passes over the blocks read the same shuffle.
+    blocks = texts.groupBy("block")
 
     counts = blocks.applyInArrow(lambda block: _count_anchors(block, window), "block long, anchor long, n long")
-    totals = counts.select("block", "anchor", F.sum("n").over(Window.partitionBy("anchor")).alias("total"))
-    shared = totals.where("total > 1").select("block", "anchor", F.ceil(F.col("total") / group_pieces).alias("n_salts"))
-    pieces = blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda block, anchors: _cut_pieces(block, anchors, window), PIECE_SCHEMA
+    pieces = blocks.cogroup(_shared_anchors(counts, group_pieces).groupBy("block")).applyInArrow(
+        lambda block, anchors: _cut_pieces(block, anchors, window, group_pieces), PIECE_SCHEMA
     )
-    spans = _settle(_settle(pieces, window), window).select("block", "id", "tag", "start", "end")
+    # No anchor occurs more often than the corpus has bytes.
+    for _ in range(1 + _tree_height(ceil(n_bytes / group_pieces), group_pieces)):
+        pieces = _settle(pieces, window, group_pieces)
+    spans = pieces.select("block", "id", "tag", "start", "end")
     cleaned = blocks.cogroup(spans.groupBy("block")).applyInArrow(
         lambda block, later: _remove_spans(block, later, window), RESULT_SCHEMA
     )
@@ -112,19 +116,35 @@ def _intervals(order: np.ndarray, lcp: np.ndarray, depth: int) -> np.ndarray:
     return numbers
 
 
-def _with_block(texts: DataFrame) -> DataFrame:
-    """Add each row's ``block``. Copies share one, but a text with many of them is split by id into bundles."""
+def _shared_anchors(counts: DataFrame, group_pieces: int) -> DataFrame:
+    """Each block's anchors that occur twice in the corpus, and the number of groups that their pieces need."""
+    # Stating what the join implies gives all readers of the totals one plan, and so one shuffle.
+    counts = counts.where("anchor IS NOT NULL")
+    totals = counts.groupBy("anchor").agg(F.sum("n").alias("n_rows")).where("n_rows > 1")
+    shared = join_groups(counts.drop("n"), totals, ["anchor"], ["block"])
+    return shared.select("block", "anchor", F.ceil(F.col("n_rows") / group_pieces).alias("n_salts"))
+
+
+def _tree_height(n_leaves: np.ndarray | int, fan_in: int) -> np.ndarray:
+    widths = [1]
+    while widths[-1] < np.max(n_leaves, initial=1):
+        widths.append(widths[-1] * fan_in)
+    return np.searchsorted(widths, n_leaves)
+
+
+def _with_block(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their ``block``, and their size. Copies share a block, but many are split by id into bundles."""
     size = F.sum(F.length("text") + ROW_BYTES).alias("n_bytes")
     sizes = saved(texts.groupBy("tag").agg(F.count("*").alias("n_rows"), size), "text-sizes")
     is_crowded = (F.col("n_rows") > 1) & (F.col("n_bytes") > BUNDLE_BYTES)
-    n_bytes, n_crowded = sizes.agg(F.sum("n_bytes"), F.count_if(is_crowded)).first()
-    n_blocks = max(ceil((n_bytes or 0) / BLOCK_BYTES), 2 * task_count(texts.sparkSession))
+    n_bytes, n_crowded = sizes.agg(F.zeroifnull(F.sum("n_bytes")), F.count_if(is_crowded)).first()
+    n_blocks = max(ceil(n_bytes / BLOCK_BYTES), 2 * task_count(texts.sparkSession))
     if n_crowded * ROW_BYTES <= MAX_BROADCAST_BYTES:
         sized = texts.join(F.broadcast(sizes.where(is_crowded)), "tag", "left")
     else:
         sized = join_groups(texts, sizes.where(is_crowded), ["tag"], ["id"], "left")
     bundle = F.pmod(F.xxhash64("id"), F.ceil(F.col("n_bytes") / BUNDLE_BYTES))
-    return sized.select(*texts.columns, F.pmod(F.xxhash64("tag", bundle), F.lit(n_blocks)).alias("block"))
+    return sized.select(*texts.columns, F.pmod(F.xxhash64("tag", bundle), F.lit(n_blocks)).alias("block")), n_bytes
 
 
 class _Block:
@@ -136,7 +156,18 @@ class _Block:
         self.keys = np.array(list(firsts.values()), np.int64)
         self.data = b"".join(firsts)
         self.starts = np.cumsum([0, *map(len, firsts)])
-        self.runs = anchored_runs(self.data, self.starts[1:], window)
+        runs = anchored_runs(self.data, self.starts[1:], window)
+        self.runs, self.echoes = runs.select(runs.lead != ECHO), runs.select(runs.lead == ECHO)
+
+    def places(self, starts: np.ndarray) -> pa.Table:
+        """The block, the key and the offset in their own text of positions in ``data``."""
+        text = np.searchsorted(self.starts, starts, side="right") - 1
+        (ids, tags), offsets = self.keys[text].T, starts - self.starts[text]
+        return pa.table({"block": np.full(len(ids), self.number), "id": ids, "tag": tags, "start": offsets})
+
+    def spans(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
+        places = self.places(starts)
+        return _rows(places, end=places["start"].to_numpy() + lengths)
 
 
 def _keys(rows: pa.Table) -> Iterator[tuple[int, int]]:
@@ -157,11 +188,11 @@ def _count_anchors(rows: pa.Table, window: int) -> pa.Table:
     return pa.table({"block": np.full(len(anchors), block.number), "anchor": anchors, "n": counts})
 
 
-def _cut_pieces(rows: pa.Table, shared: pa.Table, window: int) -> pa.Table:
-    """The pieces around the ``shared`` anchors. One that the block already had is settled on the spot."""
+def _cut_pieces(rows: pa.Table, shared: pa.Table, window: int, fan_in: int) -> pa.Table:
+    """The pieces around the ``shared`` anchors. Echoes, and pieces that the block already had, are settled at once."""
     block = _Block(rows, window)
     found = pc.index_in(block.runs.anchor, shared["anchor"]).fill_null(-1).to_numpy()
-    anchors, starts, n_windows, leads = (column[found >= 0] for column in block.runs)
+    anchors, starts, n_windows, leads = block.runs.select(found >= 0)
     ends, n_salts = starts + n_windows + window - 1, shared["n_salts"].to_numpy()[found[found >= 0]]
 
     firsts: dict[bytes, int] = {}
@@ -170,37 +201,41 @@ def _cut_pieces(rows: pa.Table, shared: pa.Table, window: int) -> pa.Table:
     is_first = np.zeros(len(starts), bool)
     is_first[list(firsts.values())] = True
 
-    text = np.searchsorted(block.starts, starts, side="right") - 1
-    ids, tags = block.keys[text].T
-    starts, ends = starts - block.starts[text], ends - block.starts[text]
-    places = pa.table({"block": np.full(len(ids), block.number), "id": ids, "tag": tags, "start": starts})
-    salts = pa.array(((tags + starts) % n_salts)[is_first], mask=n_salts[is_first] == 1)
-    cut = _rows(places.filter(is_first), anchor=anchors[is_first], salt=salts, lead=leads[is_first], content=[*firsts])
-    return pa.concat_tables([cut, _merged_spans(_rows(places.filter(~is_first), end=ends[~is_first]))])
+    places, n_salts = block.places(starts[is_first]), n_salts[is_first]
+    leaves = (places["tag"].to_numpy() + places["start"].to_numpy() + block.number) % n_salts
+    salts = _salts(fan_in ** _tree_height(n_salts, fan_in) + leaves)
+    cut = _rows(places, anchor=anchors[is_first], salt=salts, lead=leads[is_first], content=[*firsts])
+    repeats = block.spans(starts[~is_first], (ends - starts)[~is_first])
+    echoes = block.spans(block.echoes.start, block.echoes.n_windows + window - 1)
+    return pa.concat_tables([cut, _merged_spans(pa.concat_tables([repeats, echoes]))])
+
 
+def _salts(nodes: np.ndarray) -> pa.Array:
+    return pa.array(nodes, mask=nodes == 1)
 
-def _settle(pieces: DataFrame, window: int) -> DataFrame:
-    """One round of sorting. Spans from earlier rounds pass through, spread by their own position."""
-    group = F.xxhash64(F.coalesce("anchor", F.xxhash64("tag", "start")), "salt")
+
+def _settle(pieces: DataFrame, window: int, fan_in: int) -> DataFrame:
+    """One round of sorting. Spans from earlier rounds are spread by their block, and joined where they touch."""
+    group = F.xxhash64(F.coalesce("anchor", "block"), "salt")
     ordered = pieces.repartition(task_count(pieces.sparkSession), group)
     ordered = ordered.sortWithinPartitions("anchor", "salt", "id", "tag", "start")
-    return ordered.mapInArrow(partial(_settle_partition, window), PIECE_SCHEMA)
+    return ordered.mapInArrow(partial(_settle_partition, window, fan_in), PIECE_SCHEMA)
 
 
-def _settle_partition(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle_partition(window: int, fan_in: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting = PIECE.empty_table()
     for batch in batches:
         is_span = batch["content"].is_null()
-        yield batch.filter(is_span)
+        yield from _merged_spans(pa.table(batch.filter(is_span)).cast(PIECE)).to_batches()
         waiting = pa.concat_tables([waiting, pa.table(batch.filter(pc.invert(is_span))).cast(PIECE)])
         if len(waiting) >= SORT_BATCH_ROWS and (complete := _group_starts(waiting)[-1]):
-            yield from _settle_groups(waiting[:complete], window).to_batches()
+            yield from _settle_groups(waiting[:complete], window, fan_in).to_batches()
             waiting = waiting[complete:]
     if len(waiting):
-        yield from _settle_groups(waiting, window).to_batches()
+        yield from _settle_groups(waiting, window, fan_in).to_batches()
 
 
-def _settle_groups(pieces: pa.Table, window: int) -> pa.Table:
+def _settle_groups(pieces: pa.Table, window: int, fan_in: int) -> pa.Table:
     """Spans for the later windows, and for salted groups a new piece for each window that may yet be a later one."""
     later, starts = later_windows(pieces, window), pieces["start"].to_numpy()
     first, last = true_runs(later.ravel())
@@ -215,7 +250,10 @@ def _settle_groups(pieces: pa.Table, window: int) -> pa.Table:
     contents = pieces["content"].to_pylist() if len(rows) else []
     windows = [contents[row][offset : offset + window] for row, offset in zip(rows.tolist(), offsets.tolist())]
     hashes = np.frombuffer(b"".join(map(xxh3_64_digest, windows)), np.int64)
-    survivors = _rows(places.take(rows), start=starts[rows] + offsets, anchor=hashes, lead=0 * rows, content=windows)
+    parents = _salts(pieces["salt"].fill_null(1).to_numpy()[rows] // fan_in)
+    survivors = _rows(
+        places.take(rows), start=starts[rows] + offsets, anchor=hashes, salt=parents, lead=0 * rows, content=windows
+    )
     return pa.concat_tables([spans, survivors])
 
 

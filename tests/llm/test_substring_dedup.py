@@ -1,3 +1,4 @@
+import tracemalloc
 from os.path import commonprefix
 from random import Random
 
@@ -5,10 +6,11 @@ import numpy as np
 import pytest
 
 from fridaycast.llm import substring_dedup
-from fridaycast.llm.anchors import anchored_runs
+from fridaycast.llm.anchors import ECHO, anchored_runs
 from fridaycast.llm.batches import BASE
 from fridaycast.llm.substring_dedup import remove_repeated_substrings
 from fridaycast.llm.suffix_sort import sort_suffixes
+from fridaycast.llm.tables import saved
 from tests.helpers import setting
 from tests.llm.corpora import distinct_in_order, documents, odd_docs, prose, runs_of, unordered
 
@@ -78,6 +80,42 @@ def test_anchored_runs_hold_every_window_once_and_none_that_crosses_texts():
     assert len(runs.start) < len(data) / 30
 
 
+@pytest.mark.parametrize("window", [100, 8])
+def test_periodic_texts_equal_brute_force_across_flaws_chunks_and_documents(spark, window):
+    units = ["a", "ab", "é", "-=-", LETTERS[:7], LETTERS[:68], LETTERS[:70]]
+    texts = [f"{unit * 150}{flaw}{unit * 40}" for unit in units for flaw in ("!", "", "?")]
+    rows = list(enumerate(["z" * 99, "z" * 300, "z" * 101, "xy" * 35_000, "yx" * 60, *texts]))
+    cleaned = remove_repeated_substrings(documents(spark, rows), window)
+    assert unordered(cleaned) == unordered(by_brute_force(rows, window))
+
+
+def test_fifty_megabytes_of_one_byte_make_few_runs_in_little_memory():
+    data = b"a" * 50_000_000
+    tracemalloc.start()
+    runs = anchored_runs(data, np.array([len(data)]), 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert runs.n_windows.sum() == len(data) - 99 and runs.lead[0] != ECHO
+    assert len(runs.start) < 2_000 and peak < len(data)
+
+
+def test_no_round_sorts_all_copies_of_a_frequent_passage_together(spark, monkeypatch):
+    rows = [(doc_id, f"{prose(4, doc_id)} {PASSAGE[:110]} {prose(4, -doc_id)}") for doc_id in range(1, 1_500)]
+    settle, largest = substring_dedup._settle, []
+
+    def measured(pieces, *arguments):
+        pieces = saved(pieces, "pieces")
+        sizes = pieces.where("content IS NOT NULL").groupBy("anchor", "salt").count()
+        largest.append(sizes.agg({"count": "max"}).first()[0] or 0)
+        return settle(pieces, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_settle", measured)
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 1_000)
+    cleaned = remove_repeated_substrings(documents(spark, rows), group_pieces=10)
+    assert unordered(cleaned) == unordered(by_brute_force(rows, 100))
+    assert max(largest) <= 30 and largest[2] > 0
+
+
 def test_tables_without_any_window(spark):
     assert unordered(remove_repeated_substrings(documents(spark, [(1, None)]))) == [(1, 0, (), b"")]
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
