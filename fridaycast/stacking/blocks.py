@@ -48,7 +48,8 @@ REPORTS = pa.schema({"key": "int32", "salt": "int32", "number": "int32", "report
 class Block(NamedTuple):
     """Training rows. ``scattered`` marks the ``levels`` that may have rows in other blocks too.
 
-    ``state`` is the regressor's own, with a row for each member and a column for each training row.
+    ``state`` is the regressor's own, with a row for each member and a column for each training row. ``lane`` tells
+    apart the tasks that hold the same rows.
     """
 
     ids: np.ndarray
@@ -58,6 +59,7 @@ class Block(NamedTuple):
     actual: np.ndarray
     inputs: np.ndarray
     state: np.ndarray
+    lane: int
 
 
 def as_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
@@ -80,17 +82,24 @@ class Blocks:
     """A training set laid out for passes; use it in a ``with`` statement.
 
     Rows are dealt by ticker. ``shared_levels`` counts the levels of the other text features, which any block can have.
+
+    Every block reports on every part of a model, so the shuffle grows with blocks times parts. A model of many
+    independent ``parts`` therefore does better with few blocks, each in several ``lanes`` that share the parts.
     """
 
-    def __init__(self, training: TrainingSet, min_rows: int = MIN_BLOCK_ROWS):
+    def __init__(self, training: TrainingSet, min_rows: int = MIN_BLOCK_ROWS, parts: int = 1):
         rows, n_rows = training.rows, training.scaling.n_rows
         count = math.ceil(max(min(SMALL_BLOCKS, n_rows / min_rows), n_rows / MAX_BLOCK_ROWS))
+        self.lanes = min(parts, max(SMALL_BLOCKS // count, 1))
         self.shared_levels = count_levels(rows).where("feature > 0").count() if training.scaling.texts[1:] else 0
         self._salts = math.ceil(max(math.sqrt(count) if count > FAN_IN else 1, self.shared_levels / LEVELS_PER_SALT))
 
         large = rows.groupBy("ticker").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards")).where("shards > 1")
-        spread = lookup_join(rows, large, ["ticker"], spread_by="entry_id").repartition(
-            count, "ticker", F.expr("pmod(xxhash64(entry_id), shards)")
+        block = F.pmod(F.hash("ticker", F.expr("pmod(xxhash64(entry_id), shards)")), F.lit(count))
+        spread = (
+            lookup_join(rows, large, ["ticker"], spread_by="entry_id")
+            .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
+            .repartitionById(count * self.lanes, block * self.lanes + F.col("lane"))
         )
         coded = {"levels": level_codes(), "is_spread": F.isnotnull("shards"), "state": F.array().cast("array<double>")}
         ordered = spread.sortWithinPartitions("entry_id").withColumns(coded).drop("ticker", "shards")
@@ -128,8 +137,8 @@ class Blocks:
     ) -> list:
         """One pass. ``summarise`` yields a report per key 0, 1, ...; the result is one entry per key.
 
-        Reports that are ``large`` or many are merged and finished on the executors, and only the result of that is
-        collected. ``split`` may deal a report's parts to several salts.
+        A report of None leaves its key to another lane. Reports that are ``large`` or many are merged and finished on
+        the executors, and only the result of that is collected. ``split`` may deal a report's parts to several salts.
         """
         updates, n_salts, schema = self._updates, self._salts, from_arrow_schema(REPORTS)
 
@@ -137,9 +146,10 @@ class Blocks:
             if batches := list(_unpacked(batches)):
                 number = TaskContext.get().partitionId()
                 for key, report in enumerate(summarise(_block(pa.Table.from_batches(batches), updates))):
-                    parts = split(report, number % n_salts, n_salts)
-                    rows = [(key, salt, number, pickle.dumps(part)) for salt, part in parts]
-                    yield pa.record_batch(list(zip(*rows)), REPORTS)
+                    if report is not None:
+                        parts = split(report, number % n_salts, n_salts)
+                        rows = [(key, salt, number, pickle.dumps(part)) for salt, part in parts]
+                        yield pa.record_batch(list(zip(*rows)), REPORTS)
 
         def merged(reports: DataFrame, keys: list[str], then: Callable[[int, Any], Any]) -> DataFrame:
             def merge_group(group: pa.Table) -> pa.Table:
@@ -195,7 +205,7 @@ def _block(rows: pa.Table | pa.RecordBatch, updates: Iterable[Callable[[Block],
     ids, folds, actual, is_spread = (np.asarray(rows[name]) for name in ("entry_id", "fold", "actual", "is_spread"))
     levels, inputs, state = (as_matrix(rows[name]) for name in ("levels", "inputs", "state"))
     scattered = is_spread[:, None] | (np.arange(levels.shape[1]) > 0)
-    block = Block(ids, levels, scattered, folds, actual, inputs, state.T)
+    block = Block(ids, levels, scattered, folds, actual, inputs, state.T, rows["lane"][0].as_py())
     for update in updates:
         block = block._replace(state=update(block))
     return block
