@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fridaycast.session import task_count
+
 
 @dataclass(frozen=True)
 class Quantile:
@@ -124,7 +126,9 @@ def reduce_in_python(
     consecutive slices in many tasks. Only the slices' states are shuffled again, one for each Arrow batch of a group.
     """
     inputs, methods = zip(*reducers.values())
-    ordered = rows.orderBy(*keys, order).select(*keys, order, *(F.col(v).alias(f"_{i}") for i, v in enumerate(inputs)))
+    values = rows.select(*keys, order, *(F.col(name).alias(f"_{index}") for index, name in enumerate(inputs)))
+    # Spark would coalesce the ranges of a plain sort by their bytes, which say little about a reducer's cost.
+    ordered = values.repartitionByRange(task_count(rows.sparkSession), *keys, order).sortWithinPartitions(*keys, order)
     n_keys = len(keys)
 
     def slice_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
