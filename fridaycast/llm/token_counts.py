@@ -67,7 +67,11 @@ def tokens_in_prefix(n_chars: Column | int) -> Column:
 
 
 def chars_within(budget: Column | int) -> Column:
-    """The length in code points of the longest prefix with at most ``budget`` tokens, which must not be negative."""
+    """The length in code points of the longest prefix with at most ``budget`` tokens.
+
+    A negative budget, as is left after a prompt that overflows the context, allows nothing. A null one sets no limit.
+    """
+    budget = F.greatest(F.coalesce(F.lit(budget), n_tokens()), F.lit(0))
     last_fit = F.array_position(F.transform(F.reverse("counts"), lambda count: count <= budget), True)
     return (F.size("counts") - F.when(n_tokens() <= budget, 1).otherwise(last_fit)).cast("int")
 

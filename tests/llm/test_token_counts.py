@@ -106,6 +106,13 @@ def test_a_stored_index_answers_budget_questions_without_the_tokenizer(spark, to
     assert unordered(budget_report(indexed, [0, 1, 3, 20])) == unordered(expected)
 
 
+def test_each_row_may_have_a_budget_of_its_own_even_a_negative_or_null_one(spark, tokenizer):
+    text = "one two three"
+    indexed = index_prefixes(documents(spark, [(-5, text), (0, text), (2, text), (None, text), (-1, None)]), tokenizer)
+    expected = [(-5, "", 0, True), (0, "", 0, True), (2, "one two", 2, True), (None, text, 3, False)]
+    assert unordered(truncate(indexed, F.col("doc_id"))) == unordered([*expected, (-1, "", 0, False)])
+
+
 def test_a_model_that_normalises_text_is_refused(monkeypatch):
     class Squeezing(SentencePieceProcessor):
         def encode(self, text):
