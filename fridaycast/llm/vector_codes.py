@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridaycast.llm.gnat import Gnat
-from fridaycast.llm.vectors import Grid, exact_sum, usable_vectors
+from fridaycast.llm.vectors import Grid, exact_sum, load_model, save_model, usable_vectors
 
 MAX_ENTRIES = 256
 
@@ -27,11 +27,19 @@ class Codebooks:
     grid: Grid
     entries: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        return cls(*load_model(spark, path, entries=np.int64))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks to a new file. Stored codes mean nothing without them, so none is overwritten."""
+        save_model(spark, path, **vars(self))
+
     def encode(self, embeddings: DataFrame, *carried: str) -> DataFrame:
         """Each usable row's ``vec_id``, its ``carried`` columns, its binary ``code`` and its squared ``error``.
 
         A tie goes to the lower index. Repeated rows and null ids pass through, and no other column is read, so
-        names cannot clash. Vectors must not be longer, nor their components larger, than the grid allows.
+        names cannot clash. A vector that is longer, or has larger components, than the grid allows fails the job.
         """
         vectors, search = usable_vectors(embeddings, *carried), self._search()
 

@@ -6,15 +6,18 @@
   that is run again after the loss of an executor reports the same figures.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fridaycast.sources.storage import Storage
+
 EXACT = pa.decimal128(38, 0)
 
 
@@ -41,18 +44,40 @@ class Grid:
         """
         reach = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
         longest, largest = vectors.agg(F.max(F.size("embedding")), F.max(reach)).first()
-        width = -(-(longest or 1) // multiple) * multiple
-        if width * (2 * int(scale * (largest or 0)) + 2) ** 2 >= 2**62:
-            raise ValueError(f"Components up to {largest} are too large for a scale of {scale}; choose a smaller one")
-        return cls(scale, width)
+        grid = cls(scale, -(-(longest or 1) // multiple) * multiple)
+        grid._admit(longest or 0, largest or 0)
+        return grid
 
     def points(self, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """The batch's vectors as the rows of an integer matrix."""
-        present = np.arange(self.width) < pc.list_value_length(batch["embedding"]).to_numpy()[:, None]
+        """The batch's vectors as the rows of an integer matrix. One that the grid cannot hold is a ``ValueError``."""
+        lengths, values = (read(batch["embedding"]).to_numpy() for read in (pc.list_value_length, pc.list_flatten))
+        self._admit(lengths.max(initial=0), float(np.abs(values).max(initial=0)))
+        present = np.arange(self.width) < lengths[:, None]
         points = np.zeros(present.shape, np.int64)
-        points[present] = np.floor(pc.list_flatten(batch["embedding"]).to_numpy().astype(np.float64) * self.scale)
+        points[present] = np.floor(values.astype(np.float64) * self.scale)
         return points
 
+    def _admit(self, longest: int, largest: float) -> None:
+        if longest > self.width:
+            raise ValueError(f"A vector of {longest} components is too long for a model fitted to {self.width}")
+        if self.width * (2 * int(self.scale * largest) + 2) ** 2 >= 2**62:
+            raise ValueError(f"Components up to {largest} are too large for a scale of {self.scale}; fit a smaller one")
+
+
+def save_model(spark: SparkSession, path: str, grid: Grid, **arrays: np.ndarray | int) -> None:
+    """Write a fitted model to the new JSON file ``path``, which keeps integers of any size and doubles exactly."""
+    listed = {name: {"shape": np.shape(array), "values": np.ravel(array).tolist()} for name, array in arrays.items()}
+    Storage(spark).write_bytes(path, json.dumps({"grid": asdict(grid), "arrays": listed}).encode())
+
+
+def load_model(spark: SparkSession, path: str, **types: type) -> tuple:
+    """The grid in a model's file, and after it the arrays that ``types`` names."""
+    stored = json.loads(Storage(spark).read_bytes(path))
+    if set(stored.get("arrays", ())) != set(types):
+        raise ValueError(f"{path} holds another kind of model")
+    arrays = ((stored["arrays"][name], dtype) for name, dtype in types.items())
+    return Grid(**stored["grid"]), *(np.array(each["values"], dtype).reshape(each["shape"]) for each, dtype in arrays)
+
 
 def exact_sum(vectors: DataFrame, grid: Grid, tally: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum over all batches of the integer array that ``tally`` makes of their points, as Python integers.

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridaycast.llm.spectrum import Spectrum
-from fridaycast.llm.vectors import EXACT, Grid, exact_sum, usable_vectors
+from fridaycast.llm.vectors import EXACT, Grid, exact_sum, load_model, save_model, usable_vectors
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,21 @@ class Whitening:
     variances: np.ndarray
     explained: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        grid, n, *rest = load_model(spark, path, n=int, sums=object, components=float, variances=float, explained=float)
+        return cls(grid, n.item(), *rest)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the transform to a new file, so that vectors which arrive later land in the same space."""
+        save_model(spark, path, **vars(self))
+
     def transform(self, embeddings: DataFrame) -> DataFrame:
         """Each usable row's ``vec_id``, its ``whitened`` vector and its ``deviation``.
 
         The deviation is n squared times the squared distance from the mean on the grid, an exact integer. A
         component without variance is 0 in every row. Repeated rows and null ids pass through, and no other column is
-        read, so names cannot clash. Vectors must not be longer than those fitted.
+        read, so names cannot clash. A vector that the grid cannot hold, such as a longer one, fails the job.
         """
         spread = np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
         projection, (origin, remainder) = self.components.T / spread, _origin(self.sums, self.n)

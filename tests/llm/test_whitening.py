@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from fridaycast.llm.spectrum import Spectrum
-from fridaycast.llm.whitening import fit_whitening
+from fridaycast.llm.vector_codes import Codebooks
+from fridaycast.llm.whitening import Whitening, fit_whitening
 from tests.llm.corpora import embeddings, unordered, unusable_vectors
 
 SPECTRA = {
@@ -97,6 +98,15 @@ def test_directions_without_variance_are_zero(spark):
     assert whitening.identity_error(whitening.transform(alone)) == 0
 
 
+def test_a_saved_transform_gives_later_vectors_the_same_digits(spark, tmp_path):
+    first, later = (list(enumerate(each.tolist())) for each in np.random.default_rng(4).normal(size=(2, 40, 12)))
+    fitted, table, path = fit_whitening(embeddings(spark, first)), embeddings(spark, later), f"{tmp_path}/model.json"
+    fitted.save(spark, path)
+    assert unordered(Whitening.load(spark, path).transform(table)) == unordered(fitted.transform(table))
+    with pytest.raises(ValueError, match="another kind"):
+        Codebooks.load(spark, path)
+
+
 def test_without_usable_vectors_there_are_no_rows(spark):
     for rows in ([], unusable_vectors()):
         table = embeddings(spark, rows)
