@@ -48,25 +48,28 @@ class Gnat(NamedTuple):
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of each query's nearest entry, the lowest of tied ones, and its squared distance."""
         number, square = np.full((2, len(queries)), np.iinfo(np.int64).max)
-        self._search(queries, np.arange(len(queries)), number, square)
+        self._search(np.ascontiguousarray(queries.T), np.arange(len(queries)), number, square)
         return number, square
 
     def _search(self, queries: np.ndarray, rows: np.ndarray, best: np.ndarray, best_square: np.ndarray) -> None:
-        """Improve the best entry of the queries in ``rows``. Each subtree is at least its gap away from them."""
-        gaps = np.zeros((len(self.splits), len(rows)), np.int64)
-        for i, (number, split) in enumerate(zip(self.numbers, self.splits)):
-            near = np.flatnonzero(gaps[i] ** 2 <= best_square[rows])
-            asked = rows[near]
-            square, to_beat = squared_distances(queries[asked], split), best_square[asked]
-            wins = (square < to_beat) | ((square == to_beat) & (number < best[asked]))
-            best[asked[wins]], best_square[asked[wins]] = number, square[wins]
-
-            floor, ceiling = root_bounds(square)
-            outside = np.maximum(floor - self.high[i, :, None], self.low[i, :, None] - ceiling)
-            gaps[:, near] = np.maximum(gaps[:, near], outside)
-        for gap, child in zip(gaps, self.children):
-            if child and len(asked := rows[gap**2 <= best_square[rows]]):
-                child._search(queries, asked, best, best_square)
+        """Improve the best entry of the queries in ``rows``. Each subtree is at least its gap away from them.
+
+        ``queries`` has a column for each query, so that every step runs along contiguous memory.
+        """
+        points, number, square = queries.take(rows, axis=1).T, best[rows], best_square[rows]
+        squares = np.array([squared_distances(points, split) for split in self.splits])
+        for rival, rival_square in zip(self.numbers, squares):
+            wins = (rival_square < square) | ((rival_square == square) & (rival < number))
+            number, square = number + wins * (rival - number), np.minimum(rival_square, square)
+        best[rows], best_square[rows] = number, square
+
+        if any(self.children):
+            floors, ceilings = root_bounds(squares)
+            for child, low, high in zip(self.children, self.low.T[:, :, None], self.high.T[:, :, None]):
+                if child:
+                    gap = np.maximum(floors - high, low - ceilings).max(axis=0, initial=0)
+                    if len(asked := rows[gap**2 <= best_square[rows]]):
+                        child._search(queries, asked, best, best_square)
 
 
 def squared_distances(points: np.ndarray, other: np.ndarray) -> np.ndarray:
