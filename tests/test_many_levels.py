@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fridaycast.session import checkpoint, concurrently
-from fridaycast.stacking import backfitting
+from fridaycast.stacking import backfitting, blocks, linear, nested
 from fridaycast.stacking.encoding import Scaling
 from fridaycast.stacking.levels import LEVEL, row_levels
 from fridaycast.stacking.linear import Lasso, LeastSquares, Ridge
@@ -84,3 +84,27 @@ def test_fifty_thousand_levels_are_fitted_to_the_optimum(spark):
     assert n_levels == 50_540 and worst < 1e-6
     dense_pulls = missed.selectExpr("sum(miss * inputs[0])", "sum(miss)").first()
     np.testing.assert_allclose(dense_pulls, [stack.model.weights[0, 0], 0], atol=1e-5)
+
+
+def with_seasons(rows: pd.DataFrame, seed: int, **sizes: int) -> pd.DataFrame:
+    rows = with_texts(rows, seed, season=12, **sizes)
+    return rows.assign(season=[season and f"{ticker}/{season}" for ticker, season in zip(rows.ticker, rows.season)])
+
+
+@pytest.mark.parametrize("shard_rows", [10_000, 150])
+def test_a_ridge_on_levels_within_tickers_is_exact_without_backfitting(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(linear, "backfit", lambda *_: pytest.fail("The rows were backfitted"))
+    monkeypatch.setattr(blocks, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 300)
+    training = with_seasons(examples(800, seed=0), 0, firm=5)
+    rows = with_seasons(examples(200, seed=1, tickers="ABCDEF"), 1, firm=7)
+    expected = dense.linear(training, rows, dense.ridge)
+    np.testing.assert_allclose(fitted(spark, Ridge(direct_levels=6), training, rows), expected, rtol=1e-8)
+
+
+def test_levels_that_cannot_be_eliminated_or_sent_to_tasks_are_left_to_backfitting(spark, monkeypatch):
+    rows = as_frame(spark, with_seasons(examples(200, seed=0), 0, firm=5))
+    training = TrainingSet.of(rows, Scaling.fit(rows))
+    assert nested.fit_nested(training, training.scaling.texts.index("firm"), 1.0, 0) is None
+    monkeypatch.setattr(nested, "MAX_SHARED_LEVELS", 4)
+    assert nested.fit_nested(training, training.scaling.texts.index("season"), 1.0, 0) is None
