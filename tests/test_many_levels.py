@@ -108,3 +108,16 @@ def test_levels_that_cannot_be_eliminated_or_sent_to_tasks_are_left_to_backfitti
     assert nested.fit_nested(training, training.scaling.texts.index("firm"), 1.0, 0) is None
     monkeypatch.setattr(nested, "MAX_SHARED_LEVELS", 4)
     assert nested.fit_nested(training, training.scaling.texts.index("season"), 1.0, 0) is None
+
+
+def test_each_fold_of_a_ridge_with_crossed_levels_is_exact_after_few_passes(spark, monkeypatch, caplog):
+    monkeypatch.setattr(linear, "backfit", lambda *_: pytest.fail("The rows were backfitted"))
+    monkeypatch.setattr(nested, "MAX_STEPS", 60)
+    rows = with_seasons(examples(900, seed=0), 0, firm=4, month=6)
+    rows["month"] = [f"{firm}/{month}" for firm, month in zip(rows.firm, rows.month)]
+    dealt = as_frame(spark, rows).withColumn("fold", F.expr("int(entry_id % 2)"))
+    training = TrainingSet.of(dealt, Scaling.fit(dealt.where("fold = 0")), members=2)
+    found = Ridge(direct_levels=4).fit(training).predict(training.rows.where("fold = 1")).orderBy("entry_id")
+    learnt, held_out = (rows[rows.entry_id % 2 == fold].sort_values("entry_id") for fold in (0, 1))
+    np.testing.assert_allclose(found.toPandas().prediction, dense.linear(learnt, held_out, dense.ridge), rtol=1e-8)
+    assert "not converged" not in caplog.text
