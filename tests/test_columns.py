@@ -6,7 +6,7 @@ import pytest
 from fridaycast.stacking.columns import Columns
 from fridaycast.stacking.histograms import Bins, tally
 from fridaycast.stacking.levels import NO_LEVEL
-from fridaycast.stacking.trees import mass_of
+from fridaycast.stacking.trees import Tree, mass_of
 
 
 def weekly_rows(n: int, n_tickers: int = 30) -> tuple[np.ndarray, np.ndarray, Columns]:
@@ -34,3 +34,18 @@ def test_a_tally_by_pattern_equals_one_by_row(n_rows, n_nodes):
     expected, places = np.zeros((n_nodes, 5, 16), complex), (inputs[rows] - bins.start[nodes]) / bins.width[nodes]
     np.add.at(expected, (nodes[:, None], np.arange(5), places.astype(int)), mass[:, None])
     np.testing.assert_allclose(tally(bins, None, columns, rows, nodes, mass)["histogram"], expected, rtol=1e-12)
+
+
+def random_tree(depth: int) -> Tree:
+    """A tree that splits on inputs of both kinds, on levels that occur and on one that does not."""
+    random, layers = np.random.default_rng(depth), []
+    for size in 2 ** np.arange(depth):
+        level = random.choice([0, 0, 0, 5, -3, 999], size)
+        layers.append((random.integers(5, size=size), np.where(level, np.inf, random.random(size)), level))
+    return Tree(tuple(layers), mass_of(np.ones(2**depth), random.random(2**depth)))
+
+
+@pytest.mark.parametrize("depth", [3, 6])
+def test_a_tree_predicts_a_block_as_it_does_plain_rows(depth):
+    (inputs, levels, columns), tree = weekly_rows(2_000), random_tree(depth)
+    np.testing.assert_array_equal(tree.fitted(columns), tree.predict(inputs, levels))
