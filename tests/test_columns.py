@@ -49,3 +49,8 @@ def random_tree(depth: int) -> Tree:
 def test_a_tree_predicts_a_block_as_it_does_plain_rows(depth):
     (inputs, levels, columns), tree = weekly_rows(2_000), random_tree(depth)
     np.testing.assert_array_equal(tree.fitted(columns), tree.predict(inputs, levels))
+
+
+def test_rows_of_a_block_reach_the_leaves_of_a_deep_tree_as_plain_rows_do():
+    (inputs, levels, columns), tree, rows = weekly_rows(40_000), random_tree(8), np.arange(0, 40_000, 2)
+    np.testing.assert_array_equal(tree.leaves_of(columns, rows), tree.leaves(inputs[rows], levels[rows]))
