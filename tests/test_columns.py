@@ -1,8 +1,10 @@
 """Blocks held by column give what plain rows give, for less work."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from fridaycast.stacking import ensembles
 from fridaycast.stacking.columns import Columns
 from fridaycast.stacking.histograms import Bins, tally
 from fridaycast.stacking.levels import NO_LEVEL
@@ -54,3 +56,9 @@ def test_a_tree_predicts_a_block_as_it_does_plain_rows(depth):
 def test_rows_of_a_block_reach_the_leaves_of_a_deep_tree_as_plain_rows_do():
     (inputs, levels, columns), tree, rows = weekly_rows(40_000), random_tree(8), np.arange(0, 40_000, 2)
     np.testing.assert_array_equal(tree.leaves_of(columns, rows), tree.leaves(inputs[rows], levels[rows]))
+
+
+def test_bootstrap_copies_are_the_quantiles_of_the_rows_draws():
+    ids = np.arange(50_000)
+    expected = ensembles.BOOTSTRAP_CDF.searchsorted(pd.util.hash_array(ids ^ 7) / 2**64)
+    np.testing.assert_array_equal(ensembles._bootstrap_copies(ids, 7), expected)
