@@ -1,13 +1,17 @@
 """Blocks held by column give what plain rows give, for less work."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from fridaycast.stacking import ensembles
+from fridaycast.stacking.blocks import level_distances
 from fridaycast.stacking.columns import Columns
 from fridaycast.stacking.histograms import Bins, tally
 from fridaycast.stacking.levels import NO_LEVEL
+from fridaycast.stacking.svr import KernelSum, Landmarks
 from fridaycast.stacking.trees import Tree, mass_of
 
 
@@ -62,3 +66,14 @@ def test_bootstrap_copies_are_the_quantiles_of_the_rows_draws():
     ids = np.arange(50_000)
     expected = ensembles.BOOTSTRAP_CDF.searchsorted(pd.util.hash_array(ids ^ 7) / 2**64)
     np.testing.assert_array_equal(ensembles._bootstrap_copies(ids, 7), expected)
+
+
+def test_kernel_sums_are_exact_without_holding_the_kernels_of_all_rows():
+    inputs, levels, _ = weekly_rows(10_000)
+    squared = ((inputs[:, None] - inputs[:64]) ** 2).sum(axis=2) + level_distances(levels, levels[:64])
+    tracemalloc.start()
+    found = KernelSum(Landmarks(inputs[:64], levels[:64], 0.2), np.arange(65.0))(inputs, levels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(found, np.exp(-0.2 * squared) @ np.arange(64) + 64, rtol=1e-12)
+    assert peak < squared.nbytes / 2
