@@ -1,3 +1,4 @@
+import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -55,6 +56,13 @@ def odd_landing(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def caplog(caplog, monkeypatch):
+    """Captured logs as plain text. Once PySpark has logged an error, it would turn them into JSON and escape quotes."""
+    monkeypatch.setattr(caplog.handler, "format", logging.Formatter().format)
+    return caplog
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))
