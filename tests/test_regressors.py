@@ -1,5 +1,6 @@
 """The distributed regressors against textbook versions, on rows that make the ticker matter."""
 
+import weakref
 from dataclasses import replace
 from functools import partial
 
@@ -122,6 +123,22 @@ def test_every_lane_holds_all_rows_and_answers_only_for_its_own_keys(spark):
     assert packed.lanes == 3 and counted == [200, 200, 200]
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_reports_are_merged_in_order_without_being_held_together(spark, large):
+    def merge(reports):
+        seen, numbers, most_held = [], [], 0
+        for report in reports:
+            seen.append(weakref.ref(report))
+            numbers.append(int(report[0]))
+            most_held = max(most_held, sum(each() is not None for each in seen))
+        return numbers, most_held
+
+    rows = as_frame(spark, examples(200, seed=0))
+    with blocks.Blocks(TrainingSet.of(rows, Scaling.fit(rows)), min_rows=200, parts=6) as packed:
+        merged = packed.aggregate(lambda block: np.array([[block.lane], [10 * block.lane]]), merge, large=large)
+    assert merged == [([0, 1, 2, 3, 4, 5], 1), ([0, 10, 20, 30, 40, 50], 1)]
+
+
 def test_boosting_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
     training, regressor = examples(200, seed=0), GradientBoosting(stages=12, depth=2)
     undisturbed, aggregate = fitted(spark, regressor, training, training), blocks.Blocks.aggregate
