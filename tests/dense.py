@@ -8,7 +8,7 @@ def design(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
     """The inputs of ``rows``, whose numbers are the lists in column ``x``. Every text column gets indicators."""
     known = np.vstack(training.x)
     spread = np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), 1)
-    texts = [name for name in training.columns if isinstance(training[name].iloc[0], str)]
+    texts = [name for name in training.columns if any(isinstance(cell, str) for cell in training[name])]
     indicators = [rows[name].to_numpy()[:, None] == np.unique(training[name].dropna()) for name in texts]
     return np.hstack([(np.vstack(rows.x) - known.mean(axis=0)) / spread, *indicators])
 
