@@ -1,5 +1,6 @@
 """Linear models on text features with many levels, nested in one another or crossed."""
 
+import re
 from functools import partial
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fridaycast.operators import joins
 from fridaycast.session import checkpoint, concurrently
 from fridaycast.stacking import backfitting, blocks, linear, nested
 from fridaycast.stacking.encoding import Scaling
@@ -121,3 +123,33 @@ def test_each_fold_of_a_ridge_with_crossed_levels_is_exact_after_few_passes(spar
     learnt, held_out = (rows[rows.entry_id % 2 == fold].sort_values("entry_id") for fold in (0, 1))
     np.testing.assert_allclose(found.toPandas().prediction, dense.linear(learnt, held_out, dense.ridge), rtol=1e-8)
     assert "not converged" not in caplog.text
+
+
+def shuffles_of(rows, capsys) -> list[str]:
+    """The columns that each planned shuffle carries."""
+    rows.explain("formatted")
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out, re.MULTILINE)
+
+
+def test_rows_are_shuffled_only_for_large_features_and_without_their_inputs(spark, monkeypatch, capsys):
+    rows = checkpoint(as_frame(spark, with_seasons(examples(400, seed=0), 0, firm=5)))
+    stack = Stack.fit(Ridge(direct_levels=6), rows)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sent = stack.predict(rows).select("entry_id", "prediction")
+        assert shuffles_of(sent, capsys) == []
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 12)
+        joined = stack.predict(rows).select("entry_id", "prediction")
+        (carried,) = (columns for columns in shuffles_of(joined, capsys) if "entry_id" in columns)
+        assert "inputs" not in carried and sorted(joined.collect()) == sorted(sent.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("shard_rows, shards", [(30, None), (10, 3)])
+def test_large_tickers_are_marked_without_shuffling_the_rows(spark, monkeypatch, capsys, shard_rows, shards):
+    monkeypatch.setattr(blocks, "SHARD_ROWS", shard_rows)
+    marked = blocks.with_shards(spark.range(35).selectExpr("id AS entry_id", "IF(id < 30, 'A', 'B') AS ticker"))
+    assert shuffles_of(marked, capsys) == []
+    assert {(row.ticker, row.shards) for row in marked.collect()} == {("A", shards), ("B", None)}
