@@ -14,8 +14,10 @@ from fridaycast.forecasting.models import HistoricalMean, LinearTrend
 from fridaycast.forecasting.order_search import LIMITS, MOVES, search_orders
 from fridaycast.forecasting.sarima import Sarima
 from fridaycast.forecasting.sequence import SequenceModel
+from fridaycast.operators.splits import head_per_series
 from fridaycast.queries import forecasting
 from fridaycast.queries.forecasting_sql import SORTED_PERCENTAGE_ERRORS
+from fridaycast.session import task_count
 from fridaycast.sources.landed import read_landed
 from fridaycast.sources.stored import price_series
 from tests.helpers import friday, random_walk, rows_of, simulate, store_of, undo_seasonal_difference
@@ -96,6 +98,19 @@ def test_the_order_search_ends_at_a_local_minimum(spark):
     assert search_orders(series, min_history=1_000).isEmpty()
 
 
+def test_a_search_of_training_periods_is_spread_over_tasks(spark):
+    closes = "string(id % 24) AS ticker", "date_add(DATE '2020-01-03', int(7 * (id DIV 24))) AS week_end"
+    series = spark.range(24 * 70).selectExpr(*closes, "50 + sin(id * id) AS weekly_close")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", task_count(spark))
+    try:
+        searched = search_orders(head_per_series(series, 60)).select(F.spark_partition_id(), "n_history").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert [weeks for _, weeks in searched] == [60] * 24
+    assert len({task for task, _ in searched}) >= 4
+
+
 def test_cached_orders_backtest_about_as_well_as_the_last_close(spark, larger_landing):
     found = forecasting.sarima_backtest(spark, larger_landing).toPandas().sort_values(["ticker", "week_end"])
     previous = found.groupby("ticker").actual.shift()
