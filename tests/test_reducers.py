@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from fridaycast.operators import order_statistics
 from fridaycast.operators.median import exact_quantile
 from fridaycast.operators.order_statistics import with_earlier_median, with_earlier_values
 from fridaycast.operators.reducers import STATISTICS, Aggregate, Drawdown, Mergeable, Quantile
@@ -95,6 +96,16 @@ def test_the_expanding_median_equals_pandas(spark, series):
     np.testing.assert_array_equal(series.merge(found.drop("value").toPandas())["median"], expected)
 
 
+@pytest.mark.parametrize("leaf_rows", [1, 3, 8, 64])
+def test_the_median_does_not_depend_on_where_stretches_stop_being_cut(spark, monkeypatch, leaf_rows):
+    monkeypatch.setattr(order_statistics, "LEAF_ROWS", leaf_rows)
+    rows = pd.DataFrame([(key, time) for key in range(1, 36) for time in range(key)], columns=["key", "time"])
+    rows["value"] = np.random.default_rng(0).integers(30, size=len(rows)).astype(float)
+    found = with_earlier_median(as_frame(spark, rows), ["key"], "time", "value", "median")
+    expected = rows.groupby("key").value.transform(lambda values: values.shift().expanding().median())
+    np.testing.assert_array_equal(rows.merge(found.drop("value").toPandas())["median"], expected)
+
+
 def test_any_quantile_of_the_past_equals_that_of_sorting_it(spark, series):
     ranks = {
         "least": (lambda n: "1", lambda n: 1),
