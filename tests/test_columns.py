@@ -12,7 +12,7 @@ from fridaycast.stacking.columns import Columns
 from fridaycast.stacking.histograms import Bins, tally
 from fridaycast.stacking.levels import NO_LEVEL
 from fridaycast.stacking.svr import KernelSum, Landmarks
-from fridaycast.stacking.trees import Tree, mass_of
+from fridaycast.stacking.trees import Sample, Tree, mass_of
 
 
 def weekly_rows(n: int, n_tickers: int = 30) -> tuple[np.ndarray, np.ndarray, Columns]:
@@ -62,6 +62,33 @@ def test_rows_of_a_block_reach_the_leaves_of_a_deep_tree_as_plain_rows_do():
     np.testing.assert_array_equal(tree.leaves_of(columns, rows), tree.leaves(inputs[rows], levels[rows]))
 
 
+@pytest.mark.parametrize("n_rows, n_nodes", [(40_000, 1), (40_000, 128), (300, 256)])
+@pytest.mark.parametrize("share", [0.5, 0.9])
+def test_rows_without_weight_change_no_tally_whether_left_out_or_carried_along(n_rows, n_nodes, share):
+    (_, _, columns), random = weekly_rows(n_rows), np.random.default_rng(1)
+    weights, targets = random.random(n_rows) < share, random.random(n_rows)
+    nodes, rows = random.integers(n_nodes, size=n_rows), np.flatnonzero(weights)
+    bins, sample = Bins.over(np.zeros((n_nodes, 5)), np.ones((n_nodes, 5)), 16, random), Sample.of(weights, targets)
+    assert (sample.rows is None) == (share > 0.75)
+    totals = np.bincount(nodes, weights, n_nodes) + 1j * np.bincount(nodes, weights * targets, n_nodes)
+    own = nodes.astype(np.uint8) if sample.rows is None else nodes[sample.rows]
+    found = tally(bins, totals, columns, sample.rows, own, sample.mass)
+    expected = tally(bins, totals, columns, rows, nodes[rows], mass_of(weights[rows], targets[rows]))
+    np.testing.assert_allclose(found["histogram"], expected["histogram"], rtol=1e-12)
+    np.testing.assert_array_equal(*(np.sort(each["levels"], order=["node", "level"]) for each in (found, expected)))
+
+
+@pytest.mark.parametrize("depth", [8, 10])
+def test_a_large_block_is_routed_without_copies_of_its_columns(depth):
+    (inputs, levels, columns), tree = weekly_rows(400_000), random_tree(depth)
+    tracemalloc.start()
+    leaves = tree.leaves_of(columns)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_array_equal(leaves, tree.leaves(inputs, levels))
+    assert peak < inputs[:, 0].nbytes
+
+
 def test_bootstrap_copies_are_the_quantiles_of_the_rows_draws():
     ids = np.arange(50_000)
     expected = ensembles.BOOTSTRAP_CDF.searchsorted(pd.util.hash_array(ids ^ 7) / 2**64)
