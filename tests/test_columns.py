@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from fridaycast.stacking import ensembles
-from fridaycast.stacking.blocks import level_distances
+from fridaycast.stacking.blocks import Block, level_distances
 from fridaycast.stacking.columns import Columns
 from fridaycast.stacking.histograms import Bins, tally
 from fridaycast.stacking.levels import NO_LEVEL
@@ -104,3 +104,19 @@ def test_kernel_sums_are_exact_without_holding_the_kernels_of_all_rows():
     tracemalloc.stop()
     np.testing.assert_allclose(found, np.exp(-0.2 * squared) @ np.arange(64) + 64, rtol=1e-12)
     assert peak < squared.nbytes / 2
+
+
+@pytest.mark.parametrize("reweight", [False, True])
+def test_a_boosting_stage_is_replayed_without_copies_of_the_state(reweight):
+    (inputs, levels, columns), tree, ids = weekly_rows(200_000), random_tree(3), np.arange(200_000)
+    block, fitted = Block(ids, ids % 2, inputs[:, 0], columns, np.ones((2, len(ids))), 0), tree.predict(inputs, levels)
+    tracemalloc.start()
+    if reweight:
+        state = ensembles._reweight([tree] * 2, np.full(2, 0.5), np.ones(2), np.full(2, 3.0), block)
+    else:
+        state = ensembles._add_stage([tree] * 2, 0.1, block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    errors = np.abs(fitted - block.actual) * (block.folds != [[0], [1]])
+    np.testing.assert_allclose(state, 3 * 2**errors if reweight else [1 + 0.1 * fitted] * 2, rtol=1e-12)
+    assert peak < fitted.nbytes
