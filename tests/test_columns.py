@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fridaycast.stacking import ensembles
+from fridaycast.stacking import ensembles, histograms
 from fridaycast.stacking.blocks import Block, level_distances
 from fridaycast.stacking.columns import Columns
 from fridaycast.stacking.histograms import Bins, tally
@@ -120,3 +120,18 @@ def test_a_boosting_stage_is_replayed_without_copies_of_the_state(reweight):
     errors = np.abs(fitted - block.actual) * (block.folds != [[0], [1]])
     np.testing.assert_allclose(state, 3 * 2**errors if reweight else [1 + 0.1 * fitted] * 2, rtol=1e-12)
     assert peak < fitted.nbytes
+
+
+def test_only_the_levels_that_could_split_a_node_are_grouped(monkeypatch):
+    (inputs, levels, _), random = weekly_rows(5_000, n_tickers=300), np.random.default_rng(1)
+    levels = np.where(levels == NO_LEVEL, levels, 1_001 * levels)
+    columns = Columns.of(inputs, levels, np.zeros(levels.shape, bool))
+    nodes, mass = random.integers(8, size=5_000), mass_of(np.ones(5_000), random.random(5_000))
+    np.add.at(totals := np.zeros(8, complex), nodes, mass)
+    row, text = np.nonzero(levels != NO_LEVEL)
+    contenders, sizes = histograms._contenders, []
+    expected = contenders(nodes[row], levels[row, text], np.zeros(len(row), bool), mass[row], totals)
+    monkeypatch.setattr(histograms, "_contenders", lambda *sums: sizes.append(len(sums[0])) or contenders(*sums))
+    found = tally(Bins.over(np.zeros((8, 5)), np.ones((8, 5)), 16, random), totals, columns, None, nodes, mass)
+    np.testing.assert_array_equal(np.sort(found["levels"], order="node"), np.sort(expected, order="node"))
+    assert sizes == [8]
