@@ -299,3 +299,21 @@ def test_the_blocks_of_a_large_forest_keep_all_cores_busy_to_the_end(spark, monk
     monkeypatch.setattr(blocks, "SMALL_BLOCKS", 1)
     np.testing.assert_array_equal(fitted(spark, forest, training, training), in_one_block)
     assert counts == {2 * cores}
+
+
+def test_a_support_vector_fold_that_has_converged_costs_no_further_passes(spark, monkeypatch):
+    rows = as_frame(spark, examples(300, seed=0)).withColumn("fold", F.expr("int(entry_id % 2)"))
+    rows = rows.withColumn("actual", F.expr("IF(fold = 1, 50 + 500 * (entry_id % 7), actual)"))
+    scaling, regressor = Scaling.fit(rows), SupportVector(cost=20, landmarks=32)
+    aggregate, sizes = blocks.Blocks.aggregate, []
+
+    def counted(self, *arguments):
+        sizes.append(len(reports := aggregate(self, *arguments)))
+        return reports
+
+    monkeypatch.setattr(blocks.Blocks, "aggregate", counted)
+    together = regressor.fit(TrainingSet.of(rows, scaling, members=2))
+    assert sizes[0] == 2 and sizes[-1] == 1
+    early = replace(regressor, max_passes=sizes.count(2)).fit(TrainingSet.of(rows, scaling, members=2))
+    unchanged = [np.array_equal(one.weights, other.weights) for one, other in zip(together.members, early.members)]
+    assert sorted(unchanged) == [False, True]
