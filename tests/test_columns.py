@@ -135,3 +135,16 @@ def test_only_the_levels_that_could_split_a_node_are_grouped(monkeypatch):
     found = tally(Bins.over(np.zeros((8, 5)), np.ones((8, 5)), 16, random), totals, columns, None, nodes, mass)
     np.testing.assert_array_equal(np.sort(found["levels"], order="node"), np.sort(expected, order="node"))
     assert sizes == [8]
+
+
+@pytest.mark.parametrize("depth", [0, 3, 7])
+def test_a_copied_sample_holds_no_rows_of_the_held_out_fold_and_tallies_the_same(depth):
+    (inputs, _, columns), tree, ids = weekly_rows(20_000), random_tree(depth), np.arange(20_000)
+    block = Block(ids, ids % 5, inputs[:, 0], columns, np.zeros((0, len(ids))), 0)
+    carried, copied = Sample.of(block.folds != 0, block.actual), Sample.copied(block, block.folds != 0)
+    assert (len(carried.mass), len(copied.mass)) == (20_000, 16_000)
+    bins = Bins.over(np.zeros((2**depth, 5)), np.ones((2**depth, 5)), 16, np.random.default_rng(1))
+    found = tally(bins, None, copied.columns, None, tree.leaves_of(copied.columns), copied.mass)
+    expected = tally(bins, None, columns, None, tree.leaves_of(columns), carried.mass)
+    np.testing.assert_array_equal(found["histogram"], expected["histogram"])
+    np.testing.assert_array_equal(found["levels"], expected["levels"])
