@@ -317,3 +317,16 @@ def test_a_support_vector_fold_that_has_converged_costs_no_further_passes(spark,
     early = replace(regressor, max_passes=sizes.count(2)).fit(TrainingSet.of(rows, scaling, members=2))
     unchanged = [np.array_equal(one.weights, other.weights) for one, other in zip(together.members, early.members)]
     assert sorted(unchanged) == [False, True]
+
+
+@pytest.mark.parametrize("forest", [DecisionTree(depth=5), RandomForest(3, 5), ExtraTrees(3, 5)], ids=name_of)
+def test_a_forest_sums_its_rows_in_mixed_order_and_predicts_the_same(spark, monkeypatch, forest):
+    training, lay_out, orders = examples(600, seed=0), blocks.Blocks.__init__, []
+
+    def recorded(self, *arguments, **settings):
+        lay_out(self, *arguments, **(settings | {"mixed": False} if orders else settings))
+        orders.extend(self.aggregate(lambda block: [block.ids.tolist()], next))
+
+    monkeypatch.setattr(blocks.Blocks, "__init__", recorded)
+    np.testing.assert_array_equal(*(fitted(spark, forest, training, training) for _ in range(2)))
+    assert orders[0] != orders[1] == sorted(orders[0])
