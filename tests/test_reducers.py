@@ -106,6 +106,16 @@ def test_the_median_does_not_depend_on_where_stretches_stop_being_cut(spark, mon
     np.testing.assert_array_equal(rows.merge(found.drop("value").toPandas())["median"], expected)
 
 
+@pytest.mark.parametrize("start", [0, 5, 40, 10**6])
+def test_the_median_is_found_only_from_the_first_row_that_needs_it(spark, series, start):
+    found = with_earlier_median(as_frame(spark, series), ["key"], "time", "value", "median", F.col("time") == start)
+    expected = series.groupby("key").value.transform(lambda values: values.shift().expanding().median())
+    medians, needed = series.merge(found.drop("value").toPandas())["median"], series.time >= start
+    np.testing.assert_array_equal(medians[needed], expected[needed])
+    left_to_come = series.value.notna() & ~needed
+    assert medians[left_to_come].isna().all()
+
+
 def test_any_quantile_of_the_past_equals_that_of_sorting_it(spark, series):
     ranks = {
         "least": (lambda n: "1", lambda n: 1),
